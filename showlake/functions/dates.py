@@ -28,7 +28,11 @@ def epoch_hour(column: str) -> Column:
     return F.floor(F.unix_micros(column) / MICROS_PER_HOUR)
 
 
+def epoch_day(column: str) -> Column:
+    """The number of whole days between 1970 and a timestamp."""
+    return F.floor(epoch_hour(column) / 24)
+
+
 def utc_month(column: str) -> Column:
     """The first day of the UTC calendar month that holds a timestamp."""
-    epoch_day = F.floor(epoch_hour(column) / 24).cast("int")
-    return F.trunc(F.date_from_unix_date(epoch_day), "month")
+    return F.trunc(F.date_from_unix_date(epoch_day(column).cast("int")), "month")

@@ -10,7 +10,9 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, StructType
 
-_OBJECT = "map<string,variant>"
+# Shapes in which a JSON object can be read: with whatever fields it has, or with none, just to see that it is one.
+ALL_FIELDS = "map<string,variant>"
+NO_FIELDS = "struct<>"
 
 
 def accept_repeated_fields(spark: SparkSession) -> None:
@@ -37,14 +39,16 @@ def parse_document(text: Column) -> Column:
     return F.transform(F.array(wrapped), unwrap)[0]
 
 
-def object_fields(value: Column) -> Column:
-    """A JSON object as a map from field name to variant; null for any other value."""
-    return F.try_variant_get(value, "$", _OBJECT)
+def shape_of(declared: DataType) -> str:
+    """The shape with the declared names and nesting, and a variant in place of every other type."""
+    if isinstance(declared, StructType):
+        return "struct<" + ",".join(f"`{field.name}`:{shape_of(field.dataType)}" for field in declared) + ">"
+    return f"array<{shape_of(declared.elementType)}>" if isinstance(declared, ArrayType) else "variant"
 
 
-def array_of_objects(value: Column) -> Column:
-    """A JSON array as an array of field maps, null where an element isn't an object; null for any other value."""
-    return F.try_variant_get(value, "$", f"array<{_OBJECT}>")
+def in_shape(value: Column, shape: str) -> Column:
+    """A variant read in a shape; null wherever it lacks the object or array asked for. Names compare exactly."""
+    return F.try_variant_get(value, "$", shape)
 
 
 def json_type(value: Column) -> Column:
@@ -64,18 +68,16 @@ def json_type(value: Column) -> Column:
 
 
 def typed_value(value: Column, declared: DataType) -> Column:
-    """A JSON value as the declared type, or null if it has another JSON type. Whole numbers are valid doubles."""
+    """A value in the ``shape_of`` a type as that type; null where its JSON type differs. Integers are valid doubles."""
     if isinstance(declared, StructType):
-        fields = object_fields(value)
-        return F.when(fields.isNotNull(), F.struct(*typed_fields(fields, declared)))
+        return F.when(value.isNotNull(), F.struct(*typed_fields(value, declared)))
     if isinstance(declared, ArrayType):
-        elements = F.try_variant_get(value, "$", "array<variant>")
-        return F.transform(elements, lambda element: typed_value(element, declared.elementType))
+        return F.transform(value, lambda element: typed_value(element, declared.elementType))
     found, wanted = F.schema_of_variant(value), declared.simpleString()
     fits = found.rlike("^(BIGINT|DECIMAL|DOUBLE)") if isinstance(declared, DoubleType) else found == wanted.upper()
     return F.when(fits, F.try_variant_get(value, "$", wanted))
 
 
-def typed_fields(fields: Column, declared: StructType) -> list[Column]:
-    """One typed column per declared field of a field map. Names compare exactly; other fields are ignored."""
-    return [typed_value(fields[field.name], field.dataType).alias(field.name) for field in declared]
+def typed_fields(record: Column, declared: StructType) -> list[Column]:
+    """One typed column per field of a record in the ``shape_of`` a struct."""
+    return [typed_value(record[field.name], field.dataType).alias(field.name) for field in declared]

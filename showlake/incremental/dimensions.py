@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showlake.functions.dates import epoch_hour
 from showlake.operators.sequences import with_previous, with_running_totals
+from showlake.operators.versions import changed_versions, latest_known
 from showlake.plans.cleaning import CAST_FIELDS
 from showlake.scratch import materialize
 from showlake.sources.delivered import read_table
@@ -18,17 +17,6 @@ TRACKED_SHOW_COLUMNS = ("show_name", "status", "network_id")
 PERSON_ATTRIBUTES = ("person_name", "gender", "birthday", "country")
 
 
-def changed_versions(versions: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
-    """Each key's first version and every version that changes a tracked value, by ``ingest_time``.
-
-    The struct ``previous`` holds the values before the change, and is null for a first version. Copies of a
-    version count once, and nulls are equal.
-    """
-    distinct = versions.select(key, "ingest_time", *tracked).distinct()
-    linked = with_previous(distinct, [key], "ingest_time", epoch_hour("ingest_time"), tracked)
-    return linked.where(~F.col("previous").eqNullSafe(F.struct(*tracked)))
-
-
 def build_show_history(shows: DataFrame) -> DataFrame:
     """The periods in which a show's name, status and network stayed the same (a type 2 dimension)."""
     versions = shows.select(
@@ -51,11 +39,6 @@ def build_show_history(shows: DataFrame) -> DataFrame:
     )
 
 
-def latest_known(value: Column) -> Column:
-    """Aggregate: the non-null value with the latest ``ingest_time``, the greatest of them on a tie."""
-    return F.max(F.when(value.isNotNull(), F.struct("ingest_time", value.alias("value"))))["value"]
-
-
 def build_people(cast: DataFrame) -> DataFrame:
     """One row per person id, with the latest known value of each attribute taken on its own."""
     identified = cast.where(F.col("person.id").isNotNull())

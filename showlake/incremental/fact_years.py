@@ -9,18 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showlake.functions.dates import air_year
-from showlake.incremental.merges import episodes_by_id, upsert_episodes
-from showlake.operators.dedupe import latest_per_key
+from showlake.incremental.merges import episodes_by_id, latest_versions
 from showlake.plans.cleaning import clean_cast, clean_shows, flatten_episodes
-from showlake.plans.fact import (
-    AIRING_COLUMNS,
-    bundle_shows,
-    distinct_airings,
-    expand_airings,
-    fact_table,
-    rows_per_year,
-)
+from showlake.plans.fact import AIRING_COLUMNS, bundle_shows, distinct_airings, rows_per_year, write_airings
 from showlake.scratch import materialize
+from showlake.session import run_together
 from showlake.sources.delivered import read_tables, split_at
 from showlake.tables.lakehouse import Lakehouse
 
@@ -35,13 +28,13 @@ def refresh_fact(house: Lakehouse, versions: DataFrame, bundles: DataFrame) -> D
     """
     episodes = episodes_by_id(house)
     edit = episodes.edit(versions.select("episode_id"))
-    known_versions = materialize(edit.stored.unionByName(versions))
-    current = latest_per_key(known_versions, ["episode_id"], ["ingest_time"])
+    known_versions = materialize(edit.stored().unionByName(versions))
+    current = latest_versions(known_versions)
     years = [row[0] for row in known_versions.select(air_year("airdate")).distinct().collect()]
 
     airings = materialize(_airings_before_and_after(episodes.read().where(air_year("airdate").isin(years)), current))
     if years:
-        fact_table(house).replace_partitions(expand_airings(airings.where("after"), bundles), years)
+        write_airings(airings.where("after"), bundles, house, years)
         edit.commit(current)
     return _changed_rows(airings, bundles)
 
@@ -79,9 +72,13 @@ def fact_partition_refresh(
     house = house or Lakehouse.scratch(spark)
     shows, episodes, cast = read_tables(spark, data_dir, "raw_shows", "raw_episodes", "raw_cast")
     earlier, batch = split_at(flatten_episodes(episodes), batch_start)
-    bundles = bundle_shows(clean_shows(shows), clean_cast(cast))
-    upsert_episodes(episodes_by_id(house), earlier)
-    fact = fact_table(house).overwrite(expand_airings(distinct_airings(episodes_by_id(house).read()), bundles))
+    stored = episodes_by_id(house)
+    bundles, _ = run_together(
+        spark,
+        lambda: bundle_shows(clean_shows(shows), clean_cast(cast)),
+        lambda: stored.overwrite(latest_versions(earlier)),
+    )
+    fact = write_airings(distinct_airings(stored.read()), bundles, house)
 
     before = materialize(rows_per_year(fact.read(), "rows_before"))
     changes = refresh_fact(house, batch, bundles)

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showlake.functions.dates import utc_month
-from showlake.operators.dedupe import latest_per_key
 from showlake.operators.skew import null_safe_join
 from showlake.plans.gold import SEASONS, rank_seasons
 from showlake.scratch import materialize, scratch_scope
+from showlake.session import run_together
 from showlake.sources.delivered import read_table
 from showlake.tables.keyed import KeyedTable
 from showlake.tables.lakehouse import Lakehouse
@@ -41,20 +41,28 @@ class SeasonCounter:
     def apply(self, placements: DataFrame, load_id: int) -> None:
         """Count one load of ``episode_placements``. A moved episode is taken back from its former season.
 
-        The log is written first, once per ``load_id``, and the counts are set from the log. So a load that
-        failed at any point can simply be applied again.
+        Load ids must rise. The log is written first, once per id, and the counts are set from the log. So a
+        load that failed at any point can simply be applied again, as long as that happens before the next one.
         """
+        logged = self.log.partitions()
+        if load_id < max(logged, default=load_id):
+            if load_id in logged:
+                return
+            raise ValueError(f"Load {load_id} can't be applied after load {max(logged)}")
         placed = self.placements.edit(placements.select("episode_id"))
-        moves = materialize(_moves(placed.stored, placements))
+        moves = materialize(_moves(placed.stored(), placements))
         self.log.append_once(self._count_changes(moves), load_id)
-        self._update_counts(self.changes().where(F.col("load_id") == load_id))
-        placed.commit(moves.select(*placements.columns))
+        run_together(
+            self.log.spark,
+            lambda: self._update_counts(self.changes().where(F.col("load_id") == load_id)),
+            lambda: placed.commit(moves.select(*placements.columns)),
+        )
 
     def _count_changes(self, moves: DataFrame) -> DataFrame:
         arrivals = moves.select(*_SEASON, F.lit(1).alias("step"))
         departures = moves.where("was_counted").select("old_show_id", "old_season", F.lit(-1))
         steps = arrivals.union(departures)
-        stored = self.counts.edit(steps.select(*_SEASON)).stored
+        stored = self.counts.edit(steps.select(*_SEASON)).stored()
         totals = steps.unionByName(stored, allowMissingColumns=True).groupBy(*_SEASON)
         return totals.agg(
             F.zeroifnull(F.sum("episode_count")).alias("count_before"),
@@ -63,21 +71,19 @@ class SeasonCounter:
 
     def _update_counts(self, changes: DataFrame) -> None:
         shows = self.counts.edit(changes.select("show_id"))
-        unchanged = null_safe_join(shows.stored, changes, _SEASON, "anti").select(*_SEASON, "episode_count")
+        unchanged = null_safe_join(shows.stored(), changes, _SEASON, "anti").select(*_SEASON, "episode_count")
         changed = changes.where(F.col("count_after") > 0).select(*_SEASON, "count_after")
         shows.commit(rank_seasons(unchanged.union(changed)))
 
 
 def _moves(stored: DataFrame, placements: DataFrame) -> DataFrame:
     """Per episode of a load: its latest placement, whether it ``was_counted`` before, and if so where."""
-    before = stored.select(
-        "episode_id",
-        F.col("show_id").alias("old_show_id"),
-        F.col("season").alias("old_season"),
-        F.lit(True).alias("was_counted"),
+    known = stored.withColumn("stored_at", F.col("ingest_time")).unionByName(placements, allowMissingColumns=True)
+    return known.groupBy("episode_id").agg(
+        *(F.max_by(column, "ingest_time").alias(column) for column in [*_SEASON, "ingest_time"]),
+        *(F.max_by(column, "stored_at").alias(f"old_{column}") for column in _SEASON),
+        (F.count("stored_at") > 0).alias("was_counted"),
     )
-    after = latest_per_key(stored.unionByName(placements), ["episode_id"], ["ingest_time"])
-    return after.join(before, "episode_id", "left")
 
 
 def monthly_loads(rows: DataFrame) -> Iterator[tuple[int, DataFrame]]:

@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showlake.functions.dates import strict_date
-from showlake.incremental.dimensions import latest_known
 from showlake.operators.components import connected_components, relabel
 from showlake.operators.skew import skew_join
+from showlake.operators.versions import latest_known
 from showlake.plans.gold import rank_cast
 from showlake.scratch import materialize
 from showlake.sources.delivered import read_tables

@@ -23,7 +23,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes: list[DataFrame] = []
     while not edges.isEmpty():
         leaders = _choose_leaders(edges, seed=len(passes))
-        edges = _simplified(relabel(relabel(edges, "low", leaders), "high", leaders))
+        # The old end rides along: without it a hub's edges would turn into copies, which salting can't part.
+        half_moved = relabel(edges.withColumn("old_low", F.col("low")), "low", leaders)
+        edges = _simplified(relabel(half_moved, "high", leaders))
         passes.append(leaders)
 
     labels = passes.pop() if passes else edges.toDF("node", "component")

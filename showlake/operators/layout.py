@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,42 +30,67 @@ def cluster_by(
     return ranged.sortWithinPartitions(*keys)
 
 
-def z_order_by(rows: DataFrame, columns: Sequence[str], *, files: int | None = None) -> DataFrame:
+def z_order_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Cluster rows along a Z-order curve over whole-number columns, so that a filter on any one skips files."""
-    keyed = with_z_key(materialize(rows), columns).select(*rows.columns, Z_KEY)
-    return cluster_by(keyed, [Z_KEY], files=files).drop(Z_KEY)
+    rows = materialize(rows)
+    return ZCurve.estimated(rows, columns).arrange(rows)
 
 
-def with_z_key(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add ``<column>_bucket`` for each whole-number column, and ``Z_KEY``, which interleaves their bits.
+@dataclass(frozen=True)
+class ZCurve:
+    """A Z-order curve through whole-number columns, each cut into ``Z_BUCKETS`` buckets of equal depth.
 
-    A value's bucket is the share of rows below it (null lowest) in 1024ths. Equal-depth buckets keep the
-    curve balanced however unevenly the values are spread. ``rows`` is read more than once.
+    A value's bucket is the share of rows below it in 1024ths, which keeps the curve balanced however unevenly
+    the values are spread. ``starts`` holds, per column, the least value of each occupied bucket: a thousand
+    numbers at any table size.
     """
-    starts = _bucket_starts(rows, columns)
-    buckets = {f"{column}_bucket": _bucket_of(column, starts[column]) for column in columns}
-    return rows.withColumns(buckets).withColumn(Z_KEY, interleave_bits(list(buckets), Z_BITS))
-
-
-def _bucket_starts(rows: DataFrame, columns: Sequence[str]) -> dict[str, dict[int, int]]:
-    """Per column, the least value of each occupied bucket: at most ``Z_BUCKETS`` numbers at any table size."""
-    histogram = rows.unpivot([], list(columns), "column", "value").groupBy("column", "value").count()
-    positions = with_running_totals(
-        with_ranges(histogram, "column", "value"), ["column"], "value", F.col(RANGE), {"reached": F.col("count")}
-    )
-    bucket = F.expr(f"(reached - count) * {Z_BUCKETS} div {max(rows.count(), 1)}")
-    least_values = positions.dropna(subset="value").groupBy("column", bucket).agg(F.min("value"))
-    starts: dict[str, dict[int, int]] = {column: {} for column in columns}
-    for column, number, least in sorted(least_values.collect()):
-        starts[column][number] = least
-    return starts
-
-
-def _bucket_of(column: str, starts: dict[int, int]) -> Column:
+
+    starts: Mapping[str, Mapping[int, int]]
+
+    @classmethod
+    def exact(cls, rows: DataFrame, columns: Sequence[str]) -> ZCurve:
+        """The curve from exact ranks, with nulls counting as lowest. ``rows`` is read more than once."""
+        histogram = rows.unpivot([], list(columns), "column", "value").groupBy("column", "value").count()
+        positions = with_running_totals(
+            with_ranges(histogram, "column", "value"), ["column"], "value", F.col(RANGE), {"reached": F.col("count")}
+        )
+        bucket = F.expr(f"(reached - count) * {Z_BUCKETS} div {max(rows.count(), 1)}")
+        least_values = positions.dropna(subset="value").groupBy("column", bucket).agg(F.min("value"))
+        starts: dict[str, dict[int, int]] = {column: {} for column in columns}
+        for column, number, least in sorted(least_values.collect()):
+            starts[column][number] = least
+        return cls(starts)
+
+    @classmethod
+    def estimated(cls, rows: DataFrame, columns: Sequence[str]) -> ZCurve:
+        """The curve from approximate quantiles of the non-null values, which take one pass and no shuffle of rows."""
+        shares = _array_literal((number / Z_BUCKETS for number in range(Z_BUCKETS)), "double")
+        quantiles = rows.select(*(F.percentile_approx(column, shares) for column in columns)).first()
+
+        def first_places(values: list[int]) -> dict[int, int]:
+            return {number: value for number, value in enumerate(values) if number == 0 or value != values[number - 1]}
+
+        return cls({column: first_places(values or []) for column, values in zip(columns, quantiles)})
+
+    def locate(self, rows: DataFrame) -> DataFrame:
+        """Add ``<column>_bucket`` for each column of the curve, and ``Z_KEY``, which interleaves their bits."""
+        buckets = {f"{column}_bucket": _bucket_of(column, starts) for column, starts in self.starts.items()}
+        return rows.withColumns(buckets).withColumn(Z_KEY, interleave_bits(list(buckets), Z_BITS))
+
+    def arrange(self, rows: DataFrame, files: int | None = None) -> DataFrame:
+        """Give each task one sorted stretch of the curve."""
+        return cluster_by(self.locate(rows).select(*rows.columns, Z_KEY), [Z_KEY], files=files).drop(Z_KEY)
+
+
+def _array_literal(numbers: Iterable[float], element_type: str) -> Column:
+    """Passed as one text, because ``lit`` costs several JVM calls per element."""
+    return F.expr(f"cast(array({', '.join(map(str, numbers))}) as array<{element_type}>)")
+
+
+def _bucket_of(column: str, starts: Mapping[int, int]) -> Column:
     """The last bucket that starts at or below the value, found by binary search; 0 for null."""
-    least_values = F.expr(f"cast(array({', '.join(map(str, starts.values()))}) as array<bigint>)")
-    numbers = F.expr(f"array({', '.join(map(str, [0, *starts]))})")
-    strides = F.array(*(F.lit(1 << bit) for bit in range(Z_BITS, -1, -1)))
+    least_values, numbers = _array_literal(starts.values(), "bigint"), _array_literal([0, *starts], "int")
+    strides = _array_literal((1 << bit for bit in range(Z_BITS, -1, -1)), "int")
 
     def advance(passed: Column, stride: Column) -> Column:
         return F.when(F.get(least_values, passed + stride - 1) <= F.col(column), passed + stride).otherwise(passed)

@@ -14,9 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showlake.scratch import materialize
+from showlake.session import whole_setting
 
 SLICE_ROWS_SETTING = "spark.showlake.sliceRows"
-DEFAULT_SLICE_ROWS = 200_000
+DEFAULT_SLICE_ROWS = 20_000
+
+# A join copies a key's lookup rows into every slice, and gains nothing from more slices than a cluster has tasks.
+MAX_JOIN_SLICES = 20_000
 
 # Bounds the only table that is broadcast by hint. A key beyond this many holds under 0.001% of the rows,
 # and is processed whole like any ordinary key.
@@ -49,8 +53,9 @@ class Salting:
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], slice_rows: int | None = None) -> Salting:
         """Count the keys of ``rows`` now, so that both sides of a join, and any retry, see the same slices."""
-        slice_rows = slice_rows or int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-        hot = materialize(hot_keys(rows, keys, slice_rows))
+        slice_rows = slice_rows or whole_setting(rows.sparkSession, SLICE_ROWS_SETTING, DEFAULT_SLICE_ROWS)
+        slices = F.least(_SLICES, F.lit(MAX_JOIN_SLICES))
+        hot = materialize(hot_keys(rows, keys, slice_rows).withColumn(_SLICES, slices))
         return cls(keys, None if hot.isEmpty() else hot)
 
     @property

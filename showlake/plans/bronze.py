@@ -8,11 +8,10 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showlake.functions.json_values import typed_fields
 from showlake.operators.schema_rules import flattened
 from showlake.session import run_together
 from showlake.sources.delivered import read_table
-from showlake.sources.landing import explode_records, files_of, with_file_keys
+from showlake.sources.landing import files_of, typed_records, with_file_keys
 from showlake.sources.schemas import ENTITIES, PER_SHOW_ENTITIES, RECORD_SCHEMAS
 from showlake.tables.catalog import Table
 from showlake.tables.lakehouse import Lakehouse
@@ -25,21 +24,22 @@ def bronze_table(house: Lakehouse, entity: str) -> Table:
     return house.bronze.table(f"bronze_{entity}")
 
 
-def parse_entity(files: DataFrame, entity: str, ingest_time: datetime) -> DataFrame:
-    """One typed row per object in the entity's readable files, tagged with its file and the load time."""
-    return explode_records(with_file_keys(files_of(files, entity))).select(
+def parse_entity(files: DataFrame, entity: str, ingest_time: datetime | None = None) -> DataFrame:
+    """One typed row per object in the entity's readable files, tagged with its file and the load time (or now)."""
+    declared = RECORD_SCHEMAS[entity]
+    return typed_records(with_file_keys(files_of(files, entity)), declared).select(
         *(["show_id"] if entity in PER_SHOW_ENTITIES else []),
-        *typed_fields(F.col("record"), RECORD_SCHEMAS[entity]),
+        *(F.col(name).alias(name.lower()) for name in declared.names),
         F.col("file_path").alias("ingest_file_name"),
-        F.lit(ingest_time).alias("ingest_time"),
+        F.lit(ingest_time or datetime.now(timezone.utc)).alias("ingest_time"),
         "landed_at",
         "record_index",
-    ).withColumnRenamed("webChannel", "webchannel")
+    )
 
 
 def load_entity(files: DataFrame, house: Lakehouse, entity: str, ingest_time: datetime | None = None) -> Table:
     """Overwrite one entity's bronze table, rows and schema, from the landed files."""
-    return bronze_table(house, entity).overwrite(parse_entity(files, entity, ingest_time or datetime.now(timezone.utc)))
+    return bronze_table(house, entity).overwrite(parse_entity(files, entity, ingest_time))
 
 
 def run_bronze(files: DataFrame, house: Lakehouse) -> None:

@@ -1,12 +1,14 @@
 """The denormalised fact: every airing with every genre and every credit of its show.
 
-The fact has some twenty times the rows of its inputs, so it is never shuffled. Each input is made distinct on
-its own, which leaves nothing to deduplicate afterwards. A show's genres and credits then travel with its airings
-as arrays, and are multiplied out only inside the task that writes the file.
+The fact has some twenty times the rows of its inputs, so it is never shuffled or sorted. Each input is made
+distinct on its own, which leaves nothing to deduplicate afterwards. A show's genres and credits then travel with
+its airings as arrays, and are multiplied out only inside the task that writes the file.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from showlake.operators.layout import cluster_by
 from showlake.operators.skew import bundle, skew_join
 from showlake.plans.cleaning import clean_cast, clean_episodes, clean_shows
 from showlake.scratch import materialize
+from showlake.session import overridden
 from showlake.sources.delivered import read_tables
 from showlake.tables.catalog import Table
 from showlake.tables.lakehouse import Lakehouse
@@ -40,6 +43,9 @@ FILE_ORDER = ("airdate_year", "show_id")
 GENRES_PER_BUNDLE = 50
 CREDITS_PER_BUNDLE = 500
 
+# Spark forgets the order of rows across an explode, and sorts a partitioned write unless files may stay open.
+_WRITE_AS_ORDERED = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
+
 
 def fact_table(house: Lakehouse) -> Table:
     return house.silver.table("fact_show_data", partition_by="airdate_year")
@@ -69,16 +75,22 @@ def unpack(packed: DataFrame) -> DataFrame:
     return packed.select("*", F.inline_outer("genres")).select("*", F.inline_outer("credits")).select(*FACT_COLUMNS)
 
 
-def expand_airings(airings: DataFrame, bundles: DataFrame) -> DataFrame:
-    """The fact rows of some airings, stamped with ``_created_at`` and in file order: by air year, then by show."""
+def write_airings(
+    airings: DataFrame, bundles: DataFrame, house: Lakehouse, years: Collection[int] | None = None
+) -> Table:
+    """Make the fact rows of some airings, stamped with ``_created_at``, the content of some air years or of all.
+
+    Each file holds one range of shows within a year, so no compaction has to follow.
+    """
     packed = cluster_by(skew_join(airings, bundles, ["show_id"], "left"), FILE_ORDER, spread_by=AIRING_COLUMNS)
-    # The rows are in order already, but Spark forgets that across an explode and would sort by year alone.
-    return unpack(packed).sortWithinPartitions(*FILE_ORDER).withColumn("_created_at", F.now())
+    rows, table = unpack(packed).withColumn("_created_at", F.now()), fact_table(house)
+    with overridden(house.spark, _WRITE_AS_ORDERED):
+        return table.overwrite(rows) if years is None else table.replace_partitions(rows, years)
 
 
 def store_fact(shows: DataFrame, episodes: DataFrame, cast: DataFrame, house: Lakehouse) -> Table:
-    """Overwrite the fact from silver rows. It is written compact and clustered, so no second pass is needed."""
-    return fact_table(house).overwrite(expand_airings(distinct_airings(episodes), bundle_shows(shows, cast)))
+    """Overwrite the fact, rows and schema, from silver rows."""
+    return write_airings(distinct_airings(episodes), bundle_shows(shows, cast), house)
 
 
 def rows_per_year(fact: DataFrame, name: str) -> DataFrame:

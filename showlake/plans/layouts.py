@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showlake.operators.layout import Z_KEY, with_z_key
+from showlake.operators.layout import Z_KEY, ZCurve
 from showlake.plans.cleaning import clean_episodes
 from showlake.plans.fact import fact_table
 from showlake.plans.gold import GOLD_TABLES, SEASONS, rank_seasons, season_totals
@@ -35,9 +35,9 @@ def fact_files_per_show(house: Lakehouse) -> DataFrame:
     )
 
 
-def season_positions(house: Lakehouse) -> DataFrame:
+def season_positions(house: Lakehouse, curve: ZCurve) -> DataFrame:
     """Each stored season with its place on the Z-order curve and the number of the file that holds it."""
-    located = with_z_key(with_file_path(SEASONS.table(house)), SEASONS.cluster_keys)
+    located = curve.locate(with_file_path(SEASONS.table(house)))
     return located.select(
         "show_id",
         "season",
@@ -53,5 +53,5 @@ def seasons_zorder_layout(spark: SparkSession, data_dir: str, house: Lakehouse |
     """Store the season table, rewrite it in Z-order over show and season, and report where each row lies."""
     house = house or Lakehouse.scratch(spark)
     seasons = rank_seasons(season_totals(clean_episodes(read_table(spark, data_dir, "raw_episodes"))))
-    z_order(SEASONS.table(house).overwrite(seasons), SEASONS.cluster_keys)
-    return season_positions(house)
+    curve = z_order(SEASONS.table(house).overwrite(seasons), SEASONS.cluster_keys)
+    return season_positions(house, curve)

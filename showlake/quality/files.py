@@ -7,12 +7,13 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from showlake.functions.json_values import json_type, object_fields, typed_value
+from showlake.functions.json_values import ALL_FIELDS, in_shape, json_type
 from showlake.operators.schema_rules import column_types
 from showlake.scratch import materialize
 from showlake.sources.delivered import read_table
-from showlake.sources.landing import explode_records, files_of, with_file_keys, with_records
+from showlake.sources.landing import explode_records, files_of, typed_records, with_file_keys, with_records
 from showlake.sources.schemas import PER_SHOW_ENTITIES, RECORD_SCHEMAS
 from showlake.tables.lakehouse import Lakehouse
 
@@ -46,9 +47,11 @@ def quarantine_files(files: DataFrame, house: Lakehouse) -> DataFrame:
 
 def check_completeness(files: DataFrame) -> DataFrame:
     """Per show and per-show entity: its files, and whether they are complete, unreadable, missing or stale."""
-    listed_id = typed_value(F.col("record")["id"], RECORD_SCHEMAS["shows"]["id"].dataType)
-    expected = explode_records(files_of(files, "shows")).select(
-        listed_id.alias("show_id"), F.explode(F.lit(list(PER_SHOW_ENTITIES))).alias("entity"), F.lit(1).alias("listing")
+    listed = typed_records(files_of(files, "shows"), StructType([RECORD_SCHEMAS["shows"]["id"]]))
+    expected = listed.select(
+        F.col("id").alias("show_id"),
+        F.explode(F.lit(list(PER_SHOW_ENTITIES))).alias("entity"),
+        F.lit(1).alias("listing"),
     )
     present = with_records(with_file_keys(files).dropna(subset="show_id")).select(
         "show_id", "entity", F.col("records").isNotNull().alias("readable")
@@ -70,15 +73,17 @@ def check_completeness(files: DataFrame) -> DataFrame:
 def check_contract(files: DataFrame, entity: str) -> DataFrame:
     """Per file of an entity, how many objects have each missing, mistyped or unexpected top-level field."""
     declared = {name: data_type.split("<")[0] for name, data_type in column_types(RECORD_SCHEMAS[entity]).items()}
-    found = F.transform_values("record", lambda _, value: json_type(value))
-    problems = F.map_zip_with(_text_map(declared), found, lambda _, expected, actual: _field_problem(expected, actual))
-    return (
-        explode_records(files_of(files, entity))
-        .select("file_path", F.explode(problems).alias("field_name", "problem"))
-        .dropna(subset="problem")
-        .groupBy("file_path", "field_name", "problem")
-        .agg(F.count("*").alias("object_count"))
+    fields = F.map_zip_with(_text_map(declared), "record", lambda name, kind, value: F.struct(name, kind, value))
+    # Counting by type first leaves a few rows per file to judge, instead of every field of every object.
+    type_counts = (
+        explode_records(files_of(files, entity), ALL_FIELDS)
+        .select("file_path", F.inline_outer(F.map_values(fields)).alias("field_name", "expected", "value"))
+        .groupBy("file_path", "field_name", "expected", json_type(F.col("value")).alias("found"))
+        .count()
     )
+    problem = _field_problem(F.col("expected"), F.col("found"))
+    per_problem = type_counts.groupBy("file_path", "field_name", problem.alias("problem"))
+    return per_problem.agg(F.sum(F.when(problem.isNotNull(), F.col("count"))).alias("object_count")).dropna()
 
 
 def _text_map(entries: Mapping[str, str]) -> Column:
@@ -98,7 +103,7 @@ def infer_fields(files: DataFrame) -> DataFrame:
 
     The files are parsed once. Each further pass reads only the objects that the pass before found nested.
     """
-    records = explode_records(with_file_keys(files).dropna(subset="entity"))
+    records = explode_records(with_file_keys(files).dropna(subset="entity"), ALL_FIELDS)
     objects = records.select("entity", F.lit(None).cast("string").alias("field_path"), F.col("record").alias("fields"))
     levels = [_open_objects(objects)]
     while not (objects := levels[-1].where(F.col("type") == "struct")).isEmpty():
@@ -122,7 +127,7 @@ def _open_objects(objects: DataFrame) -> DataFrame:
         "entity",
         F.concat_ws(".", "field_path", "name").alias("field_path"),
         json_type(F.col("value")).alias("type"),
-        object_fields(F.col("value")).alias("fields"),
+        in_shape(F.col("value"), ALL_FIELDS).alias("fields"),
     )
     return materialize(described)
 

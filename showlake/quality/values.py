@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showlake.functions.dates import strict_date
-from showlake.incremental.dimensions import changed_versions
 from showlake.operators.profile import profile_columns
 from showlake.operators.sequences import with_previous
 from showlake.operators.skew import skew_join
+from showlake.operators.versions import changed_versions
 from showlake.plans.cleaning import MAX_RATING, MIN_RATING, clean_episodes, listed_shows
 from showlake.scratch import materialize
 from showlake.sources.delivered import read_table, read_tables

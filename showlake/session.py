@@ -27,6 +27,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def has_lasting_catalog(spark: SparkSession) -> bool:
+    """Whether tables are still known after the application ends. Spark's default catalog is held in memory."""
+    return spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
+
+
+def whole_setting(spark: SparkSession, name: str, default: int) -> int:
+    """A session setting that holds a whole number."""
+    return int(spark.conf.get(name, str(default)))
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the duration of a block, then put the earlier values back."""

@@ -9,9 +9,17 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from showlake.filesystem import qualified
-from showlake.functions.json_values import accept_repeated_fields, array_of_objects, parse_document
+from showlake.functions.json_values import (
+    NO_FIELDS,
+    accept_repeated_fields,
+    in_shape,
+    parse_document,
+    shape_of,
+    typed_fields,
+)
 from showlake.sources.schemas import ENTITIES, PER_SHOW_ENTITIES
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -58,23 +66,29 @@ def with_file_keys(files: DataFrame) -> DataFrame:
     )
 
 
-def with_records(files: DataFrame) -> DataFrame:
-    """Add ``well_formed`` (the body is one JSON value) and ``records`` (its field maps; null unless readable)."""
+def with_records(files: DataFrame, shape: str = NO_FIELDS) -> DataFrame:
+    """Add ``well_formed`` (the body is one JSON value) and ``records`` (its objects; null unless it is readable)."""
     accept_repeated_fields(files.sparkSession)
     document, objects = F.col("_document"), F.col("_objects")
     return (
         files.withColumn("_document", parse_document(F.col("body")))
-        .withColumns({"well_formed": document.isNotNull(), "_objects": array_of_objects(document)})
+        .withColumns({"well_formed": document.isNotNull(), "_objects": in_shape(document, f"array<{shape}>")})
         .withColumn("records", F.when(F.forall(objects, F.isnotnull), objects))
         .drop("_document", "_objects")
     )
 
 
-def explode_records(files: DataFrame) -> DataFrame:
-    """One row per object of each readable file: the file's columns, ``record_index`` and the field map ``record``."""
+def explode_records(files: DataFrame, shape: str) -> DataFrame:
+    """One row per object of each readable file: the file's columns but the body, ``record_index`` and ``record``."""
     # An inner explode would make Spark add a filter on the array's size, which parses every body again.
-    exploded = with_records(files).select(
+    exploded = with_records(files, shape).select(
         *(column for column in files.columns if column != "body"),
         F.posexplode_outer("records").alias("record_index", "record"),
     )
     return exploded.where(F.col("record_index").isNotNull())
+
+
+def typed_records(files: DataFrame, declared: StructType) -> DataFrame:
+    """``explode_records`` with one typed column per declared field in place of ``record``."""
+    records = explode_records(files, shape_of(declared))
+    return records.select("*", *typed_fields(F.col("record"), declared)).drop("record")

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showlake.plans.cleaning import clean_cast
-from showlake.plans.gold import rank_cast
+from showlake.plans.cleaning import CAST_FIELDS
+from showlake.plans.gold import count_shows, rank_cast
 from showlake.streaming.runner import StreamJob, replay_table
-from showlake.tables.keyed import KeyedTable
+from showlake.tables.keyed import DerivedTable, KeyedTable
 from showlake.tables.lakehouse import Lakehouse
 
 _PERSON = ("person_id", "person_name")
+_CREDIT_COLUMNS = "person_id bigint, person_name string, show_id bigint"
 _COUNT_COLUMNS = "person_id bigint, person_name string, show_count bigint"
 
 
@@ -20,18 +21,21 @@ def cast_count_upkeep(cast: DataFrame, house: Lakehouse) -> StreamJob:
 
     Ranks are derived on reading: one changed count can shift every rank, and would rewrite the whole table.
     """
-    table = KeyedTable(house.gold, "cast_show_counts", "person_id", _COUNT_COLUMNS)
-    first_credits = clean_cast(cast).select(*_PERSON, "show_id").distinct()
+    counts = DerivedTable(
+        inputs=KeyedTable(house.silver, "person_shows", "person_id", _CREDIT_COLUMNS),
+        outputs=KeyedTable(house.gold, "cast_show_counts", "person_id", _COUNT_COLUMNS),
+        derive=lambda credits: count_shows(credits, *_PERSON),
+    )
     return StreamJob(
         "top_cast_members",
         house.gold,
-        first_credits.groupBy(*_PERSON).agg(F.count("show_id").alias("show_count")),
-        store_batch=lambda counts, _: table.edit(counts.select(*_PERSON)).commit(counts),
-        result=lambda: rank_cast(table.read()),
-        output_mode="update",
+        cast.select(*(F.col(CAST_FIELDS[column]).alias(column) for column in _PERSON), "show_id"),
+        store_batch=lambda batch, _: counts.add(batch),
+        result=lambda: rank_cast(counts.outputs.read()),
     )
 
 
 def stream_top_cast_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw credits into stored show counts, and return the cast ranking."""
-    return cast_count_upkeep(replay_table(spark, data_dir, "raw_cast"), Lakehouse.scratch(spark)).catch_up()
+    cast = replay_table(spark, data_dir, "raw_cast", ["show_id", "person"])
+    return cast_count_upkeep(cast, Lakehouse.scratch(spark)).catch_up()

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from showlake.functions.dates import epoch_day
 from showlake.incremental.merges import episodes_by_id, upsert_episodes
 from showlake.incremental.seasons import SeasonCounter, episode_placements
 from showlake.operators.skew import skew_join
@@ -15,6 +15,11 @@ from showlake.sources.delivered import read_table
 from showlake.streaming.runner import StreamJob, replay_table
 from showlake.tables.lakehouse import Lakehouse
 
+_ENRICHED_COLUMNS = (
+    "episode_id bigint, ingest_time timestamp, show_id bigint, episode_runtime bigint, load_day bigint, "
+    "show_name string, language string, genre string, show_runtime bigint"
+)
+
 
 def silver_episode_upkeep(episodes: DataFrame, house: Lakehouse) -> StreamJob:
     """Upsert each batch into the stored silver episodes. The table is the only state."""
@@ -31,28 +36,41 @@ def silver_episode_upkeep(episodes: DataFrame, house: Lakehouse) -> StreamJob:
 def season_count_upkeep(episodes: DataFrame, house: Lakehouse) -> StreamJob:
     """Keep the gold season counts and ranks current, taking a count back when an episode moves."""
     counter = SeasonCounter(house)
-    return StreamJob("episodes_per_season", house.gold, episode_placements(episodes), counter.apply, counter.counts.read)
+    return StreamJob(
+        "episodes_per_season",
+        house.gold,
+        episode_placements(episodes),
+        store_batch=counter.apply,
+        result=counter.counts.read,
+    )
 
 
 def episode_enrichment(episodes: DataFrame, shows: DataFrame, house: Lakehouse) -> StreamJob:
     """Append each new episode version to ``enriched_episodes``, once per row of its show in the silver ``shows``.
 
-    The join happens per batch, where a hot show can be salted; Spark doesn't adapt joins in a stateful stream.
+    The table itself tells which versions have passed. Only the load days that a batch spans are looked up.
     """
     table = house.silver.table("enriched_episodes", partition_by="batch_id")
-    details = materialize(shows.select("show_id", "show_name", "language", "genre", F.col("runtime").alias("show_runtime")))
-    new_versions = episodes.select(
-        F.col("id").alias("episode_id"), "ingest_time", "show_id", F.col("runtime").alias("episode_runtime")
-    ).dropDuplicates(["episode_id", "ingest_time"])
-    columns = StructType([*new_versions.schema, *details.drop("show_id").schema])
+    show_runtime = F.col("runtime").alias("show_runtime")
+    details = materialize(shows.select("show_id", "show_name", "language", "genre", show_runtime))
+    versions = episodes.select(
+        F.col("id").alias("episode_id"),
+        "ingest_time",
+        "show_id",
+        F.col("runtime").alias("episode_runtime"),
+        epoch_day("ingest_time").alias("load_day"),
+    )
 
-    def store_batch(batch: DataFrame, batch_id: int) -> None:
-        table.append_once(skew_join(batch, details, ["show_id"], "left"), batch_id)
+    def stored() -> DataFrame:
+        return table.read_or_empty(_ENRICHED_COLUMNS).drop("batch_id")
 
-    def result() -> DataFrame:
-        return table.read_or_empty(columns).select(*columns.names)
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        first_day, last_day = batch.select(F.min("load_day"), F.max("load_day")).first()
+        passed = stored().where(F.col("load_day").between(first_day, last_day))
+        new = batch.distinct().join(passed, ["episode_id", "ingest_time"], "anti")
+        table.append_once(skew_join(new, details, ["show_id"], "left").select(*passed.columns), batch_id)
 
-    return StreamJob("episode_enrichment", house.silver, new_versions, store_batch, result)
+    return StreamJob("episode_enrichment", house.silver, versions, store_batch, lambda: stored().drop("load_day"))
 
 
 def stream_silver_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,10 +80,12 @@ def stream_silver_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_episodes_per_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw episodes into the stored season counts and ranks, and return those."""
-    return season_count_upkeep(replay_table(spark, data_dir, "raw_episodes"), Lakehouse.scratch(spark)).catch_up()
+    episodes = replay_table(spark, data_dir, "raw_episodes", ["id", "show_id", "season", "ingest_time"])
+    return season_count_upkeep(episodes, Lakehouse.scratch(spark)).catch_up()
 
 
 def stream_episode_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach show name, language and genre to each episode version as it streams in, and return the stored rows."""
     shows = clean_shows(read_table(spark, data_dir, "raw_shows"))
-    return episode_enrichment(replay_table(spark, data_dir, "raw_episodes"), shows, Lakehouse.scratch(spark)).catch_up()
+    episodes = replay_table(spark, data_dir, "raw_episodes", ["id", "show_id", "runtime", "ingest_time"])
+    return episode_enrichment(episodes, shows, Lakehouse.scratch(spark)).catch_up()

@@ -15,10 +15,11 @@ from showlake.session import run_together
 from showlake.sources.landing import with_file_keys
 from showlake.sources.schemas import ENTITIES, PER_SHOW_ENTITIES, TABLE_SCHEMAS
 from showlake.streaming.runner import StreamJob, replay_table
-from showlake.tables.keyed import KeyedTable
+from showlake.tables.keyed import DerivedTable, KeyedTable
 from showlake.tables.lakehouse import Lakehouse
 
-_LANDED_FILE = "struct<file_path: string, landed_at: timestamp>"
+_FILE_COLUMNS = "show_id bigint, entity string, file_path string, landed_at timestamp"
+_PAIR_COLUMNS = "show_id bigint, episodes_path string, cast_path string, ready_at timestamp"
 
 
 def bronze_ingest(files: DataFrame, house: Lakehouse) -> StreamJob:
@@ -45,48 +46,46 @@ def bronze_ingest(files: DataFrame, house: Lakehouse) -> StreamJob:
     return StreamJob("bronze_ingest", house.bronze, files, store_batch, result)
 
 
-def pair_files(episode_files: DataFrame, cast_files: DataFrame) -> DataFrame:
-    """The ``episodes`` and ``cast`` files of a show that landed within an hour of each other, and those left over.
+def pair_files(files: DataFrame) -> DataFrame:
+    """The episode and cast files of a show that landed within an hour of each other, and those left over.
 
     Files meet by show and hour of landing, so one is only compared with those of the hours next to it.
     """
-    cast_hour = epoch_hour("cast.landed_at")
+
+    def side(entity: str) -> DataFrame:
+        own = files.where(F.col("entity") == entity).select("show_id", "file_path", "landed_at")
+        return own.toDF("show_id", f"{entity}_path", f"{entity}_at")
+
+    episodes, cast, cast_hour = side("episodes"), side("cast"), epoch_hour("cast_at")
     nearby = fan_out_join(
-        episode_files.withColumn("hour", epoch_hour("episodes.landed_at")),
-        cast_files.withColumn("hour", F.explode(F.sequence(cast_hour - 1, cast_hour + 1))),
+        episodes.withColumn("hour", epoch_hour("episodes_at")),
+        cast.withColumn("hour", F.explode(F.sequence(cast_hour - 1, cast_hour + 1))),
         ["show_id", "hour"],
     )
-    apart = F.abs(F.unix_micros("episodes.landed_at") - F.unix_micros("cast.landed_at"))
-    pairs = nearby.where(apart <= MICROS_PER_HOUR).select("show_id", "episodes", "cast")
-    waiting = [episode_files.join(pairs, "episodes", "anti"), cast_files.join(pairs, "cast", "anti")]
+    pairs = nearby.where(F.abs(F.unix_micros("episodes_at") - F.unix_micros("cast_at")) <= MICROS_PER_HOUR).select(
+        "show_id", "episodes_path", "cast_path", F.greatest("episodes_at", "cast_at").alias("ready_at")
+    )
+    waiting = [
+        own.join(pairs.select(path).distinct(), path, "anti").select("show_id", path)
+        for own, path in ((episodes, "episodes_path"), (cast, "cast_path"))
+    ]
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), waiting, pairs)
 
 
 def file_pairing(files: DataFrame, house: Lakehouse) -> StreamJob:
     """Keep ``file_pairs`` current. A file is stored unpaired at once, and that row goes when a partner arrives."""
-    columns = f"show_id bigint, episodes {_LANDED_FILE}, cast {_LANDED_FILE}"
-    table = KeyedTable(house.bronze, "file_pairs", "show_id", columns)
-
-    def store_batch(batch: DataFrame, _: int) -> None:
-        shows = table.edit(batch.select("show_id"))
-
-        def all_files(entity: str) -> DataFrame:
-            arrived = batch.where(F.col("entity") == entity).select("show_id", F.struct("file_path", "landed_at"))
-            return shows.stored.select("show_id", entity).dropna().union(arrived).distinct()
-
-        shows.commit(pair_files(all_files("episodes"), all_files("cast")))
-
-    def result() -> DataFrame:
-        paired = F.col("episodes").isNotNull() & F.col("cast").isNotNull()
-        return table.read().select(
-            "show_id",
-            F.col("episodes.file_path").alias("episodes_path"),
-            F.col("cast.file_path").alias("cast_path"),
-            F.when(paired, F.greatest("episodes.landed_at", "cast.landed_at")).alias("ready_at"),
-        )
-
-    keyed = with_file_keys(files.drop("body")).dropna(subset="show_id")
-    return StreamJob("file_pairing", house.bronze, keyed, store_batch, result)
+    pairs = DerivedTable(
+        inputs=KeyedTable(house.bronze, "show_files", "show_id", _FILE_COLUMNS),
+        outputs=KeyedTable(house.bronze, "file_pairs", "show_id", _PAIR_COLUMNS),
+        derive=pair_files,
+    )
+    return StreamJob(
+        "file_pairing",
+        house.bronze,
+        with_file_keys(files.select("file_path", "landed_at")).dropna(subset="show_id"),
+        store_batch=lambda batch, _: pairs.add(batch),
+        result=pairs.outputs.read,
+    )
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,4 +95,5 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_file_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each show's episode and cast files as they land, and report those still waiting for a partner."""
-    return file_pairing(replay_table(spark, data_dir, "landing_files"), Lakehouse.scratch(spark)).catch_up()
+    files = replay_table(spark, data_dir, "landing_files", ["file_path", "landed_at"])
+    return file_pairing(files, Lakehouse.scratch(spark)).catch_up()

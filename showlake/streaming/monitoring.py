@@ -8,46 +8,46 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from showlake.functions.dates import epoch_day
 from showlake.session import run_together
 from showlake.sources.schemas import ENTITIES, PER_SHOW_ENTITIES
 from showlake.streaming.runner import StreamJob, replay_table
+from showlake.tables.keyed import DerivedTable, KeyedTable
 from showlake.tables.lakehouse import Lakehouse
 
 WINDOW_LENGTH = "6 hours"
 
-_WINDOW = ["entity", "window_start"]
-_COLUMNS = "entity string, window_start timestamp, row_count bigint, file_count bigint, keyless_rows bigint"
+# Runs of 32 days share a bucket, so a batch rewrites the last month or two rather than all history.
+_DAY_STRIPE_BITS = 5
+
+_WINDOW = ["load_day", "entity", "window_start"]
+_WINDOW_COLUMNS = "load_day bigint, entity string, window_start timestamp"
+_FILE_COLUMNS = f"{_WINDOW_COLUMNS}, ingest_file_name string, batch_id bigint, row_count bigint, keyless_rows bigint"
+_TOTAL_COLUMNS = f"{_WINDOW_COLUMNS}, row_count bigint, file_count bigint, keyless_rows bigint"
 
 
 def feed_monitor(feeds: Mapping[str, DataFrame], house: Lakehouse) -> StreamJob:
     """Keep the rows, files and keyless rows of each entity's feed per window of load time in ``ingest_windows``.
 
-    The table gains four rows a day per feed, so each batch simply rewrites it.
+    What each batch brought of each file is kept, because a file counts once even if its rows arrive weeks apart.
     """
-    table = house.gold.table("ingest_windows")
-    rows = reduce(DataFrame.unionByName, (_arrivals(entity, feed) for entity, feed in feeds.items()))
-    # A stream can't count distinct values, so each file's first row in a window is fed in once more, unflagged.
-    first_of_file = rows.drop("keyless").distinct()
-    totals = (
-        rows.unionByName(first_of_file, allowMissingColumns=True)
-        .groupBy(*_WINDOW)
-        .agg(
-            F.count("keyless").alias("row_count"),
-            F.count_if(F.isnull("keyless")).alias("file_count"),
-            F.count_if("keyless").alias("keyless_rows"),
-        )
+    totals = DerivedTable(
+        inputs=KeyedTable(house.silver, "ingested_files", "load_day", _FILE_COLUMNS, _DAY_STRIPE_BITS),
+        outputs=KeyedTable(house.gold, "ingest_windows", "load_day", _TOTAL_COLUMNS, _DAY_STRIPE_BITS),
+        derive=_window_totals,
+    )
+    return StreamJob(
+        "ingest_windows",
+        house.gold,
+        reduce(DataFrame.unionByName, (_arrivals(entity, feed) for entity, feed in feeds.items())),
+        store_batch=lambda batch, batch_id: totals.add(_file_counts(batch, batch_id)),
+        result=lambda: totals.outputs.read().drop("load_day"),
     )
-    stored = partial(table.read_or_empty, _COLUMNS)
-
-    def store_batch(updated: DataFrame, _: int) -> None:
-        table.remove_own_stale_folders()
-        table.overwrite(stored().join(updated, _WINDOW, "anti").unionByName(updated).hint("rebalance"), "strict")
-
-    return StreamJob("ingest_windows", house.gold, totals, store_batch, stored, output_mode="update")
 
 
 def _arrivals(entity: str, feed: DataFrame) -> DataFrame:
     return feed.select(
+        epoch_day("ingest_time").alias("load_day"),
         F.lit(entity).alias("entity"),
         F.window("ingest_time", WINDOW_LENGTH)["start"].alias("window_start"),
         "ingest_file_name",
@@ -55,7 +55,26 @@ def _arrivals(entity: str, feed: DataFrame) -> DataFrame:
     )
 
 
+def _file_counts(arrivals: DataFrame, batch_id: int) -> DataFrame:
+    per_file = arrivals.groupBy(*_WINDOW, "ingest_file_name")
+    counts = per_file.agg(F.count("*").alias("row_count"), F.count_if("keyless").alias("keyless_rows"))
+    return counts.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+
+
+def _window_totals(file_counts: DataFrame) -> DataFrame:
+    return file_counts.groupBy(*_WINDOW).agg(
+        F.sum("row_count").alias("row_count"),
+        F.count_distinct("ingest_file_name").alias("file_count"),
+        F.sum("keyless_rows").alias("keyless_rows"),
+    )
+
+
 def stream_ingest_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the three raw feeds into stored six-hour totals of rows, files and keyless rows, and return them."""
-    feeds = run_together(spark, *(partial(replay_table, spark, data_dir, f"raw_{entity}") for entity in ENTITIES))
+
+    def replay(entity: str) -> DataFrame:
+        key = ["show_id"] if entity in PER_SHOW_ENTITIES else []
+        return replay_table(spark, data_dir, f"raw_{entity}", [*key, "ingest_file_name", "ingest_time"])
+
+    feeds = run_together(spark, *(partial(replay, entity) for entity in ENTITIES))
     return feed_monitor(dict(zip(ENTITIES, feeds)), Lakehouse.scratch(spark)).catch_up()

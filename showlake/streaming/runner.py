@@ -3,45 +3,40 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from showlake.scratch import materialize, new_folder, scratch_scope
-from showlake.session import overridden
+from showlake.session import has_lasting_catalog
 from showlake.sources.delivered import read_table, table_path
 from showlake.sources.schemas import TABLE_SCHEMAS
 from showlake.tables.catalog import Schema
 
 REPLAY_BATCHES = 3
 
-# Without watermarks the state only grows, so it belongs on disk. Used where the session sets nothing else.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def stream_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
     """Stream the Parquet files that appear in a folder, in the declared schema of a delivered table."""
     return spark.readStream.schema(TABLE_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Stream a delivered table in about ``batches`` batches, to backfill a streaming job.
+def replay_table(
+    spark: SparkSession, data_dir: str, table: str, columns: Sequence[str] = ("*",), batches: int = REPLAY_BATCHES
+) -> DataFrame:
+    """Stream columns of a delivered table in about ``batches`` batches, to backfill a streaming job.
 
     A file source never splits a file between batches, so a table of too few files is copied into more first.
     """
-    rows = read_table(spark, data_dir, table)
+    rows = read_table(spark, data_dir, table).select(*columns)
     folder, files = table_path(data_dir, table), len(rows.inputFiles())
     if files < max(batches, 2):
-        folder, files = new_folder(spark, "replay"), max(batches, spark.sparkContext.defaultParallelism)
-        rows.repartition(files).write.parquet(folder)
-    return stream_folder(spark, folder, table, math.ceil(files / batches))
+        folder = new_folder(spark, "replay")
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+        files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+    return stream_folder(spark, folder, table, math.ceil(files / batches)).select(*columns)
 
 
 @dataclass(frozen=True)
@@ -49,7 +44,6 @@ class StreamJob:
     """A stream, the function that stores each of its batches, and a reader of what has been stored so far.
 
     After a stop Spark repeats the unfinished batch under the same id, so ``store_batch`` must be idempotent.
-    The checkpoint lives in the folder of ``schema``, with the tables whose progress it records.
     """
 
     name: str
@@ -57,27 +51,24 @@ class StreamJob:
     stream: DataFrame
     store_batch: Callable[[DataFrame, int], None]
     result: Callable[[], DataFrame]
-    output_mode: str = "append"
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint. Run at an interval such as ``"5 minutes"``, or else until caught up."""
-        spark = self.schema.spark
-        writer = (
-            self.stream.writeStream.foreachBatch(self._handle)
-            .outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.schema.create()}/_checkpoints/{self.name}")
-            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-        )
-        with overridden(spark, {name: spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}):
-            return writer.start()
+        writer = self.stream.writeStream.foreachBatch(self._handle).option("checkpointLocation", self._checkpoint())
+        return writer.trigger(**({"processingTime": every} if every else {"availableNow": True})).start()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, then return the stored result."""
         self.start().awaitTermination()
         return self.result()
 
+    def _checkpoint(self) -> str:
+        """A folder beside the tables whose progress it records. It must not outlive the catalog's memory of them."""
+        spark, folder = self.schema.spark, f"{self.schema.create()}/_checkpoints/{self.name}"
+        return folder if has_lasting_catalog(spark) else f"{folder}-{spark.sparkContext.applicationId}"
+
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        # Storing the batch runs its stateful operators exactly once, however often it is read afterwards. It also
-        # moves the work to the main session, which has adaptive execution and the current view of the tables.
+        # Storing the batch reads the source once, however often the rows are used afterwards. It also moves the
+        # work to the main session, which has the current view of the tables.
         with scratch_scope():
             self.store_batch(materialize(batch, reader=self.schema.spark), batch_id)

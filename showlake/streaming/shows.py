@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showlake.incremental.dimensions import changed_versions
-from showlake.scratch import materialize
+from showlake.operators.versions import changed_versions
 from showlake.streaming.runner import StreamJob, replay_table
-from showlake.tables.keyed import KeyedTable
+from showlake.tables.keyed import DerivedTable, KeyedTable
 from showlake.tables.lakehouse import Lakehouse
 
 _VERSION_COLUMNS = "show_id bigint, ingest_time timestamp, status string"
@@ -26,24 +25,22 @@ def status_changes(versions: DataFrame) -> DataFrame:
 
 
 def status_change_upkeep(shows: DataFrame, house: Lakehouse) -> StreamJob:
-    """Keep ``show_status_changes`` current.
-
-    A late version can fall anywhere in a show's past, so all versions are kept, and the changes of the shows in
-    a batch are derived anew. That corrects or withdraws what was stored for them.
-    """
-    versions = KeyedTable(house.silver, "show_status_versions", "show_id", _VERSION_COLUMNS)
-    changes = KeyedTable(house.silver, "show_status_changes", "show_id", _CHANGE_COLUMNS)
-
-    def store_batch(batch: DataFrame, _: int) -> None:
-        known = versions.edit(batch.select("show_id"))
-        timelines = materialize(known.stored.unionByName(batch).distinct())
-        known.commit(timelines)
-        changes.edit(batch.select("show_id")).commit(status_changes(timelines))
-
-    stream = shows.select(F.col("id").alias("show_id"), "ingest_time", "status")
-    return StreamJob("show_status_changes", house.silver, stream, store_batch, changes.read)
+    """Keep ``show_status_changes`` current. A late version can fall anywhere in a show's past, so all are kept."""
+    changes = DerivedTable(
+        inputs=KeyedTable(house.silver, "show_status_versions", "show_id", _VERSION_COLUMNS),
+        outputs=KeyedTable(house.silver, "show_status_changes", "show_id", _CHANGE_COLUMNS),
+        derive=status_changes,
+    )
+    return StreamJob(
+        "show_status_changes",
+        house.silver,
+        shows.select(F.col("id").alias("show_id"), "ingest_time", "status"),
+        store_batch=lambda batch, _: changes.add(batch),
+        result=changes.outputs.read,
+    )
 
 
 def stream_show_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw shows into the stored table of status changes, and return it."""
-    return status_change_upkeep(replay_table(spark, data_dir, "raw_shows"), Lakehouse.scratch(spark)).catch_up()
+    shows = replay_table(spark, data_dir, "raw_shows", ["id", "status", "ingest_time"])
+    return status_change_upkeep(shows, Lakehouse.scratch(spark)).catch_up()

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showlake.operators.skew import skew_join
+from showlake.operators.skew import fits_broadcast, skew_join
+from showlake.scratch import materialize
+from showlake.session import run_together, whole_setting
 from showlake.tables.catalog import Schema
 
 # The layout of a table that doesn't exist yet. An existing table keeps the layout it was created with.
@@ -26,9 +28,10 @@ class KeyedTable:
     batch of recent records touches few buckets, whereas hashing single ids would make it touch them all.
     """
 
-    def __init__(self, schema: Schema, name: str, key: str, columns: str) -> None:
+    def __init__(self, schema: Schema, name: str, key: str, columns: str, stripe_bits: int | None = None) -> None:
+        self.key = key
         self._columns = columns
-        buckets, stripe_bits = self._layout(schema, name)
+        buckets, stripe_bits = self._layout(schema, name, stripe_bits)
         self.table = schema.table(name, partition_by=f"bucket_{buckets}_{stripe_bits}")
         self._bucket = F.pmod(F.xxhash64(F.shiftright(key, stripe_bits)), F.lit(buckets))
 
@@ -51,15 +54,16 @@ class KeyedTable:
         return Edit(self, keys, [row[0] for row in keys.select(self._bucket).distinct().collect()])
 
     @staticmethod
-    def _layout(schema: Schema, name: str) -> tuple[int, ...]:
+    def _layout(schema: Schema, name: str, stripe_bits: int | None) -> tuple[int, int]:
         stored = schema.table(name)
         if not stored.exists():
-            defaults = {BUCKETS_SETTING: DEFAULT_BUCKETS, STRIPE_BITS_SETTING: DEFAULT_STRIPE_BITS}
-            return tuple(int(schema.spark.conf.get(setting, str(value))) for setting, value in defaults.items())
+            if stripe_bits is None:
+                stripe_bits = whole_setting(schema.spark, STRIPE_BITS_SETTING, DEFAULT_STRIPE_BITS)
+            return whole_setting(schema.spark, BUCKETS_SETTING, DEFAULT_BUCKETS), stripe_bits
         layout = re.fullmatch(r"bucket_(\d+)_(\d+)", stored.read().columns[-1])
         if layout is None:
             raise ValueError(f"{stored.full_name} exists but is not partitioned into key buckets")
-        return tuple(map(int, layout.groups()))
+        return int(layout[1]), int(layout[2])
 
 
 @dataclass(frozen=True)
@@ -70,7 +74,6 @@ class Edit:
     keys: DataFrame
     buckets: list[int]
 
-    @cached_property
     def stored(self) -> DataFrame:
         """The rows that the keys have now. They must be read before or by the commit, not after it."""
         return self._matching("semi")
@@ -84,4 +87,29 @@ class Edit:
         table.replace_partitions(self.target.bucketed(self._matching("anti").unionByName(rows)), self.buckets)
 
     def _matching(self, how: str) -> DataFrame:
-        return skew_join(self.target.read(self.buckets), self.keys.distinct(), self.keys.columns, how, null_safe=True)
+        # Repeated keys don't change a semi or anti join, so they are worth a shuffle only where they could be many.
+        keys = self.keys if fits_broadcast(self.keys) else self.keys.distinct()
+        return skew_join(self.target.read(self.buckets), keys, keys.columns, how, null_safe=True)
+
+
+@dataclass(frozen=True)
+class DerivedTable:
+    """A table whose rows follow, key by key, from the set of all input rows that ever arrived for that key.
+
+    Both tables have the same key. The order of arrival doesn't matter, and adding rows again changes nothing.
+    """
+
+    inputs: KeyedTable
+    outputs: KeyedTable
+    derive: Callable[[DataFrame], DataFrame]
+
+    def add(self, rows: DataFrame) -> None:
+        """Store more input rows and derive their keys anew, which corrects or withdraws what was stored for them."""
+        keys = rows.select(self.inputs.key)
+        known = self.inputs.edit(keys)
+        current = materialize(known.stored().unionByName(rows).distinct())
+        run_together(
+            rows.sparkSession,
+            lambda: known.commit(current),
+            lambda: self.outputs.edit(keys).commit(self.derive(current)),
+        )

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showlake.operators.layout import cluster_by, z_order_by
+from showlake.operators.layout import ZCurve, cluster_by
 from showlake.tables.catalog import Table
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
@@ -45,12 +45,18 @@ def compact(table: Table, keys: Sequence[str], target_file_bytes: int = TARGET_F
     return table
 
 
-def z_order(table: Table, columns: Sequence[str], target_file_bytes: int = TARGET_FILE_BYTES) -> Table:
-    """Rewrite an unpartitioned table in Z-order over whole-number columns, in files of about the target size."""
+def z_order(table: Table, columns: Sequence[str], target_file_bytes: int = TARGET_FILE_BYTES) -> ZCurve:
+    """Rewrite an unpartitioned table in Z-order over whole-number columns, and return the curve that it follows.
+
+    Files have about the target size, but are always enough to cut every column in two.
+    """
     if table.partition_by is not None:
         raise ValueError(f"{table.full_name} is partitioned; compact it instead")
     table_bytes = sum(size for _, _, size in _partition_sizes(table))
-    return table.overwrite(z_order_by(table.read(), columns, files=math.ceil(table_bytes / target_file_bytes)), "strict")
+    files = max(2 ** len(columns), math.ceil(table_bytes / target_file_bytes))
+    curve = ZCurve.exact(table.read(), columns)
+    table.overwrite(curve.arrange(table.read(), files), "strict")
+    return curve
 
 
 def _file_quotas(table: Table, target_file_bytes: int) -> dict[int | None, int]:
