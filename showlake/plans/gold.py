@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from showlake.functions.numbers import rounded_mean, wide_sum
 from showlake.operators.layout import cluster_by, z_order_by
 from showlake.operators.ranking import with_count_rank, with_rank
-from showlake.operators.schema_rules import enforce_schema
+from showlake.operators.schema_rules import SchemaViolation, check_schema, enforce_schema
 from showlake.plans.cleaning import clean_cast, clean_episodes, clean_shows
 from showlake.plans.silver import silver_table, store_entities
 from showlake.session import run_together
@@ -151,6 +151,19 @@ def summarize_gold(house: Lakehouse) -> DataFrame:
     return reduce(DataFrame.unionByName, map(summary, GOLD_TABLES))
 
 
+def check_gold(house: Lakehouse) -> DataFrame:
+    """Summarize the stored gold tables, or raise one error that names every column that breaks a contract."""
+    problems = [
+        replace(check, column=f"{gold.name}.{check.column}")
+        for gold in GOLD_TABLES
+        for check in check_schema(gold.table(house).read(), gold.columns)
+        if check.verdict != "ok"
+    ]
+    if problems:
+        raise SchemaViolation(house.gold.name, problems)
+    return summarize_gold(house)
+
+
 def episodes_per_season(spark: SparkSession, data_dir: str, house: Lakehouse | None = None) -> DataFrame:
     """Store and return the number of episodes per show and season, ranked within the show."""
     seasons = season_totals(clean_episodes(read_table(spark, data_dir, "raw_episodes")))

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from showlake.functions.numbers import rounded_mean
 from showlake.plans.cleaning import clean_episodes, clean_shows
-from showlake.plans.gold import named_runtimes, rank_runtimes, season_totals
+from showlake.plans.gold import RUNTIMES, SEASONS, named_runtimes, rank_runtimes, season_totals
 from showlake.scratch import materialize
 from showlake.sources.delivered import read_table, read_tables
+from showlake.tables.lakehouse import Lakehouse
 
 TOP_SHOWS = 20
 
@@ -67,6 +68,20 @@ def report_top_show_seasons(seasons: DataFrame, runtimes: DataFrame, top: int =
     ).orderBy("show_id", "season")
 
 
+# Each report with the gold tables that it reads.
+REPORTS = {
+    "show_totals": (report_show_totals, (SEASONS, RUNTIMES)),
+    "season_windows": (report_seasons, (SEASONS,)),
+    "top_runtime_show_seasons": (report_top_show_seasons, (SEASONS, RUNTIMES)),
+}
+
+
+def stored_report(house: Lakehouse, name: str) -> DataFrame:
+    """Run one of ``REPORTS`` on a lakehouse's stored gold tables."""
+    report, sources = REPORTS[name]
+    return report(*(gold.table(house).read() for gold in sources))
+
+
 def show_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report total episodes and mean runtime per show, largest shows first."""
     shows, episodes = read_tables(spark, data_dir, "raw_shows", "raw_episodes")
