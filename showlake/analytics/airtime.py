@@ -27,10 +27,13 @@ def rank_channels(shows: DataFrame, episodes: DataFrame) -> DataFrame:
     per_show = episodes.groupBy("show_id").agg(
         F.count("*").alias("episodes"), F.count("runtime").alias("timed"), wide_sum("runtime").alias("minutes")
     )
-    outlets = F.array(*(F.struct(F.lit(kind), f"{struct}.id", f"{struct}.name") for kind, struct in CHANNEL_KINDS.items()))
-    carried = shows.select("show_id", valid_rating("rating.average").alias("rating"), outlets.alias("outlets"))
-    memberships = carried.join(per_show, "show_id", "left").select("*", F.inline("outlets").alias(*channel, "channel_name"))
-    memberships = materialize(memberships.dropna(subset="channel_id").drop("outlets"))
+    outlets = (F.struct(F.lit(kind), f"{struct}.id", f"{struct}.name") for kind, struct in CHANNEL_KINDS.items())
+    memberships = shows.join(per_show, "show_id", "left").select(
+        *per_show.columns,
+        valid_rating("rating.average").alias("rating"),
+        F.inline(F.array(*outlets)).alias(*channel, "channel_name"),
+    )
+    memberships = materialize(memberships.dropna(subset="channel_id"))
 
     totals = memberships.groupBy(*channel).agg(
         F.count("*").alias("show_count"),

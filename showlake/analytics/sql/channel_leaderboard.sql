@@ -12,7 +12,8 @@ WITH outlets AS (
     ) USING (show_id)
     WHERE channel.id IS NOT NULL
 )
-SELECT channel_kind, channel.id AS channel_id, first(channel.name ORDER BY name_uses DESC, channel.name) AS channel_name,
+SELECT channel_kind, channel.id AS channel_id,
+    first(channel.name ORDER BY name_uses DESC, channel.name) AS channel_name,
     count(*) AS show_count, coalesce(sum(episodes), 0)::BIGINT AS episode_count,
     sum(minutes) / nullif(sum(timed), 0) AS avg_runtime, avg(score) FILTER (score BETWEEN 0 AND 10) AS avg_show_rating,
     dense_rank() OVER (PARTITION BY channel_kind ORDER BY count(*) DESC)::INTEGER AS channel_rank

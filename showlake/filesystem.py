@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_EDITION_NAME = re.compile(r"edition-(\d+)-\w+")
+_PUBLISHED = "_PUBLISHED"
+
 
 def _resolve(spark: SparkSession, folder: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
@@ -18,6 +24,11 @@ def qualified(spark: SparkSession, folder: str) -> str:
     return filesystem.makeQualified(path).toString()
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    filesystem, path = _resolve(spark, location)
+    return filesystem.exists(path)
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of the entries directly inside a folder."""
     filesystem, path = _resolve(spark, folder)
@@ -35,3 +46,29 @@ class OwnFolder:
     def remove(self) -> None:
         filesystem, path = _resolve(self._spark, self.path)
         filesystem.delete(path, True)
+
+
+@contextmanager
+def new_edition(spark: SparkSession, root: str) -> Iterator[str]:
+    """Yield an unused folder below ``root``, which replaces the current edition once the block has succeeded.
+
+    Readers never see half an export, a failed one costs nothing, and whatever else lies in ``root`` is safe.
+    """
+    number = max((number for number, _ in _editions(spark, root)), default=0) + 1
+    folder = OwnFolder(spark, root, f"edition-{number:06d}")
+    yield folder.path
+    filesystem, marker = _resolve(spark, f"{folder.path}/{_PUBLISHED}")
+    filesystem.create(marker).close()
+
+
+def current_edition(spark: SparkSession, root: str) -> str:
+    """The folder of the last complete export to ``root``."""
+    for _, folder in sorted(_editions(spark, root), reverse=True):
+        if exists(spark, f"{folder}/{_PUBLISHED}"):
+            return folder
+    raise FileNotFoundError(f"Nothing has been published in {root}")
+
+
+def _editions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    names = child_names(spark, root) if exists(spark, root) else []
+    return [(int(name[1]), f"{root.rstrip('/')}/{name[0]}") for name in map(_EDITION_NAME.fullmatch, names) if name]

@@ -37,7 +37,7 @@ def link_follower(links: DataFrame, source: Sequence[str]) -> Iterator[Step]:
 
 
 def iterate(state: DataFrame, step: Step, times: int, store_every: int) -> DataFrame:
-    """Apply ``step`` repeatedly. Storing the state now and then keeps plans short and bounds the work a failure costs."""
+    """Apply ``step`` repeatedly. Storing the state now and then keeps plans short and failures cheap."""
     for done in range(1, times + 1):
         state = step(state)
         if done % store_every == 0 or done == times:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from showlake.functions.dates import air_year
 from showlake.incremental.merges import episodes_by_id, latest_versions
 from showlake.plans.cleaning import clean_cast, clean_shows, flatten_episodes
-from showlake.plans.fact import AIRING_COLUMNS, bundle_shows, distinct_airings, rows_per_year, write_airings
+from showlake.plans.fact import AIRING_COLUMNS, ShowBundles, distinct_airings, rows_per_year, write_fact
 from showlake.scratch import materialize
 from showlake.session import run_together
 from showlake.sources.delivered import read_tables, split_at
@@ -20,7 +20,7 @@ from showlake.tables.lakehouse import Lakehouse
 DEFAULT_BATCH_START = datetime(2025, 6, 30, tzinfo=timezone.utc)
 
 
-def refresh_fact(house: Lakehouse, versions: DataFrame, bundles: DataFrame) -> DataFrame:
+def refresh_fact(house: Lakehouse, versions: DataFrame, bundles: ShowBundles) -> DataFrame:
     """Apply flat episode versions to the stored fact and episodes; the shows' ``bundles`` must be unchanged.
 
     Returns the fact's ``rows_added`` and ``rows_removed`` per changed air year. The fact is written first: the
@@ -34,7 +34,7 @@ def refresh_fact(house: Lakehouse, versions: DataFrame, bundles: DataFrame) -> D
 
     airings = materialize(_airings_before_and_after(episodes.read().where(air_year("airdate").isin(years)), current))
     if years:
-        write_airings(airings.where("after"), bundles, house, years)
+        write_fact(bundles.pack(airings.where("after")), house, years)
         edit.commit(current)
     return _changed_rows(airings, bundles)
 
@@ -49,16 +49,15 @@ def _airings_before_and_after(stored: DataFrame, current: DataFrame) -> DataFram
     return airings.withColumn("airdate_year", air_year("airdate"))
 
 
-def _changed_rows(airings: DataFrame, bundles: DataFrame) -> DataFrame:
+def _changed_rows(airings: DataFrame, bundles: ShowBundles) -> DataFrame:
     """An airing stands for a known number of fact rows, so the two versions of the fact needn't be compared."""
     changes = (
         airings.where(F.col("before") != F.col("after"))
         .groupBy("show_id", "airdate_year")
         .agg(F.count_if("after").alias("added"), F.count_if("before").alias("removed"))
     )
-    genres, credits = (F.greatest(F.array_size(column), F.lit(1)) for column in ("genres", "credits"))
     return (
-        changes.join(bundles.groupBy("show_id").agg(F.sum(genres * credits).alias("fan_out")), "show_id", "left")
+        changes.join(bundles.fan_out(), "show_id", "left")
         .fillna({"fan_out": 1})
         .groupBy("airdate_year")
         .agg(*(F.sum(F.col(change) * F.col("fan_out")).alias(f"rows_{change}") for change in ("added", "removed")))
@@ -75,10 +74,10 @@ def fact_partition_refresh(
     stored = episodes_by_id(house)
     bundles, _ = run_together(
         spark,
-        lambda: bundle_shows(clean_shows(shows), clean_cast(cast)),
+        lambda: ShowBundles.of(clean_shows(shows), clean_cast(cast)),
         lambda: stored.overwrite(latest_versions(earlier)),
     )
-    fact = write_airings(distinct_airings(stored.read()), bundles, house)
+    fact = write_fact(bundles.pack(distinct_airings(stored.read()), sized_by=stored.read()), house)
 
     before = materialize(rows_per_year(fact.read(), "rows_before"))
     changes = refresh_fact(house, batch, bundles)

@@ -37,11 +37,13 @@ def rank_lists(credits: DataFrame, shows: DataFrame) -> DataFrame:
 
     Within a family, a part in a small cast weighs more than one in a large cast.
     """
-    in_family = skew_join(credits, shows, ["show_id"]).select("family", "person_id", _inverse("cast_size").alias("weight"))
+    weight = _inverse("cast_size").alias("weight")
+    in_family = skew_join(credits, shows, ["show_id"]).select("family", "person_id", weight)
     overall = credits.select(F.lit(None), "person_id", F.lit(1))
     order = F.struct((-F.sum("weight")).alias("cost"), "person_id")
     entries = in_family.union(overall).groupBy("family", "person_id").agg(order.alias("order"))
-    placed = with_running_totals(with_ranges(entries, "family", "order"), ["family"], "order", F.col(RANGE), {"place": F.lit(1)})
+    ranged = with_ranges(entries, "family", "order")
+    placed = with_running_totals(ranged, ["family"], "order", F.col(RANGE), {"place": F.lit(1)})
     return materialize(placed.select("family", "place", "person_id"))
 
 
@@ -52,10 +54,11 @@ def shortlist(credits: DataFrame, wanted: int = SUGGESTIONS) -> DataFrame:
 
     # The places are counted out in two steps, so that a huge cast never makes a huge array.
     last, first = F.col("cast_size") + wanted, F.col("first")
+    run_of_places = F.sequence(first, F.least(first + _PLACES_PER_ROW - 1, last))
     places = (
         shows.withColumn("family", F.explode(F.array("family", F.lit(None))))
         .withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_PER_ROW))))
-        .select("show_id", "family", F.explode(F.sequence(first, F.least(first + _PLACES_PER_ROW - 1, last))).alias("place"))
+        .select("show_id", "family", F.explode(run_of_places).alias("place"))
     )
     offers = skew_join(places, rank_lists(credits, shows), ["family", "place"], null_safe=True)
     newcomers = offers.join(credits, ["show_id", "person_id"], "anti")
@@ -81,6 +84,7 @@ def casting_recommendations(spark: SparkSession, data_dir: str, house: Lakehouse
     suggestions = house.gold.table("casting_suggestions").overwrite(best_of(offers)).read()
 
     most_credited = best_of(offers.where("overall")).withColumnRenamed("position", "baseline")
-    tests = credits.where(withheld).join(suggestions, credits.columns, "left").join(most_credited, credits.columns, "left")
+    pair = ["show_id", "person_id"]
+    tests = credits.where(withheld).join(suggestions, pair, "left").join(most_credited, pair, "left")
     report_score(house, "casting", "withheld credits recovered", tests, F.count("position"), F.count("baseline"))
     return suggestions

@@ -134,6 +134,7 @@ def episode_rating_model(spark: SparkSession, data_dir: str, house: Lakehouse |
     shows, episodes = read_tables(spark, data_dir, "raw_shows", "raw_episodes")
     predictions = predict_ratings(clean_episodes(episodes), latest_shows(shows))
     stored = house.gold.table("predicted_ratings").overwrite(predictions).read()
-    errors = (F.sqrt(F.avg((F.col(guess) - F.col("rating_average")) ** 2)) for guess in ("predicted_rating", "baseline"))
+    misses = (F.col(guess) - F.col("rating_average") for guess in ("predicted_rating", "baseline"))
+    errors = (F.sqrt(F.avg(miss**2)) for miss in misses)
     report_score(house, "episode_rating", "root mean squared error", stored.where(F.col("split") == "test"), *errors)
     return stored.drop("baseline")

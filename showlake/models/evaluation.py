@@ -42,5 +42,5 @@ def report_score(house: Lakehouse, model: str, metric: str, tests: DataFrame, sc
         F.now().alias("scored_at"),
     )
     scores = materialize(scores)
-    log.info("%(model)s: %(metric)s %(score)s, baseline %(baseline)s, on %(test_rows)s examples", scores.first().asDict())
+    log.info("%(model)s: %(metric)s %(score)s (baseline %(baseline)s) on %(test_rows)s rows", scores.first().asDict())
     score_table(house).append(scores)

@@ -39,13 +39,15 @@ def best_genres(examples: DataFrame, genre_sizes: DataFrame) -> DataFrame:
     vocabulary = counts.select("word").distinct()
     smoothed_total = F.col("words") + SMOOTHING * vocabulary.count()
     genres = counts.groupBy("genre").agg(F.sum("count").alias("words")).join(genre_sizes, "genre")
-    genres = genres.select("genre", _log(F.col("count")).alias("prior"), _log(SMOOTHING / smoothed_total).alias("unseen"))
+    prior, unseen = _log(F.col("count")), _log(SMOOTHING / smoothed_total)
+    genres = genres.select("genre", prior.alias("prior"), unseen.alias("unseen"))
 
     # Every word is first scored as unseen in the genre, so only the pairs that were seen need a correction.
     gains = counts.select("word", "genre", _log(1 + F.col("count") / SMOOTHING).alias("gain"))
     known = skew_join(words.select("show_id", "word"), vocabulary, ["word"], "semi")
     lengths = known.groupBy("show_id").agg(F.count("*").alias("length"))
-    evidence = skew_join(words.select("show_id", "word"), gains, ["word"]).groupBy("show_id", "genre").agg(F.sum("gain").alias("gain"))
+    weighed = skew_join(words.select("show_id", "word"), gains, ["word"])
+    evidence = weighed.groupBy("show_id", "genre").agg(F.sum("gain").alias("gain"))
     cost = -(F.col("prior") + F.col("length") * F.col("unseen") + F.col("gain"))
     scored = skew_join(evidence, materialize(genres), ["genre"]).join(lengths, "show_id")
     return scored.groupBy("show_id").agg(F.min(F.struct(cost, "genre"))["genre"].alias("predicted_genre"))
@@ -55,8 +57,8 @@ def predict_genres(shows: DataFrame) -> DataFrame:
     """Per latest show: its ``split``, ``labels``, ``predicted_genre``, and the most frequent genre as ``baseline``."""
     labels = F.coalesce(F.array_distinct(F.array_compact("genres")), F.array())
     split = split_name("show_id", F.size(labels) > 0, "unlabelled")
-    examples = shows.select("show_id", split.alias("split"), labels.alias("labels"), distinct_words("summary").alias("words"))
-    examples = materialize(examples)
+    words = distinct_words("summary").alias("words")
+    examples = materialize(shows.select("show_id", split.alias("split"), labels.alias("labels"), words))
     training_labels = examples.where(F.col("split") == "train").select(F.explode("labels").alias("genre"))
     genre_sizes = training_labels.groupBy("genre").count()
     most_frequent = genre_sizes.orderBy(F.desc("count"), "genre").limit(1).select("genre").scalar()
@@ -72,6 +74,6 @@ def genre_from_summary(spark: SparkSession, data_dir: str, house: Lakehouse | No
     house = house or Lakehouse.scratch(spark)
     predictions = predict_genres(latest_shows(read_table(spark, data_dir, "raw_shows")))
     stored = house.gold.table("predicted_genres").overwrite(predictions).read()
-    hit_rates = (F.avg(F.array_contains("labels", F.col(guess)).cast("int")) for guess in ("predicted_genre", "baseline"))
-    report_score(house, "genre_from_summary", "hit rate", stored.where(F.col("split") == "test"), *hit_rates)
+    hits = (F.array_contains("labels", F.col(guess)).cast("int") for guess in ("predicted_genre", "baseline"))
+    report_score(house, "genre_from_summary", "hit rate", stored.where(F.col("split") == "test"), *map(F.avg, hits))
     return stored.select("show_id", "split", "predicted_genre")

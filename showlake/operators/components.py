@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from showlake.operators.skew import skew_join
 from showlake.scratch import materialize
 
+# After one pass a hub bears the least hash around it, so keeping the seed lets the next pass swallow its whole star.
+_PASSES_PER_SEED = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected edges in two id columns: each linked ``node`` and its ``component``.
@@ -22,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = _simplified(edges.toDF("low", "high"))
     passes: list[DataFrame] = []
     while not edges.isEmpty():
-        leaders = _choose_leaders(edges, seed=len(passes))
+        leaders = _choose_leaders(edges, seed=len(passes) // _PASSES_PER_SEED)
         # The old end rides along: without it a hub's edges would turn into copies, which salting can't part.
         half_moved = relabel(edges.withColumn("old_low", F.col("low")), "low", leaders)
         edges = _simplified(relabel(half_moved, "high", leaders))

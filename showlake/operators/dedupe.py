@@ -4,23 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep the row with the greatest ``order`` for each key; null is a key like any other.
 
-    Rows that tie in key and order must be copies. This is an aggregate rather than a window, so each task
-    forwards one row per key however often the key repeats.
+    Rows that tie in key and order must be copies. Spark plans this as a partial group limit: each task forwards
+    one row per key however often the key repeats, so the window never sees a hot key's rows. On wide rows it is
+    also faster than ``max_by``, which has to sort as well and copies every column.
     """
-    payload = [column for column in rows.columns if column not in keys]
-    if len(order) == 1:
-        # One aggregate per column lets Spark prune the unread ones down to the scan.
-        newest = [F.max_by(column, order[0]).alias(column) for column in payload]
-        return rows.groupBy(*keys).agg(*newest).select(*rows.columns)
-    newest_row = F.max_by(F.struct(*payload), F.struct(*order)).alias("_newest")
-    return rows.groupBy(*keys).agg(newest_row).select(*keys, "_newest.*").select(*rows.columns)
+    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
+    return rows.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1).drop("_age")
 
 
 def most_frequent(rows: DataFrame, keys: Sequence[str], column: str, weight: Column | int = 1) -> DataFrame:

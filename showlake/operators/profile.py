@@ -22,7 +22,8 @@ def profile_columns(rows: DataFrame, paths: Sequence[str]) -> DataFrame:
         raise ValueError(f"Can't profile the type of {unsupported}")
 
     def cell(path: str) -> Column:
-        slots = ((F.col(path) if types[path] == kind else F.lit(None)).cast(kind).alias(slot) for slot, kind in _SLOTS.items())
+        values = {slot: F.col(path) if types[path] == kind else F.lit(None) for slot, kind in _SLOTS.items()}
+        slots = (value.cast(_SLOTS[slot]).alias(slot) for slot, value in values.items())
         return F.struct(F.lit(path).alias("column_name"), *slots)
 
     value_counts = rows.select(F.inline(F.array(*map(cell, paths)))).groupBy("column_name", *_SLOTS).count()

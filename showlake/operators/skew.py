@@ -45,7 +45,10 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], slice_rows: int) -> DataFrame
 
 @dataclass(frozen=True)
 class Salting:
-    """How the hot keys of one table are cut into slices. With no hot key, rows pass through unchanged."""
+    """How the hot keys of one table are cut into slices.
+
+    The slices of a hot key get a ``SALT`` from 1 up, and all other rows 0. With no hot key, rows pass unchanged.
+    """
 
     keys: Sequence[str]
     hot: DataFrame | None
@@ -65,17 +68,16 @@ class Salting:
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Put each row in one slice of its key, chosen by content so that a retried task chooses the same."""
-        return self._salted(rows, F.pmod(F.xxhash64(*rows.columns), F.col(_SLICES)))
+        return self._salted(rows, F.zeroifnull(F.pmod(F.xxhash64(*rows.columns), F.col(_SLICES)) + 1))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Put a copy of each row in every slice of its key."""
-        return self._salted(rows, F.explode(F.sequence(F.lit(0), F.col(_SLICES) - 1)))
+        return self._salted(rows, F.explode(F.coalesce(F.sequence(F.lit(1), F.col(_SLICES)), F.array(F.lit(0)))))
 
     def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
         if self.hot is None:
             return rows
-        sized = null_safe_join(rows, F.broadcast(self.hot), self.keys, "left").fillna({_SLICES: 1})
-        return sized.withColumn(SALT, salt).drop(_SLICES)
+        return null_safe_join(rows, F.broadcast(self.hot), self.keys, "left").withColumn(SALT, salt).drop(_SLICES)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -86,15 +88,23 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def skew_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, null_safe: bool = False
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    null_safe: bool = False,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which any key may be hot, to a ``lookup`` that has few rows per key.
 
     A lookup within the broadcast threshold is left for Spark to broadcast. Beyond it, the hot keys of ``rows``
     (the null key included) are salted. ``how`` is inner, left, semi or anti. Exact copies of a row share a
-    slice, so remove or count them first.
+    slice, so remove or count them first. If ``rows`` are costly to compute, the keys can be counted in
+    ``sized_by`` instead, any table in which they are about as frequent; that never changes the result.
     """
-    salting = Salting(keys, None) if fits_broadcast(lookup) else Salting.measure(rows, keys)
+    counted = rows if sized_by is None else sized_by
+    salting = Salting(keys, None) if fits_broadcast(lookup) else Salting.measure(counted, keys)
     left, right, on = salting.scatter(rows), salting.replicate(lookup), salting.slice_keys
     return (null_safe_join(left, right, on, how) if null_safe else left.join(right, on, how)).drop(SALT)
 

@@ -1,67 +1,60 @@
-"""Jobs that write JSON: per-show files for a landing zone, and one nested document per show."""
+"""Jobs that write JSON: per-show files for a landing zone, and one nested document per show.
+
+Each run publishes a whole new edition of its target folder, so files of shows that are gone never linger in it.
+"""
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from showlake.operators.skew import Salting, hot_keys
+from showlake.filesystem import current_edition, new_edition
+from showlake.operators.skew import SALT, Salting, hot_keys
 from showlake.plans.cleaning import clean_episodes, distinct_credits, latest_shows, listed_shows
-from showlake.scratch import new_folder
-from showlake.session import run_together
+from showlake.scratch import materialize, new_folder
 from showlake.sources.delivered import read_table, read_tables
-from showlake.sources.landing import entity_folder, read_landing_folder
+from showlake.sources.landing import entity_folder
 from showlake.sources.schemas import PER_SHOW_ENTITIES, RECORD_SCHEMAS
+from showlake.sources.text_files import read_text_files, write_text_files
 
 RECORDS_PER_FILE = 5_000
 
-# Show folders are spread over this many parents, which Spark then lists in parallel.
-LANDING_SHARDS = 64
-
 DOCUMENT_SCHEMA = (
     "id bigint, name string, genres array<string>, "
     "seasons array<struct<season: bigint, episodes: bigint>>, cast array<bigint>"
 )
 
 
-def land_entity(
-    keys: DataFrame,
-    records: DataFrame,
-    entity: str,
-    root: str,
-    records_per_file: int = RECORDS_PER_FILE,
-    shards: int = LANDING_SHARDS,
-) -> None:
-    """Replace an entity's folder below ``root`` by JSON array files with the records of each show in ``keys``.
+def show_files(keys: DataFrame, records: DataFrame, entity: str, records_per_file: int = RECORDS_PER_FILE) -> DataFrame:
+    """The ``file_path`` and ``body`` of JSON arrays with each show's ``records``, which must be a scan of files.
 
-    A show without records gets an empty array, and a large show several files. The tasks write the files,
-    through Spark's commit protocol.
+    Only the shows in ``keys`` are landed. One without records gets an empty array, a large one numbered files.
     """
     fields = (F.col(name.lower()).alias(name) for name in RECORD_SCHEMAS[entity].names)
     # The row's place in its source file tells exact copies apart, so that they too spread over a show's files.
-    objects = records.select(
+    objects = records.where(F.col("show_id").isNotNull()).select(
         "show_id", F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("json"), "_metadata.row_index"
     )
-    salting = Salting(["show_id"], hot_keys(records, ["show_id"], records_per_file))
-    arrays = salting.scatter(objects).groupBy(*salting.slice_keys).agg(F.listagg("json", ",").alias("objects"))
-    files = keys.join(arrays, "show_id", "left").select(
-        F.pmod(F.xxhash64("show_id"), F.lit(shards)).alias("shard"),
-        F.concat(F.lit("show_"), "show_id", F.lit(f"_{entity}")).alias("name"),
-        F.concat_ws("", F.lit("["), "objects", F.lit("]")).alias("body"),
+    parts = Salting(["show_id"], materialize(hot_keys(objects, ["show_id"], records_per_file)))
+    arrays = parts.scatter(objects).groupBy(*parts.slice_keys).agg(F.listagg("json", ",").alias("objects"))
+    name = F.concat_ws("_", F.lit("show"), "show_id", F.lit(entity), F.nullifzero(SALT))
+    return (
+        parts.replicate(keys)
+        .join(arrays.hint("merge"), parts.slice_keys, "left")
+        .select(
+            F.concat(F.lit(entity_folder(entity)), name, F.lit(".json")).alias("file_path"),
+            F.concat_ws("", F.lit("["), "objects", F.lit("]")).alias("body"),
+        )
     )
-    # The cost lies in the number of files, not in their bytes, so adaptive execution mustn't merge the tasks.
-    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    writer = files.repartition(tasks, "name", "body").write.option("maxRecordsPerFile", 1)
-    writer.mode("overwrite").partitionBy("shard", "name").text(f"{root}/{entity_folder(entity)}")
 
 
-def read_landed_entity(spark: SparkSession, entity: str, root: str) -> DataFrame:
+def read_landed_entity(spark: SparkSession, root: str, entity: str) -> DataFrame:
     """One row per landed file of an entity: the ``show_id`` in its path and its ``records`` in the declared schema."""
-    return read_landing_folder(spark, f"{root}/{entity_folder(entity)}").select(
-        F.regexp_extract("file_path", r"name=show_(-?\d+)_", 1).cast("bigint").alias("show_id"),
+    return read_text_files(spark, current_edition(spark, root), entity_folder(entity)).select(
+        F.regexp_extract("file_path", rf"show_(-?\d+)_{entity}", 1).cast("bigint").alias("show_id"),
         F.from_json("body", ArrayType(RECORD_SCHEMAS[entity])).alias("records"),
     )
 
@@ -81,10 +74,10 @@ def build_documents(shows: DataFrame, episodes: DataFrame, credits: DataFrame) -
     return joined.select(F.col("show_id").alias("id"), "name", *lists)
 
 
-def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+def read_documents(spark: SparkSession, root: str) -> DataFrame:
     """The exported documents as text, each with its show and the sizes of its lists."""
-    lines = spark.read.text(folder).select("value", F.from_json("value", DOCUMENT_SCHEMA).alias("parsed"))
-    return lines.select(
+    lines = spark.read.text(current_edition(spark, root))
+    return lines.withColumn("parsed", F.from_json("value", DOCUMENT_SCHEMA)).select(
         F.col("parsed.id").alias("show_id"),
         F.col("value").alias("document"),
         F.size("parsed.genres").cast("bigint").alias("genre_count"),
@@ -98,20 +91,22 @@ def land_show_files(spark: SparkSession, data_dir: str, root: str | None = None)
     """Land each listed show's episodes and cast as JSON files named for the show, and count what reads back."""
     root = root or new_folder(spark, "landing")
     keys = listed_shows(read_table(spark, data_dir, "raw_shows"))
+    files = (show_files(keys, read_table(spark, data_dir, f"raw_{entity}"), entity) for entity in PER_SHOW_ENTITIES)
+    with new_edition(spark, root) as folder:
+        write_text_files(reduce(DataFrame.union, files), folder)
 
-    def land_and_count(entity: str) -> DataFrame:
-        land_entity(keys, read_table(spark, data_dir, f"raw_{entity}"), entity, root)
-        files = read_landed_entity(spark, entity, root)
-        return files.groupBy("show_id", F.lit(entity).alias("entity")).agg(F.sum(F.size("records")).alias("record_count"))
+    def file_sizes(entity: str) -> DataFrame:
+        landed = read_landed_entity(spark, root, entity)
+        return landed.select("show_id", F.lit(entity).alias("entity"), F.size("records").alias("size"))
 
-    counts = run_together(spark, *(partial(land_and_count, entity) for entity in PER_SHOW_ENTITIES))
-    return reduce(DataFrame.unionByName, counts)
+    sizes = reduce(DataFrame.union, map(file_sizes, PER_SHOW_ENTITIES))
+    return sizes.groupBy("show_id", "entity").agg(F.sum("size").alias("record_count"))
 
 
-def show_documents_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Replace a folder's content by one JSON line per show, with its genres, seasons and cast, and read it back."""
-    folder = folder or new_folder(spark, "documents")
+def show_documents_export(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Publish one JSON line per show, with its genres, seasons and cast, and read the documents back."""
+    root = root or new_folder(spark, "documents")
     shows, episodes, cast = read_tables(spark, data_dir, "raw_shows", "raw_episodes", "raw_cast")
-    documents = build_documents(latest_shows(shows), clean_episodes(episodes), distinct_credits(cast))
-    documents.write.mode("overwrite").json(folder)
-    return read_documents(spark, folder)
+    with new_edition(spark, root) as folder:
+        build_documents(latest_shows(shows), clean_episodes(episodes), distinct_credits(cast)).write.json(folder)
+    return read_documents(spark, root)

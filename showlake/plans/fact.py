@@ -8,13 +8,14 @@ its airings as arrays, and are multiplied out only inside the task that writes t
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showlake.functions.dates import air_year
 from showlake.operators.layout import cluster_by
-from showlake.operators.skew import bundle, skew_join
+from showlake.operators.skew import SALT, Salting, bundle, skew_join
 from showlake.plans.cleaning import clean_cast, clean_episodes, clean_shows
 from showlake.scratch import materialize
 from showlake.session import overridden
@@ -42,6 +43,7 @@ FILE_ORDER = ("airdate_year", "show_id")
 # Longer lists are cut into several arrays, so that one packed row expands to a bounded number of fact rows.
 GENRES_PER_BUNDLE = 50
 CREDITS_PER_BUNDLE = 500
+_PART = "cast_part"
 
 # Spark forgets the order of rows across an explode, and sorts a partitioned write unless files may stay open.
 _WRITE_AS_ORDERED = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
@@ -61,13 +63,46 @@ def distinct_roles(cast: DataFrame) -> DataFrame:
     return cast.select("show_id", F.col("person_name").alias("cast_name"), "character_name").distinct()
 
 
-def bundle_shows(shows: DataFrame, cast: DataFrame) -> DataFrame:
-    """Per show, arrays of its silver ``genres`` rows and distinct ``credits``; null for a side it lacks."""
-    keyed = F.col("show_id").isNotNull()
-    genres = shows.where(keyed).select("show_id", "show_name", "language", "genre")
-    genre_bundles = bundle(genres, "show_id", "genres", GENRES_PER_BUNDLE)
-    credit_bundles = bundle(distinct_roles(cast.where(keyed)), "show_id", "credits", CREDITS_PER_BUNDLE)
-    return materialize(genre_bundles.join(credit_bundles, "show_id", "full"))
+@dataclass(frozen=True)
+class ShowBundles:
+    """Per show, arrays of its silver ``genres`` rows and distinct ``credits``; null for a side it lacks.
+
+    A large cast is cut into parts that travel apart, so no task ever holds all of it.
+    """
+
+    rows: DataFrame
+    cast_parts: Salting
+
+    @classmethod
+    def of(cls, shows: DataFrame, cast: DataFrame) -> ShowBundles:
+        """Bundle silver shows and cast, and store the result."""
+        shows, cast = shows.dropna(subset="show_id"), cast.dropna(subset="show_id")
+        parts = Salting.measure(cast, ["show_id"], CREDITS_PER_BUNDLE)
+        roles = parts.scatter(distinct_roles(cast)).groupBy(*parts.slice_keys)
+        credits = roles.agg(F.collect_list(F.struct("cast_name", "character_name")).alias("credits"))
+        labels = shows.select("show_id", "show_name", "language", "genre")
+        genres = parts.replicate(bundle(labels, "show_id", "genres", GENRES_PER_BUNDLE))
+        rows = genres.join(credits, parts.slice_keys, "full").withColumnRenamed(SALT, _PART)
+        return cls(materialize(_without_empty_parts(rows)), parts)
+
+    def pack(self, airings: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
+        """Give each airing every bundle of its show, or nulls. ``sized_by`` is as for ``skew_join``."""
+
+        def per_part(rows: DataFrame) -> DataFrame:
+            return self.cast_parts.replicate(rows).withColumnRenamed(SALT, _PART)
+
+        sizes = per_part((airings if sized_by is None else sized_by).select("show_id"))
+        return _without_empty_parts(skew_join(per_part(airings), self.rows, sizes.columns, "left", sized_by=sizes))
+
+    def fan_out(self) -> DataFrame:
+        """Per show, the number of fact rows that one of its airings becomes."""
+        genres, credits = (F.greatest(F.array_size(column), F.lit(1)) for column in ("genres", "credits"))
+        return self.rows.groupBy("show_id").agg(F.sum(genres * credits).alias("fan_out"))
+
+
+def _without_empty_parts(rows: DataFrame) -> DataFrame:
+    """A part of a large cast that happened to get no credit mustn't pass for a show without any."""
+    return rows.where((F.col(_PART) == 0) | F.col("credits").isNotNull()) if _PART in rows.columns else rows
 
 
 def unpack(packed: DataFrame) -> DataFrame:
@@ -75,22 +110,20 @@ def unpack(packed: DataFrame) -> DataFrame:
     return packed.select("*", F.inline_outer("genres")).select("*", F.inline_outer("credits")).select(*FACT_COLUMNS)
 
 
-def write_airings(
-    airings: DataFrame, bundles: DataFrame, house: Lakehouse, years: Collection[int] | None = None
-) -> Table:
-    """Make the fact rows of some airings, stamped with ``_created_at``, the content of some air years or of all.
+def write_fact(packed: DataFrame, house: Lakehouse, years: Collection[int] | None = None) -> Table:
+    """Make the fact rows of packed airings, stamped with ``_created_at``, the content of some air years or of all.
 
     Each file holds one range of shows within a year, so no compaction has to follow.
     """
-    packed = cluster_by(skew_join(airings, bundles, ["show_id"], "left"), FILE_ORDER, spread_by=AIRING_COLUMNS)
-    rows, table = unpack(packed).withColumn("_created_at", F.now()), fact_table(house)
+    ordered = cluster_by(packed, FILE_ORDER, spread_by=packed.drop("genres", "credits").columns)
+    rows, table = unpack(ordered).withColumn("_created_at", F.now()), fact_table(house)
     with overridden(house.spark, _WRITE_AS_ORDERED):
         return table.overwrite(rows) if years is None else table.replace_partitions(rows, years)
 
 
 def store_fact(shows: DataFrame, episodes: DataFrame, cast: DataFrame, house: Lakehouse) -> Table:
     """Overwrite the fact, rows and schema, from silver rows."""
-    return write_airings(distinct_airings(episodes), bundle_shows(shows, cast), house)
+    return write_fact(ShowBundles.of(shows, cast).pack(distinct_airings(episodes), sized_by=episodes), house)
 
 
 def rows_per_year(fact: DataFrame, name: str) -> DataFrame:

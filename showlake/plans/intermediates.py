@@ -43,7 +43,8 @@ def episode_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each episode with its show's name and genres; nulls for an episode of no known show."""
     shows, episodes = read_tables(spark, data_dir, "raw_shows", "raw_episodes")
     labels = clean_shows(shows).select("show_id", "show_name", "genre")
-    return skew_join(clean_episodes(episodes).select("episode_id", "show_id"), labels, ["show_id"], "left").drop("show_id")
+    placed = clean_episodes(episodes).select("episode_id", "show_id")
+    return skew_join(placed, labels, ["show_id"], "left", sized_by=episodes).drop("show_id")
 
 
 def runtime_per_show(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,5 +5,7 @@ WITH bucketed AS (
     FROM {{episodes_per_season}}
 )
 SELECT *,
-    list_sum([(((season_bucket >> i) & 1) + 2 * ((show_bucket >> i) & 1)) << (2 * i) FOR i IN range(10)])::BIGINT AS z_key
+    list_sum([
+        (((season_bucket >> i) & 1) + 2 * ((show_bucket >> i) & 1)) << (2 * i) FOR i IN range(10)
+    ])::BIGINT AS z_key
 FROM bucketed

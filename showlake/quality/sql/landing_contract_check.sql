@@ -11,7 +11,8 @@ SELECT file_path, field_name,
     CASE
         WHEN expected IS NULL THEN 'unexpected'
         WHEN NOT json_exists(record, '$.' || field_name) THEN 'missing'
-        WHEN replace(json_type(record, '$.' || field_name), 'UBIG', 'BIG') NOT IN (expected, 'NULL') THEN 'type_mismatch'
+        WHEN replace(json_type(record, '$.' || field_name), 'UBIG', 'BIG') NOT IN (expected, 'NULL')
+            THEN 'type_mismatch'
     END AS problem,
     count(*) AS object_count
 FROM fields

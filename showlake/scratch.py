@@ -57,14 +57,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return folder.path
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and return a scan of the copy, in ``reader`` if given.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder and return a scan of the copy.
 
     This cuts lineage in a way that survives the loss of executors, and tells the optimizer the real size.
     """
     folder = new_folder(rows.sparkSession, "stage")
     rows.write.parquet(folder)
-    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Unlike the default INT96, this has min/max statistics, so filters on load time skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site costs several JVM calls for every column expression.
@@ -37,6 +39,11 @@ def whole_setting(spark: SparkSession, name: str, default: int) -> int:
     return int(spark.conf.get(name, str(default)))
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of tasks after a shuffle, before adaptive execution merges any."""
+    return whole_setting(spark, "spark.sql.shuffle.partitions", 200)
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the duration of a block, then put the earlier values back."""

@@ -74,10 +74,12 @@ def awkward_catalogue(seed: int = 7) -> dict[str, list[dict]]:
         return pick(None, {"id": pick(None, 1, 2, 3), "name": pick(None, "North", "north", "Süd")})
 
     def rating():
-        return pick(None, *({"average": pick(None, 0.0, -0.0, 7.5, 7.5, 7.51, 8.0, 10.0, 85.0, -1.0)} for _ in range(4)))
+        averages = (None, 0.0, -0.0, 7.5, 7.5, 7.51, 8.0, 10.0, 85.0, -1.0)
+        return pick(None, *({"average": pick(*averages)} for _ in range(4)))
 
     def show_fields() -> dict:
-        genres = [pick("Drama", "Drama", "drama", "Drama ", "Comedy", "Ｚ", "𝒵", "", None) for _ in range(rng.randint(0, 4))]
+        spellings = ("Drama", "Drama", "drama", "Drama ", "Comedy", "Ｚ", "𝒵", "", None)
+        genres = [pick(*spellings) for _ in range(rng.randint(0, 4))]
         return {
             "name": pick(None, "", " Tide ", "Tide", "\tTide ", 'The "Lost" 灯台'),
             "language": pick(None, "", "Unknown", "Kiremi", "kiremi"),
@@ -107,6 +109,9 @@ def awkward_catalogue(seed: int = 7) -> dict[str, list[dict]]:
             "summary": pick(None, "", " ", "<p>text</p>"),
         }
 
+    def filed_episode_fields() -> dict:
+        return {"show_id": any_show(), **episode_fields()}
+
     def credit_fields() -> dict:
         person = {
             "id": pick(None, 1, 1, HUGE_ID, *(rng.randint(-3, 60) for _ in range(8))),
@@ -125,7 +130,7 @@ def awkward_catalogue(seed: int = 7) -> dict[str, list[dict]]:
     def versions(build, fields) -> list[dict]:
         rows, current = [], fields()
         for on in fetch_days():
-            current = {name: pick(value, current[name], current[name], current[name]) for name, value in fields().items()}
+            current = {name: pick(value, *[current[name]] * 3) for name, value in fields().items()}
             rows += [build(on, current)] * pick(1, 1, 1, 3)
         return rows
 
@@ -133,7 +138,7 @@ def awkward_catalogue(seed: int = 7) -> dict[str, list[dict]]:
     for key in [*range(-1, 35), HUGE_ID]:
         shows += versions(lambda on, fields: show(key, on, **fields), show_fields)
     for key in [*range(-3, 250), HUGE_ID - 1, HUGE_ID]:
-        episodes += versions(lambda on, fields: episode(key, on=on, **fields), lambda: {"show_id": any_show(), **episode_fields()})
+        episodes += versions(lambda on, fields: episode(key, on=on, **fields), filed_episode_fields)
     episodes += [episode(300, 2, on, rating={"average": float("nan")}) for on in (1, 2)]
     episodes += [episode(301, 2, 1, airdate="1999-01-01"), episode(301, 2, 180.2, airdate="2001-01-01")]
     episodes += [episode(key, 3, name="Twin", season=1) for key in (302, 303)]
@@ -150,15 +155,17 @@ def awkward_catalogue(seed: int = 7) -> dict[str, list[dict]]:
         fields = show_fields()
         return {"id": key, "webChannel": fields.pop("webchannel"), **fields}
 
-    files = [landed(f"raw/shows/shows_{page}.json", [listed(any_show()) for _ in range(12)], page % 2) for page in range(3)]
-    records = {
-        "episodes": lambda: {"id": pick(None, "7", *range(-3, 30)), **episode_fields(), **pick({}, {}, {"runtime": 1.5, "x": {}})},
-        "cast": credit_fields,
-    }
+    def landed_episode() -> dict:
+        return {"id": pick(None, "7", *range(-3, 30)), **episode_fields(), **pick({}, {}, {"runtime": 1.5, "x": {}})}
+
+    pages = [[listed(any_show()) for _ in range(12)] for _ in range(3)]
+    files = [landed(f"raw/shows/shows_{number}.json", page, number % 2) for number, page in enumerate(pages)]
+    records = {"episodes": landed_episode, "cast": credit_fields}
     for entity, record in records.items():
         names = [f"show_{key}_{entity}{copy}" for key in rng.sample(range(12), 8) for copy in ("", "_retry")]
         for name in [*names, "backfill", f"show_{2**63}_{entity}", f"show_001_{entity}"]:
-            body = pick("", "[]", '[{"id": 1', '{"status": 429}', "[1]", *([record() for _ in range(6)] for _ in range(9)))
+            readable = ([record() for _ in range(6)] for _ in range(9))
+            body = pick("", "[]", '[{"id": 1', '{"status": 429}', "[1]", *readable)
             files.append(landed(f"raw/{entity}/{name}.json", body, pick(0, 1, 2, 2.001, 5) / 24))
     files.append(landed("raw/logs/show_1_cast.txt", "[{}]"))
 
