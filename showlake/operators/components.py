@@ -40,7 +40,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the node ids in ``column`` by their ``component`` in ``labels``. Other ids stay as they are."""
     lookup = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    return skew_join(rows, lookup, [column], "left").withColumn(column, F.coalesce("_label", column)).drop("_label")
+    labelled = skew_join(rows, lookup, [column], "left")
+    return labelled.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
 def _simplified(edges: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ class Schema:
         if not self.spark.catalog.databaseExists(_identifier(self.name)):
             place = f"LOCATION {_text_literal(qualified(self.spark, self.location))}" if self.location else ""
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_identifier(self.name)} {place}")
-        return self.spark.catalog.getDatabase(_identifier(self.name)).locationUri
+        return unquote(self.spark.catalog.getDatabase(_identifier(self.name)).locationUri)
 
     def table(self, name: str, partition_by: str | None = None) -> Table:
         return Table(self, name, partition_by)
@@ -202,7 +202,7 @@ class Table:
     def _location(self, partition: int | None = None) -> str:
         spec = "" if partition is None else self._spec(partition)
         description = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._readable_name()} {spec} AS JSON").first()
-        return unquote(json.loads(description[0])["location"])
+        return json.loads(description[0])["location"]
 
     def _spec(self, partition: int) -> str:
         return f"PARTITION ({_identifier(self.partition_by)} = {partition:d})"
