@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from showlake.functions.numbers import wide_sum
 from showlake.functions.text import UNKNOWN
 from showlake.operators.dedupe import most_frequent
-from showlake.operators.ranking import with_count_rank, with_rank
+from showlake.operators.ranking import with_rank
 from showlake.operators.skew import skew_join
 from showlake.plans.cleaning import clean_episodes, distinct_credits, latest_shows, valid_rating, with_air_date
 from showlake.scratch import materialize
@@ -42,7 +42,7 @@ def rank_channels(shows: DataFrame, episodes: DataFrame) -> DataFrame:
         F.avg("rating").alias("avg_show_rating"),
     )
     names = most_frequent(memberships.dropna(subset="channel_name"), channel, "channel_name")
-    ranked = with_count_rank(totals, "show_count", "channel_rank", dense=True, within=["channel_kind"])
+    ranked = with_rank(totals, "show_count", "channel_rank", dense=True, within=["channel_kind"])
     return names.join(ranked, channel, "right")
 
 
@@ -79,7 +79,7 @@ def rank_screen_time(credits: DataFrame, episodes: DataFrame) -> DataFrame:
         F.min("first_aired").alias("first_aired"),
         F.max("last_aired").alias("last_aired"),
     )
-    return with_rank(careers, "total_minutes", "minutes_rank", rank_type="bigint")
+    return with_rank(materialize(careers), "total_minutes", "minutes_rank", rank_type="bigint")
 
 
 def channel_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

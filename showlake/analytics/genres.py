@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showlake.functions.text import UNKNOWN
-from showlake.operators.ranking import with_count_rank
+from showlake.operators.ranking import with_rank
 from showlake.operators.skew import fan_out_join, null_safe_join, skew_join
 from showlake.plans.cleaning import clean_cast, clean_episodes, distinct_credits, named_genres, show_genres
 from showlake.plans.fact import distinct_airings
@@ -35,7 +35,7 @@ def genre_lift(genres: DataFrame) -> DataFrame:
 def leading_people(genres: DataFrame, credits: DataFrame, top: int = TOP_PEOPLE) -> DataFrame:
     """Per genre, the people ranked ``top`` or better by their number of shows in it. Ties all stay."""
     counts = skew_join(credits, genres, ["show_id"]).groupBy("genre", "person_id").agg(F.count("*").alias("show_count"))
-    ranked = with_count_rank(counts, "show_count", "cast_rank", dense=False, within=["genre"])
+    ranked = with_rank(counts, "show_count", "cast_rank", within=["genre"])
     return ranked.where(F.col("cast_rank") <= top)
 
 

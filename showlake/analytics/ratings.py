@@ -16,10 +16,8 @@ def rank_ratings(episodes: DataFrame) -> DataFrame:
     """Each rated silver episode's rank in the whole catalogue, plain and dense, and its rank within its show."""
     rating = "rating_average"
     rated = materialize(episodes.where(valid_rating().isNotNull()).select("episode_id", "show_id", rating))
-    # The scale is bounded, so steps of it make a bounded number of blocks.
-    overall = value_ranks(rated, rating, block=F.floor(F.col(rating) * 1000))
-    in_show = value_ranks(rated, rating, ["show_id"], block=F.floor(F.col(rating) * 10))
-    in_show = in_show.select("show_id", rating, F.col("rank").alias("show_rank"))
+    overall = value_ranks(rated, rating)
+    in_show = value_ranks(rated, rating, ["show_id"]).select("show_id", rating, F.col("rank").alias("show_rank"))
     ranked = null_safe_join(rated, in_show, ["show_id", rating])
     ranked = null_safe_join(ranked, overall.toDF(rating, "overall_rank", "overall_dense_rank"), [rating])
     return ranked.select(*rated.columns, "overall_rank", "overall_dense_rank", "show_rank")

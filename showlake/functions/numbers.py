@@ -1,4 +1,4 @@
-"""Arithmetic that has to be exact."""
+"""Exact means, and numbers mapped onto scales and curves."""
 
 from __future__ import annotations
 
@@ -25,6 +25,11 @@ def rounded_mean(total: Column, count: Column) -> Column:
     return (F.when(total < 0, -hundredths).otherwise(hundredths) / 100).cast("double")
 
 
+def magnitude(column: str) -> Column:
+    """A number's step on a logarithmic scale. It never falls as the number rises, and a step is 0.1% wide."""
+    return F.rint(F.signum(column) * F.log1p(F.abs(F.col(column).cast("double"))) * 1024)
+
+
 def interleave_bits(columns: Sequence[str], bits: int) -> Column:
     """The position on a Z-order curve of non-negative ``bits``-bit columns; the first gives the highest bit."""
     terms = (

@@ -13,7 +13,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from showlake.operators.ranking import with_count_rank
+from showlake.operators.ranking import with_rank
 from showlake.operators.skew import fan_out_join, skew_join
 from showlake.plans.cleaning import distinct_credits
 from showlake.scratch import materialize
@@ -51,7 +51,7 @@ def find_costars(credits: DataFrame) -> DataFrame:
     checked = skew_join(pairs, credits.withColumn("also_shared", F.lit(1)), ["show_id", "person_id"], "left")
     shared = F.col("count") + F.zeroifnull("also_shared")
     costars = checked.where(shared > 1).select("person_a", "person_b", shared.alias("shared_shows"))
-    return with_count_rank(materialize(costars), "shared_shows", "pair_rank", dense=True)
+    return with_rank(materialize(costars), "shared_shows", "pair_rank", dense=True)
 
 
 def _at_least(part: Column, share: Fraction, whole: Column) -> Column:

@@ -8,54 +8,40 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showlake.operators.sequences import RANGE, with_ranges, with_running_totals
+from showlake.functions.numbers import magnitude
+from showlake.operators.sequences import with_running_totals
 from showlake.operators.skew import null_safe_join
-from showlake.scratch import materialize
 
-# Counts that add up to N take fewer than sqrt(2N) distinct values, so at this width a trillion counted rows
-# give at most 4,096 values per block and 23,000 blocks.
-_COUNT_BLOCK_BITS = 12
 
+def value_ranks(rows: DataFrame, value: str, within: Sequence[str] = ()) -> DataFrame:
+    """One row per group and distinct number, with its ``rank`` and ``dense_rank``; greatest first, null last.
 
-def value_ranks(rows: DataFrame, value: str, within: Sequence[str] = (), block: Column | None = None) -> DataFrame:
-    """One row per group and distinct value, with its ``rank`` and ``dense_rank``; greatest first, null last.
-
-    ``block`` is an expression that never falls as the value rises and has a modest number of results. Without
-    one, the blocks are found by sampling, which reads ``rows`` at once.
+    A block holds the distinct numbers of one ``magnitude``. For counts that add up to a trillion, that is at
+    most 32,000 numbers in each of at most 29,000 blocks.
     """
     histogram = rows.groupBy(*within, value).agg(F.count("*").alias("_ties"))
-    if block is None:
-        histogram, block = with_ranges(histogram, *within, value), F.col(RANGE)
     amounts = {"_reached": F.col("_ties"), "dense_rank": F.lit(1)}
-    totals = with_running_totals(histogram, within, value, block, amounts, descending=True)
+    totals = with_running_totals(histogram, within, value, magnitude(value), amounts, descending=True)
     return totals.select(*within, value, (F.col("_reached") - F.col("_ties") + 1).alias("rank"), "dense_rank")
 
 
 def with_rank(
-    rows: DataFrame,
-    value: str,
-    name: str,
-    *,
-    dense: bool = False,
-    within: Sequence[str] = (),
-    block: Column | None = None,
-    rank_type: str = "int",
+    rows: DataFrame, value: str, name: str, *, dense: bool = False, within: Sequence[str] = (), rank_type: str = "int"
 ) -> DataFrame:
-    """Add the rank of ``value``, greatest first. Ties share a rank; unless ``dense``, later ranks are skipped.
+    """Add the rank of a number, greatest first. Ties share a rank; unless ``dense``, later ranks are skipped.
 
     Both sides of the join back come straight out of a shuffle, so adaptive execution broadcasts the ranks if
     they measure small and otherwise splits the rows of a common value.
     """
-    if block is None:
-        rows = materialize(rows)
     rank = F.col("dense_rank" if dense else "rank").cast(rank_type).alias(name)
-    ranks = value_ranks(rows, value, within, block).select(*within, value, rank)
-    return null_safe_join(rows, ranks, [*within, value])
+    return null_safe_join(rows, value_ranks(rows, value, within).select(*within, value, rank), [*within, value])
 
 
-def with_count_rank(rows: DataFrame, count: str, name: str, *, dense: bool, within: Sequence[str] = ()) -> DataFrame:
-    """``with_rank`` for a column of counts, whose blocks are known without looking at the data."""
-    return with_rank(rows, count, name, dense=dense, within=within, block=F.shiftright(count, _COUNT_BLOCK_BITS))
+def top_with_ties(rows: DataFrame, value: str, top: int) -> DataFrame:
+    """The rows that would rank ``top`` or better, found without ranking: each task offers its ``top`` values."""
+    # Inside a struct, null takes part in comparisons as the lowest value.
+    cutoff = rows.orderBy(F.desc(value)).limit(top).select(F.min(F.struct(value))).scalar()
+    return rows.where(F.struct(value) >= cutoff)

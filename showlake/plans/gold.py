@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from showlake.functions.numbers import rounded_mean, wide_sum
 from showlake.operators.layout import cluster_by, z_order_by
-from showlake.operators.ranking import with_count_rank, with_rank
+from showlake.operators.ranking import with_rank
 from showlake.operators.schema_rules import SchemaViolation, check_schema, enforce_schema
 from showlake.plans.cleaning import clean_cast, clean_episodes, clean_shows
 from showlake.plans.silver import silver_table, store_entities
+from showlake.scratch import materialize
 from showlake.session import run_together
 from showlake.sources.delivered import read_table, read_tables
 from showlake.sources.schemas import ENTITIES
@@ -104,7 +105,7 @@ def named_runtimes(seasons: DataFrame, shows: DataFrame) -> DataFrame:
 
 def rank_runtimes(seasons: DataFrame, shows: DataFrame) -> DataFrame:
     """Rank all named shows by mean runtime; shows without one come last."""
-    return with_rank(named_runtimes(seasons, shows), "avg_runtime", "runtime_rank")
+    return with_rank(materialize(named_runtimes(seasons, shows)), "avg_runtime", "runtime_rank")
 
 
 def count_shows(rows: DataFrame, *keys: str) -> DataFrame:
@@ -114,12 +115,12 @@ def count_shows(rows: DataFrame, *keys: str) -> DataFrame:
 
 def rank_cast(show_counts: DataFrame) -> DataFrame:
     """Rank all people densely by their ``show_count``."""
-    return with_count_rank(show_counts, "show_count", "cast_rank", dense=True)
+    return with_rank(show_counts, "show_count", "cast_rank", dense=True)
 
 
 def rank_genres(shows: DataFrame) -> DataFrame:
     """Rank the genres of the silver shows, the null genre included, densely by their number of shows."""
-    return with_count_rank(count_shows(shows, "genre"), "show_count", "genre_rank", dense=True)
+    return with_rank(count_shows(shows, "genre"), "show_count", "genre_rank", dense=True)
 
 
 def run_gold(house: Lakehouse) -> None:

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from showlake.functions.numbers import rounded_mean
+from showlake.operators.ranking import top_with_ties
 from showlake.plans.cleaning import clean_episodes, clean_shows
-from showlake.plans.gold import RUNTIMES, SEASONS, named_runtimes, rank_runtimes, season_totals
+from showlake.plans.gold import RUNTIMES, SEASONS, named_runtimes, season_totals
 from showlake.scratch import materialize
 from showlake.sources.delivered import read_table, read_tables
 from showlake.tables.lakehouse import Lakehouse
@@ -51,12 +52,17 @@ def longest_running(runtimes: DataFrame, top: int = TOP_SHOWS) -> DataFrame:
 
 
 def report_top_show_seasons(seasons: DataFrame, runtimes: DataFrame, top: int = TOP_SHOWS) -> DataFrame:
-    """Season sizes, ranks and running totals of the shows with the longest mean runtime.
+    """``report_leader_seasons`` for the shows with the longest mean runtime."""
+    return report_leader_seasons(seasons, longest_running(runtimes, top))
+
+
+def report_leader_seasons(seasons: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Season sizes, ranks and running totals of some named shows with their mean runtimes.
 
     Ties make the number of leaders unbounded, so they get no broadcast hint. Storing them first shows Spark
     their real size: it broadcasts them if they are few, and the seasons are then never shuffled whole.
     """
-    leading_seasons = seasons.join(materialize(longest_running(runtimes, top)), "show_id")
+    leading_seasons = seasons.join(materialize(leaders), "show_id")
     return leading_seasons.select(
         "show_id",
         "show_name",
@@ -98,4 +104,5 @@ def top_runtime_show_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the seasons of the twenty shows with the longest mean runtime."""
     shows, episodes = read_tables(spark, data_dir, "raw_shows", "raw_episodes")
     seasons = materialize(season_totals(clean_episodes(episodes)))
-    return report_top_show_seasons(seasons, rank_runtimes(seasons, clean_shows(shows)))
+    leaders = top_with_ties(named_runtimes(seasons, clean_shows(shows)), "avg_runtime", TOP_SHOWS)
+    return report_leader_seasons(seasons, leaders)
