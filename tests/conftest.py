@@ -26,6 +26,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # The tests are thousands of tiny jobs, on which the JVM's optimizing compiler only costs time.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.log.level": "ERROR",
     }
     session = build_session("local[*]", settings)
