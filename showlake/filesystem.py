@@ -29,6 +29,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The total size of the files below a folder."""
+    filesystem, path = _resolve(spark, folder)
+    return filesystem.getContentSummary(path).getLength()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of the entries directly inside a folder."""
     filesystem, path = _resolve(spark, folder)

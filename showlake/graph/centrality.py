@@ -1,11 +1,16 @@
-"""PageRank over the network of people and shows."""
+"""PageRank over the network of people and shows.
+
+Most people have a single credit, and all such "leaves" of a show have the same score. So they stay out of the
+iterations: a show carries their ``leaf_score`` itself, and receives what they send along one link to itself.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showlake.graph.links import iterate, link_follower
+from showlake.operators.skew import skew_join
 from showlake.plans.cleaning import distinct_credits
 from showlake.scratch import materialize
 from showlake.sources.delivered import read_table
@@ -13,28 +18,55 @@ from showlake.sources.delivered import read_table
 DAMPING = 0.85
 ITERATIONS = 20
 
+_NODE = ["is_show", "node_id"]
+
+
+def _core_links(credits: DataFrame) -> DataFrame:
+    """Both directions of each credit that isn't a leaf's, and each show's link to itself with its ``leaves``."""
+    shared, no_leaves = credits.where(~F.col("is_leaf")), F.lit(None).cast("bigint")
+    per_show = credits.groupBy("show_id").agg(F.count_if("is_leaf").alias("leaves"))
+    return (
+        per_show.select(F.lit(True), "show_id", F.lit(True), "show_id", "leaves")
+        .union(shared.select(F.lit(True), "show_id", F.lit(False), "person_id", no_leaves))
+        .union(shared.select(F.lit(False), "person_id", F.lit(True), "show_id", no_leaves))
+        .toDF(*_NODE, "to_show", "to_id", "leaves")
+    )
+
 
 def page_rank(credits: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING) -> DataFrame:
     """The degree and score of every person and show, where a credit links the two both ways. Scores sum to 1."""
-    node = ["is_show", "node_id"]
-    from_shows = credits.select(F.lit(True), "show_id", "person_id")
-    from_people = credits.select(F.lit(False), "person_id", "show_id")
-    links = materialize(from_shows.union(from_people).toDF(*node, "neighbour"))
-    degrees = links.groupBy(*node).agg(F.count("*").alias("degree"))
-    nodes = max(degrees.count(), 1)
+    credits = materialize(credits)
+    people = credits.groupBy("person_id").agg((F.count("*") == 1).alias("is_leaf"))
+    credits = materialize(skew_join(credits, people, ["person_id"]))
+    links = materialize(_core_links(credits))
 
-    with link_follower(links, node) as follow:
+    # A node has as many links coming in as going out, so every step learns its degree without a join.
+    degree = F.sum(F.coalesce("leaves", F.lit(1))).alias("degree")
+    core = links.groupBy(*_NODE).agg(degree, F.sum("leaves").alias("leaves"))
+    even_share = 1 / (core.select(F.count("*") + F.sum("leaves")).first()[0] or 1)
+
+    def score(received: Column) -> Column:
+        return (1 - damping) * even_share + damping * F.sum(received)
+
+    with link_follower(links, _NODE) as follow:
 
         def spread(scores: DataFrame) -> DataFrame:
-            sent = follow(scores.select(*node, (F.col("score") / F.col("degree")).alias("share")))
-            # A node receives one share per link, so counting them gives its degree without a join.
-            return sent.groupBy((~F.col("is_show")).alias("is_show"), F.col("neighbour").alias("node_id")).agg(
-                F.count("*").alias("degree"), ((1 - damping) / nodes + damping * F.sum("share")).alias("score")
+            sent = follow(scores.select(*_NODE, (F.col("score") / F.col("degree")).alias("share"), "leaf_score"))
+            return sent.groupBy(F.col("to_show").alias("is_show"), F.col("to_id").alias("node_id")).agg(
+                degree,
+                score(F.coalesce(F.col("leaves") * F.col("leaf_score"), "share")).alias("score"),
+                score(F.when(F.col("leaves").isNotNull(), F.col("share"))).alias("leaf_score"),
             )
 
-        scores = iterate(degrees.withColumn("score", F.lit(1 / nodes)), spread, iterations, store_every=5)
+        start = core.withColumns({"score": F.lit(even_share), "leaf_score": F.lit(even_share)})
+        scores = iterate(start, spread, iterations, store_every=5)
+
+    shows = scores.where("is_show").select(F.col("node_id").alias("show_id"), "leaf_score")
+    leaves = skew_join(credits.where("is_leaf"), shows, ["show_id"])
     kind = F.when(F.col("is_show"), "show").otherwise("person")
-    return scores.select(kind.alias("node_kind"), "node_id", "degree", "score")
+    return scores.select(kind.alias("node_kind"), "node_id", "degree", "score").union(
+        leaves.select(F.lit("person"), "person_id", F.lit(1), "leaf_score")
+    )
 
 
 def cast_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:

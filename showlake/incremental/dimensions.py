@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showlake.functions.dates import epoch_hour
-from showlake.operators.sequences import with_previous, with_running_totals
-from showlake.operators.versions import changed_versions, latest_known
+from showlake.operators.versions import latest_known, validity_periods
 from showlake.plans.cleaning import CAST_FIELDS
-from showlake.scratch import materialize
+from showlake.plans.gold import count_shows
 from showlake.sources.delivered import read_table
 from showlake.tables.lakehouse import Lakehouse
 
@@ -26,29 +24,41 @@ def build_show_history(shows: DataFrame) -> DataFrame:
         F.col("network.id").alias("network_id"),
         "ingest_time",
     )
-    starts = materialize(changed_versions(versions, "show_id", TRACKED_SHOW_COLUMNS).drop("previous"))
-    timeline = ["show_id"], "ingest_time", epoch_hour("ingest_time")
-    ended = with_previous(starts, *timeline, ["ingest_time"], name="next", descending=True)
-    return with_running_totals(ended, *timeline, {"version_no": F.lit(1)}).select(
-        "show_id",
-        F.col("version_no").cast("int"),
-        *TRACKED_SHOW_COLUMNS,
-        F.col("ingest_time").alias("valid_from"),
-        F.col("next.ingest_time").alias("valid_to"),
-        F.col("next").isNull().alias("is_current"),
+    periods = validity_periods(versions, "show_id", TRACKED_SHOW_COLUMNS)
+    return periods.withColumn("is_current", F.col("valid_to").isNull())
+
+
+def identified_credits(cast: DataFrame) -> DataFrame:
+    """The raw credits that have a person id, flat, with the person's attributes, the show and the load time."""
+    columns = (F.col(CAST_FIELDS[name]).alias(name) for name in ("person_id", *PERSON_ATTRIBUTES))
+    return cast.select(*columns, "show_id", "ingest_time").dropna(subset="person_id")
+
+
+def person_descriptions(credits: DataFrame) -> DataFrame:
+    """The different ways in which ``identified_credits`` describe each person, with the first and last load time.
+
+    Choosing among texts takes a sort, so the many repeats are first removed by this cheaper hash aggregate.
+    """
+    return credits.groupBy("person_id", *PERSON_ATTRIBUTES).agg(
+        F.min("ingest_time").alias("first_seen"), F.max("ingest_time").alias("ingest_time")
     )
 
 
 def build_people(cast: DataFrame) -> DataFrame:
     """One row per person id, with the latest known value of each attribute taken on its own."""
-    identified = cast.where(F.col("person.id").isNotNull())
-    return identified.groupBy(F.col("person.id").alias("person_id")).agg(
-        *(latest_known(F.col(CAST_FIELDS[attribute])).alias(attribute) for attribute in PERSON_ATTRIBUTES),
-        F.count_distinct("person.name").alias("name_count"),
-        F.count_distinct("show_id").alias("show_count"),
-        F.min("ingest_time").alias("first_seen"),
-        F.max("ingest_time").alias("last_seen"),
+    credits = identified_credits(cast)
+    people = (
+        person_descriptions(credits)
+        .groupBy("person_id")
+        .agg(
+            *map(latest_known, PERSON_ATTRIBUTES),
+            F.count_distinct("person_name").alias("name_count"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("ingest_time").alias("last_seen"),
+        )
     )
+    counted = people.join(count_shows(credits, "person_id"), "person_id")
+    return counted.select("person_id", *PERSON_ATTRIBUTES, "name_count", "show_count", "first_seen", "last_seen")
 
 
 def show_history(spark: SparkSession, data_dir: str, house: Lakehouse | None = None) -> DataFrame:

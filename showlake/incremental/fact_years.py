@@ -19,6 +19,8 @@ from showlake.tables.lakehouse import Lakehouse
 
 DEFAULT_BATCH_START = datetime(2025, 6, 30, tzinfo=timezone.utc)
 
+_VERSION_COLUMNS = ("episode_id", "ingest_time", *AIRING_COLUMNS)
+
 
 def refresh_fact(house: Lakehouse, versions: DataFrame, bundles: ShowBundles) -> DataFrame:
     """Apply flat episode versions to the stored fact and episodes; the shows' ``bundles`` must be unchanged.
@@ -27,15 +29,14 @@ def refresh_fact(house: Lakehouse, versions: DataFrame, bundles: ShowBundles) ->
     stored episodes tell which years an episode is leaving, and must still do so if the call has to be repeated.
     """
     episodes = episodes_by_id(house)
-    edit = episodes.edit(versions.select("episode_id"))
-    known_versions = materialize(edit.stored().unionByName(versions))
+    known_versions = materialize(episodes.lookup(versions).unionByName(versions).select(*_VERSION_COLUMNS))
     current = latest_versions(known_versions)
     years = [row[0] for row in known_versions.select(air_year("airdate")).distinct().collect()]
 
     airings = materialize(_airings_before_and_after(episodes.read().where(air_year("airdate").isin(years)), current))
     if years:
         write_fact(bundles.pack(airings.where("after")), house, years)
-        edit.commit(current)
+        episodes.upsert(versions)
     return _changed_rows(airings, bundles)
 
 

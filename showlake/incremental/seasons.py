@@ -13,7 +13,7 @@ from showlake.plans.gold import SEASONS, rank_seasons
 from showlake.scratch import materialize, scratch_scope
 from showlake.session import run_together
 from showlake.sources.delivered import read_table
-from showlake.tables.keyed import KeyedTable
+from showlake.tables.keyed import KeyedTable, LatestVersions
 from showlake.tables.lakehouse import Lakehouse
 
 _SEASON = ["show_id", "season"]
@@ -30,7 +30,7 @@ class SeasonCounter:
     """The gold season counts, a log of their changes, and the season in which each episode counts now."""
 
     def __init__(self, house: Lakehouse) -> None:
-        self.placements = KeyedTable(house.silver, "episode_placements", "episode_id", _PLACEMENT_COLUMNS)
+        self.placements = LatestVersions(house.silver, "episode_placements", "episode_id", _PLACEMENT_COLUMNS)
         self.counts = KeyedTable(house.gold, f"{SEASONS.name}_live", "show_id", SEASONS.ddl)
         self.log = house.gold.table("season_count_changes", partition_by="load_id")
 
@@ -49,13 +49,12 @@ class SeasonCounter:
             if load_id in logged:
                 return
             raise ValueError(f"Load {load_id} can't be applied after load {max(logged)}")
-        placed = self.placements.edit(placements.select("episode_id"))
-        moves = materialize(_moves(placed.stored(), placements))
+        moves = materialize(_moves(self.placements.lookup(placements), placements))
         self.log.append_once(self._count_changes(moves), load_id)
         run_together(
             self.log.spark,
             lambda: self._update_counts(self.changes().where(F.col("load_id") == load_id)),
-            lambda: placed.commit(moves.select(*placements.columns)),
+            lambda: self.placements.upsert(moves.select(*placements.columns)),
         )
 
     def _count_changes(self, moves: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showlake.functions.dates import strict_date
+from showlake.incremental.dimensions import PERSON_ATTRIBUTES, identified_credits, person_descriptions
 from showlake.operators.components import connected_components, relabel
 from showlake.operators.skew import skew_join
 from showlake.operators.versions import latest_known
@@ -29,25 +30,21 @@ from showlake.tables.lakehouse import Lakehouse
 RARE_NAME_BEARERS = 0.05
 
 
-def person_profiles(cast: DataFrame) -> DataFrame:
-    """Per person id, the latest known name, valid birthday, gender and country."""
-    return cast.groupBy("person_id").agg(
-        latest_known(F.col("person.name")).alias("person_name"),
-        latest_known(strict_date("person.birthday")).alias("birthday"),
-        latest_known(F.col("person.gender")).alias("gender"),
-        latest_known(F.col("person.country.name")).alias("country"),
-    )
+def person_profiles(descriptions: DataFrame) -> DataFrame:
+    """Per person id, the latest known name, gender, valid birthday and country."""
+    dated = descriptions.withColumn("birthday", strict_date("birthday"))
+    return dated.groupBy("person_id").agg(*map(latest_known, PERSON_ATTRIBUTES))
 
 
-def name_parts(cast: DataFrame) -> DataFrame:
+def name_parts(descriptions: DataFrame) -> DataFrame:
     """The distinct ``given`` name and ``surname`` part pairs of each id. A one-word name has an empty surname."""
-    plain = F.lower(F.regexp_replace("person.name", r"[\p{M}'’]", ""))
-    words = F.col("words")
-    surnames = F.when(F.size(words) > 1, F.slice(words, 2, F.size(words))).otherwise(F.array(F.lit("")))
+    plain = F.lower(F.regexp_replace("person_name", r"[\p{M}'’]", ""))
+    words, length = F.col("words"), F.size("words")
+    surnames = F.when(length > 1, F.slice(words, 2, length)).when(length == 1, F.array(F.lit("")))
     return (
-        cast.select("person_id", F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+"), 0).alias("words"))
-        .select("person_id", F.get(words, 0).alias("given"), F.explode(surnames).alias("surname"))
-        .dropna(subset="given")
+        descriptions.select("person_id", F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+"), 0).alias("words"))
+        .select("person_id", F.get(words, 0).alias("given"), F.explode_outer(surnames).alias("surname"))
+        .dropna(subset="surname")
         .distinct()
     )
 
@@ -56,7 +53,8 @@ def rare_names(names: DataFrame, people: int) -> DataFrame:
     """The rows of ``names`` whose given name and surname would seldom meet by chance among ``people``."""
     counted = names
     for part in ("given", "surname"):
-        counted = skew_join(counted, names.groupBy(part).agg(F.count("*").alias(f"{part}_bearers")), [part])
+        bearers = materialize(names.groupBy(part).agg(F.count("*").alias(f"{part}_bearers")))
+        counted = skew_join(counted, bearers, [part], sized_by=names)
     expected_bearers = F.col("given_bearers") / max(people, 1) * F.col("surname_bearers")
     return counted.where(expected_bearers < RARE_NAME_BEARERS).select(*names.columns)
 
@@ -83,12 +81,14 @@ def link_undated(evidence: DataFrame) -> DataFrame:
 
 
 def match_identities(cast: DataFrame) -> DataFrame:
-    """Per person id of the nested credits: its latest name and its ``identity_id``, the least id of the same human."""
-    profiles = materialize(person_profiles(cast))
-    names = materialize(skew_join(name_parts(cast), profiles.drop("person_name"), ["person_id"]))
+    """Per person id of ``identified_credits``: its latest name and ``identity_id``, the least id of the same human."""
+    descriptions = materialize(person_descriptions(cast))
+    profiles = materialize(person_profiles(descriptions))
+    names = skew_join(name_parts(descriptions), profiles.drop("person_name"), ["person_id"], sized_by=descriptions)
+    names = materialize(names)
 
     shows = cast.select("person_id", "show_id").dropna().distinct()
-    by_show = skew_join(shows, names, ["person_id"]).withColumn("clue", F.col("show_id").cast("string"))
+    by_show = skew_join(shows, names, ["person_id"], sized_by=cast).withColumn("clue", F.col("show_id").cast("string"))
     described = rare_names(names, profiles.count()).dropna(subset=["gender", "country"])
     by_origin = described.withColumn("clue", F.to_json(F.struct("gender", "country")))
     evidence = materialize(by_show.drop("show_id").unionByName(by_origin).drop("gender", "country"))
@@ -102,7 +102,7 @@ def match_identities(cast: DataFrame) -> DataFrame:
 
 def rank_identities(cast: DataFrame, identities: DataFrame) -> DataFrame:
     """Add to each person id its identity's ``id_count``, ``show_count`` and dense ``cast_rank``."""
-    appearances = skew_join(cast.select("person_id", "show_id").distinct(), identities, ["person_id"])
+    appearances = skew_join(cast.select("person_id", "show_id").distinct(), identities, ["person_id"], sized_by=cast)
     totals = appearances.groupBy("identity_id").agg(
         F.count_distinct("person_id").alias("id_count"), F.count_distinct("show_id").alias("show_count")
     )
@@ -112,10 +112,7 @@ def rank_identities(cast: DataFrame, identities: DataFrame) -> DataFrame:
 
 def person_identity_matching(spark: SparkSession, data_dir: str, house: Lakehouse | None = None) -> DataFrame:
     """Store which person ids of both cast deliveries mean one human, and rank the cast with each counted once."""
-    first, second = (
-        delivery.select(F.col("person.id").alias("person_id"), "person", "show_id", "ingest_time")
-        for delivery in read_tables(spark, data_dir, "raw_cast", "raw_cast_v2")
-    )
-    cast = first.unionByName(second, allowMissingColumns=True).dropna(subset="person_id")
+    first, second = map(identified_credits, read_tables(spark, data_dir, "raw_cast", "raw_cast_v2"))
+    cast = first.unionByName(second)
     table = (house or Lakehouse.scratch(spark)).silver.table("person_identities")
     return rank_identities(cast, table.overwrite(match_identities(cast)).read())

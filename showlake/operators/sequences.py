@@ -2,7 +2,8 @@
 
 A plain window sorts all rows of a key in a single task. Here the caller names a ``block``: an expression that
 never falls as the order column rises, such as the hour of a timestamp. Each block is a window of its own, and
-only one or two rows per block take part in the second window that links the blocks.
+only one or two rows per block take part in the second window that links the blocks. For keys that are known
+to be small the block may be ``None``, which gives the plain window.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ def with_previous(
     rows: DataFrame,
     keys: Sequence[str],
     order: str,
-    block: Column,
+    block: Column | None,
     columns: Sequence[str],
     *,
     name: str = "previous",
@@ -45,6 +46,8 @@ def with_previous(
     in_block = Window.partitionBy(*keys, _BLOCK).orderBy(ordering)
     in_key = Window.partitionBy(*keys).orderBy(ordering)
     preceding = F.lag(F.struct(*columns))
+    if block is None:
+        return rows.withColumn(name, preceding.over(in_key))
 
     linked = rows.withColumn(_BLOCK, block).withColumns(
         {name: preceding.over(in_block), "_ends_block": F.lead(F.lit(False), 1, True).over(in_block)}
@@ -58,7 +61,7 @@ def with_running_totals(
     rows: DataFrame,
     keys: Sequence[str],
     order: str,
-    block: Column,
+    block: Column | None,
     amounts: Mapping[str, Column],
     *,
     descending: bool = False,
@@ -68,12 +71,16 @@ def with_running_totals(
     ``order`` must be unique within a key, and amounts must not be null. With no keys the totals are global.
     """
     direction = F.desc if descending else F.asc
-    in_block = Window.partitionBy(*keys, _BLOCK).orderBy(direction(order)).rowsBetween(Window.unboundedPreceding, 0)
-    earlier_blocks = Window.partitionBy(*keys).orderBy(direction(_BLOCK)).rowsBetween(Window.unboundedPreceding, -1)
 
-    partial = rows.withColumn(_BLOCK, block).withColumns(
-        {name: F.sum(amount).over(in_block) for name, amount in amounts.items()}
-    )
+    def summed_within(*partition: str) -> dict[str, Column]:
+        so_far = Window.partitionBy(*partition).orderBy(direction(order)).rowsBetween(Window.unboundedPreceding, 0)
+        return {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
+
+    if block is None:
+        return rows.withColumns(summed_within(*keys))
+
+    partial = rows.withColumn(_BLOCK, block).withColumns(summed_within(*keys, _BLOCK))
+    earlier_blocks = Window.partitionBy(*keys).orderBy(direction(_BLOCK)).rowsBetween(Window.unboundedPreceding, -1)
     block_totals = partial.groupBy(*keys, _BLOCK).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
     carried = F.struct(*(F.coalesce(F.sum(name).over(earlier_blocks), F.lit(0)).alias(name) for name in amounts))
     return (

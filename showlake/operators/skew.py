@@ -61,6 +61,11 @@ class Salting:
         hot = materialize(hot_keys(rows, keys, slice_rows).withColumn(_SLICES, slices))
         return cls(keys, None if hot.isEmpty() else hot)
 
+    @classmethod
+    def for_lookup(cls, rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Salting:
+        """``measure``, unless ``lookup`` is small enough for Spark to broadcast, so that ``rows`` won't be shuffled."""
+        return cls(keys, None) if fits_broadcast(lookup) else cls.measure(rows, keys)
+
     @property
     def slice_keys(self) -> list[str]:
         """The columns that identify a slice."""
@@ -74,6 +79,18 @@ class Salting:
         """Put a copy of each row in every slice of its key."""
         return self._salted(rows, F.explode(F.coalesce(F.sequence(F.lit(1), F.col(_SLICES)), F.array(F.lit(0)))))
 
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner", *, null_safe: bool = False) -> DataFrame:
+        """Join the scattered ``rows`` to the replicated ``lookup``, slice by slice."""
+        left, right, on = self.scatter(rows), self.replicate(lookup), self.slice_keys
+        return (null_safe_join(left, right, on, how) if null_safe else left.join(right, on, how)).drop(SALT)
+
+    def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of the ordinary keys, and those of the hot keys if there are any."""
+        if self.hot is None:
+            return rows, None
+        ordinary, hot = (null_safe_join(rows, F.broadcast(self.hot), self.keys, how) for how in ("anti", "semi"))
+        return ordinary, hot
+
     def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
         if self.hot is None:
             return rows
@@ -103,10 +120,8 @@ def skew_join(
     slice, so remove or count them first. If ``rows`` are costly to compute, the keys can be counted in
     ``sized_by`` instead, any table in which they are about as frequent; that never changes the result.
     """
-    counted = rows if sized_by is None else sized_by
-    salting = Salting(keys, None) if fits_broadcast(lookup) else Salting.measure(counted, keys)
-    left, right, on = salting.scatter(rows), salting.replicate(lookup), salting.slice_keys
-    return (null_safe_join(left, right, on, how) if null_safe else left.join(right, on, how)).drop(SALT)
+    salting = Salting.for_lookup(rows if sized_by is None else sized_by, lookup, keys)
+    return salting.join(rows, lookup, how, null_safe=null_safe)
 
 
 def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str], slice_rows: int = 1_000) -> DataFrame:

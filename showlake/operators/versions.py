@@ -1,27 +1,61 @@
-"""Operators on tables that hold several timestamped versions of each record."""
+"""Operators on tables that hold several versions of each record, ordered by ``ingest_time``.
+
+Copies of a version count once, and nulls are equal.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from showlake.functions.dates import epoch_hour
-from showlake.operators.sequences import with_previous
+from showlake.operators.sequences import RANGE, with_previous, with_ranges, with_running_totals
+from showlake.operators.skew import Salting
+from showlake.scratch import materialize
 
+_TIME = "ingest_time"
 
-def changed_versions(versions: DataFrame, key: str, tracked: Sequence[str], time: str = "ingest_time") -> DataFrame:
-    """Each key's first version, and every version that changes a tracked value.
 
-    The struct ``previous`` holds the values before the change, and is null for a first version. Copies of a
-    version count once, and nulls are equal.
-    """
-    distinct = versions.select(key, time, *tracked).distinct()
-    linked = with_previous(distinct, [key], time, epoch_hour(time), tracked)
-    return linked.where(~F.col("previous").eqNullSafe(F.struct(*tracked)))
+def value_changes(versions: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
+    """Every version that changes a tracked value, with the values before the change in the struct ``previous``."""
+    parts = (starts.dropna(subset="previous").drop(RANGE) for starts, _ in _period_starts(versions, key, tracked))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def validity_periods(versions: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
+    """The periods in which a key's tracked values stayed the same, numbered from 1. The last one has no end."""
+
+    def periods(starts: DataFrame, block: Column | None) -> DataFrame:
+        ended = with_previous(starts.drop("previous"), [key], _TIME, block, [_TIME], name="next", descending=True)
+        return with_running_totals(ended, [key], _TIME, block, {"version_no": F.lit(1)}).select(
+            key,
+            F.col("version_no").cast("int"),
+            *tracked,
+            F.col(_TIME).alias("valid_from"),
+            F.col("next")[_TIME].alias("valid_to"),
+        )
+
+    return reduce(DataFrame.unionByName, (periods(*part) for part in _period_starts(versions, key, tracked)))
 
 
-def latest_known(value: Column, time: str = "ingest_time") -> Column:
+def latest_known(column: str) -> Column:
     """Aggregate: the latest non-null value, the greatest of them on a tie."""
-    return F.max(F.when(value.isNotNull(), F.struct(time, value.alias("value"))))["value"]
+    return F.max(F.when(F.col(column).isNotNull(), F.struct(_TIME, column)))[column].alias(column)
+
+
+def _period_starts(versions: DataFrame, key: str, tracked: Sequence[str]) -> Iterator[tuple[DataFrame, Column | None]]:
+    """The first and the changed versions, with the block for further windows: of ordinary keys, then of hot ones.
+
+    Ordinary keys cost a single shuffle. Only the versions of hot keys are deduplicated and cut into ranges.
+    """
+
+    def starts(rows: DataFrame, block: Column | None) -> DataFrame:
+        linked = with_previous(rows, [key], _TIME, block, tracked)
+        return linked.where(~F.col("previous").eqNullSafe(F.struct(*tracked)))
+
+    ordinary, hot = Salting.measure(versions, [key]).separate(versions.select(key, _TIME, *tracked))
+    yield starts(ordinary, None), None
+    if hot is not None:
+        yield materialize(starts(with_ranges(hot.distinct(), key, _TIME), F.col(RANGE))), F.col(RANGE)

@@ -46,7 +46,7 @@ CREDITS_PER_BUNDLE = 500
 _PART = "cast_part"
 
 # Spark forgets the order of rows across an explode, and sorts a partitioned write unless files may stay open.
-_WRITE_AS_ORDERED = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
+WRITE_AS_ORDERED = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
 
 
 def fact_table(house: Lakehouse) -> Table:
@@ -117,7 +117,7 @@ def write_fact(packed: DataFrame, house: Lakehouse, years: Collection[int] | Non
     """
     ordered = cluster_by(packed, FILE_ORDER, spread_by=packed.drop("genres", "credits").columns)
     rows, table = unpack(ordered).withColumn("_created_at", F.now()), fact_table(house)
-    with overridden(house.spark, _WRITE_AS_ORDERED):
+    with overridden(house.spark, WRITE_AS_ORDERED):
         return table.overwrite(rows) if years is None else table.replace_partitions(rows, years)
 
 

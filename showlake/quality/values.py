@@ -9,7 +9,7 @@ from showlake.functions.dates import strict_date
 from showlake.operators.profile import profile_columns
 from showlake.operators.sequences import with_previous
 from showlake.operators.skew import skew_join
-from showlake.operators.versions import changed_versions
+from showlake.operators.versions import value_changes
 from showlake.plans.cleaning import MAX_RATING, MIN_RATING, clean_episodes, listed_shows
 from showlake.scratch import materialize
 from showlake.sources.delivered import read_table, read_tables
@@ -65,8 +65,7 @@ def find_version_conflicts(episodes: DataFrame) -> DataFrame:
     ]
     versions = episodes.withColumns({"episode_id": F.col("id"), "rating": F.col("rating.average")})
     changes = (
-        changed_versions(versions, "episode_id", VERSIONED_FIELDS)
-        .dropna(subset="previous")
+        value_changes(versions, "episode_id", VERSIONED_FIELDS)
         .select("episode_id", "ingest_time", F.inline(F.array(*transitions)))
         .where(~F.col("old_and_new")[0].eqNullSafe(F.col("old_and_new")[1]))
     )

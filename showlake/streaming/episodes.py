@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showlake.functions.dates import epoch_day
-from showlake.incremental.merges import episodes_by_id, upsert_episodes
+from showlake.incremental.merges import episodes_by_id
 from showlake.incremental.seasons import SeasonCounter, episode_placements
 from showlake.operators.skew import skew_join
 from showlake.plans.cleaning import clean_shows, flatten_episodes
@@ -28,7 +28,7 @@ def silver_episode_upkeep(episodes: DataFrame, house: Lakehouse) -> StreamJob:
         "silver_episodes",
         house.silver,
         flatten_episodes(episodes),
-        store_batch=lambda batch, _: upsert_episodes(table, batch),
+        store_batch=lambda batch, _: table.upsert(batch),
         result=lambda: table.read().drop("ingest_time"),
     )
 
@@ -68,7 +68,8 @@ def episode_enrichment(episodes: DataFrame, shows: DataFrame, house: Lakehouse)
         first_day, last_day = batch.select(F.min("load_day"), F.max("load_day")).first()
         passed = stored().where(F.col("load_day").between(first_day, last_day))
         new = batch.distinct().join(passed, ["episode_id", "ingest_time"], "anti")
-        table.append_once(skew_join(new, details, ["show_id"], "left").select(*passed.columns), batch_id)
+        enriched = skew_join(new, details, ["show_id"], "left", sized_by=batch)
+        table.append_once(enriched.select(*passed.columns), batch_id)
 
     return StreamJob("episode_enrichment", house.silver, versions, store_batch, lambda: stored().drop("load_day"))
 

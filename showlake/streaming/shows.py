@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showlake.operators.versions import changed_versions
+from showlake.operators.versions import value_changes
 from showlake.streaming.runner import StreamJob, replay_table
 from showlake.tables.keyed import DerivedTable, KeyedTable
 from showlake.tables.lakehouse import Lakehouse
@@ -16,7 +16,7 @@ _CHANGE_COLUMNS = "show_id bigint, changed_at timestamp, old_status string, new_
 
 def status_changes(versions: DataFrame) -> DataFrame:
     """One row per version whose status differs from that of the show's version before."""
-    return changed_versions(versions, "show_id", ["status"]).dropna(subset="previous").select(
+    return value_changes(versions, "show_id", ["status"]).select(
         "show_id",
         F.col("ingest_time").alias("changed_at"),
         F.col("previous.status").alias("old_status"),

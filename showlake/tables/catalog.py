@@ -85,7 +85,7 @@ class Table:
     def overwrite(self, rows: DataFrame, schema_mode: SchemaMode = "replace") -> Table:
         """Replace all rows and partitions. ``rows`` may read this table; a failure leaves it as it was."""
         rows = self._admit(rows, schema_mode)
-        folder = self._write(rows, self.partition_by)
+        folder = self._write(rows)
         self._publish(rows.schema, folder, self._written_partitions(folder))
         return self
 
@@ -106,7 +106,8 @@ class Table:
         if partition in self.partitions():
             return self
         labelled = self._admit(rows.selectExpr("*", f"{partition:d}L AS {_identifier(self.partition_by)}"), "strict")
-        folder = self._write(rows, None)
+        folder = f"{self._new_folder()}/{self.partition_by}={partition:d}"
+        rows.write.parquet(folder)
         if self.exists():
             self._add_partitions(self._current, {partition: folder})
         else:
@@ -119,7 +120,7 @@ class Table:
         Each partition switches on its own, so after a failure the same call has to be made again.
         """
         rows = self._admit(rows, "strict")
-        folder = self._write(rows, self.partition_by)
+        folder = self._write(rows)
         written, stored, replaced = self._written_partitions(folder), self.partitions(), set(partitions)
         if strays := written.keys() - replaced:
             raise ValueError(f"Rows for {self.full_name} fall outside the partitions to replace: {sorted(strays)}")
@@ -169,11 +170,14 @@ class Table:
     def _home(self) -> str:
         return f"{self.schema.create()}/{self.name}"
 
-    def _write(self, rows: DataFrame, partition_by: str | None) -> str:
-        folder = OwnFolder(self.spark, self._home(), f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}")
-        self._own_folders.append(folder)
-        rows.write.parquet(folder.path, partitionBy=partition_by)
-        return folder.path
+    def _new_folder(self) -> str:
+        self._own_folders.append(OwnFolder(self.spark, self._home(), f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}"))
+        return self._own_folders[-1].path
+
+    def _write(self, rows: DataFrame) -> str:
+        folder = self._new_folder()
+        rows.write.parquet(folder, partitionBy=self.partition_by)
+        return folder
 
     def _written_partitions(self, folder: str) -> dict[int, str]:
         names = child_names(self.spark, folder) if self.partition_by else []

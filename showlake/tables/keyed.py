@@ -5,11 +5,13 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showlake.operators.skew import fits_broadcast, skew_join
+from showlake.operators.dedupe import latest_per_key
+from showlake.operators.skew import Salting, fits_broadcast
 from showlake.scratch import materialize
 from showlake.session import run_together, whole_setting
 from showlake.tables.catalog import Schema
@@ -43,15 +45,28 @@ class KeyedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows."""
-        self.table.overwrite(self.bucketed(rows), "strict")
+        self.table.overwrite(self._gathered(rows), "strict")
 
-    def bucketed(self, rows: DataFrame) -> DataFrame:
-        """Rows with their bucket, arranged so that a small bucket becomes one file and a large one several."""
-        return rows.withColumn(self.table.partition_by, self._bucket).hint("rebalance", self.table.partition_by)
+    def replace_buckets(self, rows: DataFrame, buckets: list[int]) -> None:
+        """Make ``rows`` the whole content of some buckets."""
+        self._replace(self._gathered(rows), buckets)
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets in which the keys of ``rows`` belong."""
+        return [row[0] for row in rows.select(self._bucket).distinct().collect()]
 
     def edit(self, keys: DataFrame) -> Edit:
         """Begin to replace the rows that equal a row of ``keys`` in its columns, which must include ``key``."""
-        return Edit(self, keys, [row[0] for row in keys.select(self._bucket).distinct().collect()])
+        return Edit(self, _few_repeats(keys), self.buckets_of(keys))
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Rows with their bucket, arranged so that a small bucket becomes one file and a large one several."""
+        return rows.withColumn(self.table.partition_by, self._bucket).hint("rebalance", self.table.partition_by)
+
+    def _replace(self, bucketed: DataFrame, buckets: list[int]) -> None:
+        if buckets:
+            self.table.remove_own_stale_folders()
+            self.table.replace_partitions(bucketed, buckets)
 
     @staticmethod
     def _layout(schema: Schema, name: str, stripe_bits: int | None) -> tuple[int, int]:
@@ -66,6 +81,30 @@ class KeyedTable:
         return int(layout[1]), int(layout[2])
 
 
+class LatestVersions(KeyedTable):
+    """A keyed table with one row per non-null key: the version with the latest ``ingest_time``."""
+
+    def lookup(self, versions: DataFrame) -> DataFrame:
+        """The stored rows of the keys in ``versions``."""
+        return self.read(self.buckets_of(versions)).join(_few_repeats(versions.select(self.key)), self.key, "semi")
+
+    def upsert(self, versions: DataFrame) -> None:
+        """Merge versions in. The latest wins whole, so repeats and late rows change nothing.
+
+        The stored rows of the touched buckets are shuffled once: the same ranges bring the two versions of a key
+        together and become the new files, sorted by key.
+        """
+        buckets, place = self.buckets_of(versions), [self.table.partition_by, self.key]
+        both = self.read(buckets).unionByName(latest_per_key(versions, [self.key], ["ingest_time"]))
+        ranges = both.withColumn(self.table.partition_by, self._bucket).repartitionByRange(*place)
+        self._replace(latest_per_key(ranges, place, ["ingest_time"]), buckets)
+
+
+def _few_repeats(keys: DataFrame) -> DataFrame:
+    """Repeated keys don't change a semi or anti join, so they are worth a shuffle only where they could be many."""
+    return keys if fits_broadcast(keys) else keys.distinct()
+
+
 @dataclass(frozen=True)
 class Edit:
     """A pending replacement of the rows of some keys. Null matches null."""
@@ -80,16 +119,14 @@ class Edit:
 
     def commit(self, rows: DataFrame) -> None:
         """Make ``rows`` the only rows of the keys, rewriting just their buckets."""
-        if not self.buckets:
-            return
-        table = self.target.table
-        table.remove_own_stale_folders()
-        table.replace_partitions(self.target.bucketed(self._matching("anti").unionByName(rows)), self.buckets)
+        self.target.replace_buckets(self._matching("anti").unionByName(rows), self.buckets)
 
     def _matching(self, how: str) -> DataFrame:
-        # Repeated keys don't change a semi or anti join, so they are worth a shuffle only where they could be many.
-        keys = self.keys if fits_broadcast(self.keys) else self.keys.distinct()
-        return skew_join(self.target.read(self.buckets), keys, keys.columns, how, null_safe=True)
+        return self._salting.join(self.target.read(self.buckets), self.keys, how, null_safe=True)
+
+    @cached_property
+    def _salting(self) -> Salting:
+        return Salting.for_lookup(self.target.read(self.buckets), self.keys, self.keys.columns)
 
 
 @dataclass(frozen=True)

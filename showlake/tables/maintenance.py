@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from showlake.filesystem import folder_bytes
 from showlake.operators.layout import ZCurve, cluster_by
 from showlake.tables.catalog import Table
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
+# A file is one task's work, and the fact compresses to a few bytes a row, so bytes alone would allow huge tasks.
+MAX_FILE_ROWS = 10_000_000
+
 # Each large partition is one branch of the plan that rewrites it; this bounds the size of a plan.
 PARTITIONS_PER_JOB = 64
 
@@ -35,7 +41,8 @@ def compact(table: Table, keys: Sequence[str], target_file_bytes: int = TARGET_F
 
     partition = F.col(table.partition_by)
     if small := [value for value, files in quotas.items() if files == 1]:
-        one_file_each = table.read().where(partition.isin(small)).repartition(len(small), partition)
+        own_task = (F.array_position(F.lit(small), partition) - 1).cast("int")
+        one_file_each = table.read().where(partition.isin(small)).repartitionById(len(small), own_task)
         table.replace_partitions(one_file_each.sortWithinPartitions(partition, *keys), small)
     large = [value for value, files in quotas.items() if files > 1]
     for start in range(0, len(large), PARTITIONS_PER_JOB):
@@ -52,19 +59,29 @@ def z_order(table: Table, columns: Sequence[str], target_file_bytes: int = TARGE
     """
     if table.partition_by is not None:
         raise ValueError(f"{table.full_name} is partitioned; compact it instead")
-    table_bytes = sum(size for _, _, size in _partition_sizes(table))
-    files = max(2 ** len(columns), math.ceil(table_bytes / target_file_bytes))
+    _, sizes = _stored_files(table)
+    files = max(2 ** len(columns), math.ceil(sizes[None] / target_file_bytes))
     curve = ZCurve.exact(table.read(), columns)
     table.overwrite(curve.arrange(table.read(), files), "strict")
     return curve
 
 
 def _file_quotas(table: Table, target_file_bytes: int) -> dict[int | None, int]:
-    return {value: min(files, math.ceil(size / target_file_bytes)) for value, files, size in _partition_sizes(table)}
-
-
-def _partition_sizes(table: Table) -> list[tuple[int | None, int, int]]:
-    """Per partition value (``None`` if unpartitioned), its number of files and bytes. No column is decoded."""
-    partition = F.col(table.partition_by) if table.partition_by else F.lit(None).cast("int")
-    files = table.read().select(partition.alias("partition"), "_metadata.file_path", "_metadata.file_size").distinct()
-    return files.groupBy("partition").agg(F.count("*"), F.sum("file_size")).collect()
+    """Per partition value (``None`` if unpartitioned), the files it needs, but no more than it has."""
+    files, sizes = _stored_files(table)
+    row_counts = table.read().groupBy(table.partition_by or F.lit(None)).count().collect()
+    return {
+        value: min(files[value], math.ceil(max(sizes[value] / target_file_bytes, rows / MAX_FILE_ROWS)))
+        for value, rows in row_counts
+    }
+
+
+def _stored_files(table: Table) -> tuple[Counter, Counter]:
+    """The number of files and of bytes per partition value, from the file listing alone."""
+    files, sizes = Counter(), Counter()
+    files_per_folder = Counter(unquote(path).rpartition("/")[0] for path in table.read().inputFiles())
+    for folder, count in files_per_folder.items():
+        value = int(folder.rpartition("=")[2]) if table.partition_by else None
+        files[value] += count
+        sizes[value] += folder_bytes(table.spark, folder)
+    return files, sizes

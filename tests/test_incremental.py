@@ -8,7 +8,7 @@ from showlake.plans.cleaning import clean_cast, clean_shows, flatten_episodes
 from showlake.plans.fact import FACT_COLUMNS, ShowBundles, fact_table
 from showlake.sources.delivered import read_table, read_tables, split_at
 from showlake.specifications import specification
-from showlake.tables.keyed import Edit
+from showlake.tables.keyed import Edit, LatestVersions
 from tests.support.catalogues import credit, day, episode, landed, show, write_catalogue
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.failures import Stop, stop_at
@@ -20,7 +20,7 @@ def test_repeated_and_outdated_batches_change_no_episode(spark, awkward_data, ho
     earlier, batch = split_at(flatten_episodes(read_table(spark, awkward_data, "raw_episodes")), day(151))
     for versions in (batch, earlier):
         assert_same_rows(merges.preview_upsert(table, versions).select("action").distinct(), [("unchanged",)])
-        merges.upsert_episodes(table, versions)
+        table.upsert(versions)
     assert_matches_sql(table.read().drop("ingest_time"), awkward_data, specification("silver_episodes"))
 
 
@@ -54,7 +54,7 @@ def test_a_fact_refresh_replaces_only_the_years_it_touches_and_can_be_repeated(s
     shows, episodes, cast = read_tables(spark, data, "raw_shows", "raw_episodes", "raw_cast")
     _, versions = split_at(flatten_episodes(episodes), day(180))
     bundles = ShowBundles.of(clean_shows(shows), clean_cast(cast))
-    with stop_at(Edit, "commit"), pytest.raises(Stop):
+    with stop_at(LatestVersions, "upsert"), pytest.raises(Stop):
         fact_years.refresh_fact(house, versions, bundles)
     assert_same_rows(fact_years.refresh_fact(house, versions, bundles), [(2002, 0, 2), (2003, 2, 0), (9999, 2, 0)])
     assert fact_years.refresh_fact(house, versions, bundles).isEmpty()
@@ -64,15 +64,15 @@ def test_a_fact_refresh_replaces_only_the_years_it_touches_and_can_be_repeated(s
     assert untouched in fact_table(house).read().inputFiles()
 
 
-@pytest.mark.parametrize("failing_commit", [1, 2])
-def test_a_load_that_stopped_halfway_counts_once_when_applied_again(spark, house, failing_commit):
+@pytest.mark.parametrize("failing_write", [(Edit, "commit"), (LatestVersions, "upsert")])
+def test_a_load_that_stopped_halfway_counts_once_when_applied_again(spark, house, failing_write):
     def load(*rows):
         placements = [(key, show_id, season, day(on)) for key, show_id, season, on in rows]
         return spark.createDataFrame(placements, "episode_id long, show_id long, season long, ingest_time timestamp")
 
     counter, moves = SeasonCounter(house), load((1, None, None, 5), (2, 7, 9, 0), (3, 7, 2, 5))
     counter.apply(load((1, 7, 1, 1), (2, 7, 2, 1)), load_id=10)
-    with stop_at(Edit, "commit", failing_commit), pytest.raises(Stop):
+    with stop_at(*failing_write), pytest.raises(Stop):
         counter.apply(moves, load_id=20)
     counter.apply(moves, load_id=20)
     counter.apply(load((4, 7, 1, 1)), load_id=10)
