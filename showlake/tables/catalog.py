@@ -8,6 +8,7 @@ that folder once it is complete.
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -97,7 +98,7 @@ class Table:
             return self.overwrite(rows, schema_mode)
         rows = self._admit(rows, schema_mode)
         if column_types(rows.schema) != column_types(self.read().schema):
-            self._publish(rows.schema, self._location(), {value: self._location(value) for value in self.partitions()})
+            self._publish(rows.schema, self._location(), self._partition_folders())
         rows.select(*map(_identifier, self.read().columns)).write.insertInto(self._current)
         return self
 
@@ -115,25 +116,26 @@ class Table:
         return self
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[int]) -> Table:
-        """Make ``rows`` the whole content of ``partitions``, dropping those left empty. Others aren't touched.
+        """Make ``rows`` the whole content of ``partitions``, all at once, dropping those left empty.
 
-        Each partition switches on its own, so after a failure the same call has to be made again.
+        The files of the other partitions stay where they are.
         """
         rows = self._admit(rows, "strict")
         folder = self._write(rows)
-        written, stored, replaced = self._written_partitions(folder), self.partitions(), set(partitions)
+        written, replaced = self._written_partitions(folder), set(partitions)
         if strays := written.keys() - replaced:
             raise ValueError(f"Rows for {self.full_name} fall outside the partitions to replace: {sorted(strays)}")
-        if stored <= replaced:
-            self._publish(rows.schema, folder, written)
-            return self
-        self._add_partitions(self._current, {value: written[value] for value in written.keys() - stored})
-        for value in written.keys() & stored:
-            self._alter(self._current, f"{self._spec(value)} SET LOCATION {_text_literal(written[value])}")
-        for value in (replaced & stored) - written.keys():
-            self._alter(self._current, f"DROP {self._spec(value)}")
+        spared = {value: place for value, place in self._partition_folders().items() if value not in replaced}
+        self._publish(rows.schema, folder, spared | written)
         return self
 
+    def files(self) -> dict[int | None, list[str]]:
+        """The paths of the table's files by partition value, which is ``None`` if it is unpartitioned."""
+        files = defaultdict(list)
+        for path in self.read().inputFiles() if self.exists() else []:
+            files[int(path.split("/")[-2].split("=")[1]) if self.partition_by else None].append(unquote(path))
+        return dict(files)
+
     def stale_folders(self) -> list[str]:
         """Folders of earlier or failed writes that the table no longer reads, for a retention job to expire."""
         home = self._home()
@@ -164,7 +166,8 @@ class Table:
         if name == self._outgoing:
             self._alter(name, f"RENAME TO {self._current}")
         if schema_mode == "strict":
-            return enforce_schema(rows, column_types(self.read().schema), self.full_name)
+            stored = column_types(self.read().schema)
+            return enforce_schema(rows, stored, self.full_name).select(*map(_identifier, stored))
         return widen_to(rows, self.read(), self.full_name) if schema_mode == "merge" else rows
 
     def _home(self) -> str:
@@ -179,6 +182,9 @@ class Table:
         rows.write.parquet(folder, partitionBy=self.partition_by)
         return folder
 
+    def _partition_folders(self) -> dict[int, str]:
+        return {value: paths[0].rpartition("/")[0] for value, paths in self.files().items() if value is not None}
+
     def _written_partitions(self, folder: str) -> dict[int, str]:
         names = child_names(self.spark, folder) if self.partition_by else []
         return {int(name.split("=")[1]): f"{folder}/{name}" for name in names if "=" in name}
@@ -203,9 +209,8 @@ class Table:
             places = (f"{self._spec(value)} LOCATION {_text_literal(folder)}" for value, folder in partitions.items())
             self._alter(name, f"ADD {' '.join(places)}")
 
-    def _location(self, partition: int | None = None) -> str:
-        spec = "" if partition is None else self._spec(partition)
-        description = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._readable_name()} {spec} AS JSON").first()
+    def _location(self) -> str:
+        description = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._readable_name()} AS JSON").first()
         return json.loads(description[0])["location"]
 
     def _spec(self, partition: int) -> str:

@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Sequence
 from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,8 +57,8 @@ def z_order(table: Table, columns: Sequence[str], target_file_bytes: int = TARGE
     """
     if table.partition_by is not None:
         raise ValueError(f"{table.full_name} is partitioned; compact it instead")
-    _, sizes = _stored_files(table)
-    files = max(2 ** len(columns), math.ceil(sizes[None] / target_file_bytes))
+    table_bytes = sum(_size(table, paths) for paths in table.files().values())
+    files = max(2 ** len(columns), math.ceil(table_bytes / target_file_bytes))
     curve = ZCurve.exact(table.read(), columns)
     table.overwrite(curve.arrange(table.read(), files), "strict")
     return curve
@@ -68,20 +66,14 @@ def z_order(table: Table, columns: Sequence[str], target_file_bytes: int = TARGE
 
 def _file_quotas(table: Table, target_file_bytes: int) -> dict[int | None, int]:
     """Per partition value (``None`` if unpartitioned), the files it needs, but no more than it has."""
-    files, sizes = _stored_files(table)
+    files = table.files()
+
+    def quota(paths: list[str], rows: int) -> int:
+        return min(len(paths), math.ceil(max(_size(table, paths) / target_file_bytes, rows / MAX_FILE_ROWS)))
+
     row_counts = table.read().groupBy(table.partition_by or F.lit(None)).count().collect()
-    return {
-        value: min(files[value], math.ceil(max(sizes[value] / target_file_bytes, rows / MAX_FILE_ROWS)))
-        for value, rows in row_counts
-    }
-
-
-def _stored_files(table: Table) -> tuple[Counter, Counter]:
-    """The number of files and of bytes per partition value, from the file listing alone."""
-    files, sizes = Counter(), Counter()
-    files_per_folder = Counter(unquote(path).rpartition("/")[0] for path in table.read().inputFiles())
-    for folder, count in files_per_folder.items():
-        value = int(folder.rpartition("=")[2]) if table.partition_by else None
-        files[value] += count
-        sizes[value] += folder_bytes(table.spark, folder)
-    return files, sizes
+    return {value: quota(files[value], rows) for value, rows in row_counts}
+
+
+def _size(table: Table, partition_files: list[str]) -> int:
+    return folder_bytes(table.spark, partition_files[0].rpartition("/")[0])

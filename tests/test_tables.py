@@ -106,6 +106,10 @@ def test_replacing_partitions_adds_switches_drops_and_spares(spark, by_year):
     rows = spark.sql("SELECT * FROM VALUES (30L, 2000), (40L, 2005) AS rows(id, year)")
     with pytest.raises(ValueError, match="2005"):
         by_year.replace_partitions(rows, [2000])
+    with stop_at(Table, "_alter", call=3), pytest.raises(Stop):
+        by_year.replace_partitions(rows, [2000, 2001, 2005])
+    assert_same_rows(by_year.read(), years(spark, 0, 6))
+
     by_year.replace_partitions(rows, [2000, 2001, 2005])
     assert_same_rows(by_year.read(), [(30, 2000), (2, 2002), (5, 2002), (40, 2005)])
     assert by_year.partitions() == {2000, 2002, 2005} and set(spared) < set(by_year.read().inputFiles())
