@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from showlake.functions.text import UNKNOWN
 from showlake.operators.ranking import with_rank
+from showlake.operators.rollups import distinct_rollup
 from showlake.operators.skew import fan_out_join, null_safe_join, skew_join
 from showlake.plans.cleaning import clean_cast, clean_episodes, distinct_credits, named_genres, show_genres
 from showlake.plans.fact import distinct_airings
@@ -41,20 +42,19 @@ def leading_people(genres: DataFrame, credits: DataFrame, top: int = TOP_PEOPLE)
 
 def cast_makeup(genres: DataFrame, cast: DataFrame) -> DataFrame:
     """Distinct people, shows and voice actors by genre, gender and country, with subtotals at every ``depth``."""
-    levels = ("genre", "gender", "country")
     appearances = (
         cast.dropna(subset="person_id")
         .fillna(UNKNOWN, ["gender", "country"])
         .groupBy("show_id", "person_id", "gender", "country")
         .agg(F.bool_or("voice").alias("voice"))
     )
-    subtotals = skew_join(appearances, genres, ["show_id"]).rollup(*levels).agg(
-        sum(1 - F.grouping(level) for level in levels).alias("depth"),
-        F.count_distinct("person_id").alias("person_count"),
-        F.count_distinct("show_id").alias("show_count"),
-        F.count_distinct(F.when(F.col("voice"), F.col("person_id"))).alias("voice_person_count"),
-    )
-    return subtotals.select("depth", *levels, "person_count", "show_count", "voice_person_count")
+    counted = {
+        "person_count": F.col("person_id"),
+        "show_count": F.col("show_id"),
+        "voice_person_count": F.when(F.col("voice"), F.col("person_id")),
+    }
+    by_genre = skew_join(appearances, genres, ["show_id"], sized_by=cast)
+    return distinct_rollup(by_genre, ["genre", "gender", "country"], counted)
 
 
 def summarize_genre_years(genres: DataFrame, episodes: DataFrame, cast: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def summarize_genre_years(genres: DataFrame, episodes: DataFrame, cast: DataFram
         F.sum("airings").alias("episode_count"),
         F.sum("minutes").alias("total_minutes"),
     )
-    names = skew_join(cast.select("show_id", "person_name").dropna().distinct(), show_cells, ["show_id"])
+    names = skew_join(cast.select("show_id", "person_name").dropna().distinct(), show_cells, ["show_id"], sized_by=cast)
     name_counts = names.groupBy(*cell).agg(F.count_distinct("person_name").alias("cast_name_count"))
     return null_safe_join(totals, name_counts, cell, "left").fillna(0, ["total_minutes", "cast_name_count"])
 

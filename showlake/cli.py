@@ -56,6 +56,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--landing", help="folder that holds raw/shows, raw/episodes and raw/cast")
     source.add_argument("--data", help="folder that holds landing_files.parquet")
     refresh.add_argument("--run-id", help="give the id of a failed run to resume it")
+    refresh.add_argument("--keep-source", action="store_true", help="keep each whole JSON object in bronze as well")
 
     command(_compact, "compact")
     command(_check, "check")
@@ -78,7 +79,7 @@ def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     else:
         files = read_table(spark, arguments.data, "landing_files")
     house = _house(spark, arguments)
-    run_refresh(files, house, arguments.run_id)
+    run_refresh(files, house, arguments.run_id, keep_source=arguments.keep_source)
     return count_layers(house)
 
 

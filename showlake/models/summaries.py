@@ -1,12 +1,12 @@
-"""A naive Bayes classifier that suggests a genre from a show's summary.
+"""A classifier in the manner of naive Bayes that suggests a genre from a show's summary.
 
-The model is a table of word and genre weights. Unlike a dense matrix in one process, it needs no limit on the
-vocabulary or on the number of genres.
+The model is a table of the words that speak for a genre. Unlike a dense matrix in one process, it needs no limit
+on the vocabulary or on the number of genres, and the common words that speak for none cost nothing to apply.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from showlake.models.evaluation import report_score, split_name
@@ -16,7 +16,10 @@ from showlake.scratch import materialize
 from showlake.sources.delivered import read_table
 from showlake.tables.lakehouse import Lakehouse
 
-# Added to every count of a word in a genre, so that an unseen pair isn't impossible.
+# A word speaks for a genre if the two meet at least this many times as often as by chance.
+MIN_LIFT = 1.5
+
+# Added to the seen and the expected number of meetings, so that a few lucky ones weigh little.
 SMOOTHING = 0.5
 
 
@@ -31,26 +34,30 @@ def _log(value: Column) -> Column:
     return F.floor(F.log(value) * 1_000_000)
 
 
-def best_genres(examples: DataFrame, genre_sizes: DataFrame) -> DataFrame:
-    """The most probable genre of each show that shares a word with the training shows."""
-    words = examples.select("show_id", "split", "labels", F.explode("words").alias("word"))
-    labelled_words = words.where(F.col("split") == "train").select("word", F.explode("labels").alias("genre"))
-    counts = materialize(labelled_words.groupBy("word", "genre").count())
-    vocabulary = counts.select("word").distinct()
-    smoothed_total = F.col("words") + SMOOTHING * vocabulary.count()
-    genres = counts.groupBy("genre").agg(F.sum("count").alias("words")).join(genre_sizes, "genre")
-    prior, unseen = _log(F.col("count")), _log(SMOOTHING / smoothed_total)
-    genres = genres.select("genre", prior.alias("prior"), unseen.alias("unseen"))
-
-    # Every word is first scored as unseen in the genre, so only the pairs that were seen need a correction.
-    gains = counts.select("word", "genre", _log(1 + F.col("count") / SMOOTHING).alias("gain"))
-    known = skew_join(words.select("show_id", "word"), vocabulary, ["word"], "semi")
-    lengths = known.groupBy("show_id").agg(F.count("*").alias("length"))
-    weighed = skew_join(words.select("show_id", "word"), gains, ["word"])
-    evidence = weighed.groupBy("show_id", "genre").agg(F.sum("gain").alias("gain"))
-    cost = -(F.col("prior") + F.col("length") * F.col("unseen") + F.col("gain"))
-    scored = skew_join(evidence, materialize(genres), ["genre"]).join(lengths, "show_id")
-    return scored.groupBy("show_id").agg(F.min(F.struct(cost, "genre"))["genre"].alias("predicted_genre"))
+def word_weights(training: DataFrame, genre_sizes: DataFrame) -> DataFrame:
+    """Per word and genre that it speaks for: the log of its lift as ``gain``, and the genre's log size as ``prior``."""
+    meetings = (
+        training.select("labels", F.explode("words").alias("word"))
+        .select("word", F.explode("labels").alias("genre"))
+        .groupBy("word", "genre")
+        .agg(F.count("*").alias("seen"))
+    )
+    genre_share = F.col("count") / genre_sizes.select(F.sum("count")).scalar()
+    expected = F.sum("seen").over(Window.partitionBy("word")) * genre_share
+    compared = skew_join(materialize(meetings), genre_sizes, ["genre"]).withColumn("expected", expected)
+    return compared.where(F.col("seen") >= MIN_LIFT * F.col("expected")).select(
+        "word",
+        "genre",
+        _log((F.col("seen") + SMOOTHING) / (F.col("expected") + SMOOTHING)).alias("gain"),
+        _log(F.col("count")).alias("prior"),
+    )
+
+
+def best_genres(examples: DataFrame, weights: DataFrame) -> DataFrame:
+    """The best-scoring genre of each show that has a word that speaks for any."""
+    evidence = skew_join(examples.select("show_id", F.explode("words").alias("word")), weights, ["word"])
+    scores = evidence.groupBy("show_id", "genre").agg((F.max("prior") + F.sum("gain")).alias("score"))
+    return scores.groupBy("show_id").agg(F.min(F.struct(-F.col("score"), "genre"))["genre"].alias("predicted_genre"))
 
 
 def predict_genres(shows: DataFrame) -> DataFrame:
@@ -59,12 +66,13 @@ def predict_genres(shows: DataFrame) -> DataFrame:
     split = split_name("show_id", F.size(labels) > 0, "unlabelled")
     words = distinct_words("summary").alias("words")
     examples = materialize(shows.select("show_id", split.alias("split"), labels.alias("labels"), words))
-    training_labels = examples.where(F.col("split") == "train").select(F.explode("labels").alias("genre"))
-    genre_sizes = training_labels.groupBy("genre").count()
+    training = examples.where(F.col("split") == "train")
+    genre_sizes = materialize(training.select(F.explode("labels").alias("genre")).groupBy("genre").count())
+    weights = materialize(word_weights(training, genre_sizes))
     most_frequent = genre_sizes.orderBy(F.desc("count"), "genre").limit(1).select("genre").scalar()
     return (
         examples.select("show_id", "split", "labels", most_frequent.alias("baseline"))
-        .join(best_genres(examples, genre_sizes), "show_id", "left")
+        .join(best_genres(examples, weights), "show_id", "left")
         .withColumn("predicted_genre", F.coalesce("predicted_genre", "baseline"))
     )
 

@@ -24,29 +24,34 @@ def bronze_table(house: Lakehouse, entity: str) -> Table:
     return house.bronze.table(f"bronze_{entity}")
 
 
-def parse_entity(files: DataFrame, entity: str, ingest_time: datetime | None = None) -> DataFrame:
+def parse_entity(
+    files: DataFrame, entity: str, ingest_time: datetime | None = None, *, keep_source: bool = False
+) -> DataFrame:
     """One typed row per object in the entity's readable files, tagged with its file and the load time (or now)."""
     declared = RECORD_SCHEMAS[entity]
-    return typed_records(with_file_keys(files_of(files, entity)), declared).select(
+    return typed_records(with_file_keys(files_of(files, entity)), declared, keep_source=keep_source).select(
         *(["show_id"] if entity in PER_SHOW_ENTITIES else []),
         *(F.col(name).alias(name.lower()) for name in declared.names),
         F.col("file_path").alias("ingest_file_name"),
         F.lit(ingest_time or datetime.now(timezone.utc)).alias("ingest_time"),
         "landed_at",
         "record_index",
+        *(["source_record"] if keep_source else []),
     )
 
 
-def load_entity(files: DataFrame, house: Lakehouse, entity: str, ingest_time: datetime | None = None) -> Table:
-    """Overwrite one entity's bronze table, rows and schema, from the landed files."""
-    return bronze_table(house, entity).overwrite(parse_entity(files, entity, ingest_time))
+def run_bronze(files: DataFrame, house: Lakehouse, *, keep_source: bool = False) -> None:
+    """Overwrite the three bronze tables, rows and schema, from the landed files, all with the same load time.
 
-
-def run_bronze(files: DataFrame, house: Lakehouse) -> None:
-    """Overwrite the three bronze tables from the landed files, all with the same load time."""
+    With ``keep_source``, each row also holds its whole JSON object, so fields that the source adds aren't lost.
+    """
     house.bronze.create()
     now = datetime.now(timezone.utc)
-    run_together(house.spark, *(partial(load_entity, files, house, entity, now) for entity in ENTITIES))
+
+    def load(entity: str) -> None:
+        bronze_table(house, entity).overwrite(parse_entity(files, entity, now, keep_source=keep_source))
+
+    run_together(house.spark, *(partial(load, entity) for entity in ENTITIES))
 
 
 def summarize_bronze(house: Lakehouse) -> DataFrame:
@@ -66,7 +71,8 @@ def summarize_bronze(house: Lakehouse) -> DataFrame:
 
 
 def _load_and_flatten(spark: SparkSession, data_dir: str, house: Lakehouse | None, entity: str) -> DataFrame:
-    table = load_entity(read_table(spark, data_dir, "landing_files"), house or Lakehouse.scratch(spark), entity)
+    records = parse_entity(read_table(spark, data_dir, "landing_files"), entity)
+    table = bronze_table(house or Lakehouse.scratch(spark), entity).overwrite(records)
     stored = table.read().drop("ingest_time", "landed_at", "record_index")
     return stored.select(*flattened(stored, *stored.columns))
 

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from showlake.filesystem import qualified
 from showlake.functions.json_values import (
+    ALL_FIELDS,
     NO_FIELDS,
     accept_repeated_fields,
     in_shape,
@@ -88,7 +89,14 @@ def explode_records(files: DataFrame, shape: str) -> DataFrame:
     return exploded.where(F.col("record_index").isNotNull())
 
 
-def typed_records(files: DataFrame, declared: StructType) -> DataFrame:
-    """``explode_records`` with one typed column per declared field in place of ``record``."""
-    records = explode_records(files, shape_of(declared))
+def typed_records(files: DataFrame, declared: StructType, *, keep_source: bool = False) -> DataFrame:
+    """``explode_records`` with one typed column per declared field in place of ``record``.
+
+    With ``keep_source``, the whole object stays as the variant ``source_record``, undeclared fields included.
+    """
+    if not keep_source:
+        records = explode_records(files, shape_of(declared))
+    else:
+        sources = explode_records(files, ALL_FIELDS).withColumn("source_record", F.to_variant_object("record"))
+        records = sources.withColumn("record", in_shape(F.col("source_record"), shape_of(declared)))
     return records.select("*", *typed_fields(F.col("record"), declared)).drop("record")

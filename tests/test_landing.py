@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from showlake.filesystem import current_edition, new_edition
 from showlake.plans import exports
-from showlake.plans.bronze import bronze_episodes, bronze_shows, parse_entity
+from showlake.plans.bronze import bronze_episodes, bronze_shows, bronze_table, parse_entity
 from showlake.plans.cleaning import listed_shows
+from showlake.plans.refresh import run_refresh
 from showlake.quality.files import landing_contract_check, landing_quarantine, landing_schema_inference
 from showlake.sources.delivered import read_table, read_tables
 from showlake.sources.landing import read_landing_folder
@@ -47,6 +48,15 @@ def test_types_hold_when_a_struct_is_null_throughout(spark, tmp_path):
     assert_same_rows(rows, [(["Drama", None, None, None], None), (None, None)])
 
 
+def test_a_refresh_can_keep_undeclared_and_mistyped_values_in_bronze(spark, house, tmp_path):
+    record = {"id": 1, "runtime": "45 min", "image": {"sizes": [1, 2]}, "rating": {"average": 7.5, "votes": 3}}
+    data = landing(tmp_path, {EPISODE_FILE: [record]})
+    run_refresh(read_table(spark, data, "landing_files"), house, keep_source=True)
+    (stored,) = bronze_table(house, "episodes").read().collect()
+    assert (stored.id, stored.runtime, stored.rating.average) == (1, None, 7.5)
+    assert json.loads(stored.source_record.toJson()) == record
+
+
 def test_the_last_of_a_repeated_field_is_checked_and_inferred(spark, tmp_path):
     fields = json.dumps(dict.fromkeys(RECORD_SCHEMAS["episodes"].names))[1:-1]
     body = f'[{{"id": "one", {fields}, "season": 1, "season": 1.0, "a": {{"b": {{"c": 1, "c": true}}}}}}]'

@@ -11,8 +11,10 @@ from showlake.operators.dedupe import latest_per_key, most_frequent
 from showlake.operators.layout import ZCurve, cluster_by
 from showlake.operators.profile import profile_columns
 from showlake.operators.ranking import top_with_ties, with_rank
+from showlake.operators.rollups import distinct_rollup
 from showlake.operators.sequences import with_previous, with_running_totals
 from showlake.operators.skew import bundle, fan_out_join, null_safe_join, skew_join
+from showlake.operators.versions import validity_periods, value_changes
 from showlake.scratch import materialize
 from showlake.session import overridden
 from tests.support.compare import assert_same_rows
@@ -100,6 +102,22 @@ def test_sequences_in_blocks_equal_a_plain_window(skewed, descending):
     )
 
 
+@pytest.mark.parametrize("operator", [value_changes, validity_periods])
+def test_the_timeline_of_a_hot_key_is_that_of_an_ordinary_one(spark, skewed, operator):
+    versions = skewed.select("key", F.timestamp_micros("id").alias("ingest_time"), F.signum("value").alias("sign"))
+    with_copies = versions.union(versions.where("sign > 0"))
+    with overridden(spark, {"spark.showlake.sliceRows": "10000"}):
+        plain = operator(versions, "key", ["sign"])
+    assert_same_rows(operator(with_copies, "key", ["sign"]), plain)
+
+
+def test_distinct_counts_equal_those_of_a_plain_rollup(skewed):
+    levels, counted = ["key", "value"], {"sizes": F.col("size"), "odd": F.nullifzero(F.col("id") % 2)}
+    depth = sum(1 - F.grouping(level) for level in levels).alias("depth")
+    plain = skewed.rollup(*levels).agg(depth, *(F.count_distinct(counted[name]).alias(name) for name in counted))
+    assert_same_rows(distinct_rollup(skewed, levels, counted), plain.select("depth", *levels, *counted))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_salted_joins_equal_plain_joins(skewed, lookup, how):
     assert_same_rows(skew_join(skewed, lookup, ["key"], how), skewed.join(lookup, "key", how))
