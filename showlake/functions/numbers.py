@@ -25,6 +25,11 @@ def rounded_mean(total: Column, count: Column) -> Column:
     return (F.when(total < 0, -hundredths).otherwise(hundredths) / 100).cast("double")
 
 
+def whole_inverse(count: str) -> Column:
+    """One over a count, in whole billionths so that sums don't depend on their order."""
+    return F.ceil(1_000_000_000 / F.col(count))
+
+
 def magnitude(column: str) -> Column:
     """A number's step on a logarithmic scale. It never falls as the number rises, and a step is 0.1% wide."""
     return F.rint(F.signum(column) * F.log1p(F.abs(F.col(column).cast("double"))) * 1024)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from showlake.functions.numbers import whole_inverse
 from showlake.graph.links import iterate, link_follower, shared_credits
 from showlake.operators.dedupe import most_frequent
 from showlake.operators.skew import skew_join
@@ -35,6 +36,11 @@ def label_shows(credits: DataFrame, iterations: int = ITERATIONS, weight: Column
     return materialize(labelled.select("show_id", F.coalesce("label", "show_id").alias("community_id")))
 
 
+def close_families(credits: DataFrame, iterations: int) -> DataFrame:
+    """Each show's ``family``: a community in which a star's vote counts little, so only related shows join."""
+    return label_shows(credits, iterations, weight=whole_inverse("show_count")).toDF("show_id", "family")
+
+
 def find_communities(credits: DataFrame) -> DataFrame:
     """``label_shows`` with the number of shows in each community."""
     labels = label_shows(materialize(credits))

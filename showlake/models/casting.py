@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from showlake.graph.communities import label_shows
+from showlake.functions.numbers import whole_inverse
+from showlake.graph.communities import close_families
 from showlake.models.evaluation import is_held_out, report_score
 from showlake.operators.sequences import RANGE, with_ranges, with_running_totals
 from showlake.operators.skew import skew_join
@@ -24,43 +25,40 @@ SUGGESTIONS = 10
 # Few iterations keep a family to shows that are closely related.
 FAMILY_ITERATIONS = 2
 
-_PLACES_PER_ROW = 10_000
+# Lists are stored in pages of this many people. One page serves most shows, and no list makes a huge row.
+_PAGE_SIZE = 32
 
 
-def _inverse(count: str) -> Column:
-    """One over a count, in whole billionths so that sums don't depend on their order."""
-    return F.ceil(1_000_000_000 / F.col(count))
+def _page_of(place: Column) -> Column:
+    return F.ceil(place / _PAGE_SIZE)
 
 
 def rank_lists(credits: DataFrame, shows: DataFrame) -> DataFrame:
-    """Each person's ``place`` on the list of every ``family`` that credits them, and on the overall list (null).
+    """The list of every ``family`` and the overall list (null), as pages of ``entries`` with a ``place`` each.
 
     Within a family, a part in a small cast weighs more than one in a large cast.
     """
-    weight = _inverse("cast_size").alias("weight")
+    weight = whole_inverse("cast_size").alias("weight")
     in_family = skew_join(credits, shows, ["show_id"]).select("family", "person_id", weight)
     overall = credits.select(F.lit(None), "person_id", F.lit(1))
     order = F.struct((-F.sum("weight")).alias("cost"), "person_id")
     entries = in_family.union(overall).groupBy("family", "person_id").agg(order.alias("order"))
     ranged = with_ranges(entries, "family", "order")
     placed = with_running_totals(ranged, ["family"], "order", F.col(RANGE), {"place": F.lit(1)})
-    return materialize(placed.select("family", "place", "person_id"))
+    pages = placed.groupBy("family", _page_of(F.col("place")).alias("page"))
+    return materialize(pages.agg(F.collect_list(F.struct("place", "person_id")).alias("entries")))
 
 
 def shortlist(credits: DataFrame, wanted: int = SUGGESTIONS) -> DataFrame:
     """Per show, the leading people outside its cast on its family's list and on the ``overall`` list."""
-    families = label_shows(credits, FAMILY_ITERATIONS, weight=_inverse("show_count")).toDF("show_id", "family")
+    families = close_families(credits, FAMILY_ITERATIONS)
     shows = materialize(credits.groupBy("show_id").agg(F.count("*").alias("cast_size")).join(families, "show_id"))
 
-    # The places are counted out in two steps, so that a huge cast never makes a huge array.
-    last, first = F.col("cast_size") + wanted, F.col("first")
-    run_of_places = F.sequence(first, F.least(first + _PLACES_PER_ROW - 1, last))
-    places = (
-        shows.withColumn("family", F.explode(F.array("family", F.lit(None))))
-        .withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_PER_ROW))))
-        .select("show_id", "family", F.explode(run_of_places).alias("place"))
-    )
-    offers = skew_join(places, rank_lists(credits, shows), ["family", "place"], null_safe=True)
+    last_place = F.col("cast_size") + wanted
+    both_lists = shows.withColumn("family", F.explode(F.array("family", F.lit(None))))
+    needed_pages = both_lists.withColumn("page", F.explode(F.sequence(F.lit(1), _page_of(last_place))))
+    pages = skew_join(needed_pages, rank_lists(credits, shows), ["family", "page"], null_safe=True)
+    offers = pages.select("*", F.inline("entries")).where(F.col("place") <= last_place)
     newcomers = offers.join(credits, ["show_id", "person_id"], "anti")
     return materialize(newcomers.select("show_id", "person_id", F.isnull("family").alias("overall"), "place"))
 

@@ -4,10 +4,12 @@ Two ids are namesakes if any of their spellings share the given name and one par
 and spacing. That survives the usual change of name, a second surname added with a hyphen. Namesakes are linked
 
 * if they have the same birthday, or
-* if one has no birthday, they share further evidence (a show; or gender and country, for a rare name), and all
-  of that id's evidence points to at most one birthday.
+* if one has no birthday, they share further evidence, and that id's strongest evidence points to at most one
+  birthday. Strongest is a show, then a family of related shows, then gender and country if the name is rare.
 
-So no identity ever has two birthdays. Ids with the same evidence are tied to the least of them rather than to
+A second id mostly arises when a known name is retyped in odd case or spacing, so such a name needs less evidence.
+
+No identity ever has two birthdays. Ids with the same evidence are tied to the least of them rather than to
 each other, which keeps the links linear in the number of ids however common a name is.
 """
 
@@ -17,8 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showlake.functions.dates import strict_date
+from showlake.graph.communities import close_families
 from showlake.incremental.dimensions import PERSON_ATTRIBUTES, identified_credits, person_descriptions
 from showlake.operators.components import connected_components, relabel
+from showlake.operators.dedupe import latest_per_key
 from showlake.operators.skew import skew_join
 from showlake.operators.versions import latest_known
 from showlake.plans.gold import rank_cast
@@ -28,6 +32,13 @@ from showlake.tables.lakehouse import Lakehouse
 
 # A name is rare if chance alone would give it to fewer than this many of the catalogue's people.
 RARE_NAME_BEARERS = 0.05
+RARE_RETYPED_NAME_BEARERS = 0.5
+
+# Enough iterations for a family to take in the shows that draw on one pool of people.
+FAMILY_ITERATIONS = 4
+
+# Outer or doubled spaces, or a word in capitals.
+_RETYPED = r"^ | $|  |\p{Lu}{4}"
 
 
 def person_profiles(descriptions: DataFrame) -> DataFrame:
@@ -37,26 +48,53 @@ def person_profiles(descriptions: DataFrame) -> DataFrame:
 
 
 def name_parts(descriptions: DataFrame) -> DataFrame:
-    """The distinct ``given`` name and ``surname`` part pairs of each id. A one-word name has an empty surname."""
+    """The distinct ``given`` name and ``surname`` part pairs of each id, and whether a spelling looks ``retyped``.
+
+    A one-word name has an empty surname.
+    """
     plain = F.lower(F.regexp_replace("person_name", r"[\p{M}'’]", ""))
     words, length = F.col("words"), F.size("words")
     surnames = F.when(length > 1, F.slice(words, 2, length)).when(length == 1, F.array(F.lit("")))
     return (
-        descriptions.select("person_id", F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+"), 0).alias("words"))
-        .select("person_id", F.get(words, 0).alias("given"), F.explode_outer(surnames).alias("surname"))
+        descriptions.withColumn("words", F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+"), 0))
+        .withColumn("surname", F.explode_outer(surnames))
         .dropna(subset="surname")
-        .distinct()
+        .groupBy("person_id", F.get(words, 0).alias("given"), "surname")
+        .agg(F.bool_or(F.col("person_name").rlike(_RETYPED)).alias("retyped"))
     )
 
 
-def rare_names(names: DataFrame, people: int) -> DataFrame:
-    """The rows of ``names`` whose given name and surname would seldom meet by chance among ``people``."""
-    counted = names
+def rare_names(namesakes: DataFrame, names: DataFrame, people: int) -> DataFrame:
+    """The ``namesakes`` whose given name and surname would seldom meet by chance in the ``names`` of ``people``."""
+    counted = namesakes
     for part in ("given", "surname"):
         bearers = materialize(names.groupBy(part).agg(F.count("*").alias(f"{part}_bearers")))
-        counted = skew_join(counted, bearers, [part], sized_by=names)
+        counted = skew_join(counted, bearers, [part], sized_by=namesakes)
     expected_bearers = F.col("given_bearers") / max(people, 1) * F.col("surname_bearers")
-    return counted.where(expected_bearers < RARE_NAME_BEARERS).select(*names.columns)
+    limit = F.when(F.col("retyped"), RARE_RETYPED_NAME_BEARERS).otherwise(RARE_NAME_BEARERS)
+    return counted.where(expected_bearers < limit).select(*namesakes.columns)
+
+
+def with_workplaces(names: DataFrame, credits: DataFrame) -> DataFrame:
+    """Give each id's names every show of the id, and every family of those shows, as a ``clue``."""
+    worked = skew_join(credits, names.drop("gender", "country"), ["person_id"])
+    related = skew_join(materialize(worked), close_families(credits, FAMILY_ITERATIONS), ["show_id"])
+    by_strength = F.create_map(F.lit(3), F.to_json(F.struct("show_id")), F.lit(2), F.to_json(F.struct("family")))
+    return related.select("*", F.explode(by_strength).alias("strength", "clue")).drop("show_id", "family").distinct()
+
+
+def with_origin(names: DataFrame) -> DataFrame:
+    """Turn gender and country into a ``clue``, in which null is a value.
+
+    For a retyped name, a missing value is taken to be that of the name's other bearers as long as they agree.
+    """
+    name, traits = ["given", "surname"], ("gender", "country")
+    agreed = (F.when(F.min(trait) == F.max(trait), F.min(trait)).alias(f"usual_{trait}") for trait in traits)
+    consensus = names.where("retyped").groupBy(*name).agg(*agreed)
+    filled = {trait: F.coalesce(trait, f"usual_{trait}") for trait in traits}
+    described = skew_join(names, consensus, name, "left").withColumns(filled)
+    clue = F.to_json(F.struct(*traits)).alias("clue")
+    return described.select(*names.drop(*traits).columns, F.lit(1).alias("strength"), clue)
 
 
 def _tied_to_least(members: DataFrame, block: list[str]) -> DataFrame:
@@ -65,16 +103,19 @@ def _tied_to_least(members: DataFrame, block: list[str]) -> DataFrame:
 
 
 def link_undated(evidence: DataFrame) -> DataFrame:
-    """Links from ids without a birthday, given rows of ``person_id``, ``birthday``, name parts and a ``clue``."""
+    """Links from ids without a birthday, given rows of ``person_id``, ``birthday``, name parts and a ``clue``.
+
+    Of the clues that lead to a dated id, only those of the greatest ``strength`` count.
+    """
     block = ["given", "surname", "clue"]
     dated = evidence.dropna(subset="birthday").groupBy(*block).agg(
         F.min("birthday").alias("earliest"), F.max("birthday").alias("latest"), F.min("person_id").alias("other_id")
     )
     undated = evidence.where(F.isnull("birthday"))
-    verdicts = skew_join(undated, dated, block).groupBy("person_id").agg(
+    verdicts = skew_join(undated, dated, block).groupBy("person_id", "strength").agg(
         F.min("other_id").alias("other_id"), (F.min("earliest") == F.max("latest")).alias("unambiguous")
     )
-    verdicts = materialize(verdicts)
+    verdicts = materialize(latest_per_key(verdicts, ["person_id"], ["strength"]).drop("strength"))
     # Only ids that match no dated id may join each other; otherwise they could bridge two birthdays.
     among_themselves = _tied_to_least(materialize(undated.join(verdicts, "person_id", "anti")), block)
     return verdicts.where("unambiguous").drop("unambiguous").union(among_themselves.select("person_id", "other_id"))
@@ -84,16 +125,18 @@ def match_identities(cast: DataFrame) -> DataFrame:
     """Per person id of ``identified_credits``: its latest name and ``identity_id``, the least id of the same human."""
     descriptions = materialize(person_descriptions(cast))
     profiles = materialize(person_profiles(descriptions))
-    names = skew_join(name_parts(descriptions), profiles.drop("person_name"), ["person_id"], sized_by=descriptions)
-    names = materialize(names)
-
-    shows = cast.select("person_id", "show_id").dropna().distinct()
-    by_show = skew_join(shows, names, ["person_id"], sized_by=cast).withColumn("clue", F.col("show_id").cast("string"))
-    described = rare_names(names, profiles.count()).dropna(subset=["gender", "country"])
-    by_origin = described.withColumn("clue", F.to_json(F.struct("gender", "country")))
-    evidence = materialize(by_show.drop("show_id").unionByName(by_origin).drop("gender", "country"))
-
-    same_birthday = _tied_to_least(names.dropna(subset="birthday"), ["given", "surname", "birthday"])
+    names = materialize(name_parts(descriptions))
+    # Most names belong to a single id, so everything that follows works on a small part of the people.
+    bearers = names.groupBy("given", "surname").agg(F.count("*").alias("ids"), F.bool_or("retyped").alias("retyped"))
+    shared = materialize(bearers.where(F.col("ids") > 1).drop("ids"))
+    namesakes = skew_join(names.drop("retyped"), shared, ["given", "surname"])
+    namesakes = materialize(skew_join(namesakes, profiles.drop("person_name"), ["person_id"], sized_by=names))
+
+    credits = materialize(cast.select("show_id", "person_id").dropna().distinct())
+    by_origin = with_origin(materialize(rare_names(namesakes, names, profiles.count())))
+    evidence = materialize(with_workplaces(namesakes, credits).unionByName(by_origin))
+
+    same_birthday = _tied_to_least(namesakes.dropna(subset="birthday"), ["given", "surname", "birthday"])
     groups = connected_components(same_birthday.select("person_id", "other_id").union(link_undated(evidence)))
     least_ids = _tied_to_least(groups.toDF("person_id", "group"), ["group"]).select("person_id", "other_id")
     people = profiles.select("person_id", "person_name", F.col("person_id").alias("identity_id"))

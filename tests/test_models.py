@@ -172,11 +172,35 @@ def test_ids_are_linked_only_on_evidence_and_never_across_birthdays(spark, reque
         credit(1, 8, name="Bo Vel", birthday="1980-05-05"),
         *(credit(key, key, name="Ysolde Quarn", **origin) for key in (10, 11)),
         *(credit(1, key) for key in (12, 13, None)),
-        *(credit(50, key, name=f"Given{key} Family{key}") for key in range(100, 200)),
+        credit(14, 14, name="YSOLDE QUARN"),
+        *(credit(key, key, name="WREN OXL", gender=gender) for key, gender in enumerate(["Male", "Female", None], 15)),
+        *(credit(50, key, name=f"Given{key} Family{key}") for key in range(100, 400)),
     ]
     later_cast = [credit(4, 3, 200, name="Ana Vel-Orin", birthday="1980-05-05")]
     rows = person_identity_matching(spark, write_catalogue(tmp_path, raw_cast=cast, raw_cast_v2=later_cast)).collect()
-    assert sorted(row.person_id for row in rows) == [*range(1, 9), *range(10, 14), *range(100, 200)]
+    assert sorted(row.person_id for row in rows) == [*range(1, 9), *range(10, 18), *range(100, 400)]
     links = {row.person_id: row.identity_id for row in rows if row.person_id != row.identity_id}
-    assert links == {2: 1, 3: 1, 5: 1, 11: 10}
+    assert links == {2: 1, 3: 1, 5: 1, 11: 10, 14: 10}
     assert {(row.id_count, row.show_count, row.cast_rank) for row in rows if row.identity_id == 1} == {(4, 3, 1)}
+
+
+@pytest.mark.parametrize("third", range(3))
+def test_namesakes_are_told_apart_when_a_third_of_the_birthdays_are_hidden(spark, medium_data, tmp_path, third):
+    hiding = f"struct_update(person, birthday := if(person.id % 3 = {third}, NULL, person.birthday)) AS person"
+    with connect(medium_data) as connection:
+        for table in ("raw_cast", "raw_cast_v2"):
+            target = table_path(str(tmp_path), table)
+            connection.execute(f"COPY (SELECT * REPLACE ({hiding}) FROM {table}) TO '{target}'")
+    namesakes = f"""
+        WITH dated AS (
+            SELECT DISTINCT person.id, replace(lower(person.name), ' ', '') AS name, person.birthday
+            FROM raw_cast WHERE person.birthday <> '' AND trim(person.name) <> ''
+        )
+        SELECT DISTINCT a.id, b.id, a.birthday = b.birthday
+        FROM dated a JOIN dated b ON a.name = b.name AND a.id < b.id AND {third} IN (a.id % 3, b.id % 3)
+    """
+    pairs = sql_rows(medium_data, namesakes)
+    identity = dict(person_identity_matching(spark, str(tmp_path)).select("person_id", "identity_id").collect())
+    linked = [same_human for a, b, same_human in pairs if identity[a] == identity[b]]
+    assert sum(linked) >= 0.9 * len(linked)
+    assert sum(linked) >= 0.9 * sum(same_human for *_, same_human in pairs) >= 30
