@@ -13,18 +13,19 @@ from pyspark.sql import functions as F
 
 from showlake.functions.numbers import magnitude
 from showlake.operators.sequences import with_running_totals
-from showlake.operators.skew import null_safe_join
+from showlake.operators.skew import fits_broadcast, null_safe_join
 
 
 def value_ranks(rows: DataFrame, value: str, within: Sequence[str] = ()) -> DataFrame:
     """One row per group and distinct number, with its ``rank`` and ``dense_rank``; greatest first, null last.
 
     A block holds the distinct numbers of one ``magnitude``. For counts that add up to a trillion, that is at
-    most 32,000 numbers in each of at most 29,000 blocks.
+    most 32,000 numbers in each of at most 29,000 blocks. The histogram of a small table needs no blocks.
     """
     histogram = rows.groupBy(*within, value).agg(F.count("*").alias("_ties"))
     amounts = {"_reached": F.col("_ties"), "dense_rank": F.lit(1)}
-    totals = with_running_totals(histogram, within, value, magnitude(value), amounts, descending=True)
+    block = None if fits_broadcast(rows) else magnitude(value)
+    totals = with_running_totals(histogram, within, value, block, amounts, descending=True)
     return totals.select(*within, value, (F.col("_reached") - F.col("_ties") + 1).alias("rank"), "dense_rank")
 
 

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from showlake.functions.dates import air_year
 from showlake.operators.layout import cluster_by
-from showlake.operators.skew import SALT, Salting, bundle, skew_join
+from showlake.operators.skew import SALT, Salting, bundle, fits_broadcast, skew_join
 from showlake.plans.cleaning import clean_cast, clean_episodes, clean_shows
 from showlake.scratch import materialize
-from showlake.session import overridden
+from showlake.session import with_settings
 from showlake.sources.delivered import read_tables
 from showlake.tables.catalog import Table
 from showlake.tables.lakehouse import Lakehouse
@@ -86,13 +86,19 @@ class ShowBundles:
         return cls(materialize(_without_empty_parts(rows)), parts)
 
     def pack(self, airings: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
-        """Give each airing every bundle of its show, or nulls. ``sized_by`` is as for ``skew_join``."""
+        """Give each airing every bundle of its show, or nulls, and each task one sorted range of ``FILE_ORDER``.
+
+        ``sized_by`` is as for ``skew_join``.
+        """
 
         def per_part(rows: DataFrame) -> DataFrame:
             return self.cast_parts.replicate(rows).withColumnRenamed(SALT, _PART)
 
-        sizes = per_part((airings if sized_by is None else sized_by).select("show_id"))
-        return _without_empty_parts(skew_join(per_part(airings), self.rows, sizes.columns, "left", sized_by=sizes))
+        if self.cast_parts.hot is None and fits_broadcast(self.rows):
+            return cluster_by(airings, FILE_ORDER).join(F.broadcast(self.rows), "show_id", "left")
+        narrow, sizes = per_part(airings), per_part((airings if sized_by is None else sized_by).select("show_id"))
+        packed = _without_empty_parts(skew_join(narrow, self.rows, sizes.columns, "left", sized_by=sizes))
+        return cluster_by(packed, FILE_ORDER, spread_by=narrow.columns)
 
     def fan_out(self) -> DataFrame:
         """Per show, the number of fact rows that one of its airings becomes."""
@@ -115,10 +121,8 @@ def write_fact(packed: DataFrame, house: Lakehouse, years: Collection[int] | Non
 
     Each file holds one range of shows within a year, so no compaction has to follow.
     """
-    ordered = cluster_by(packed, FILE_ORDER, spread_by=packed.drop("genres", "credits").columns)
-    rows, table = unpack(ordered).withColumn("_created_at", F.now()), fact_table(house)
-    with overridden(house.spark, WRITE_AS_ORDERED):
-        return table.overwrite(rows) if years is None else table.replace_partitions(rows, years)
+    rows = with_settings(unpack(packed).withColumn("_created_at", F.now()), WRITE_AS_ORDERED)
+    return fact_table(house).overwrite(rows) if years is None else fact_table(house).replace_partitions(rows, years)
 
 
 def store_fact(shows: DataFrame, episodes: DataFrame, cast: DataFrame, house: Lakehouse) -> Table:

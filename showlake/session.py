@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+import uuid
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -44,20 +44,23 @@ def shuffle_width(spark: SparkSession) -> int:
     return whole_setting(spark, "spark.sql.shuffle.partitions", 200)
 
 
-@contextmanager
-def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings for the duration of a block, then put the earlier values back."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
+def handed_to(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The plan of ``rows`` as a DataFrame of another session of the same application. Nothing is computed."""
+    view = f"handover_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        spark.catalog.dropGlobalTempView(view)
+
+
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """``rows`` in a copy of their session with other settings, which jobs running beside them never see."""
+    private = rows.sparkSession.newSession()
+    for name, value in {**rows.sparkSession.conf.getAll, **settings}.items() - private.conf.getAll.items():
+        if private.conf.isModifiable(name) or not name.startswith("spark."):
+            private.conf.set(name, value)
+    return handed_to(private, rows)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:

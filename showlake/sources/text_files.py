@@ -23,6 +23,8 @@ from showlake.session import shuffle_width
 # Spark's file sources skip names that start with an underscore, so they can read such a folder as well.
 _MANIFEST = "_manifest"
 
+_CHARACTERS_PER_BATCH = 1_000_000
+
 
 def write_text_files(files: DataFrame, folder: str) -> None:
     """Write each row's ``body`` to its ``file_path`` below a new folder, and list the paths in the manifest.
@@ -54,16 +56,16 @@ def read_text_files(spark: SparkSession, folder: str, prefix: str = "") -> DataF
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = connect()
-
-        def body(path: str) -> bytes:
+        files, size = [], 0
+        for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
             with filesystem.open_input_stream(f"{root}/{path}", compression=None) as stream:
-                return stream.read()
-
-        for batch in batches:
-            # Few files at a time, because a batch of paths can stand for gigabytes of bodies.
-            for start in range(0, len(batch), 64):
-                paths = batch.slice(start, 64)
-                yield paths.append_column("body", pa.array(map(body, paths["file_path"].to_pylist()), pa.string()))
+                files.append({"file_path": path, "body": stream.read().decode()})
+            size += len(files[-1]["body"])
+            if size >= _CHARACTERS_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(files)
+                files, size = [], 0
+        if files:
+            yield pa.RecordBatch.from_pylist(files)
 
     manifest = spark.read.schema("file_path string").parquet(f"{folder}/{_MANIFEST}/part-*")
     chosen = manifest.where(manifest.file_path.startswith(prefix))

@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 import math
-import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from showlake.scratch import at_scope_end, new_folder, scratch_scope
-from showlake.session import has_lasting_catalog
+from showlake.scratch import new_folder, scratch_scope
+from showlake.session import handed_to, has_lasting_catalog
 from showlake.sources.delivered import read_table, table_path
 from showlake.sources.schemas import TABLE_SCHEMAS
 from showlake.tables.catalog import Schema
@@ -70,10 +68,6 @@ class StreamJob:
         return folder if has_lasting_catalog(spark) else f"{folder}-{spark.sparkContext.applicationId}"
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        # A batch belongs to a clone of the session, whose view of the tables is frozen. The global view hands it
-        # to the main session without a copy.
-        spark, view = self.schema.spark, f"batch_{uuid.uuid4().hex}"
-        batch.createGlobalTempView(view)
+        # A batch belongs to a clone of the session, but only the main one has the current view of the tables.
         with scratch_scope():
-            at_scope_end(partial(spark.catalog.dropGlobalTempView, view))
-            self.store_batch(spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}"), batch_id)
+            self.store_batch(handed_to(self.schema.spark, batch), batch_id)

@@ -5,18 +5,10 @@ import os
 import pytest
 
 from showlake.scratch import scratch_scope
-from showlake.session import build_session, overridden
+from showlake.session import build_session
 from showlake.tables.lakehouse import Lakehouse
 from tests.support.catalogues import awkward_catalogue, write_catalogue
-
-# Settings under which tiny tables take the routes meant for huge ones: no broadcasts, salted keys, many buckets.
-LARGE_DATA_SETTINGS = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.showlake.sliceRows": "5",
-    "spark.showlake.buckets": "4",
-    "spark.showlake.stripeBits": "2",
-}
+from tests.support.settings import LARGE_DATA_SETTINGS, overridden
 
 
 @pytest.fixture(scope="session")

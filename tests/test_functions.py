@@ -9,7 +9,7 @@ from showlake.functions.dates import air_year, strict_date, utc_month
 from showlake.functions.json_values import accept_repeated_fields, json_type, parse_document
 from showlake.functions.numbers import interleave_bits, rounded_mean
 from showlake.functions.text import name_key, or_unknown, surrogate_key
-from showlake.session import overridden
+from tests.support.settings import overridden
 
 
 def evaluate(spark, schema, rows, expression):

@@ -16,9 +16,9 @@ from showlake.operators.sequences import with_previous, with_running_totals
 from showlake.operators.skew import bundle, fan_out_join, null_safe_join, skew_join
 from showlake.operators.versions import validity_periods, value_changes
 from showlake.scratch import materialize
-from showlake.session import overridden
 from tests.support.compare import assert_same_rows
 from tests.support.plans import largest_task_share, plan_of
+from tests.support.settings import overridden
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 

@@ -10,7 +10,6 @@ from showlake.plans import fact, gold, refresh, reports, silver
 from showlake.plans.evolution import cast_schema_evolution
 from showlake.plans.layouts import seasons_zorder_layout
 from showlake.quality.values import episode_quality_gate
-from showlake.session import overridden
 from showlake.sources.delivered import read_table
 from showlake.specifications import expand, specification
 from showlake.tables.lakehouse import Lakehouse
@@ -18,6 +17,7 @@ from tests.support.catalogues import credit, episode, write_catalogue
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.failures import Stop, stop_at
 from tests.support.plans import assert_clustered, nulls_first, plan_of
+from tests.support.settings import overridden
 
 
 def contents(house):

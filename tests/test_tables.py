@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from showlake.operators.schema_rules import SchemaViolation, enforce_schema
 from showlake.scratch import materialize, scratch_scope, shared_root
-from showlake.session import overridden
+from showlake.session import with_settings
 from showlake.tables.catalog import Schema, Table
 from showlake.tables.keyed import KeyedTable
 from showlake.tables.maintenance import compact, with_file_path, z_order
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.failures import Stop, stop_at
 from tests.support.plans import assert_clustered, plan_of
+from tests.support.settings import overridden
 
 
 @pytest.fixture
@@ -151,6 +152,14 @@ def test_working_data_lies_in_the_shared_folder_and_goes_with_its_scope(spark):
     assert folder.parent.exists() and not folder.exists()
 
 
+def test_private_settings_build_on_the_sessions_and_leave_it_alone(spark):
+    with overridden(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        rows = with_settings(spark.range(3), {"spark.sql.shuffle.partitions": "3"})
+    assert rows.sparkSession.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert_same_rows(rows.select(F.current_timezone()), [("Asia/Tokyo",)] * 3)
+
+
 def test_an_edit_rewrites_only_the_buckets_of_its_keys(spark, house, as_if_large):
     keyed = KeyedTable(house.silver, "keyed", "id", "id bigint, text string")
     keyed.overwrite(spark.range(40).select(F.nullifzero("id").alias("id"), F.lit("old").alias("text")))
