@@ -15,7 +15,7 @@ from showlake.plans.layouts import compact_fact, compact_gold
 from showlake.plans.refresh import count_layers, run_refresh
 from showlake.plans.reports import REPORTS, stored_report
 from showlake.scratch import scratch_scope
-from showlake.session import build_session
+from showlake.session import build_session, has_lasting_catalog
 from showlake.sources.delivered import read_table
 from showlake.sources.landing import read_landing_folder
 from showlake.tables.lakehouse import Lakehouse
@@ -72,6 +72,14 @@ def _house(spark: SparkSession, arguments: argparse.Namespace) -> Lakehouse:
     return Lakehouse.named(spark, arguments.lakehouse, arguments.root)
 
 
+def _stored_house(spark: SparkSession, arguments: argparse.Namespace) -> Lakehouse:
+    house = _house(spark, arguments)
+    if not spark.catalog.databaseExists(house.gold.name):
+        hint = "" if has_lasting_catalog(spark) else " It lives in memory; use a metastore to keep tables between runs."
+        raise SystemExit(f"The catalog has no schema {house.gold.name}.{hint}")
+    return house
+
+
 def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """rebuild bronze, silver and gold from landed files"""
     if arguments.landing:
@@ -85,7 +93,7 @@ def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 def _compact(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """compact and cluster the stored fact and gold tables"""
-    house = _house(spark, arguments)
+    house = _stored_house(spark, arguments)
     compact_fact(house)
     compact_gold(house)
     return count_layers(house)
@@ -93,12 +101,12 @@ def _compact(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 def _check(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """fail unless the stored gold tables have their declared schemas"""
-    return check_gold(_house(spark, arguments))
+    return check_gold(_stored_house(spark, arguments))
 
 
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """run a report on the stored gold tables"""
-    return stored_report(_house(spark, arguments), arguments.name)
+    return stored_report(_stored_house(spark, arguments), arguments.name)
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:

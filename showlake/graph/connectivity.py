@@ -50,8 +50,14 @@ def show_distances(credits: DataFrame, start: DataFrame) -> DataFrame:
             frontier = spark.read.schema(start.schema).parquet(f"{folder}/hops={hops}")
             if frontier.isEmpty():
                 return spark.read.schema("show_id bigint, hops int").parquet(folder)
-            neighbours = to_shows(to_people(frontier).select("person_id").distinct()).select("show_id").distinct()
-            reached, behind = neighbours.join(frontier.union(behind), "show_id", "anti"), frontier
+            neighbours = to_shows(to_people(frontier).select("person_id").distinct())
+            reached, behind = _unvisited(neighbours, frontier.union(behind)), frontier
+
+
+def _unvisited(shows: DataFrame, visited: DataFrame) -> DataFrame:
+    """The distinct ``shows`` that aren't ``visited``, in one shuffle rather than a distinct and a join."""
+    marked = shows.select("show_id", F.lit(True).alias("new")).union(visited.select("show_id", F.lit(False)))
+    return marked.groupBy("show_id").agg(F.bool_and("new").alias("new")).where("new").drop("new")
 
 
 def measure_separation(credits: DataFrame) -> DataFrame:

@@ -74,7 +74,7 @@ def check_contract(files: DataFrame, entity: str) -> DataFrame:
     """Per file of an entity, how many objects have each missing, mistyped or unexpected top-level field."""
     declared = {name: data_type.split("<")[0] for name, data_type in column_types(RECORD_SCHEMAS[entity]).items()}
     fields = F.map_zip_with(_text_map(declared), "record", lambda name, kind, value: F.struct(name, kind, value))
-    # Counting by type first leaves a few rows per file to judge, instead of every field of every object.
+    # Counting by type first leaves a few rows per file to compare, instead of every field of every object.
     type_counts = (
         explode_records(files_of(files, entity), ALL_FIELDS)
         .select("file_path", F.inline_outer(F.map_values(fields)).alias("field_name", "expected", "value"))

@@ -40,7 +40,7 @@ def with_broken_rules(episodes: DataFrame, show_ids: DataFrame) -> DataFrame:
 
 
 def gate_episodes(episodes: DataFrame, show_ids: DataFrame, house: Lakehouse) -> tuple[Table, Table]:
-    """Judge each episode once, and overwrite the table of valid episodes and the quarantine of the others."""
+    """Check each episode once, and overwrite the table of valid episodes and the quarantine of the others."""
     judged = materialize(with_broken_rules(episodes, show_ids))
     passed = F.col("reasons") == ""
     return (

@@ -144,7 +144,7 @@ class Table:
 
     def remove_own_stale_folders(self) -> None:
         """Remove the stale folders that this very object wrote, so a long-running writer doesn't pile them up."""
-        if len(self._own_folders) > 1:
+        if len(self._own_folders) > 1 and self.exists():
             stale = set(self.stale_folders())
             for folder in [folder for folder in self._own_folders if folder.path in stale]:
                 folder.remove()

@@ -22,6 +22,9 @@ STRIPE_BITS_SETTING = "spark.showlake.stripeBits"
 DEFAULT_BUCKETS = 256
 DEFAULT_STRIPE_BITS = 16
 
+# Bucket numbers, or None for all buckets.
+Buckets = list[int] | None
+
 
 class KeyedTable:
     """A table partitioned into buckets of the bigint column ``key``; ``columns`` declares its schema as DDL.
@@ -37,35 +40,34 @@ class KeyedTable:
         self.table = schema.table(name, partition_by=f"bucket_{buckets}_{stripe_bits}")
         self._bucket = F.pmod(F.xxhash64(F.shiftright(key, stripe_bits)), F.lit(buckets))
 
-    def read(self, buckets: list[int] | None = None) -> DataFrame:
+    def read(self, buckets: Buckets = None) -> DataFrame:
         """The rows of all or some buckets; none if nothing was written yet."""
         rows = self.table.read_or_empty(f"{self._columns}, {self.table.partition_by} bigint")
-        chosen = rows if buckets is None else rows.where(F.col(self.table.partition_by).isin(buckets))
-        return chosen.drop(self.table.partition_by)
-
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace all rows."""
-        self.table.overwrite(self._gathered(rows), "strict")
-
-    def replace_buckets(self, rows: DataFrame, buckets: list[int]) -> None:
-        """Make ``rows`` the whole content of some buckets."""
-        self._replace(self._gathered(rows), buckets)
-
-    def buckets_of(self, rows: DataFrame) -> list[int]:
-        """The buckets in which the keys of ``rows`` belong."""
+        # Only with some filter on the partitions does the optimizer look up their real size.
+        bucket = F.col(self.table.partition_by)
+        return rows.where(bucket >= 0 if buckets is None else bucket.isin(buckets)).drop(self.table.partition_by)
+
+    def overwrite(self, rows: DataFrame, buckets: Buckets = None) -> None:
+        """Make ``rows`` the whole content of all or some buckets."""
+        bucketed = rows.withColumn(self.table.partition_by, self._bucket)
+        # Rebalancing makes a small bucket one file and a large one several.
+        self._store(bucketed.hint("rebalance", self.table.partition_by), buckets)
+
+    def buckets_of(self, rows: DataFrame) -> Buckets:
+        """The buckets in which the keys of ``rows`` belong; all while the table is too small to be worth sparing."""
+        if fits_broadcast(self.read()):
+            return None
         return [row[0] for row in rows.select(self._bucket).distinct().collect()]
 
     def edit(self, keys: DataFrame) -> Edit:
         """Begin to replace the rows that equal a row of ``keys`` in its columns, which must include ``key``."""
         return Edit(self, _few_repeats(keys), self.buckets_of(keys))
 
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        """Rows with their bucket, arranged so that a small bucket becomes one file and a large one several."""
-        return rows.withColumn(self.table.partition_by, self._bucket).hint("rebalance", self.table.partition_by)
-
-    def _replace(self, bucketed: DataFrame, buckets: list[int]) -> None:
-        if buckets:
-            self.table.remove_own_stale_folders()
+    def _store(self, bucketed: DataFrame, buckets: Buckets) -> None:
+        self.table.remove_own_stale_folders()
+        if buckets is None:
+            self.table.overwrite(bucketed, "strict")
+        elif buckets:
             self.table.replace_partitions(bucketed, buckets)
 
     @staticmethod
@@ -97,7 +99,7 @@ class LatestVersions(KeyedTable):
         buckets, place = self.buckets_of(versions), [self.table.partition_by, self.key]
         both = self.read(buckets).unionByName(latest_per_key(versions, [self.key], ["ingest_time"]))
         ranges = both.withColumn(self.table.partition_by, self._bucket).repartitionByRange(*place)
-        self._replace(latest_per_key(ranges, place, ["ingest_time"]), buckets)
+        self._store(latest_per_key(ranges, place, ["ingest_time"]), buckets)
 
 
 def _few_repeats(keys: DataFrame) -> DataFrame:
@@ -111,7 +113,7 @@ class Edit:
 
     target: KeyedTable
     keys: DataFrame
-    buckets: list[int]
+    buckets: Buckets
 
     def stored(self) -> DataFrame:
         """The rows that the keys have now. They must be read before or by the commit, not after it."""
@@ -119,7 +121,7 @@ class Edit:
 
     def commit(self, rows: DataFrame) -> None:
         """Make ``rows`` the only rows of the keys, rewriting just their buckets."""
-        self.target.replace_buckets(self._matching("anti").unionByName(rows), self.buckets)
+        self.target.overwrite(self._matching("anti").unionByName(rows), self.buckets)
 
     def _matching(self, how: str) -> DataFrame:
         return self._salting.join(self.target.read(self.buckets), self.keys, how, null_safe=True)

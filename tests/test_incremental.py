@@ -14,7 +14,7 @@ from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.failures import Stop, stop_at
 
 
-def test_repeated_and_outdated_batches_change_no_episode(spark, awkward_data, house):
+def test_repeated_and_outdated_batches_change_no_episode(spark, awkward_data, house, as_if_large):
     merges.episodes_upsert(spark, awkward_data, house)
     table = merges.episodes_by_id(house)
     earlier, batch = split_at(flatten_episodes(read_table(spark, awkward_data, "raw_episodes")), day(151))

@@ -87,6 +87,8 @@ def test_the_command_line_lists_jobs_and_runs_one_into_its_target(spark, tiny_da
     assert_matches_sql(spark.table("single_silver.silver_cast"), tiny_data, specification("silver_cast"))
     with pytest.raises(SystemExit, match="no such target"):
         main(["run", "season_windows", "--data", tiny_data, "--lakehouse", "single"], spark)
+    with pytest.raises(SystemExit, match="no schema single_gold"):
+        main(["check", "--lakehouse", "single"], spark)
 
 
 def test_the_fact_is_whole_and_clustered_with_all_lists_cut_up(spark, awkward_data, house, as_if_large, monkeypatch):
