@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from showlake.analytics import estimates
-from showlake.specifications import expand
+from showlake.specifications import specification
 from tests.support.compare import sql_rows
 
 
@@ -16,39 +16,26 @@ def data(request):
     return request.getfixturevalue(request.param)
 
 
+def exact(data, name):
+    return sql_rows(data, specification(name))
+
+
 def about(count):
     return pytest.approx(count, rel=0.05, abs=2) if count else 0
 
 
 def test_shows_and_people_per_genre(spark, data):
-    exact = expand("""
-        SELECT genre, count(DISTINCT show_id), count(DISTINCT person.id)
-        FROM {{genres_per_show}} LEFT JOIN raw_cast USING (show_id) GROUP BY genre
-    """)
     found = {genre: counts for genre, *counts in estimates.approx_cast_per_genre(spark, data).collect()}
-    assert found == {genre: [about(shows), about(people)] for genre, shows, people in sql_rows(data, exact)}
+    assert found == {genre: list(map(about, counts)) for genre, *counts in exact(data, "exact_cast_per_genre")}
 
 
 def test_active_shows_per_period(spark, data):
-    exact = expand("""
-        SELECT grain, period, count(*), count(DISTINCT show_id)
-        FROM (
-            SELECT show_id, unnest(['month', 'year', 'all']) AS grain,
-                unnest([airdate[:7], airdate[:4], 'all']) AS period
-            FROM {{latest_episodes}} WHERE show_id IS NOT NULL AND airdate_date IS NOT NULL
-        )
-        GROUP BY ALL
-    """)
     found = {row[:2]: row[2:] for row in estimates.approx_active_shows_rollup(spark, data).collect()}
-    assert found == {row[:2]: (row[2], about(row[3])) for row in sql_rows(data, exact)}
+    assert found == {row[:2]: (row[2], about(row[3])) for row in exact(data, "exact_active_shows")}
 
 
 def test_runtime_quantiles(spark, data):
-    exact = expand("""
-        SELECT s.type, list(e.runtime) FROM {{latest_episodes}} e LEFT JOIN {{latest_shows}} s ON s.id = e.show_id
-        WHERE e.runtime IS NOT NULL GROUP BY s.type
-    """)
-    runtimes, found = dict(sql_rows(data, exact)), defaultdict(list)
+    runtimes, found = dict(exact(data, "runtimes_by_show_type")), defaultdict(list)
     for show_type, percent, size, estimate in estimates.approx_runtime_quantiles(spark, data).sort("percent").collect():
         values = runtimes[show_type]
         assert size == len(values) and estimate in values
@@ -61,8 +48,8 @@ def test_runtime_quantiles(spark, data):
 
 def test_heavy_keys(spark, data):
     reported = estimates.approx_heavy_keys(spark, data).collect()
-    for kind, keys in (("show", "SELECT show_id FROM raw_episodes"), ("person", "SELECT person.id FROM raw_cast")):
-        counts = Counter(key for (key,) in sql_rows(data, keys) if key is not None)
+    for kind in ("show", "person"):
+        counts = Counter({key: rows for key_kind, key, rows in exact(data, "rows_per_key") if key_kind == kind})
         total, found = counts.total(), {row.key_id: row for row in reported if row.key_kind == kind}
         assert found.keys() >= {key for key, count in counts.items() if count >= 0.005 * total}
         for key, row in found.items():

@@ -14,20 +14,20 @@ from showlake.models.identity import person_identity_matching
 from showlake.models.segments import show_segments
 from showlake.models.summaries import genre_from_summary
 from showlake.sources.delivered import table_path
-from showlake.specifications import expand, specification
+from showlake.specifications import specification
 from tests.support.catalogues import credit, episode, show, write_catalogue
-from tests.support.compare import assert_same_rows, connect, sql_rows
+from tests.support.compare import assert_matches_sql, assert_same_rows, connect, sql_rows
 
-# Per model: the column of known values, their range, and SQL that changes the held-out ones within it.
+# Per model: its examples, the range of known values, and SQL that changes the held-out ones within it.
 EPISODE_MODELS = {
     episode_runtime_imputation: (
-        "runtime",
+        "runtime_examples",
         1,
         600,
         "if(id % 7 = 0 AND runtime BETWEEN 1 AND 600, 599, runtime) AS runtime",
     ),
     episode_rating_model: (
-        "rating.average",
+        "rating_examples",
         0,
         10,
         "if(id % 7 = 0 AND rating.average BETWEEN 0 AND 10, {'average': 0.5::DOUBLE}, rating) AS rating",
@@ -59,7 +59,7 @@ def test_ratings_are_predicted_with_three_quarters_of_the_error_of_the_mean(spar
 
 @pytest.mark.parametrize("model", EPISODE_MODELS)
 def test_predictions_cover_all_episodes_and_ignore_held_out_ones(spark, awkward_data, as_if_large, tmp_path, model):
-    column, low, high, alteration = EPISODE_MODELS[model]
+    examples, low, high, alteration = EPISODE_MODELS[model]
     shutil.copy(table_path(awkward_data, "raw_shows"), tmp_path)
     with connect(awkward_data) as connection:
         altered = f"SELECT * REPLACE ({alteration}) FROM raw_episodes"
@@ -68,16 +68,14 @@ def test_predictions_cover_all_episodes_and_ignore_held_out_ones(spark, awkward_
     original, changed = (model(spark, data).collect() for data in (awkward_data, str(tmp_path)))
     assert_same_rows([(row[0], row[-1]) for row in original], [(row[0], row[-1]) for row in changed])
     assert all(low <= row[-1] <= high for row in original)
-    splits = f"SELECT id, CASE WHEN {column} BETWEEN {low} AND {high} THEN id % 7 = 0 END FROM " + "{{latest_episodes}}"
-    is_test = [(row.episode_id, {"test": True, "train": False}.get(row.split)) for row in original]
-    assert_same_rows(is_test, sql_rows(awkward_data, expand(splits)))
+    assert_same_rows([row[:-1] for row in original], sql_rows(awkward_data, specification(examples)))
 
 
 def test_genres_are_hit_half_again_as_often_as_by_the_most_frequent_one(spark, medium_data, house):
-    labels = dict(sql_rows(medium_data, expand("SELECT id, coalesce(list_distinct(genres), []) FROM {{latest_shows}}")))
+    examples = sql_rows(medium_data, specification("genre_examples"))
+    labels = {key: genres for key, genres, _ in examples}
     rows = genre_from_summary(spark, medium_data, house).collect()
-    splits = [(key, "unlabelled" if not genres else "train" if key % 7 else "test") for key, genres in labels.items()]
-    assert_same_rows([row[:2] for row in rows], splits)
+    assert_same_rows([row[:2] for row in rows], [(key, split) for key, _, split in examples])
 
     trained = Counter(genre for row in rows if row.split == "train" for genre in labels[row.show_id])
     test = [row for row in rows if row.split == "test"]
@@ -114,12 +112,7 @@ def test_segments_are_tight_and_all_used(spark, small_data):
 
 
 def test_segments_describe_each_show_with_both_means(spark, awkward_data):
-    traits = expand("""
-        SELECT show_id, count(*), avg(runtime) FILTER (runtime BETWEEN 1 AND 600) AS minutes,
-            avg(rating.average) FILTER (rating.average BETWEEN 0 AND 10) AS score
-        FROM {{latest_episodes}} WHERE show_id IS NOT NULL GROUP BY show_id HAVING minutes + score IS NOT NULL
-    """)
-    assert_same_rows(show_segments(spark, awkward_data).drop("segment"), sql_rows(awkward_data, traits))
+    assert_matches_sql(show_segments(spark, awkward_data).drop("segment"), awkward_data, specification("show_traits"))
 
 
 def test_equal_shows_share_a_segment(spark, tmp_path):
@@ -191,15 +184,8 @@ def test_namesakes_are_told_apart_when_a_third_of_the_birthdays_are_hidden(spark
         for table in ("raw_cast", "raw_cast_v2"):
             target = table_path(str(tmp_path), table)
             connection.execute(f"COPY (SELECT * REPLACE ({hiding}) FROM {table}) TO '{target}'")
-    namesakes = f"""
-        WITH dated AS (
-            SELECT DISTINCT person.id, replace(lower(person.name), ' ', '') AS name, person.birthday
-            FROM raw_cast WHERE person.birthday <> '' AND trim(person.name) <> ''
-        )
-        SELECT DISTINCT a.id, b.id, a.birthday = b.birthday
-        FROM dated a JOIN dated b ON a.name = b.name AND a.id < b.id AND {third} IN (a.id % 3, b.id % 3)
-    """
-    pairs = sql_rows(medium_data, namesakes)
+    namesakes = sql_rows(medium_data, specification("dated_namesakes"))
+    pairs = [(a, b, same_human) for a, b, same_human in namesakes if third in (a % 3, b % 3)]
     identity = dict(person_identity_matching(spark, str(tmp_path)).select("person_id", "identity_id").collect())
     linked = [same_human for a, b, same_human in pairs if identity[a] == identity[b]]
     assert sum(linked) >= 0.9 * len(linked)
