@@ -45,8 +45,12 @@ GENRES_PER_BUNDLE = 50
 CREDITS_PER_BUNDLE = 500
 _PART = "cast_part"
 
-# Spark forgets the order of rows across an explode, and sorts a partitioned write unless files may stay open.
-WRITE_AS_ORDERED = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
+UNPACKING_SETTINGS = {
+    # Spark forgets the order of rows across an explode, and sorts a partitioned write unless files may stay open.
+    "spark.sql.maxConcurrentOutputFileWriters": "64",
+    # Packed rows are far more work than their bytes suggest, so tasks are worth keeping apart at a smaller size.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+}
 
 
 def fact_table(house: Lakehouse) -> Table:
@@ -121,7 +125,7 @@ def write_fact(packed: DataFrame, house: Lakehouse, years: Collection[int] | Non
 
     Each file holds one range of shows within a year, so no compaction has to follow.
     """
-    rows = with_settings(unpack(packed).withColumn("_created_at", F.now()), WRITE_AS_ORDERED)
+    rows = with_settings(unpack(packed).withColumn("_created_at", F.now()), UNPACKING_SETTINGS)
     return fact_table(house).overwrite(rows) if years is None else fact_table(house).replace_partitions(rows, years)
 
 
