@@ -54,6 +54,7 @@ UNPACKING_SETTINGS = {
 
 
 def fact_table(house: Lakehouse) -> Table:
+    """The stored fact, partitioned by air year."""
     return house.silver.table("fact_show_data", partition_by="airdate_year")
 
 
@@ -99,7 +100,9 @@ class ShowBundles:
             return self.cast_parts.replicate(rows).withColumnRenamed(SALT, _PART)
 
         if self.cast_parts.hot is None and fits_broadcast(self.rows):
-            return cluster_by(airings, FILE_ORDER).join(F.broadcast(self.rows), "show_id", "left")
+            # Small bundles needn't pass through the shuffle. Spark drops a sort below a join, so it is repeated.
+            packed = cluster_by(airings, FILE_ORDER).join(F.broadcast(self.rows), "show_id", "left")
+            return packed.sortWithinPartitions(*FILE_ORDER)
         narrow, sizes = per_part(airings), per_part((airings if sized_by is None else sized_by).select("show_id"))
         packed = _without_empty_parts(skew_join(narrow, self.rows, sizes.columns, "left", sized_by=sizes))
         return cluster_by(packed, FILE_ORDER, spread_by=narrow.columns)

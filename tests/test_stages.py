@@ -99,6 +99,11 @@ def test_the_fact_is_whole_and_clustered_with_all_lists_cut_up(spark, awkward_da
     assert fact.fact_table(house).read().select(F.count_distinct("_created_at")).first()[0] == 1
 
 
+def test_the_fact_is_clustered_when_its_bundles_are_broadcast(spark, tiny_data, house):
+    fact.fact_show_data(spark, tiny_data, house)
+    assert_clustered(fact.fact_table(house), "show_id")
+
+
 def test_one_episode_with_a_huge_cast_is_written_by_several_tasks(spark, house, as_if_large, tmp_path):
     cast = [credit(1, person, name=f"Person {person}") for person in range(5_000)]
     rows = fact.fact_show_data(spark, write_catalogue(tmp_path, raw_episodes=[episode(1, 1)], raw_cast=cast), house)
