@@ -25,6 +25,7 @@ def qualified(spark: SparkSession, folder: str) -> str:
 
 
 def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at a location."""
     filesystem, path = _resolve(spark, location)
     return filesystem.exists(path)
 
@@ -50,6 +51,7 @@ class OwnFolder:
         self.path = f"{parent.rstrip('/')}/{self.name}"
 
     def remove(self) -> None:
+        """Delete the folder with all that is in it."""
         filesystem, path = _resolve(self._spark, self.path)
         filesystem.delete(path, True)
 

@@ -18,6 +18,7 @@ HOLDOUT_EVERY = 7
 
 
 def is_held_out(key: Column) -> Column:
+    """Whether the example with this key is kept out of training, to score the model on."""
     return key % HOLDOUT_EVERY == 0
 
 

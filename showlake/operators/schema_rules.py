@@ -20,6 +20,7 @@ class ColumnCheck:
 
     @property
     def verdict(self) -> str:
+        """One of ok, missing, unexpected and type_mismatch."""
         if self.found is None:
             return "missing"
         if self.expected is None:

@@ -21,6 +21,7 @@ LANDING_ORDER = ("landed_at", "ingest_file_name", "record_index")
 
 
 def bronze_table(house: Lakehouse, entity: str) -> Table:
+    """The table of one entity's records as they were landed."""
     return house.bronze.table(f"bronze_{entity}")
 
 

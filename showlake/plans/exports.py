@@ -41,6 +41,7 @@ def show_files(keys: DataFrame, records: DataFrame, entity: str, records_per_fil
     parts = Salting(["show_id"], materialize(hot_keys(objects, ["show_id"], records_per_file)))
     arrays = parts.scatter(objects).groupBy(*parts.slice_keys).agg(F.listagg("json", ",").alias("objects"))
     name = F.concat_ws("_", F.lit("show"), "show_id", F.lit(entity), F.nullifzero(SALT))
+    # The optimizer takes the arrays for short texts, and without the hint might broadcast them.
     return (
         parts.replicate(keys)
         .join(arrays.hint("merge"), parts.slice_keys, "left")

@@ -19,6 +19,7 @@ _CLEANERS = {"shows": clean_shows, "episodes": clean_episodes, "cast": clean_cas
 
 
 def silver_table(house: Lakehouse, entity: str) -> Table:
+    """The table of one entity's cleaned rows."""
     return house.silver.table(f"silver_{entity}")
 
 

@@ -11,6 +11,7 @@ from showlake.sources.schemas import TABLE_SCHEMAS
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a delivered table lies."""
     return f"{data_dir}/{name}.parquet"
 
 

@@ -27,6 +27,7 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, con
 
 
 def entity_folder(entity: str) -> str:
+    """The start of the path of every file of an entity."""
     return f"raw/{entity}/"
 
 

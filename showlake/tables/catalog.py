@@ -49,6 +49,7 @@ class Schema:
         return unquote(self.spark.catalog.getDatabase(_identifier(self.name)).locationUri)
 
     def table(self, name: str, partition_by: str | None = None) -> Table:
+        """A handle on one of the schema's tables, which needn't exist yet."""
         return Table(self, name, partition_by)
 
 
@@ -67,9 +68,11 @@ class Table:
         self._own_folders: list[OwnFolder] = []
 
     def exists(self) -> bool:
+        """Whether a write has ever been completed."""
         return self._readable_name() is not None
 
     def read(self) -> DataFrame:
+        """The table's rows. Raises if it doesn't exist."""
         return self.spark.table(self._readable_name() or self._current)
 
     def read_or_empty(self, columns: str | StructType) -> DataFrame:
