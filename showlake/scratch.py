@@ -11,9 +11,12 @@ from tempfile import TemporaryDirectory
 from pyspark.sql import DataFrame, SparkSession
 
 from showlake.filesystem import OwnFolder
+from showlake.session import with_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -57,13 +60,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return folder.path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *, drop_shuffles: bool = False) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return a scan of the copy.
 
     This cuts lineage in a way that survives the loss of executors, and tells the optimizer the real size.
+    With ``drop_shuffles``, Spark frees the shuffle files of the computation at once, not at some garbage collection.
     """
     folder = new_folder(rows.sparkSession, "stage")
-    rows.write.parquet(folder)
+    (with_settings(rows, _SHUFFLE_CLEANUP) if drop_shuffles else rows).write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
