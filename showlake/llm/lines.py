@@ -1,8 +1,8 @@
 """Delete runs of lines that have occurred before, found by winnowing.
 
 After Schleimer, Wilkerson and Aiken, "Winnowing: local algorithms for document fingerprinting" (2003). A window is
-the shortest run from a line on that is long enough to count, and its least line hash is a fingerprint. Equal runs
-choose equal fingerprints, so joining the fingerprints' positions is guaranteed to touch every repeat.
+the shortest run from a line on, or up to a line, that is long enough to count. Its least line hash is a fingerprint.
+Equal runs choose equal fingerprints, so joining the fingerprints' positions is guaranteed to touch every repeat.
 
 A shared fingerprint is extended both ways, to every window around it. Those are matched by their hash against their
 first occurrence, never pair by pair, so a line that a third of all documents hold costs no more than any other.
@@ -59,25 +59,29 @@ def _content_lines(text: Column) -> Column:
 def _windows(lines: Column, min_lines: int, min_chars: int) -> Column:
     """Each window's ``fingerprint`` (its least line), the ``hash`` of all its lines, and their ``numbers``."""
 
-    def shortest_run(ahead: Column) -> Column:
-        def long_enough(_: Column, last: Column) -> Column:
-            chars = F.aggregate(F.slice(ahead["chars"], 1, last + 1), F.lit(0), lambda total, more: total + more)
-            return (last + 1 == min_lines) | (chars >= min_chars)
+    def counts(chars: Column) -> Column:
+        return (F.size(chars) == min_lines) | (F.aggregate(chars, F.lit(0), lambda total, more: total + more) >= min_chars)
 
-        return F.slice(ahead, 1, F.array_position(F.transform(ahead, long_enough), True).cast("int"))
+    def is_window(chars: Column) -> Column:
+        without_last, without_first = (F.slice(chars, start, F.size(chars) - 1) for start in (1, 2))
+        return counts(chars) & ~(counts(without_last) & counts(without_first))
+
+    def beginning(ahead: Column) -> Column:
+        runs = F.transform(ahead, lambda _, last: F.slice(ahead, 1, last + 1))
+        return F.filter(runs, lambda run: let(run["chars"], is_window))
 
     def described(run: Column) -> Column:
         fingerprint = F.array_min(run).dropFields("chars").alias("fingerprint")
         return F.struct(fingerprint, F.xxhash64(run["hash"]).alias("hash"), run["number"].alias("numbers"))
 
-    runs = F.transform(lines, lambda _, first: let(F.slice(lines, first + 1, min_lines), shortest_run))
-    return F.transform(F.filter(runs, lambda run: F.size(run) > 0), described)
+    runs = F.transform(lines, lambda _, first: let(F.slice(lines, first + 1, min_lines), beginning))
+    return F.transform(F.flatten(runs), described)
 
 
 def _shared_fingerprints(outlines: DataFrame) -> DataFrame:
     """The ``document`` and line ``number`` of each fingerprint that is also chosen at another position."""
-    chosen = F.col("windows")["fingerprint"]
-    # Windows that choose the same line are neighbours.
+    # On structs, array_distinct would compare all pairs.
+    chosen = F.sort_array(F.col("windows")["fingerprint"])
     distinct = let(chosen, lambda picks: F.filter(picks, lambda pick, at: ~pick.eqNullSafe(F.get(picks, at - 1))))
     positions = outlines.select("document", F.inline(distinct))
     shared = materialize(positions.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
