@@ -66,6 +66,11 @@ def bounded_sample(rows: DataFrame, bound: int) -> DataFrame:
     return rows.where(draw * rows.count() < 2 * bound + 100).orderBy(draw, *rows.columns).limit(bound)
 
 
+def sample_by_id(rows: DataFrame, key: str, bound: int) -> DataFrame:
+    """The rows of a ``bounded_sample`` of the ids in ``key``. Only ids are shuffled."""
+    return rows.join(F.broadcast(bounded_sample(rows.select(key), bound)), key, "semi")
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, bound: int) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` of at most ``bound`` documents that ``labels`` marks 0 or 1.
 

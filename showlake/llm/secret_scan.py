@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showlake.llm.arrays import expand, starts_of
-from showlake.llm.frames import bounded_sample, let, whole_text
+from showlake.llm.frames import bounded_sample, let, sample_by_id, whole_text
 from showlake.llm.words import per_text
 from showlake.scratch import materialize
 from showlake.session import shuffle_width
@@ -97,7 +97,7 @@ def samples_from_corpus(docs: DataFrame, *, sample_docs: int = 2_000, sample_row
     Ordinary ones are three consecutive words outside any known pattern, joined as programmers join them. Random ones
     are drawn from ``KEY_ALPHABETS``, with those words as the seed.
     """
-    chosen = docs.join(F.broadcast(bounded_sample(docs.select("doc_id"), sample_docs)), "doc_id", "semi")
+    chosen = sample_by_id(docs, "doc_id", sample_docs)
     harmless = F.regexp_replace(whole_text(), "|".join(PATTERNS.values()), " ")
     phrase = F.lit(f"[^{_TOKEN_CLASS}]++".join([f"(?<![{_TOKEN_CLASS}])[{_TOKEN_CLASS}]++"] * 3))
     phrases = materialize(chosen.select(F.explode(F.regexp_extract_all(harmless, phrase, 0)).alias("phrase")))
@@ -156,12 +156,13 @@ def _choose(options: Sequence[Column], *seed: Column) -> Column:
 
 
 def _identifier(words: Column, seed: Column) -> Column:
-    """Three words in one of the usual styles of names, paths and numbered things."""
+    """Three words in one of the usual styles of names, paths and numbered things; or a number, or a filler."""
     camel, snake = F.array_join(F.transform(words, lambda word: F.initcap(word)), ""), F.array_join(words, "_")
     number = F.shiftrightunsigned(seed, 1).cast("string")
     joined = (F.array_join(words, between) for between in ("", "-", "/"))
     numbered = (F.concat(camel, F.right(number, F.lit(2))), F.concat_ws("-", words[0], F.right(number, F.lit(8))))
-    return _choose([camel, snake, F.upper(snake), *joined, *numbered, number], seed, F.lit("style"))
+    filler = _choose([F.lit(symbol * 16) for symbol in _SYMBOLS.strip()], seed, F.lit("filler"))
+    return _choose([camel, snake, F.upper(snake), *joined, *numbered, number, filler], seed, F.lit("style"))
 
 
 def _random_key(seed: Column, length: int = 24) -> Column:
