@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from showlake.llm.arrays import BestSoFar, from_lists
+from showlake.llm.frames import sample_by_id
+
+SHARD_ROWS = 16_384
+LEAF_ROWS = 256
+RELAXATIONS = (1.0, 1.2, 1.5, 2.0, 3.0, 4.0, 5.0, 6.0, 8.0)
 
 # Allowances for floating-point error, in distances on the unit sphere and in scores relative to the vectors' lengths.
 _DISTANCE_SLACK = 1e-6
@@ -31,9 +37,9 @@ def nearest_neighbours(
     k: int,
     *,
     relaxation: float = 1.0,
-    shard_rows: int = 16_384,
+    shard_rows: int = SHARD_ROWS,
     block_rows: int = 2_048,
-    leaf_rows: int = 256,
+    leaf_rows: int = LEAF_ROWS,
 ) -> DataFrame:
     """For each query its ``k`` nearest vectors: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
@@ -62,8 +68,33 @@ def nearest_neighbours(
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def choose_relaxation(
+    vectors: DataFrame, queries: DataFrame, k: int, *, target_recall: float = 0.97, sample_queries: int = 200
+) -> float:
+    """The greatest of ``RELAXATIONS`` that still finds ``target_recall`` of the exact neighbours in a trial.
+
+    How much relaxation is safe depends on how the vectors lie. The trial takes a sample of one shard's size and at most
+    ``sample_queries``. It errs on the safe side, since the best of many shards are the easiest to find in each.
+    """
+    shard, block = (
+        sample_by_id(_usable(rows), "id", bound).groupBy("id").agg(F.min("vector").alias("vector")).toArrow()
+        for rows, bound in ((vectors, SHARD_ROWS), (queries, sample_queries))
+    )
+    lengths = np.concatenate([from_lists(rows["vector"])[0] for rows in (shard, block)])
+    if not len(shard) or not len(block) or lengths.min() < lengths.max():
+        return RELAXATIONS[0]
+
+    def pairs(relaxation: float) -> set[tuple[int, int]]:
+        found = _search_tile(shard, block, k, relaxation, LEAF_ROWS)
+        return set(zip(found["query_id"].to_pylist(), found["vec_id"].to_pylist()))
+
+    exact = pairs(RELAXATIONS[0])
+    safe = takewhile(lambda relaxation: len(pairs(relaxation) & exact) >= target_recall * len(exact), RELAXATIONS[1:])
+    return max(safe, default=RELAXATIONS[0])
+
+
 def recall(found: DataFrame, exact: DataFrame) -> float:
-    """The share of the neighbours in ``exact`` that are in ``found``, for choosing a relaxation; 1 if there are none."""
+    """The share of the neighbours in ``exact`` that are in ``found``; 1 if there are none."""
     hits = exact.join(found.select("query_id", "vec_id", F.lit(1).alias("hit")), ["query_id", "vec_id"], "left")
     return hits.agg(F.coalesce(F.avg(F.zeroifnull("hit")), F.lit(1.0))).first()[0]
 

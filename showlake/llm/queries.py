@@ -13,7 +13,7 @@ from showlake.llm.decontamination import covered_words, find_benchmark_matches
 from showlake.llm.lines import remove_repeated_lines
 from showlake.llm.mixing import plan_curriculum, rotating_schedules
 from showlake.llm.near_duplicates import near_duplicate_classes
-from showlake.llm.neighbours import nearest_neighbours
+from showlake.llm.neighbours import choose_relaxation, nearest_neighbours
 from showlake.llm.quality import fit_quality_rules, score_quality
 from showlake.llm.secret_scan import PATTERNS, find_secrets, fit_randomness_model, samples_from_corpus
 from showlake.llm.sharding import ShardTree, assign_shards
@@ -37,7 +37,6 @@ URL_RULES = (
 
 NEIGHBOURS = 20
 QUERY_STRIDE = 20
-RELAXATION = 2.0
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -73,7 +72,6 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size(items).cast("long").alias("n_items"),
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
         (F.size("matches") > 0).alias("contaminated"),
-        F.zeroifnull(F.array_max(F.col("matches")["length"])).alias("longest_match"),
     )
 
 
@@ -150,7 +148,8 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find, among all embeddings, the largest inner products for every twentieth one."""
     vectors = read_corpus_table(spark, data_dir, "embeddings")
-    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_STRIDE == 0), NEIGHBOURS, relaxation=RELAXATION)
+    asking = vectors.where(F.col("vec_id") % QUERY_STRIDE == 0)
+    return nearest_neighbours(vectors, asking, NEIGHBOURS, relaxation=choose_relaxation(vectors, asking, NEIGHBOURS))
 
 
 def _prediction(threshold: float) -> list[Column]:
