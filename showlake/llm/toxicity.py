@@ -17,10 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from showlake.llm.arrays import as_lists, as_structs, from_lists, scramble, starts_of
+from showlake.llm.arrays import as_lists, as_structs, changes, from_lists, scramble, starts_of
 from showlake.llm.block_max import BlockMaxIndex, SparseRows
 from showlake.llm.frames import labelled_sample, spare_names
 from showlake.llm.learning import fit_logistic, probability
+from showlake.llm.shingles import count_shingles
 from showlake.llm.words import per_text, split_words
 from showlake.scratch import materialize
 
@@ -28,6 +29,7 @@ STEM_LETTERS = 5
 OTHER_TERM = 0
 
 _DISTANCE_FLOOR = 0.1
+_FAMILIES = 8
 _VERDICT_TYPE = "struct<score:double,evidence:array<struct<doc_id:bigint,similarity:double,label:int>>>"
 
 
@@ -66,20 +68,21 @@ def fit_toxicity_model(
     *,
     sample_rows: int = 20_000,
     max_terms: int = 2_048,
+    min_odds: float = 3.0,
     min_evidence: float = 15.0,
     neighbours: int = 10,
 ) -> ToxicityModel:
     """Index at most ``sample_rows`` documents that ``labels`` (``doc_id``, ``label``) marks 1 for toxic or 0.
 
-    The vocabulary is the ``max_terms`` terms that are most surely more common in toxic examples, by a G statistic of at
-    least ``min_evidence``. Votes are calibrated by judging each example without itself.
+    The vocabulary has the terms that multiply the odds of being toxic by at least ``min_odds``, and of those the
+    ``max_terms`` with the greatest G statistic, which must reach ``min_evidence``. Votes are calibrated by judging each
+    example without itself.
 
-    Null labels are passed over, and copies of a text count once. If only one label occurs, every text gets the same
-    score, and without any label that is 0.5.
+    Null labels are passed over, and exact or near copies with one label count once. If only one label occurs, every
+    text gets the same score, which without toxic examples is below 0.5.
     """
-    sample = labelled_sample(docs, labels, sample_rows)
-    sample = materialize(sample.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label")))
-    vocabulary = _telling_terms(sample, max_terms, min_evidence)
+    sample = _one_per_family(labelled_sample(docs, labels, sample_rows))
+    vocabulary = _telling_terms(sample, max_terms, min_odds, min_evidence)
     counted = per_text(lambda texts: count_terms(texts, vocabulary), "struct<terms:array<bigint>,counts:array<bigint>>")
     idf = _inverse_document_frequencies(docs.select(counted["terms"].alias("terms")), len(vocabulary) + 1)
 
@@ -146,7 +149,26 @@ def _distinct_terms(texts: pa.Array) -> pa.Array:
     return as_lists(np.bincount(cells // width, minlength=len(texts)), spellings.take(cells % width))
 
 
-def _telling_terms(sample: DataFrame, max_terms: int, min_evidence: float) -> pa.Array:
+def _one_per_family(sample: DataFrame) -> DataFrame:
+    """Without this, one toxic text with many near copies would make all its ordinary words look telling."""
+    sample = materialize(sample.withColumn("families", per_text(_family_names, "array<bigint>")))
+    memberships = sample.select("doc_id", "label", F.xxhash64("text").alias("hash"), F.explode("families").alias("family"))
+    heads = memberships.groupBy("family", "label").agg(F.min(F.struct("hash", "doc_id"))["doc_id"].alias("doc_id"))
+    always_heads = heads.groupBy("doc_id").count().where(F.col("count") == _FAMILIES)
+    return sample.drop("families").join(F.broadcast(materialize(always_heads)), "doc_id", "semi")
+
+
+def _family_names(texts: pa.Array) -> pa.Array:
+    """Bands of two minimum hashes of each text's shingles. Near copies all but surely have one in common."""
+    shingles, seeds = count_shingles(texts, width=5), scramble(np.arange(1, 2 * _FAMILIES + 1, dtype=np.uint64))
+    firsts = np.flatnonzero(changes(shingles.rows))
+    least = np.tile(seeds, (len(texts), 1))
+    for column, seed in enumerate(seeds):
+        least[shingles.rows[firsts], column] = np.minimum.reduceat(scramble(shingles.hashes.view(np.uint64) ^ seed), firsts)
+    return as_lists(np.full(len(texts), _FAMILIES), least.reshape(-1, 2).sum(axis=1, dtype=np.uint64).view(np.int64))
+
+
+def _telling_terms(sample: DataFrame, max_terms: int, min_odds: float, min_evidence: float) -> pa.Array:
     examples, all_toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     terms = sample.select("label", F.explode(per_text(_distinct_terms, "array<string>")).alias("term"))
     tallies = terms.groupBy("term").agg(F.count("*").alias("holding"), F.sum("label").alias("toxic"))
@@ -158,8 +180,10 @@ def _telling_terms(sample: DataFrame, max_terms: int, min_evidence: float) -> pa
 
     apart = log_likelihood(toxic, holding) + log_likelihood(all_toxic - toxic, examples - holding)
     evidence = 2 * (apart - log_likelihood(F.lit(all_toxic), F.lit(examples)))
-    telling = tallies.where((evidence >= min_evidence) & (toxic * examples > holding * all_toxic))
-    return pa.array([row.term for row in telling.orderBy(evidence.desc(), "term").limit(max_terms).collect()], pa.string())
+    clean = holding - toxic
+    strong = toxic * (examples - all_toxic - clean) >= min_odds * clean * (all_toxic - toxic)
+    telling = tallies.where(strong & (evidence >= min_evidence)).orderBy(evidence.desc(), "term").limit(max_terms)
+    return pa.array([row.term for row in telling.collect()], pa.string())
 
 
 def _inverse_document_frequencies(bags: DataFrame, terms: int) -> np.ndarray:
@@ -189,6 +213,8 @@ def _vote(similarities: np.ndarray, ballots: np.ndarray) -> np.ndarray:
 
 def _calibrated(model: ToxicityModel, vectors: SparseRows, kinds: np.ndarray) -> ToxicityModel:
     """Platt scaling on the votes that the examples get from the others."""
+    if not model.labels.any():
+        return replace(model, intercept=-np.log(len(vectors) + 2))
     nearest = model.index.search(vectors, model.neighbours + 1)
     own = np.arange(len(vectors))[:, None]
     others = (nearest.candidates != own) & (nearest.scores > 0)
