@@ -3,14 +3,14 @@
 Two ids are namesakes if any of their spellings share the given name and one part of the surname, ignoring case
 and spacing. That survives the usual change of name, a second surname added with a hyphen. Namesakes are linked
 
-* if they have the same birthday, or
+* if they have the same birthday and, should the name be common, also share a show or a family of shows; or
 * if one has no birthday, they share further evidence, and that id's strongest evidence points to at most one
   birthday. Strongest is a show, then a family of related shows, then gender and country if the name is rare.
 
 A second id mostly arises when a known name is retyped in odd case or spacing, so such a name needs less evidence.
 
-No identity ever has two birthdays. Ids with the same evidence are tied to the least of them rather than to
-each other, which keeps the links linear in the number of ids however common a name is.
+No identity ever has two birthdays, genders or countries. Ids with the same evidence are tied to the least of them
+rather than to each other, which keeps the links linear in the number of ids however common a name is.
 """
 
 from __future__ import annotations
@@ -34,12 +34,17 @@ from showlake.tables.lakehouse import Lakehouse
 RARE_NAME_BEARERS = 0.05
 RARE_RETYPED_NAME_BEARERS = 0.5
 
+# Among more bearers of one name, the chance that two share a birthday by accident exceeds one in a hundred.
+COMMON_NAME_IDS = 20
+
 # Enough iterations for a family to take in the shows that draw on one pool of people.
 FAMILY_ITERATIONS = 4
 
 # Outer or doubled spaces, or a word in capitals.
 _RETYPED = r"^ | $|  |\p{Lu}{4}"
 
+_TRAITS = ("gender", "country")
+
 
 def person_profiles(descriptions: DataFrame) -> DataFrame:
     """Per person id, the latest known name, gender, valid birthday and country."""
@@ -88,13 +93,16 @@ def with_origin(names: DataFrame) -> DataFrame:
 
     For a retyped name, a missing value is taken to be that of the name's other bearers as long as they agree.
     """
-    name, traits = ["given", "surname"], ("gender", "country")
-    agreed = (F.when(F.min(trait) == F.max(trait), F.min(trait)).alias(f"usual_{trait}") for trait in traits)
-    consensus = names.where("retyped").groupBy(*name).agg(*agreed)
-    filled = {trait: F.coalesce(trait, f"usual_{trait}") for trait in traits}
-    described = skew_join(names, consensus, name, "left").withColumns(filled)
-    clue = F.to_json(F.struct(*traits)).alias("clue")
-    return described.select(*names.drop(*traits).columns, F.lit(1).alias("strength"), clue)
+    described = _with_origin_clue(names, names.where("retyped"), ["given", "surname"])
+    return described.select(*names.drop(*_TRAITS).columns, F.lit(1).alias("strength"), "clue")
+
+
+def _with_origin_clue(people: DataFrame, witnesses: DataFrame, block: list[str]) -> DataFrame:
+    """Add gender and country as ``clue``, taking a missing one from the block's ``witnesses`` if those agree on it."""
+    agreed = (F.when(F.min(trait) == F.max(trait), F.min(trait)).alias(f"usual_{trait}") for trait in _TRAITS)
+    filled = (F.coalesce(trait, f"usual_{trait}").alias(trait) for trait in _TRAITS)
+    described = skew_join(people, witnesses.groupBy(*block).agg(*agreed), block, "left")
+    return described.select(*people.columns, F.to_json(F.struct(*filled)).alias("clue"))
 
 
 def _tied_to_least(members: DataFrame, block: list[str]) -> DataFrame:
@@ -102,6 +110,15 @@ def _tied_to_least(members: DataFrame, block: list[str]) -> DataFrame:
     return skew_join(members, members.groupBy(*block).agg(F.min("person_id").alias("other_id")), block)
 
 
+def link_dated(namesakes: DataFrame, evidence: DataFrame) -> DataFrame:
+    """Links between namesakes with one birthday. Those whose name has many ``ids`` must also share a ``clue``."""
+    block, is_common = ["given", "surname", "birthday"], F.col("ids") > COMMON_NAME_IDS
+    by_birthday = _tied_to_least(namesakes.dropna(subset="birthday").where(~is_common), block)
+    colleagues = evidence.dropna(subset="birthday").where(is_common & (F.col("strength") > 1))
+    by_more = _tied_to_least(colleagues, [*block, "clue"])
+    return by_birthday.select("person_id", "other_id").union(by_more.select("person_id", "other_id"))
+
+
 def link_undated(evidence: DataFrame) -> DataFrame:
     """Links from ids without a birthday, given rows of ``person_id``, ``birthday``, name parts and a ``clue``.
 
@@ -128,7 +145,7 @@ def match_identities(cast: DataFrame) -> DataFrame:
     names = materialize(name_parts(descriptions))
     # Most names belong to a single id, so everything that follows works on a small part of the people.
     bearers = names.groupBy("given", "surname").agg(F.count("*").alias("ids"), F.bool_or("retyped").alias("retyped"))
-    shared = materialize(bearers.where(F.col("ids") > 1).drop("ids"))
+    shared = materialize(bearers.where(F.col("ids") > 1))
     namesakes = skew_join(names.drop("retyped"), shared, ["given", "surname"])
     namesakes = materialize(skew_join(namesakes, profiles.drop("person_name"), ["person_id"], sized_by=names))
 
@@ -136,9 +153,11 @@ def match_identities(cast: DataFrame) -> DataFrame:
     by_origin = with_origin(materialize(rare_names(namesakes, names, profiles.count())))
     evidence = materialize(with_workplaces(namesakes, credits).unionByName(by_origin))
 
-    same_birthday = _tied_to_least(namesakes.dropna(subset="birthday"), ["given", "surname", "birthday"])
-    groups = connected_components(same_birthday.select("person_id", "other_id").union(link_undated(evidence)))
-    least_ids = _tied_to_least(groups.toDF("person_id", "group"), ["group"]).select("person_id", "other_id")
+    groups = connected_components(link_dated(namesakes, evidence).union(link_undated(evidence)))
+    members = materialize(groups.toDF("person_id", "group").join(profiles.select("person_id", *_TRAITS), "person_id"))
+    # Ids that contradict each other in gender or country part again, whatever linked them.
+    alike = materialize(_with_origin_clue(members, members, ["group"]))
+    least_ids = _tied_to_least(alike, ["group", "clue"]).select("person_id", "other_id")
     people = profiles.select("person_id", "person_name", F.col("person_id").alias("identity_id"))
     return relabel(people, "identity_id", materialize(least_ids.toDF("node", "component")))
 

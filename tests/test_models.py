@@ -1,8 +1,9 @@
 """The models beat naive baselines on held-out rows, never see those rows, and cope with awkward input."""
 
+import random
 import shutil
 from collections import Counter, defaultdict
-from itertools import islice
+from itertools import combinations, islice
 
 import numpy as np
 import pytest
@@ -177,6 +178,34 @@ def test_ids_are_linked_only_on_evidence_and_never_across_birthdays(spark, reque
     assert {(row.id_count, row.show_count, row.cast_rank) for row in rows if row.identity_id == 1} == {(4, 3, 1)}
 
 
+def test_planted_second_ids_are_found_and_planted_strangers_kept_apart(spark, tmp_path):
+    # These people are made up for the test.
+    chance, cast, humans = random.Random(11), [], {}
+
+    def enter(human, show_id, name, birthday, gender="Female", country="Zuvan"):
+        humans[key := len(humans)] = human
+        cast.append(credit(show_id, key, name=name, birthday=birthday, gender=gender, country={"name": country}))
+
+    for human in range(600):
+        name, birthday = f"Given{human % 150} Family{human}", f"19{human % 60 + 30}-0{human % 9 + 1}-1{human % 7}"
+        enter(human, human, name, birthday)
+        if human < 120:
+            changed = chance.choice([f"{name}-Other{human}", name.replace(" ", f" Other{human}-"), f" {name.upper()}"])
+            enter(human, *chance.choice([(human, changed, None), (human + 1_000, changed, birthday)]))
+        elif human < 130:
+            enter(human, human + 1_000, f"Given{human % 150} Other{human}", birthday)
+        elif human < 190:
+            enter(-human, human, name, birthday, **chance.choice([{"gender": "Male"}, {"country": "Veldmark"}]))
+    for stranger in range(2_000, 2_060):
+        enter(stranger, stranger, "Bo Common", f"1980-05-1{stranger % 10}")
+    enter(2_000, 2_000, "Bo Common", "1980-05-10")
+
+    data = write_catalogue(tmp_path, raw_cast=cast)
+    identity = dict(person_identity_matching(spark, data).select("person_id", "identity_id").collect())
+    true, linked = ({(a, b) for a, b in combinations(humans, 2) if of[a] == of[b]} for of in (humans, identity))
+    assert linked <= true and len(linked) >= 0.9 * len(true) and max(true) in linked
+
+
 @pytest.mark.parametrize("third", range(3))
 def test_namesakes_are_told_apart_when_a_third_of_the_birthdays_are_hidden(spark, medium_data, tmp_path, third):
     hiding = f"struct_update(person, birthday := if(person.id % 3 = {third}, NULL, person.birthday)) AS person"
