@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
@@ -9,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class ColumnCheck:
@@ -59,8 +62,13 @@ def enforce_schema(rows: DataFrame, declared: Mapping[str, str], subject: str =
 
 
 def schema_report(rows: DataFrame, declared: Mapping[str, str]) -> DataFrame:
-    """``check_schema`` as a table, with whether all checks ``passed`` and the number of rows at stake."""
-    checks = check_schema(rows, declared)
+    """``check_schema`` as a table, with whether ``enforce_schema`` let the rows pass, and how many are at stake."""
+    checks, passed = check_schema(rows, declared), True
+    try:
+        enforce_schema(rows, declared)
+    except SchemaViolation as violation:
+        log.info("%s", violation)
+        passed = False
     columns = {
         "column_name": [check.column for check in checks],
         "expected_type": [check.expected for check in checks],
@@ -68,8 +76,8 @@ def schema_report(rows: DataFrame, declared: Mapping[str, str]) -> DataFrame:
         "verdict": [check.verdict for check in checks],
     }
     verdicts = F.arrays_zip(*(F.lit(texts).cast("array<string>") for texts in columns.values()))
-    passed = F.lit(all(check.verdict == "ok" for check in checks)).alias("passed")
-    return rows.select(F.count("*").alias("row_count")).select(F.inline(verdicts).alias(*columns), passed, "row_count")
+    counted = rows.select(F.lit(passed).alias("passed"), F.count("*").alias("row_count"))
+    return counted.select(F.inline(verdicts).alias(*columns), "passed", "row_count")
 
 
 def widen_to(rows: DataFrame, stored: DataFrame, subject: str = "the table") -> DataFrame:
