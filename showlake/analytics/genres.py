@@ -36,7 +36,7 @@ def genre_lift(genres: DataFrame) -> DataFrame:
 def leading_people(genres: DataFrame, credits: DataFrame, top: int = TOP_PEOPLE) -> DataFrame:
     """Per genre, the people ranked ``top`` or better by their number of shows in it. Ties all stay."""
     counts = skew_join(credits, genres, ["show_id"]).groupBy("genre", "person_id").agg(F.count("*").alias("show_count"))
-    ranked = with_rank(counts, "show_count", "cast_rank", within=["genre"])
+    ranked = with_rank(materialize(counts), "show_count", "cast_rank", within=["genre"])
     return ranked.where(F.col("cast_rank") <= top)
 
 

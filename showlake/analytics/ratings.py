@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from showlake.operators.ranking import value_ranks
-from showlake.operators.skew import null_safe_join
+from showlake.operators.skew import skew_join
 from showlake.plans.cleaning import clean_episodes, valid_rating
 from showlake.scratch import materialize
 from showlake.sources.delivered import read_table
@@ -16,10 +16,13 @@ def rank_ratings(episodes: DataFrame) -> DataFrame:
     """Each rated silver episode's rank in the whole catalogue, plain and dense, and its rank within its show."""
     rating = "rating_average"
     rated = materialize(episodes.where(valid_rating().isNotNull()).select("episode_id", "show_id", rating))
-    overall = value_ranks(rated, rating)
-    in_show = value_ranks(rated, rating, ["show_id"]).select("show_id", rating, F.col("rank").alias("show_rank"))
-    ranked = null_safe_join(rated, in_show, ["show_id", rating])
-    ranked = null_safe_join(ranked, overall.toDF(rating, "overall_rank", "overall_dense_rank"), [rating])
+    overall = value_ranks(rated, rating).toDF(rating, "overall_rank", "overall_dense_rank")
+    # A window holds a show's distinct ratings, not its episodes.
+    better = Window.partitionBy("show_id").orderBy(F.desc(rating)).rowsBetween(Window.unboundedPreceding, -1)
+    show_rank = (F.zeroifnull(F.sum("count").over(better)) + 1).alias("show_rank")
+    in_show = materialize(rated.groupBy("show_id", rating).count().select("show_id", rating, show_rank))
+    ranked = skew_join(rated, in_show, ["show_id", rating], "left", null_safe=True)
+    ranked = skew_join(ranked, overall, [rating], "left", sized_by=rated)
     return ranked.select(*rated.columns, "overall_rank", "overall_dense_rank", "show_rank")
 
 

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
-import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
+from datetime import datetime, timezone
+from typing import ClassVar
 
 from pyspark.sql import SparkSession
 
-_EDITION_NAME = re.compile(r"edition-(\d+)-\w+")
-_PUBLISHED = "_PUBLISHED"
+# Spark's file sources pass over names like these.
+_PUBLISHED = ".published"
+_REPLACED = "_replaced"
 
 
-def _resolve(spark: SparkSession, folder: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+def _path(spark: SparkSession, location: str):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+
+
+def _resolve(spark: SparkSession, location: str):
+    path = _path(spark, location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
@@ -36,47 +42,91 @@ def folder_bytes(spark: SparkSession, folder: str) -> int:
     return filesystem.getContentSummary(path).getLength()
 
 
+def file_count(spark: SparkSession, location: str) -> int:
+    """The number of files at or below a location, markers included."""
+    filesystem, path = _resolve(spark, location)
+    return filesystem.getContentSummary(path).getFileCount()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the entries directly inside a folder."""
+    """The names of the entries directly inside a folder; none if it doesn't exist."""
     filesystem, path = _resolve(spark, folder)
-    return sorted(status.getPath().getName() for status in filesystem.listStatus(path))
+    entries = filesystem.listStatus(path) if filesystem.exists(path) else []
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
+def read_text(spark: SparkSession, location: str) -> str | None:
+    """The content of a small file, or ``None`` if there is no such file."""
+    filesystem, path = _resolve(spark, location)
+    if not filesystem.exists(path):
+        return None
+    with closing(filesystem.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small new file, which appears whole or not at all."""
+    unfinished = f"{location}.unfinished"
+    filesystem, path = _resolve(spark, unfinished)
+    with closing(filesystem.create(path, False)) as stream:
+        stream.write(text.encode())
+    _move(spark, unfinished, location)
 
 
 class OwnFolder:
-    """A folder with a fresh random name, and so the only kind of folder this library ever removes."""
+    """A folder to which this run gave a fresh random name, and so the only kind that this library ever removes."""
+
+    _by_name: ClassVar[dict[str, OwnFolder]] = {}
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
         self._spark = spark
         self.name = f"{label}-{uuid.uuid4().hex}"
         self.path = f"{parent.rstrip('/')}/{self.name}"
+        self._by_name[self.name] = self
+
+    @classmethod
+    def named(cls, name: str) -> OwnFolder | None:
+        """The folder of this name, if this run made it."""
+        return cls._by_name.get(name)
 
     def remove(self) -> None:
         """Delete the folder with all that is in it."""
+        self._by_name.pop(self.name, None)
         filesystem, path = _resolve(self._spark, self.path)
         filesystem.delete(path, True)
 
+    def keep_only(self, entries: set[str]) -> None:
+        """Delete all that lies directly in the folder under any other name."""
+        for name in set(child_names(self._spark, self.path)) - entries:
+            filesystem, path = _resolve(self._spark, f"{self.path}/{name}")
+            filesystem.delete(path, True)
+
 
 @contextmanager
-def new_edition(spark: SparkSession, root: str) -> Iterator[str]:
-    """Yield an unused folder below ``root``, which replaces the current edition once the block has succeeded.
+def publishing(spark: SparkSession, root: str, folders: Sequence[str]) -> Iterator[str]:
+    """Yield a hidden place in which to fill ``folders``. If the block succeeds, they appear under ``root``.
 
-    Readers never see half an export, a failed one costs nothing, and whatever else lies in ``root`` is safe.
+    What was published there before is kept under ``_replaced``, where readers don't look. A folder that wasn't
+    published this way is refused, and the rest of ``root`` is never touched.
     """
-    number = max((number for number, _ in _editions(spark, root)), default=0) + 1
-    folder = OwnFolder(spark, root, f"edition-{number:06d}")
-    yield folder.path
-    filesystem, marker = _resolve(spark, f"{folder.path}/{_PUBLISHED}")
-    filesystem.create(marker).close()
-
-
-def current_edition(spark: SparkSession, root: str) -> str:
-    """The folder of the last complete export to ``root``."""
-    for _, folder in sorted(_editions(spark, root), reverse=True):
-        if exists(spark, f"{folder}/{_PUBLISHED}"):
-            return folder
-    raise FileNotFoundError(f"Nothing has been published in {root}")
-
-
-def _editions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
-    names = child_names(spark, root) if exists(spark, root) else []
-    return [(int(name[1]), f"{root.rstrip('/')}/{name[0]}") for name in map(_EDITION_NAME.fullmatch, names) if name]
+    for folder in folders:
+        if exists(spark, f"{root}/{folder}") and not exists(spark, f"{root}/{folder}/{_PUBLISHED}"):
+            raise FileExistsError(f"{root}/{folder} exists and is not an earlier export")
+    staging = OwnFolder(spark, root, "_unfinished")
+    try:
+        yield staging.path
+        archive = f"{root}/{_REPLACED}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}"
+        for folder in folders:
+            write_text(spark, f"{staging.path}/{folder}/{_PUBLISHED}", "")
+            if exists(spark, f"{root}/{folder}"):
+                _move(spark, f"{root}/{folder}", f"{archive}/{folder}")
+            _move(spark, f"{staging.path}/{folder}", f"{root}/{folder}")
+    finally:
+        staging.remove()
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    filesystem, path = _resolve(spark, target)
+    filesystem.mkdirs(path.getParent())
+    if not filesystem.rename(_path(spark, source), path):
+        raise OSError(f"Could not move {source} to {target}")

@@ -8,12 +8,25 @@ from __future__ import annotations
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, StructType
+
+from showlake.functions.binding import let
 
 # Shapes in which a JSON object can be read: with whatever fields it has, or with none, just to see that it is one.
 ALL_FIELDS = "map<string,variant>"
 NO_FIELDS = "struct<>"
 
+# Variants are built by recursion, which the parser stops at 1,000 levels. Skipping over values needs no such limit.
+MAX_DEPTH = 900
+_UNLIMITED = str(2**31 - 1)
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": _UNLIMITED,
+    "maxNumLen": _UNLIMITED,
+}
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
 
 def accept_repeated_fields(spark: SparkSession) -> None:
     """Let the last of a repeated field name count. By default Spark rejects the whole document.
@@ -23,20 +36,66 @@ def accept_repeated_fields(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def parse_document(text: Column) -> Column:
-    """The variant of a text that is exactly one well-formed JSON value, else null.
+def parse_array(text: Column) -> Column:
+    """The elements, as variants, of a text that is exactly one well-formed JSON array; else null.
+
+    Arrays and objects that begin ``MAX_DEPTH`` levels down may be read as empty.
+    """
+    too_deep = text.rlike(r"\A\s*\[") & is_well_formed(text)
+    return F.coalesce(_elements(text), F.when(too_deep, let(_without_depths(text), _elements)))
+
+
+def is_well_formed(text: Column) -> Column:
+    """Whether a text is exactly one JSON value, of any size and depth.
 
-    Spark's parser stops after the first value and ignores whatever follows. The text is therefore parsed
-    inside ``[text, "<digest>"]``: the digest ends up second only if the text was one complete value.
+    Only such a text is valid both as the value of a field and as the content of an array.
     """
-    digest = F.xxhash64(text).cast("string")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
+    digest = F.xxhash64(text)
+
+    def fits_between(opening: str, closing: str) -> Column:
+        wrapped = F.concat(F.lit('[{"value":' + opening), text, F.lit(closing + '},{"end":'), digest, F.lit("}]"))
+        skipped = F.from_json(wrapped, "array<struct<end:bigint>>", {**_STRICT, "maxNestingDepth": _UNLIMITED})
+        return F.get(skipped, 1)["end"].eqNullSafe(digest)
+
+    return fits_between("", "") & fits_between("[", "]")
+
+
+def with_short_numbers(text: Column) -> Column:
+    """JSON text in which numbers of more than 18 whole digits keep only the first, so that each keeps its type.
+
+    A variant makes a decimal or a double of a very long integer, and a whole decimal of some very long fractions.
+    """
+    return F.regexp_replace(text, rf"({_STRING})|(?<![\d.])([1-9])\d{{18,}}+", "$1$2")
+
+
+def _elements(text: Column) -> Column:
+    """Spark's parser ignores whatever follows the first value, so the text is parsed as ``[text, [digest]]``."""
+    digest = F.xxhash64(text)
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",["), digest, F.lit("]]")), "array<array<variant>>", _STRICT)
+    return let(pair, lambda pair: F.when(F.get(F.get(pair, 1), 0).try_cast("bigint") == digest, pair[0]))
+
+
+def _without_depths(text: Column) -> Column:
+    """Well-formed JSON without the content of the arrays and objects that begin ``MAX_DEPTH`` levels down."""
+
+    def state(depth: Column, place: Column, cuts: Column) -> Column:
+        return F.struct(depth.alias("depth"), place.alias("place"), cuts.alias("cuts"))
+
+    def advance(so_far: Column, token: Column) -> Column:
+        depth, place, cuts = so_far["depth"], so_far["place"], so_far["cuts"]
+        opens, closes = token.isin("[", "{").cast("int"), token.isin("]", "}").cast("int")
+        crosses = (opens + closes == 1) & (depth + opens == MAX_DEPTH)
+        more_cuts = F.when(crosses, F.array_append(cuts, place + opens)).otherwise(cuts)
+        return state(depth + opens - closes, place + 1, more_cuts)
+
+    def outside(tokens: Column, cuts: Column) -> Column:
+        return F.filter(tokens, lambda _, place: F.size(F.filter(cuts, lambda cut: cut <= place)) % 2 == 0)
 
-    def unwrap(pair: Column) -> Column:
-        return F.when(F.try_variant_get(pair, "$[1]", "string") == digest, F.try_variant_get(pair, "$[0]", "variant"))
+    def shallow(tokens: Column) -> Column:
+        cuts = F.aggregate(tokens, state(F.lit(0), F.lit(0), F.array().cast("array<int>")), advance)["cuts"]
+        return F.array_join(let(cuts, lambda cuts: outside(tokens, cuts)), "")
 
-    # The one-element transform binds the parsed pair to a name, so that the text is parsed only once.
-    return F.transform(F.array(wrapped), unwrap)[0]
+    return let(F.regexp_extract_all(text, F.lit(rf'(?:{_STRING}|[^"\[\]{{}}]++)++|[\[\]{{}}]'), 0), shallow)
 
 
 def shape_of(declared: DataType) -> str:
@@ -54,15 +113,14 @@ def in_shape(value: Column, shape: str) -> Column:
 def json_type(value: Column) -> Column:
     """One of null, bigint, double, string, boolean, array and struct, as text; SQL null for an absent value.
 
-    A number is a bigint if it is written without fraction or exponent, even if it needs more than 64 bits.
+    In text ``with_short_numbers``, a number is a bigint exactly if it is written without fraction or exponent.
     """
     name = F.schema_of_variant(value)
-    oversized_integer = name.endswith(",0)") & F.try_variant_get(value, "$", "bigint").isNull()
     return (
         F.when(name == "VOID", "null")
         .when(name.startswith("OBJECT"), "struct")
         .when(name.startswith("ARRAY"), "array")
-        .when(name.startswith("DECIMAL"), F.when(oversized_integer, "bigint").otherwise("double"))
+        .when(name.startswith("DECIMAL"), "double")
         .otherwise(F.lower(name))
     )
 
@@ -73,6 +131,9 @@ def typed_value(value: Column, declared: DataType) -> Column:
         return F.when(value.isNotNull(), F.struct(*typed_fields(value, declared)))
     if isinstance(declared, ArrayType):
         return F.transform(value, lambda element: typed_value(element, declared.elementType))
+    if isinstance(declared, StringType):
+        # Only a JSON string can be read as bytes, and trying that is far cheaper than asking for the type.
+        return F.try_variant_get(value, "$", "binary").cast("string")
     found, wanted = F.schema_of_variant(value), declared.simpleString()
     fits = found.rlike("^(BIGINT|DECIMAL|DOUBLE)") if isinstance(declared, DoubleType) else found == wanted.upper()
     return F.when(fits, F.try_variant_get(value, "$", wanted))

@@ -9,41 +9,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showlake.functions.dates import air_year
-from showlake.incremental.merges import episodes_by_id, latest_versions
-from showlake.plans.cleaning import clean_cast, clean_shows, flatten_episodes
-from showlake.plans.fact import AIRING_COLUMNS, ShowBundles, distinct_airings, rows_per_year, write_fact
+from showlake.incremental.merges import plan_episode_upsert
+from showlake.operators.skew import null_safe_join
+from showlake.plans.fact import AIRING_COLUMNS, ShowBundles, fact_table, rows_per_year, stamped_rows
+from showlake.plans.silver import run_silver, silver_table, silver_tables
 from showlake.scratch import materialize
 from showlake.session import run_together
 from showlake.sources.delivered import read_tables, split_at
+from showlake.tables.catalog import require
 from showlake.tables.lakehouse import Lakehouse
 
 DEFAULT_BATCH_START = datetime(2025, 6, 30, tzinfo=timezone.utc)
 
-_VERSION_COLUMNS = ("episode_id", "ingest_time", *AIRING_COLUMNS)
 
-
-def refresh_fact(house: Lakehouse, versions: DataFrame, bundles: ShowBundles) -> DataFrame:
-    """Apply flat episode versions to the stored fact and episodes; the shows' ``bundles`` must be unchanged.
+def refresh_fact(house: Lakehouse, episodes: DataFrame) -> DataFrame:
+    """Apply raw episode rows to the fact and the silver episodes that the silver stage stored. Raises if it hasn't.
 
     Returns the fact's ``rows_added`` and ``rows_removed`` per changed air year. The fact is written first: the
     stored episodes tell which years an episode is leaving, and must still do so if the call has to be repeated.
     """
-    episodes = episodes_by_id(house)
-    known_versions = materialize(episodes.lookup(versions).unionByName(versions).select(*_VERSION_COLUMNS))
-    current = latest_versions(known_versions)
-    years = [row[0] for row in known_versions.select(air_year("airdate")).distinct().collect()]
-
-    airings = materialize(_airings_before_and_after(episodes.read().where(air_year("airdate").isin(years)), current))
+    require(silver_tables(house))
+    upsert, bundles = run_together(
+        house.spark,
+        lambda: plan_episode_upsert(house, episodes, recall=["airdate"]),
+        lambda: ShowBundles.of(silver_table(house, "shows").read(), silver_table(house, "cast").read()),
+    )
+    years = [row[0] for row in upsert.touched("airdate").select(air_year("airdate")).distinct().collect()]
+    stored = upsert.table.read().where(air_year("airdate").isin(years))
+    airings = materialize(_airings_before_and_after(stored, upsert.changes))
     if years:
-        write_fact(bundles.pack(airings.where("after")), house, years)
-        episodes.upsert(versions)
+        remaining = airings.where("after").drop("before", "after")
+        fact_table(house).replace_partitions(stamped_rows(bundles.pack(remaining)), years)
+        upsert.commit()
     return _changed_rows(airings, bundles)
 
 
 def _airings_before_and_after(stored: DataFrame, current: DataFrame) -> DataFrame:
     """The distinct airings, flagged by whether they exist ``before`` and ``after`` the batch's episodes change."""
     replaced = current.select("episode_id", F.lit(True).alias("replaced"))
-    old = stored.join(replaced, "episode_id", "left").select(*AIRING_COLUMNS, F.lit(True), F.isnull("replaced"))
+    marked = null_safe_join(stored, replaced, ["episode_id"], "left")
+    old = marked.select(*AIRING_COLUMNS, F.lit(True), F.isnull("replaced"))
     new = current.select(*AIRING_COLUMNS, F.lit(False), F.lit(True))
     flagged = old.union(new).toDF(*AIRING_COLUMNS, "before", "after")
     airings = flagged.groupBy(*AIRING_COLUMNS).agg(*(F.bool_or(flag).alias(flag) for flag in ("before", "after")))
@@ -71,16 +76,10 @@ def fact_partition_refresh(
     """Store the fact as of ``batch_start``, refresh it with the later episode rows, and report per air year."""
     house = house or Lakehouse.scratch(spark)
     shows, episodes, cast = read_tables(spark, data_dir, "raw_shows", "raw_episodes", "raw_cast")
-    earlier, batch = split_at(flatten_episodes(episodes), batch_start)
-    stored = episodes_by_id(house)
-    bundles, _ = run_together(
-        spark,
-        lambda: ShowBundles.of(clean_shows(shows), clean_cast(cast)),
-        lambda: stored.overwrite(latest_versions(earlier)),
-    )
-    fact = write_fact(bundles.pack(distinct_airings(stored.read()), sized_by=stored.read()), house)
+    earlier, batch = split_at(episodes, batch_start)
+    run_silver(shows, earlier, cast, house)
 
-    before = materialize(rows_per_year(fact.read(), "rows_before"))
-    changes = refresh_fact(house, batch, bundles)
-    figures = [before, rows_per_year(fact.read(), "rows_after"), changes]
+    before = rows_per_year(fact_table(house).read(), "rows_before")
+    changes = refresh_fact(house, batch)
+    figures = [before, rows_per_year(fact_table(house).read(), "rows_after"), changes]
     return reduce(lambda left, right: left.join(right, "airdate_year", "full"), figures).fillna(0)

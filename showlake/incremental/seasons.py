@@ -1,104 +1,66 @@
-"""Season counts kept current load by load, at a cost that follows the load rather than the table."""
+"""The gold season counts kept current load by load, with a log of their changes."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showlake.functions.dates import utc_month
-from showlake.operators.skew import null_safe_join
-from showlake.plans.gold import SEASONS, rank_seasons
+from showlake.incremental.merges import plan_episode_upsert
+from showlake.plans.gold import SEASONS, rank_seasons, season_totals
+from showlake.plans.silver import open_entity
 from showlake.scratch import materialize, scratch_scope
-from showlake.session import run_together
-from showlake.sources.delivered import read_table
-from showlake.tables.keyed import KeyedTable, LatestVersions
+from showlake.sources.delivered import monthly_loads, read_table
+from showlake.tables.catalog import BatchId
+from showlake.tables.keyed import rows_of_keys
 from showlake.tables.lakehouse import Lakehouse
 
 _SEASON = ["show_id", "season"]
-_PLACEMENT_COLUMNS = "episode_id bigint, show_id bigint, season bigint, ingest_time timestamp"
 _LOG_COLUMNS = "show_id bigint, season bigint, count_before bigint, count_after bigint, load_id bigint"
 
 
-def episode_placements(episodes: DataFrame) -> DataFrame:
-    """Of each raw episode row, what decides where it counts."""
-    return episodes.select(F.col("id").alias("episode_id"), "show_id", "season", "ingest_time")
-
-
 class SeasonCounter:
-    """The gold season counts, a log of their changes, and the season in which each episode counts now."""
+    """Keeps a lakehouse's silver episodes and gold season counts in step. It creates those of them that are missing."""
 
     def __init__(self, house: Lakehouse) -> None:
-        self.placements = LatestVersions(house.silver, "episode_placements", "episode_id", _PLACEMENT_COLUMNS)
-        self.counts = KeyedTable(house.gold, f"{SEASONS.name}_live", "show_id", SEASONS.ddl)
-        self.log = house.gold.table("season_count_changes", partition_by="load_id")
+        self._house = house
+        episodes, self.counts = open_entity(house, "episodes"), SEASONS.table(house)
+        if not self.counts.exists():
+            SEASONS.store(rank_seasons(season_totals(episodes.read())), house)
+        self.log = house.gold.table("season_count_changes").create(_LOG_COLUMNS)
 
-    def changes(self) -> DataFrame:
-        """One row per load and season whose count it changed."""
-        return self.log.read_or_empty(_LOG_COLUMNS)
+    def apply(self, episodes: DataFrame, load: BatchId) -> None:
+        """Merge one load of raw episode rows, and count again the seasons of the shows that they enter or leave.
 
-    def apply(self, placements: DataFrame, load_id: int) -> None:
-        """Count one load of ``episode_placements``. A moved episode is taken back from its former season.
-
-        Load ids must rise. The log is written first, once per id, and the counts are set from the log. So a
-        load that failed at any point can simply be applied again, as long as that happens before the next one.
+        The log is written first, once per load, and the episodes last. So a load that failed at any point can simply be
+        applied again, as long as that happens before the next one of its source.
         """
-        logged = self.log.partitions()
-        if load_id < max(logged, default=load_id):
-            if load_id in logged:
-                return
-            raise ValueError(f"Load {load_id} can't be applied after load {max(logged)}")
-        moves = materialize(_moves(self.placements.lookup(placements), placements))
-        self.log.append_once(self._count_changes(moves), load_id)
-        run_together(
-            self.log.spark,
-            lambda: self._update_counts(self.changes().where(F.col("load_id") == load_id)),
-            lambda: self.placements.upsert(moves.select(*placements.columns)),
-        )
-
-    def _count_changes(self, moves: DataFrame) -> DataFrame:
-        arrivals = moves.select(*_SEASON, F.lit(1).alias("step"))
-        departures = moves.where("was_counted").select("old_show_id", "old_season", F.lit(-1))
-        steps = arrivals.union(departures)
-        stored = self.counts.edit(steps.select(*_SEASON)).stored()
-        totals = steps.unionByName(stored, allowMissingColumns=True).groupBy(*_SEASON)
-        return totals.agg(
-            F.zeroifnull(F.sum("episode_count")).alias("count_before"),
-            F.sum(F.coalesce("episode_count", "step")).alias("count_after"),
-        ).where(F.col("count_before") != F.col("count_after"))
-
-    def _update_counts(self, changes: DataFrame) -> None:
-        shows = self.counts.edit(changes.select("show_id"))
-        unchanged = null_safe_join(shows.stored(), changes, _SEASON, "anti").select(*_SEASON, "episode_count")
-        changed = changes.where(F.col("count_after") > 0).select(*_SEASON, "count_after")
-        shows.commit(rank_seasons(unchanged.union(changed)))
-
-
-def _moves(stored: DataFrame, placements: DataFrame) -> DataFrame:
-    """Per episode of a load: its latest placement, whether it ``was_counted`` before, and if so where."""
-    known = stored.withColumn("stored_at", F.col("ingest_time")).unionByName(placements, allowMissingColumns=True)
-    return known.groupBy("episode_id").agg(
-        *(F.max_by(column, "ingest_time").alias(column) for column in [*_SEASON, "ingest_time"]),
-        *(F.max_by(column, "stored_at").alias(f"old_{column}") for column in _SEASON),
-        (F.count("stored_at") > 0).alias("was_counted"),
-    )
-
-
-def monthly_loads(rows: DataFrame) -> Iterator[tuple[int, DataFrame]]:
-    """The rows of each UTC load month in time order, with the month's first day counted from 1970."""
-    micros = F.unix_micros("ingest_time")
-    spans = rows.groupBy(F.unix_date(utc_month("ingest_time"))).agg(F.min(micros), F.max(micros))
-    for first_day, *span in sorted(spans.collect()):
-        # A plain range on the column lets the scan skip the files of other months.
-        yield first_day, rows.where(F.col("ingest_time").between(*(F.timestamp_micros(F.lit(end)) for end in span)))
-
-
-def seasons_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the raw episodes to stored season counts one load month at a time, and return the change log."""
-    counter = SeasonCounter(Lakehouse.scratch(spark))
-    for first_day, placements in monthly_loads(episode_placements(read_table(spark, data_dir, "raw_episodes"))):
+        upsert = plan_episode_upsert(self._house, episodes, recall=["show_id"])
+        if upsert.changes.isEmpty():
+            return
+        if self.log.has(BatchId(load.source, load.number + 1)):
+            raise ValueError(f"Load {load.number} brings new rows, but a later load has been applied")
+        show_ids = materialize(upsert.touched("show_id").distinct())
+        placements = rows_of_keys(upsert.merged().select("episode_id", *_SEASON), show_ids)
+        seasons = materialize(rank_seasons(placements.groupBy(*_SEASON).agg(F.count("*").alias("episode_count"))))
+
+        changes = _count_changes(rows_of_keys(self.counts.read(), show_ids), seasons)
+        self.log.append(changes.withColumn("load_id", F.lit(load.number).cast("bigint")), batch=load)
+        self.counts.replace(show_ids, seasons)
+        upsert.commit()
+
+
+def _count_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    sides = {"count_before": before, "count_after": after}
+    old, new = (rows.select(*_SEASON, F.col("episode_count").alias(name)) for name, rows in sides.items())
+    both = old.unionByName(new, allowMissingColumns=True).groupBy(*_SEASON)
+    return both.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in sides)).where("count_before != count_after")
+
+
+def seasons_incremental_refresh(spark: SparkSession, data_dir: str, house: Lakehouse | None = None) -> DataFrame:
+    """Apply the raw episodes to the stored season counts one load month at a time, and return the change log."""
+    counter = SeasonCounter(house or Lakehouse.scratch(spark))
+    for first_day, episodes in monthly_loads(read_table(spark, data_dir, "raw_episodes")):
         with scratch_scope():
-            counter.apply(placements, load_id=first_day)
+            counter.apply(episodes, BatchId("monthly_loads", first_day))
     load_month = F.date_from_unix_date(F.col("load_id").cast("int"))
-    return counter.changes().select(load_month.alias("load_month"), *_SEASON, "count_before", "count_after")
+    return counter.log.read().select(load_month.alias("load_month"), *_SEASON, "count_before", "count_after")

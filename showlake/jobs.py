@@ -8,9 +8,21 @@ from pyspark.sql import DataFrame
 
 from showlake.analytics import airtime, estimates, genres, ratings
 from showlake.graph import centrality, communities, connectivity, overlap
-from showlake.incremental import dimensions, fact_years, merges, seasons
+from showlake.incremental import batches, dimensions, fact_years, merges, purge, seasons
 from showlake.models import casting, episode_values, identity, segments, summaries
-from showlake.plans import bronze, evolution, exports, fact, gold, intermediates, layouts, refresh, reports, silver
+from showlake.plans import (
+    bronze,
+    evolution,
+    exports,
+    fact,
+    gold,
+    intermediates,
+    layouts,
+    refresh,
+    reports,
+    retention,
+    silver,
+)
 from showlake.quality import files, keys, values
 from showlake.streaming import cast, episodes, landing, monitoring, shows
 
@@ -37,6 +49,13 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         reports.season_windows,
         reports.top_runtime_show_seasons,
         refresh.full_refresh_job,
+        refresh.land_and_refresh_job,
+        refresh.staged_refresh_job,
+        refresh.lakehouse_reopen,
+        batches.incremental_refresh_job,
+        landing.stream_refresh_job,
+        purge.purge_unlisted_shows,
+        retention.expire_table_copies,
         layouts.seasons_zorder_layout,
         exports.show_documents_export,
         evolution.cast_schema_evolution,

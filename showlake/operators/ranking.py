@@ -13,20 +13,21 @@ from pyspark.sql import functions as F
 
 from showlake.functions.numbers import magnitude
 from showlake.operators.sequences import with_running_totals
-from showlake.operators.skew import fits_broadcast, null_safe_join
+from showlake.operators.skew import skew_join
+from showlake.scratch import materialize
 
 
 def value_ranks(rows: DataFrame, value: str, within: Sequence[str] = ()) -> DataFrame:
     """One row per group and distinct number, with its ``rank`` and ``dense_rank``; greatest first, null last.
 
     A block holds the distinct numbers of one ``magnitude``. For counts that add up to a trillion, that is at
-    most 32,000 numbers in each of at most 29,000 blocks. The histogram of a small table needs no blocks.
+    most 32,000 numbers in each of at most 29,000 blocks. The result is stored, so that Spark knows how small it is.
     """
     histogram = rows.groupBy(*within, value).agg(F.count("*").alias("_ties"))
     amounts = {"_reached": F.col("_ties"), "dense_rank": F.lit(1)}
-    block = None if fits_broadcast(rows) else magnitude(value)
-    totals = with_running_totals(histogram, within, value, block, amounts, descending=True)
-    return totals.select(*within, value, (F.col("_reached") - F.col("_ties") + 1).alias("rank"), "dense_rank")
+    totals = with_running_totals(histogram, within, value, magnitude(value), amounts, descending=True)
+    rank = (F.col("_reached") - F.col("_ties") + 1).alias("rank")
+    return materialize(totals.select(*within, value, rank, "dense_rank"))
 
 
 def with_rank(
@@ -34,15 +35,16 @@ def with_rank(
 ) -> DataFrame:
     """Add the rank of a number, greatest first. Ties share a rank; unless ``dense``, later ranks are skipped.
 
-    Both sides of the join back come straight out of a shuffle, so adaptive execution broadcasts the ranks if
-    they measure small and otherwise splits the rows of a common value.
+    ``rows`` are read twice, so they should be stored. They aren't shuffled unless the ranks are too many to broadcast.
     """
     rank = F.col("dense_rank" if dense else "rank").cast(rank_type).alias(name)
-    return null_safe_join(rows, value_ranks(rows, value, within).select(*within, value, rank), [*within, value])
+    ranks = value_ranks(rows, value, within).select(*within, value, rank)
+    return skew_join(rows, ranks, [*within, value], "left", null_safe=True)
 
 
 def top_with_ties(rows: DataFrame, value: str, top: int) -> DataFrame:
     """The rows that would rank ``top`` or better, found without ranking: each task offers its ``top`` values."""
+    rows = materialize(rows)
     # Inside a struct, null takes part in comparisons as the lowest value.
     cutoff = rows.orderBy(F.desc(value)).limit(top).select(F.min(F.struct(value))).scalar()
     return rows.where(F.struct(value) >= cutoff)

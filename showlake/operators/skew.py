@@ -19,12 +19,8 @@ from showlake.session import whole_setting
 SLICE_ROWS_SETTING = "spark.showlake.sliceRows"
 DEFAULT_SLICE_ROWS = 20_000
 
-# A join copies a key's lookup rows into every slice, and gains nothing from more slices than a cluster has tasks.
-MAX_JOIN_SLICES = 20_000
-
-# Bounds the only table that is broadcast by hint. A key beyond this many holds under 0.001% of the rows,
-# and is processed whole like any ordinary key.
-MAX_HOT_KEYS = 100_000
+# Up to this many hot keys are sent to every task. More are joined like any other table.
+BROADCAST_HOT_KEYS = 100_000
 
 SALT = "_salt"
 _SLICES = "_slices"
@@ -37,12 +33,6 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], slice_rows: int) -> DataFrame:
-    """The keys with more than ``slice_rows`` rows, each with the number of slices to cut it into."""
-    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / slice_rows).alias(_SLICES))
-    return sizes.where(F.col(_SLICES) > 1).orderBy(F.desc(_SLICES), *keys).limit(MAX_HOT_KEYS)
-
-
 @dataclass(frozen=True)
 class Salting:
     """How the hot keys of one table are cut into slices.
@@ -57,9 +47,11 @@ class Salting:
     def measure(cls, rows: DataFrame, keys: Sequence[str], slice_rows: int | None = None) -> Salting:
         """Count the keys of ``rows`` now, so that both sides of a join, and any retry, see the same slices."""
         slice_rows = slice_rows or whole_setting(rows.sparkSession, SLICE_ROWS_SETTING, DEFAULT_SLICE_ROWS)
-        slices = F.least(_SLICES, F.lit(MAX_JOIN_SLICES))
-        hot = materialize(hot_keys(rows, keys, slice_rows).withColumn(_SLICES, slices))
-        return cls(keys, None if hot.isEmpty() else hot)
+        sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / slice_rows).alias(_SLICES))
+        hot = materialize(sizes.where(F.col(_SLICES) > 1))
+        if hot.isEmpty():
+            return cls(keys, None)
+        return cls(keys, F.broadcast(hot) if hot.count() <= BROADCAST_HOT_KEYS else hot)
 
     @classmethod
     def for_lookup(cls, rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Salting:
@@ -88,13 +80,13 @@ class Salting:
         """The rows of the ordinary keys, and those of the hot keys if there are any."""
         if self.hot is None:
             return rows, None
-        ordinary, hot = (null_safe_join(rows, F.broadcast(self.hot), self.keys, how) for how in ("anti", "semi"))
+        ordinary, hot = (null_safe_join(rows, self.hot, self.keys, how) for how in ("anti", "semi"))
         return ordinary, hot
 
     def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
         if self.hot is None:
             return rows
-        return null_safe_join(rows, F.broadcast(self.hot), self.keys, "left").withColumn(SALT, salt).drop(_SLICES)
+        return null_safe_join(rows, self.hot, self.keys, "left").withColumn(SALT, salt).drop(_SLICES)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -135,8 +127,8 @@ def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str], slice_r
     return salting.scatter(left).join(salting.replicate(right).hint("merge"), salting.slice_keys).drop(SALT)
 
 
-def bundle(rows: DataFrame, key: str, name: str, size: int) -> DataFrame:
+def bundle(rows: DataFrame, keys: Sequence[str], name: str, size: int) -> DataFrame:
     """Pack the other columns into an array ``name`` per key. A hot key gets several arrays of about ``size``."""
-    salting = Salting([key], hot_keys(rows, [key], size))
-    item = F.struct(*(column for column in rows.columns if column != key))
+    salting = Salting.measure(rows, keys, size)
+    item = F.struct(*(column for column in rows.columns if column not in keys))
     return salting.scatter(rows).groupBy(*salting.slice_keys).agg(F.collect_list(item).alias(name)).drop(SALT)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime, timezone
 from functools import partial, reduce
 
@@ -9,16 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showlake.operators.schema_rules import flattened
+from showlake.scratch import materialize
 from showlake.session import run_together
 from showlake.sources.delivered import read_table
 from showlake.sources.landing import files_of, typed_records, with_file_keys
-from showlake.sources.schemas import ENTITIES, PER_SHOW_ENTITIES, RECORD_SCHEMAS
-from showlake.tables.catalog import Table
+from showlake.sources.schemas import ENTITIES, PER_SHOW_ENTITIES, RECORD_SCHEMAS, TABLE_SCHEMAS
+from showlake.tables.catalog import BatchId, Table
 from showlake.tables.lakehouse import Lakehouse
 
-# All rows of one load share an ingest_time, so these columns say which version of a record is the latest.
-LANDING_ORDER = ("landed_at", "ingest_file_name", "record_index")
-
 
 def bronze_table(house: Lakehouse, entity: str) -> Table:
     """The table of one entity's records as they were landed."""
@@ -46,7 +45,6 @@ def run_bronze(files: DataFrame, house: Lakehouse, *, keep_source: bool = False)
 
     With ``keep_source``, each row also holds its whole JSON object, so fields that the source adds aren't lost.
     """
-    house.bronze.create()
     now = datetime.now(timezone.utc)
 
     def load(entity: str) -> None:
@@ -55,6 +53,38 @@ def run_bronze(files: DataFrame, house: Lakehouse, *, keep_source: bool = False)
     run_together(house.spark, *(partial(load, entity) for entity in ENTITIES))
 
 
+def create_bronze(house: Lakehouse) -> None:
+    """Store those of the three bronze tables that are missing, without rows."""
+    no_files = house.spark.createDataFrame([], TABLE_SCHEMAS["landing_files"])
+    for entity in ENTITIES:
+        bronze_table(house, entity).create(parse_entity(no_files, entity).schema)
+
+
+def unloaded_records(files: DataFrame, house: Lakehouse) -> dict[str, DataFrame]:
+    """Per entity, the stored result of parsing the files that its bronze table doesn't hold yet.
+
+    A file is known by its path and time of landing. Only the rows landed since the earliest of ``files`` are looked at.
+    """
+    now, file = datetime.now(timezone.utc), ["ingest_file_name", "landed_at"]
+    since = F.timestamp_micros(F.lit(files.select(F.min(F.unix_micros("landed_at"))).first()[0]).cast("bigint"))
+
+    def parse(entity: str) -> DataFrame:
+        stored = bronze_table(house, entity).read()
+        records = parse_entity(files, entity, now, keep_source="source_record" in stored.columns)
+        if "landed_at" in stored.columns:
+            first_records = stored.where((F.col("landed_at") >= since) & (F.col("record_index") == 0))
+            records = records.join(first_records, file, "anti")
+        return materialize(records)
+
+    return dict(zip(ENTITIES, run_together(house.spark, *(partial(parse, entity) for entity in ENTITIES))))
+
+
+def append_to_bronze(records: Mapping[str, DataFrame], house: Lakehouse, batch: BatchId) -> None:
+    """Append each entity's records to its bronze table, unless that has the batch already."""
+    tables = {entity: bronze_table(house, entity) for entity in records}
+    run_together(house.spark, *(partial(tables[entity].append, records[entity], "merge", batch) for entity in records))
+
+
 def summarize_bronze(house: Lakehouse) -> DataFrame:
     """Per stored bronze table: its rows, source files, shows, and rows without a show key."""
 

@@ -14,11 +14,16 @@ from showlake.functions.dates import air_year, strict_date
 from showlake.functions.text import or_unknown, surrogate_key
 from showlake.operators.dedupe import latest_per_key
 from showlake.operators.schema_rules import flattened
-from showlake.plans.bronze import LANDING_ORDER
+from showlake.tables.keyed import VERSION
 
 MIN_RATING, MAX_RATING = 0, 10
 MIN_RUNTIME, MAX_RUNTIME = 1, 600
 
+SHOW_KEYS = ("show_id", "genre")
+EPISODE_KEYS = ("episode_id",)
+
+_VERSION_FIELDS = ("at", "file", "place")
+
 # The silver cast columns, each with the nested field it comes from.
 CAST_FIELDS = {
     "show_id": "show_id",
@@ -43,23 +48,36 @@ def plausible_runtime(column: str = "runtime") -> Column:
     return F.when(F.col(column).between(MIN_RUNTIME, MAX_RUNTIME), F.col(column))
 
 
-def version_order(records: DataFrame) -> Sequence[str]:
-    """The columns that order the versions of a record: where it landed if that is known, else its load time."""
-    return LANDING_ORDER if set(LANDING_ORDER) <= set(records.columns) else ("ingest_time",)
+def version_of(records: DataFrame) -> Column:
+    """The ``VERSION`` of a record: when, in which file and where in it it landed, or else just its load time."""
+    fields = F.col("ingest_time"), F.lit(None).cast("string"), F.lit(None).cast("int")
+    if "landed_at" in records.columns:
+        file = F.when(F.isnotnull("landed_at"), F.col("ingest_file_name"))
+        fields = F.coalesce("landed_at", "ingest_time"), file, F.col("record_index")
+    return F.struct(*(field.alias(name) for field, name in zip(fields, _VERSION_FIELDS))).alias(VERSION)
+
+
+def latest_versions(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The row with the greatest ``VERSION`` for each key."""
+    return latest_per_key(versions, keys, [f"{VERSION}.{field}" for field in _VERSION_FIELDS])
+
+
+def latest_records(records: DataFrame) -> DataFrame:
+    """The latest version of each ``id``, unchanged."""
+    return latest_versions(records.select("*", version_of(records)), ["id"]).drop(VERSION)
 
 
 def latest_shows(shows: DataFrame) -> DataFrame:
     """The latest version of each show, still nested, with its id as ``show_id``."""
-    return latest_per_key(shows, ["id"], version_order(shows)).withColumnRenamed("id", "show_id")
+    return latest_records(shows).withColumnRenamed("id", "show_id")
 
 
-def clean_shows(shows: DataFrame) -> DataFrame:
-    """One flat row per show and genre, from the latest version that lists the genre.
+def flatten_shows(shows: DataFrame) -> DataFrame:
+    """Every show version in the silver columns, once per genre, followed by its ``VERSION``.
 
     A version without genres counts under the null genre, so no show is lost.
     """
-    order = version_order(shows)
-    candidates = shows.select(
+    return shows.select(
         F.col("id").alias("show_id"),
         F.trim("name").alias("show_name"),
         or_unknown("language").alias("language"),
@@ -69,13 +87,17 @@ def clean_shows(shows: DataFrame) -> DataFrame:
         "runtime",
         F.explode_outer("genres").alias("genre"),
         *flattened(shows, "rating", "network", "webchannel"),
-        *order,
+        version_of(shows),
     )
-    return latest_per_key(candidates, ["show_id", "genre"], order).drop(*order)
+
+
+def clean_shows(shows: DataFrame) -> DataFrame:
+    """One flat row per show and genre, from the latest version that lists the genre."""
+    return latest_versions(flatten_shows(shows), SHOW_KEYS).drop(VERSION)
 
 
 def flatten_episodes(episodes: DataFrame) -> DataFrame:
-    """Every episode version in the silver columns, followed by its version order."""
+    """Every episode version in the silver columns, followed by its ``VERSION``."""
     return episodes.select(
         "show_id",
         F.col("id").alias("episode_id"),
@@ -87,14 +109,13 @@ def flatten_episodes(episodes: DataFrame) -> DataFrame:
         "runtime",
         or_unknown("type").alias("episode_type"),
         *flattened(episodes, "rating"),
-        *version_order(episodes),
+        version_of(episodes),
     )
 
 
 def clean_episodes(episodes: DataFrame) -> DataFrame:
     """One flat row per episode, wholly from its latest version. Nothing is validated or filtered."""
-    order = version_order(episodes)
-    return latest_per_key(flatten_episodes(episodes), ["episode_id"], order).drop(*order)
+    return latest_versions(flatten_episodes(episodes), EPISODE_KEYS).drop(VERSION)
 
 
 def with_air_date(episodes: DataFrame) -> DataFrame:

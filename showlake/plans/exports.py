@@ -1,26 +1,31 @@
-"""Jobs that write JSON: per-show files for a landing zone, and one nested document per show.
+"""Jobs that write JSON: the files of a landing zone, and one nested document per show.
 
-Each run publishes a whole new edition of its target folder, so files of shows that are gone never linger in it.
+An export is filled in a hidden place and then takes over its fixed folder whole, so that files of shows that are gone
+never linger in it.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from showlake.filesystem import current_edition, new_edition
-from showlake.operators.skew import SALT, Salting, hot_keys
-from showlake.plans.cleaning import clean_episodes, distinct_credits, latest_shows, listed_shows
+from showlake.filesystem import publishing
+from showlake.operators.skew import SALT, Salting
+from showlake.plans.cleaning import clean_episodes, distinct_credits, latest_records, latest_shows, listed_shows
 from showlake.scratch import materialize, new_folder
 from showlake.sources.delivered import read_table, read_tables
 from showlake.sources.landing import entity_folder
-from showlake.sources.schemas import PER_SHOW_ENTITIES, RECORD_SCHEMAS
+from showlake.sources.schemas import ENTITIES, PER_SHOW_ENTITIES, RECORD_SCHEMAS
 from showlake.sources.text_files import read_text_files, write_text_files
 
 RECORDS_PER_FILE = 5_000
+SHOWS_PER_PAGE = 250
+DOCUMENTS_FOLDER = "documents"
 
 DOCUMENT_SCHEMA = (
     "id bigint, name string, genres array<string>, "
@@ -33,33 +38,68 @@ def show_files(keys: DataFrame, records: DataFrame, entity: str, records_per_fil
 
     Only the shows in ``keys`` are landed. One without records gets an empty array, a large one numbered files.
     """
-    fields = (F.col(name.lower()).alias(name) for name in RECORD_SCHEMAS[entity].names)
     # The row's place in its source file tells exact copies apart, so that they too spread over a show's files.
-    objects = records.where(F.col("show_id").isNotNull()).select(
-        "show_id", F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("json"), "_metadata.row_index"
-    )
-    parts = Salting(["show_id"], materialize(hot_keys(objects, ["show_id"], records_per_file)))
-    arrays = parts.scatter(objects).groupBy(*parts.slice_keys).agg(F.listagg("json", ",").alias("objects"))
-    name = F.concat_ws("_", F.lit("show"), "show_id", F.lit(entity), F.nullifzero(SALT))
-    # The optimizer takes the arrays for short texts, and without the hint might broadcast them.
-    return (
-        parts.replicate(keys)
-        .join(arrays.hint("merge"), parts.slice_keys, "left")
-        .select(
-            F.concat(F.lit(entity_folder(entity)), name, F.lit(".json")).alias("file_path"),
-            F.concat_ws("", F.lit("["), "objects", F.lit("]")).alias("body"),
-        )
+    objects = records.dropna(subset="show_id").select("show_id", _json_object(entity), "_metadata.row_index")
+    parts = Salting.measure(objects, ["show_id"], records_per_file)
+    part = [] if parts.hot is None else [F.nullifzero(SALT)]
+    name = F.concat_ws("_", F.lit(entity_folder(entity) + "show"), "show_id", F.lit(entity), *part)
+    return _array_files(parts.replicate(keys), parts.scatter(objects), name)
+
+
+def show_pages(shows: DataFrame, shows_per_page: int = SHOWS_PER_PAGE) -> DataFrame:
+    """The ``file_path`` and ``body`` of numbered JSON arrays that list ``shows``; one empty array if there are none."""
+    objects = materialize(shows.select("id", _json_object("shows")))
+    pages = max(1, math.ceil(objects.count() / shows_per_page))
+    paged = objects.withColumn("page", F.pmod(F.xxhash64("id"), F.lit(pages)))
+    name = F.concat(F.lit(entity_folder("shows") + "shows_"), "page")
+    return _array_files(shows.sparkSession.range(pages).toDF("page"), paged, name)
+
+
+def land_catalogue(records: Mapping[str, DataFrame], root: str) -> None:
+    """Land the latest shows, and the latest episodes and all credits of each, as a refresh expects to find them.
+
+    ``records`` holds the raw rows of each entity. A rating that JSON can't express lands as null.
+    """
+    spark = records["shows"].sparkSession
+    finite = F.when(F.abs("rating.average") < math.inf, F.col("rating.average"))
+    shows, episodes = (
+        latest_records(records[entity]).withColumn("rating", F.col("rating").withField("average", finite))
+        for entity in ("shows", "episodes")
     )
+    with publishing(spark, root, list(map(entity_folder, ENTITIES))) as staging:
+        write_text_files(show_pages(shows), staging)
+        keys = materialize(listed_shows(read_landed_entity(spark, staging, "shows").select(F.inline("records"))))
+        per_show = {"episodes": materialize(episodes), "cast": materialize(records["cast"])}
+        write_text_files(_per_show_files(keys, per_show), staging)
 
 
 def read_landed_entity(spark: SparkSession, root: str, entity: str) -> DataFrame:
-    """One row per landed file of an entity: the ``show_id`` in its path and its ``records`` in the declared schema."""
-    return read_text_files(spark, current_edition(spark, root), entity_folder(entity)).select(
-        F.regexp_extract("file_path", rf"show_(-?\d+)_{entity}", 1).cast("bigint").alias("show_id"),
+    """One row per landed file of an entity: any ``show_id`` in its path, and its ``records`` in the declared schema."""
+    return read_text_files(spark, f"{root}/{entity_folder(entity)}").select(
+        F.regexp_extract("file_path", rf"show_(-?\d+)_{entity}", 1).try_cast("bigint").alias("show_id"),
         F.from_json("body", ArrayType(RECORD_SCHEMAS[entity])).alias("records"),
     )
 
 
+def _json_object(entity: str) -> Column:
+    fields = (F.col(name.lower()).alias(name) for name in RECORD_SCHEMAS[entity].names)
+    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("json")
+
+
+def _array_files(files: DataFrame, objects: DataFrame, name: Column) -> DataFrame:
+    """For each row of ``files``, the array of the ``objects`` that equal it in its columns."""
+    arrays = objects.groupBy(*files.columns).agg(F.listagg("json", ",").alias("objects"))
+    # The optimizer takes the arrays for short texts, and without the hint might broadcast them.
+    return files.join(arrays.hint("merge"), files.columns, "left").select(
+        F.concat(name, F.lit(".json")).alias("file_path"),
+        F.concat_ws("", F.lit("["), "objects", F.lit("]")).alias("body"),
+    )
+
+
+def _per_show_files(keys: DataFrame, records: Mapping[str, DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, (show_files(keys, rows, entity) for entity, rows in records.items()))
+
+
 def build_documents(shows: DataFrame, episodes: DataFrame, credits: DataFrame) -> DataFrame:
     """One nested row in ``DOCUMENT_SCHEMA`` per latest show.
 
@@ -77,7 +117,7 @@ def build_documents(shows: DataFrame, episodes: DataFrame, credits: DataFrame) -
 
 def read_documents(spark: SparkSession, root: str) -> DataFrame:
     """The exported documents as text, each with its show and the sizes of its lists."""
-    lines = spark.read.text(current_edition(spark, root))
+    lines = spark.read.text(f"{root}/{DOCUMENTS_FOLDER}")
     return lines.withColumn("parsed", F.from_json("value", DOCUMENT_SCHEMA)).select(
         F.col("parsed.id").alias("show_id"),
         F.col("value").alias("document"),
@@ -92,9 +132,9 @@ def land_show_files(spark: SparkSession, data_dir: str, root: str | None = None)
     """Land each listed show's episodes and cast as JSON files named for the show, and count what reads back."""
     root = root or new_folder(spark, "landing")
     keys = listed_shows(read_table(spark, data_dir, "raw_shows"))
-    files = (show_files(keys, read_table(spark, data_dir, f"raw_{entity}"), entity) for entity in PER_SHOW_ENTITIES)
-    with new_edition(spark, root) as folder:
-        write_text_files(reduce(DataFrame.union, files), folder)
+    records = {entity: read_table(spark, data_dir, f"raw_{entity}") for entity in PER_SHOW_ENTITIES}
+    with publishing(spark, root, list(map(entity_folder, records))) as staging:
+        write_text_files(_per_show_files(keys, records), staging)
 
     def file_sizes(entity: str) -> DataFrame:
         landed = read_landed_entity(spark, root, entity)
@@ -108,6 +148,7 @@ def show_documents_export(spark: SparkSession, data_dir: str, root: str | None =
     """Publish one JSON line per show, with its genres, seasons and cast, and read the documents back."""
     root = root or new_folder(spark, "documents")
     shows, episodes, cast = read_tables(spark, data_dir, "raw_shows", "raw_episodes", "raw_cast")
-    with new_edition(spark, root) as folder:
-        build_documents(latest_shows(shows), clean_episodes(episodes), distinct_credits(cast)).write.json(folder)
+    documents = build_documents(latest_shows(shows), clean_episodes(episodes), distinct_credits(cast))
+    with publishing(spark, root, [DOCUMENTS_FOLDER]) as staging:
+        documents.write.json(f"{staging}/{DOCUMENTS_FOLDER}")
     return read_documents(spark, root)

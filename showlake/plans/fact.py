@@ -7,10 +7,10 @@ its airings as arrays, and are multiplied out only inside the task that writes t
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showlake.functions.dates import air_year
@@ -18,10 +18,11 @@ from showlake.operators.layout import cluster_by
 from showlake.operators.skew import SALT, Salting, bundle, fits_broadcast, skew_join
 from showlake.plans.cleaning import clean_cast, clean_episodes, clean_shows
 from showlake.scratch import materialize
-from showlake.session import with_settings
+from showlake.session import run_together, with_settings
 from showlake.sources.delivered import read_tables
 from showlake.tables.catalog import Table
 from showlake.tables.lakehouse import Lakehouse
+from showlake.tables.maintenance import MAX_FILE_ROWS
 
 # What the fact keeps of an episode. It has no episode id, so episodes alike in all of these are one airing.
 AIRING_COLUMNS = ("show_id", "season", "episode_name", "airdate", "runtime")
@@ -41,11 +42,13 @@ FACT_COLUMNS = (
 FILE_ORDER = ("airdate_year", "show_id")
 
 # Longer lists are cut into several arrays, so that one packed row expands to a bounded number of fact rows.
+AIRINGS_PER_BUNDLE = 100
 GENRES_PER_BUNDLE = 50
 CREDITS_PER_BUNDLE = 500
 _PART = "cast_part"
 
 UNPACKING_SETTINGS = {
+    "spark.sql.files.maxRecordsPerFile": str(MAX_FILE_ROWS),
     # Spark forgets the order of rows across an explode, and sorts a partitioned write unless files may stay open.
     "spark.sql.maxConcurrentOutputFileWriters": "64",
     # Packed rows are far more work than their bytes suggest, so tasks are worth keeping apart at a smaller size.
@@ -81,36 +84,44 @@ class ShowBundles:
     @classmethod
     def of(cls, shows: DataFrame, cast: DataFrame) -> ShowBundles:
         """Bundle silver shows and cast, and store the result."""
-        shows, cast = shows.dropna(subset="show_id"), cast.dropna(subset="show_id")
-        parts = Salting.measure(cast, ["show_id"], CREDITS_PER_BUNDLE)
-        roles = parts.scatter(distinct_roles(cast)).groupBy(*parts.slice_keys)
-        credits = roles.agg(F.collect_list(F.struct("cast_name", "character_name")).alias("credits"))
-        labels = shows.select("show_id", "show_name", "language", "genre")
-        genres = parts.replicate(bundle(labels, "show_id", "genres", GENRES_PER_BUNDLE))
-        rows = genres.join(credits, parts.slice_keys, "full").withColumnRenamed(SALT, _PART)
+        labels = shows.dropna(subset="show_id").select("show_id", "show_name", "language", "genre")
+        roles = distinct_roles(cast.dropna(subset="show_id"))
+        genres, parts = run_together(
+            shows.sparkSession,
+            lambda: bundle(labels, ["show_id"], "genres", GENRES_PER_BUNDLE),
+            lambda: Salting.measure(roles, ["show_id"], CREDITS_PER_BUNDLE),
+        )
+        credit = F.struct("cast_name", "character_name")
+        credits = parts.scatter(roles).groupBy(*parts.slice_keys).agg(F.collect_list(credit).alias("credits"))
+        rows = parts.replicate(genres).join(credits, parts.slice_keys, "full").withColumnRenamed(SALT, _PART)
         return cls(materialize(_without_empty_parts(rows)), parts)
 
-    def pack(self, airings: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
-        """Give each airing every bundle of its show, or nulls, and each task one sorted range of ``FILE_ORDER``.
-
-        ``sized_by`` is as for ``skew_join``.
-        """
-
-        def per_part(rows: DataFrame) -> DataFrame:
-            return self.cast_parts.replicate(rows).withColumnRenamed(SALT, _PART)
-
+    def pack(self, airings: DataFrame) -> DataFrame:
+        """Give each airing every bundle of its show, or nulls, and each task one sorted range of ``FILE_ORDER``."""
         if self.cast_parts.hot is None and fits_broadcast(self.rows):
             # Small bundles needn't pass through the shuffle. Spark drops a sort below a join, so it is repeated.
             packed = cluster_by(airings, FILE_ORDER).join(F.broadcast(self.rows), "show_id", "left")
             return packed.sortWithinPartitions(*FILE_ORDER)
-        narrow, sizes = per_part(airings), per_part((airings if sized_by is None else sized_by).select("show_id"))
-        packed = _without_empty_parts(skew_join(narrow, self.rows, sizes.columns, "left", sized_by=sizes))
-        return cluster_by(packed, FILE_ORDER, spread_by=narrow.columns)
+        matched = materialize(self.match(airings))
+        fact_rows = matched.select(F.sum(_expansion("airings", "genres", "credits"))).first()[0] or 0
+        tasks = max(math.ceil(fact_rows / MAX_FILE_ROWS), matched.sparkSession.sparkContext.defaultParallelism)
+        return cluster_by(matched, FILE_ORDER, files=tasks).select("*", F.inline("airings")).drop("airings")
+
+    def match(self, airings: DataFrame) -> DataFrame:
+        """Bundle a show's ``airings`` of each year too, so that a cast travels once per bundle and not per airing."""
+        bundled = materialize(bundle(materialize(airings), FILE_ORDER, "airings", AIRINGS_PER_BUNDLE))
+        per_part = self.cast_parts.replicate(bundled).withColumnRenamed(SALT, _PART)
+        keys = [key for key in ("show_id", _PART) if key in per_part.columns]
+        return _without_empty_parts(skew_join(per_part, self.rows, keys, "left"))
 
     def fan_out(self) -> DataFrame:
         """Per show, the number of fact rows that one of its airings becomes."""
-        genres, credits = (F.greatest(F.array_size(column), F.lit(1)) for column in ("genres", "credits"))
-        return self.rows.groupBy("show_id").agg(F.sum(genres * credits).alias("fan_out"))
+        return self.rows.groupBy("show_id").agg(F.sum(_expansion("genres", "credits")).alias("fan_out"))
+
+
+def _expansion(*bundles: str) -> Column:
+    """How many rows some bundles multiply out to. A missing one gives a row of nulls."""
+    return math.prod(F.greatest(F.array_size(name), F.lit(1)).cast("bigint") for name in bundles)
 
 
 def _without_empty_parts(rows: DataFrame) -> DataFrame:
@@ -123,18 +134,22 @@ def unpack(packed: DataFrame) -> DataFrame:
     return packed.select("*", F.inline_outer("genres")).select("*", F.inline_outer("credits")).select(*FACT_COLUMNS)
 
 
-def write_fact(packed: DataFrame, house: Lakehouse, years: Collection[int] | None = None) -> Table:
-    """Make the fact rows of packed airings, stamped with ``_created_at``, the content of some air years or of all.
+def stamped_rows(packed: DataFrame) -> DataFrame:
+    """The fact rows of packed airings, with ``_created_at``, in a session that is set up to write them.
 
-    Each file holds one range of shows within a year, so no compaction has to follow.
+    Each file will hold one range of shows within a year, so no compaction has to follow.
     """
-    rows = with_settings(unpack(packed).withColumn("_created_at", F.now()), UNPACKING_SETTINGS)
-    return fact_table(house).overwrite(rows) if years is None else fact_table(house).replace_partitions(rows, years)
+    return with_settings(unpack(packed).withColumn("_created_at", F.now()), UNPACKING_SETTINGS)
+
+
+def fact_rows(shows: DataFrame, episodes: DataFrame, cast: DataFrame) -> DataFrame:
+    """The ``stamped_rows`` of silver shows, episodes and cast."""
+    return stamped_rows(ShowBundles.of(shows, cast).pack(distinct_airings(episodes)))
 
 
 def store_fact(shows: DataFrame, episodes: DataFrame, cast: DataFrame, house: Lakehouse) -> Table:
     """Overwrite the fact, rows and schema, from silver rows."""
-    return write_fact(ShowBundles.of(shows, cast).pack(distinct_airings(episodes), sized_by=episodes), house)
+    return fact_table(house).overwrite(fact_rows(shows, episodes, cast))
 
 
 def rows_per_year(fact: DataFrame, name: str) -> DataFrame:

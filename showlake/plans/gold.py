@@ -103,14 +103,19 @@ def named_runtimes(seasons: DataFrame, shows: DataFrame) -> DataFrame:
     return mean_runtimes(seasons).join(distinct_names(shows), "show_id")
 
 
+def rank_named_runtimes(runtimes: DataFrame) -> DataFrame:
+    """Rank stored ``named_runtimes``; shows without a mean come last."""
+    return with_rank(runtimes, "avg_runtime", "runtime_rank")
+
+
 def rank_runtimes(seasons: DataFrame, shows: DataFrame) -> DataFrame:
-    """Rank all named shows by mean runtime; shows without one come last."""
-    return with_rank(materialize(named_runtimes(seasons, shows)), "avg_runtime", "runtime_rank")
+    """Rank all named shows by mean runtime."""
+    return rank_named_runtimes(materialize(named_runtimes(seasons, shows)))
 
 
 def count_shows(rows: DataFrame, *keys: str) -> DataFrame:
-    """The number of different shows per key, as ``show_count``."""
-    return rows.groupBy(*keys).agg(F.count_distinct("show_id").alias("show_count"))
+    """The number of different shows per key, as ``show_count``, stored for ranking."""
+    return materialize(rows.groupBy(*keys).agg(F.count_distinct("show_id").alias("show_count")))
 
 
 def rank_cast(show_counts: DataFrame) -> DataFrame:
@@ -125,7 +130,6 @@ def rank_genres(shows: DataFrame) -> DataFrame:
 
 def run_gold(house: Lakehouse) -> None:
     """Overwrite the four gold tables from the stored silver tables."""
-    house.gold.create()
     shows, episodes, cast = (silver_table(house, entity).read() for entity in ENTITIES)
     seasons = season_totals(episodes)
     run_together(

@@ -6,14 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showlake.operators.layout import Z_KEY, ZCurve
+from showlake.plans.bronze import bronze_table
 from showlake.plans.cleaning import clean_episodes
 from showlake.plans.fact import fact_table
 from showlake.plans.gold import GOLD_TABLES, SEASONS, rank_seasons, season_totals
+from showlake.plans.silver import silver_table
 from showlake.sources.delivered import read_table
+from showlake.sources.schemas import ENTITIES
 from showlake.tables.lakehouse import Lakehouse
 from showlake.tables.maintenance import TARGET_FILE_BYTES, compact, with_file_path, z_order
 
 
+def compact_entities(house: Lakehouse, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Compact those bronze and silver tables that batches have changed, and cluster them by show."""
+    for table in (of_layer(house, entity) for of_layer in (bronze_table, silver_table) for entity in ENTITIES):
+        key = "show_id" if "show_id" in table.read().columns else "id"
+        if len(table.current().parts) > 1:
+            compact(table, [key], target_file_bytes)
+
+
 def compact_fact(house: Lakehouse, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
     """Compact the stored fact and cluster it by show, so that a lookup of one show reads few files."""
     compact(fact_table(house), ["show_id"], target_file_bytes)

@@ -7,15 +7,31 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showlake.plans.cleaning import clean_cast, clean_episodes, clean_shows, with_air_date
+from showlake.plans.bronze import bronze_table
+from showlake.plans.cleaning import (
+    EPISODE_KEYS,
+    SHOW_KEYS,
+    clean_cast,
+    clean_episodes,
+    flatten_episodes,
+    flatten_shows,
+    latest_versions,
+    with_air_date,
+)
 from showlake.plans.fact import fact_table, store_fact
 from showlake.session import run_together
 from showlake.sources.delivered import read_table, read_tables
-from showlake.sources.schemas import ENTITIES
+from showlake.sources.schemas import ENTITIES, TABLE_SCHEMAS
 from showlake.tables.catalog import Table
+from showlake.tables.keyed import VERSION
 from showlake.tables.lakehouse import Lakehouse
 
-_CLEANERS = {"shows": clean_shows, "episodes": clean_episodes, "cast": clean_cast}
+# Stored shows and episodes keep their version, so that a merge can tell a correction from a row that is merely late.
+_CLEANERS = {
+    "shows": lambda records: latest_versions(flatten_shows(records), SHOW_KEYS),
+    "episodes": lambda records: latest_versions(flatten_episodes(records), EPISODE_KEYS),
+    "cast": clean_cast,
+}
 
 
 def silver_table(house: Lakehouse, entity: str) -> Table:
@@ -33,9 +49,17 @@ def store_entity(records: DataFrame, house: Lakehouse, entity: str) -> Table:
     return silver_table(house, entity).overwrite(_CLEANERS[entity](records))
 
 
+def open_entity(house: Lakehouse, entity: str) -> Table:
+    """One entity's silver table. If it is missing, it is first built from bronze, or empty if that is missing too."""
+    table, bronze = silver_table(house, entity), bronze_table(house, entity)
+    if table.exists():
+        return table
+    no_records = house.spark.createDataFrame([], TABLE_SCHEMAS[f"raw_{entity}"]).limit(0)
+    return store_entity(bronze.read() if bronze.exists() else no_records, house, entity)
+
+
 def store_entities(shows: DataFrame, episodes: DataFrame, cast: DataFrame, house: Lakehouse) -> None:
     """Overwrite the three cleaned tables from bronze or raw records."""
-    house.silver.create()
     records = {"shows": shows, "episodes": episodes, "cast": cast}
     run_together(house.spark, *(partial(store_entity, records[entity], house, entity) for entity in ENTITIES))
 
@@ -62,7 +86,8 @@ def summarize_silver(house: Lakehouse) -> DataFrame:
 
 
 def _clean_and_store(spark: SparkSession, data_dir: str, house: Lakehouse | None, entity: str) -> DataFrame:
-    return store_entity(read_table(spark, data_dir, f"raw_{entity}"), house or Lakehouse.scratch(spark), entity).read()
+    table = store_entity(read_table(spark, data_dir, f"raw_{entity}"), house or Lakehouse.scratch(spark), entity)
+    return table.read().drop(VERSION)
 
 
 def silver_shows(spark: SparkSession, data_dir: str, house: Lakehouse | None = None) -> DataFrame:

@@ -1,24 +1 @@
--- The landed records stand in for the raw tables, with their place of landing as the version order.
-WITH raw_shows AS (
-    SELECT *, {'average': rating_average} AS rating, {'id': network_id, 'name': network_name} AS network,
-        {'id': webchannel_id, 'name': webchannel_name} AS webchannel
-    FROM {{landed_shows}}
-), raw_episodes AS (
-    SELECT *, {'average': rating_average} AS rating FROM {{landed_episodes}}
-), raw_cast AS (
-    SELECT show_id, self, voice, {'name': character_name} AS "character",
-        {'id': person_id, 'name': person_name, 'gender': person_gender, 'birthday': person_birthday,
-            'country': {'name': person_country_name}} AS person
-    FROM {{bronze_cast}}
-)
-SELECT 'bronze' AS layer, 'bronze_shows' AS table_name, count(*) AS row_count FROM raw_shows
-UNION ALL SELECT 'bronze', 'bronze_episodes', count(*) FROM raw_episodes
-UNION ALL SELECT 'bronze', 'bronze_cast', count(*) FROM raw_cast
-UNION ALL SELECT 'silver', 'silver_shows', count(*) FROM {{silver_shows}}
-UNION ALL SELECT 'silver', 'silver_episodes', count(*) FROM {{silver_episodes}}
-UNION ALL SELECT 'silver', 'silver_cast', count(*) FROM {{silver_cast}}
-UNION ALL SELECT 'silver', 'fact_show_data', count(*) FROM {{fact_show_data}}
-UNION ALL SELECT 'gold', 'episodes_per_season', count(*) FROM {{episodes_per_season}}
-UNION ALL SELECT 'gold', 'avg_runtime_per_show', count(*) FROM {{avg_runtime_per_show}}
-UNION ALL SELECT 'gold', 'top_cast_members', count(*) FROM {{top_cast_members}}
-UNION ALL SELECT 'gold', 'most_common_genres', count(*) FROM {{most_common_genres}}
+SELECT layer, table_name, count(content) AS row_count FROM {{landed_layer_rows}} GROUP BY ALL

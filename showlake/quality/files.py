@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from showlake.functions.json_values import ALL_FIELDS, in_shape, json_type
+from showlake.functions.json_values import ALL_FIELDS, in_shape, is_well_formed, json_type, with_short_numbers
 from showlake.operators.schema_rules import column_types
+from showlake.operators.skew import skew_join
 from showlake.scratch import materialize
 from showlake.sources.delivered import read_table
 from showlake.sources.landing import explode_records, files_of, typed_records, with_file_keys, with_records
@@ -19,20 +20,21 @@ from showlake.tables.lakehouse import Lakehouse
 
 QUARANTINED_VERDICTS = ("blank", "malformed", "not_records")
 
+_PATH = ["entity", "field_path"]
+
 
 def classify_files(files: DataFrame) -> DataFrame:
     """Add ``entity``, ``show_id``, a ``verdict``, and for loadable files their ``record_count``."""
     verdict = (
         F.when(F.col("entity").isNull(), "foreign")
         .when(F.col("body").rlike(r"\A[ \t\r\n]*+\z"), "blank")
-        .when(~F.col("well_formed"), "malformed")
-        .when(F.col("records").isNull(), "not_records")
+        .when(F.col("records").isNull(), F.when(is_well_formed(F.col("body")), "not_records").otherwise("malformed"))
         .when(F.col("entity").isin(*PER_SHOW_ENTITIES) & F.col("show_id").isNull(), "no_key")
         .otherwise("ok")
     )
     record_count = F.when(F.col("entity").isNotNull(), F.array_size("records").cast("bigint"))
     judged = with_records(with_file_keys(files)).withColumns({"verdict": verdict, "record_count": record_count})
-    return judged.drop("well_formed", "records")
+    return judged.drop("records")
 
 
 def quarantine_files(files: DataFrame, house: Lakehouse) -> DataFrame:
@@ -76,7 +78,7 @@ def check_contract(files: DataFrame, entity: str) -> DataFrame:
     fields = F.map_zip_with(_text_map(declared), "record", lambda name, kind, value: F.struct(name, kind, value))
     # Counting by type first leaves a few rows per file to compare, instead of every field of every object.
     type_counts = (
-        explode_records(files_of(files, entity), ALL_FIELDS)
+        _whole_objects(files_of(files, entity))
         .select("file_path", F.inline_outer(F.map_values(fields)).alias("field_name", "expected", "value"))
         .groupBy("file_path", "field_name", "expected", json_type(F.col("value")).alias("found"))
         .count()
@@ -86,6 +88,11 @@ def check_contract(files: DataFrame, entity: str) -> DataFrame:
     return per_problem.agg(F.sum(F.when(problem.isNotNull(), F.col("count"))).alias("object_count")).dropna()
 
 
+def _whole_objects(files: DataFrame) -> DataFrame:
+    """The files' objects with all their fields, for a look at their types rather than their values."""
+    return explode_records(files.withColumn("body", with_short_numbers(F.col("body"))), ALL_FIELDS)
+
+
 def _text_map(entries: Mapping[str, str]) -> Column:
     return F.map_from_arrays(F.lit(list(entries)), F.lit(list(entries.values())))
 
@@ -103,35 +110,54 @@ def infer_fields(files: DataFrame) -> DataFrame:
 
     The files are parsed once. Each further pass reads only the objects that the pass before found nested.
     """
-    records = explode_records(with_file_keys(files).dropna(subset="entity"), ALL_FIELDS)
-    objects = records.select("entity", F.lit(None).cast("string").alias("field_path"), F.col("record").alias("fields"))
+    objects = _whole_objects(with_file_keys(files).dropna(subset="entity")).select(
+        "entity",
+        F.struct("file_path", "record_index").alias("object"),
+        F.lit(None).cast("string").alias("field_path"),
+        F.lit(False).alias("dotted"),
+        F.col("record").alias("fields"),
+    )
     levels = [_open_objects(objects)]
     while not (objects := levels[-1].where(F.col("type") == "struct")).isEmpty():
         levels.append(_open_objects(objects))
 
-    type_counts = reduce(DataFrame.unionByName, levels).groupBy("entity", "field_path", "type").count()
-    is_null = F.col("type") == "null"
-    types = F.sort_array(F.collect_set(F.when(~is_null, F.col("type"))))
+    types = F.sort_array(F.array_distinct(F.flatten(F.collect_set("types"))))
     inferred = F.when(F.size(types) == 1, F.get(types, 0)).when(types == F.lit(["bigint", "double"]), "double")
-    return type_counts.groupBy("entity", "field_path").agg(
+    return _tally_paths(reduce(DataFrame.unionByName, levels)).groupBy(*_PATH).agg(
         inferred.otherwise("string").alias("inferred_type"),
-        F.sum("count").alias("present_count"),
-        F.zeroifnull(F.sum(F.when(is_null, F.col("count")))).alias("null_count"),
+        *(F.sum(count).alias(count) for count in ("present_count", "null_count")),
     )
 
 
 def _open_objects(objects: DataFrame) -> DataFrame:
     """One row per field of each object, with its path, its JSON type and, if it is an object, its own fields."""
-    entries = objects.select("entity", "field_path", F.explode_outer("fields").alias("name", "value"))
+    entries = objects.select("*", F.explode_outer("fields").alias("name", "value"))
     described = entries.dropna(subset="name").select(
         "entity",
+        "object",
         F.concat_ws(".", "field_path", "name").alias("field_path"),
+        (F.col("dotted") | F.col("name").contains(".")).alias("dotted"),
         json_type(F.col("value")).alias("type"),
         in_shape(F.col("value"), ALL_FIELDS).alias("fields"),
     )
     return materialize(described)
 
 
+def _tally_paths(fields: DataFrame) -> DataFrame:
+    """Partial counts and ``types`` per path.
+
+    Through a name with a dot, one object can have a path twice. Only such paths are tallied object by object.
+    """
+    ambiguous = materialize(fields.where("dotted").select(*_PATH, F.lit(True).alias("ambiguous")).distinct())
+    marked = skew_join(fields.drop("fields"), ambiguous, _PATH, "left")
+    is_null, most = F.col("type") == "null", F.when(F.isnotnull("single"), 1)
+    return marked.withColumn("single", F.when(F.col("ambiguous"), F.col("object"))).groupBy(*_PATH, "single").agg(
+        F.sort_array(F.collect_set(F.when(~is_null, F.col("type")))).alias("types"),
+        F.least(F.count("*"), most).alias("present_count"),
+        F.least(F.count_if(is_null), most).alias("null_count"),
+    )
+
+
 def landing_quarantine(spark: SparkSession, data_dir: str, house: Lakehouse | None = None) -> DataFrame:
     """Classify every landed file, and set aside the blank, malformed and non-record ones."""
     return quarantine_files(read_table(spark, data_dir, "landing_files"), house or Lakehouse.scratch(spark))

@@ -20,6 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A refresh compiles more distinct stages than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Otherwise every stream and every copy of the session compiles its stages anew.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -29,11 +31,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def has_lasting_catalog(spark: SparkSession) -> bool:
-    """Whether tables are still known after the application ends. Spark's default catalog is held in memory."""
-    return spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
-
-
 def whole_setting(spark: SparkSession, name: str, default: int) -> int:
     """A session setting that holds a whole number."""
     return int(spark.conf.get(name, str(default)))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showlake.sources.schemas import TABLE_SCHEMAS
+from showlake.functions.dates import utc_month
+from showlake.sources.schemas import ENTITIES, TABLE_SCHEMAS
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -25,6 +27,20 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_records(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Scan the raw table of each entity."""
+    return {entity: read_table(spark, data_dir, f"raw_{entity}") for entity in ENTITIES}
+
+
+def monthly_loads(rows: DataFrame) -> Iterator[tuple[int, DataFrame]]:
+    """The rows of each UTC load month in time order, with the month's first day counted from 1970."""
+    micros = F.unix_micros("ingest_time")
+    spans = rows.groupBy(F.unix_date(utc_month("ingest_time"))).agg(F.min(micros), F.max(micros))
+    for first_day, *span in sorted(spans.collect()):
+        # A plain range on the column lets the scan skip the files of other months.
+        yield first_day, rows.where(F.col("ingest_time").between(*(F.timestamp_micros(F.lit(end)) for end in span)))
+
+
 def split_at(rows: DataFrame, instant: datetime) -> tuple[DataFrame, DataFrame]:
     """The rows loaded before an instant, and those loaded at or after it."""
     earlier = F.col("ingest_time") < F.lit(instant)

@@ -11,17 +11,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from showlake.filesystem import qualified
+from showlake.filesystem import exists, qualified
+from showlake.functions.binding import let
 from showlake.functions.json_values import (
     ALL_FIELDS,
     NO_FIELDS,
     accept_repeated_fields,
     in_shape,
-    parse_document,
+    parse_array,
     shape_of,
     typed_fields,
 )
 from showlake.sources.schemas import ENTITIES, PER_SHOW_ENTITIES
+from showlake.sources.text_files import read_text_files
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
@@ -31,15 +33,23 @@ def entity_folder(entity: str) -> str:
     return f"raw/{entity}/"
 
 
-def read_landing_folder(spark: SparkSession, root: str, *, stream_files_per_batch: int | None = None) -> DataFrame:
-    """One row per file below ``root``, with its path relative to it; a stream if a batch size is given.
+def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
+    """One row per file below ``root``, with its path relative to it.
 
-    Spark's file listing leaves out files of zero bytes.
+    A root without any entity folder is refused, because a refresh from a mistyped path would empty every table.
     """
-    reader = spark.read
-    if stream_files_per_batch:
-        reader = spark.readStream.option("maxFilesPerTrigger", stream_files_per_batch)
-    files = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("recursiveFileLookup", True).load(root)
+    if not any(exists(spark, f"{root}/{entity_folder(entity)}") for entity in ENTITIES):
+        raise FileNotFoundError(f"{root} holds none of {', '.join(map(entity_folder, ENTITIES))}")
+    return read_text_files(spark, root).withColumnRenamed("modified_at", "landed_at")
+
+
+def stream_landing_folder(spark: SparkSession, root: str, files_per_batch: int) -> DataFrame:
+    """The rows of ``read_landing_folder`` as the files appear.
+
+    Spark's streams pass over empty files, which hold no records, and names with a leading underscore.
+    """
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    files = reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).load(root)
     return files.select(
         F.substr("path", F.lit(len(qualified(spark, root).rstrip("/")) + 2)).alias("file_path"),
         F.col("modificationTime").alias("landed_at"),
@@ -48,7 +58,7 @@ def read_landing_folder(spark: SparkSession, root: str, *, stream_files_per_batc
 
 
 def files_of(files: DataFrame, entity: str) -> DataFrame:
-    """The files in one entity's folder. The prefix filter reaches the scan."""
+    """The files in one entity's folder. The filter reaches the scan or the listing, so no other body is read."""
     return files.where(F.col("file_path").startswith(entity_folder(entity)))
 
 
@@ -69,15 +79,10 @@ def with_file_keys(files: DataFrame) -> DataFrame:
 
 
 def with_records(files: DataFrame, shape: str = NO_FIELDS) -> DataFrame:
-    """Add ``well_formed`` (the body is one JSON value) and ``records`` (its objects; null unless it is readable)."""
+    """Add ``records``: the objects of the body, or null unless it is readable."""
     accept_repeated_fields(files.sparkSession)
-    document, objects = F.col("_document"), F.col("_objects")
-    return (
-        files.withColumn("_document", parse_document(F.col("body")))
-        .withColumns({"well_formed": document.isNotNull(), "_objects": in_shape(document, f"array<{shape}>")})
-        .withColumn("records", F.when(F.forall(objects, F.isnotnull), objects))
-        .drop("_document", "_objects")
-    )
+    objects = parse_array(F.col("body")).try_cast(f"array<{shape}>")
+    return files.withColumn("records", let(objects, lambda objects: F.when(F.forall(objects, F.isnotnull), objects)))
 
 
 def explode_records(files: DataFrame, shape: str) -> DataFrame:

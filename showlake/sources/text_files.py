@@ -1,8 +1,8 @@
-"""Many small text files with names of our choosing, written and read by the tasks.
+"""Many small text files with names of our choosing, written, listed and read by the tasks.
 
-Spark's own sinks name their files themselves, and its sources hold every path in one process. Here the list of
-files is a Parquet table beside them, so no step depends on how many there are. The tasks reach storage through
-Arrow, which speaks to local and mounted folders, HDFS, S3, GCS and Azure with the executor's own credentials.
+Spark's own sinks name their files themselves. Its sources hold every path in one process, and pass over empty files
+and names that start with an underscore. The tasks reach storage through Arrow, which speaks to local and mounted
+folders, HDFS, S3, GCS and Azure with the executor's own credentials.
 """
 
 from __future__ import annotations
@@ -10,24 +10,24 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from showlake.filesystem import qualified
+from showlake.scratch import materialize
 from showlake.session import shuffle_width
 
-# Spark's file sources skip names that start with an underscore, so they can read such a folder as well.
-_MANIFEST = "_manifest"
-
-_CHARACTERS_PER_BATCH = 1_000_000
+_BYTES_PER_BATCH = 1_000_000
+_NAMES_PER_BATCH = 10_000
 
 
 def write_text_files(files: DataFrame, folder: str) -> None:
-    """Write each row's ``body`` to its ``file_path`` below a new folder, and list the paths in the manifest.
+    """Write each row's ``body`` to its ``file_path`` below a new folder.
 
     A file gets its name only when it is complete, so a retried or speculative task does no harm.
     """
@@ -47,29 +47,54 @@ def write_text_files(files: DataFrame, folder: str) -> None:
             yield batch.select(["file_path"])
 
     written = _spread(files.select("file_path", "body")).mapInArrow(write, "file_path string")
-    written.write.parquet(f"{folder}/{_MANIFEST}")
+    written.write.format("noop").mode("append").save()
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The relative ``file_path`` and the ``modified_at`` of each file below a folder, as it is now.
 
+    Each subfolder is listed by a task. Names that start with a dot, such as checksums and unfinished uploads, are
+    passed over.
+    """
+    connect = _connector(spark, folder)
 
-def read_text_files(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
-    """The ``file_path`` and ``body`` of each file in a folder's manifest whose path starts with ``prefix``."""
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, root = connect()
+        for parent in (path for batch in batches for path in batch["file_path"].to_pylist()):
+            found = filesystem.get_file_info(FileSelector(f"{root}/{parent}"))
+            found = [entry for entry in found if not entry.base_name.startswith(".")]
+            for first in range(0, len(found), _NAMES_PER_BATCH):
+                some = found[first : first + _NAMES_PER_BATCH]
+                paths = [parent + entry.base_name + ("" if entry.is_file else "/") for entry in some]
+                millis = [(entry.mtime_ns or 0) // 1_000_000 for entry in some]
+                yield pa.record_batch({"file_path": paths, "millis": millis})
+
+    is_folder, levels = F.col("file_path").endswith("/"), []
+    folders = spark.range(1, numPartitions=1).select(F.lit("").alias("file_path"))
+    while not levels or not (folders := levels[-1].where(is_folder)).isEmpty():
+        parents = _spread(folders) if levels else folders
+        levels.append(materialize(parents.mapInArrow(entries, "file_path string, millis bigint")))
+    files = reduce(DataFrame.union, levels).where(~is_folder)
+    return files.select("file_path", F.timestamp_millis("millis").alias("modified_at"))
+
+
+def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``list_files`` with each file's ``body``. Files that a filter on the path excludes are never opened."""
     connect = _connector(spark, folder)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read_bodies(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         filesystem, root = connect()
-        files, size = [], 0
-        for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
-            with filesystem.open_input_stream(f"{root}/{path}", compression=None) as stream:
-                files.append({"file_path": path, "body": stream.read().decode()})
-            size += len(files[-1]["body"])
-            if size >= _CHARACTERS_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(files)
-                files, size = [], 0
-        if files:
-            yield pa.RecordBatch.from_pylist(files)
-
-    manifest = spark.read.schema("file_path string").parquet(f"{folder}/{_MANIFEST}/part-*")
-    chosen = manifest.where(manifest.file_path.startswith(prefix))
-    return _spread(chosen).mapInArrow(read, "file_path string, body string")
+        for paths in batches:
+            bodies, size = [], 0
+            for left, path in zip(reversed(range(len(paths))), paths.to_pylist()):
+                with filesystem.open_input_stream(f"{root}/{path}", compression=None) as stream:
+                    bodies.append(stream.read().decode(errors="replace"))
+                size += len(bodies[-1])
+                if size >= _BYTES_PER_BATCH or not left:
+                    yield pa.array(bodies, pa.string())
+                    bodies, size = [], 0
+
+    return _spread(list_files(spark, folder)).withColumn("body", F.arrow_udf(read_bodies, "string")("file_path"))
 
 
 def _spread(files: DataFrame) -> DataFrame:

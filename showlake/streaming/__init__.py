@@ -2,5 +2,5 @@
 
 The source delivers some rows weeks late, so no job has a watermark and no row is dropped. Spark's state store
 would then grow for ever, and would send all copies of a row to one task. The jobs keep their state in tables
-instead, where a batch is reduced before it is shuffled and reads only the buckets or days that it touches.
+instead, where a batch is reduced before it is shuffled and writes only the rows that it changes.
 """

@@ -3,39 +3,29 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from showlake.plans.cleaning import CAST_FIELDS
-from showlake.plans.gold import count_shows, rank_cast
+from showlake.incremental.derived import PERSON, correct_people
+from showlake.plans.cleaning import clean_cast
+from showlake.plans.gold import CAST_MEMBERS, count_shows, rank_cast
+from showlake.plans.silver import open_entity
 from showlake.streaming.runner import StreamJob, replay_table
-from showlake.tables.keyed import DerivedTable, KeyedTable
+from showlake.tables.catalog import BatchId
 from showlake.tables.lakehouse import Lakehouse
 
-_PERSON = ("person_id", "person_name")
-_CREDIT_COLUMNS = "person_id bigint, person_name string, show_id bigint"
-_COUNT_COLUMNS = "person_id bigint, person_name string, show_count bigint"
-
 
 def cast_count_upkeep(cast: DataFrame, house: Lakehouse) -> StreamJob:
-    """Keep each person's exact number of shows in ``cast_show_counts``.
-
-    Ranks are derived on reading: one changed count can shift every rank, and would rewrite the whole table.
-    """
-    counts = DerivedTable(
-        inputs=KeyedTable(house.silver, "person_shows", "person_id", _CREDIT_COLUMNS),
-        outputs=KeyedTable(house.gold, "cast_show_counts", "person_id", _COUNT_COLUMNS),
-        derive=lambda credits: count_shows(credits, *_PERSON),
-    )
-    return StreamJob(
-        "top_cast_members",
-        house.gold,
-        cast.select(*(F.col(CAST_FIELDS[column]).alias(column) for column in _PERSON), "show_id"),
-        store_batch=lambda batch, _: counts.add(batch),
-        result=lambda: rank_cast(counts.outputs.read()),
-    )
-
-
-def stream_top_cast_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the raw credits into stored show counts, and return the cast ranking."""
-    cast = replay_table(spark, data_dir, "raw_cast", ["show_id", "person"])
-    return cast_count_upkeep(cast, Lakehouse.scratch(spark)).catch_up()
+    """Append each batch to the silver cast, and correct the gold counts of its people and the ranks that shift."""
+    stored, ranking = open_entity(house, "cast"), CAST_MEMBERS.table(house)
+    if not ranking.exists():
+        CAST_MEMBERS.store(rank_cast(count_shows(stored.read(), *PERSON)), house)
+
+    def store_batch(credits: DataFrame, batch: BatchId) -> None:
+        correct_people(house, stored.append(credits, batch=batch).read(), credits)
+
+    return StreamJob("top_cast_members", house.gold, clean_cast(cast), store_batch, ranking.read)
+
+
+def stream_top_cast_members(spark: SparkSession, data_dir: str, house: Lakehouse | None = None) -> DataFrame:
+    """Stream the raw credits into the stored cast ranking, and return it."""
+    house = house or Lakehouse.scratch(spark)
+    return cast_count_upkeep(replay_table(house, data_dir, "raw_cast"), house).catch_up()

@@ -6,51 +6,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showlake.functions.dates import epoch_day
-from showlake.incremental.merges import episodes_by_id
-from showlake.incremental.seasons import SeasonCounter, episode_placements
+from showlake.incremental.merges import plan_episode_upsert
+from showlake.incremental.seasons import SeasonCounter
 from showlake.operators.skew import skew_join
-from showlake.plans.cleaning import clean_shows, flatten_episodes
+from showlake.plans.cleaning import clean_shows
+from showlake.plans.silver import open_entity
 from showlake.scratch import materialize
 from showlake.sources.delivered import read_table
 from showlake.streaming.runner import StreamJob, replay_table
+from showlake.tables.catalog import BatchId
+from showlake.tables.keyed import VERSION
 from showlake.tables.lakehouse import Lakehouse
 
 _ENRICHED_COLUMNS = (
-    "episode_id bigint, ingest_time timestamp, show_id bigint, episode_runtime bigint, load_day bigint, "
-    "show_name string, language string, genre string, show_runtime bigint"
+    "episode_id bigint, ingest_time timestamp, show_id bigint, episode_runtime bigint, "
+    "show_name string, language string, genre string, show_runtime bigint, load_day bigint"
 )
 
 
 def silver_episode_upkeep(episodes: DataFrame, house: Lakehouse) -> StreamJob:
-    """Upsert each batch into the stored silver episodes. The table is the only state."""
-    table = episodes_by_id(house)
+    """Upsert each batch into the silver episodes. The table is the only state."""
+    table = open_entity(house, "episodes")
     return StreamJob(
         "silver_episodes",
         house.silver,
-        flatten_episodes(episodes),
-        store_batch=lambda batch, _: table.upsert(batch),
-        result=lambda: table.read().drop("ingest_time"),
+        episodes.drop("summary"),
+        store_batch=lambda batch, _: plan_episode_upsert(house, batch).commit(),
+        result=lambda: table.read().drop(VERSION),
     )
 
 
 def season_count_upkeep(episodes: DataFrame, house: Lakehouse) -> StreamJob:
-    """Keep the gold season counts and ranks current, taking a count back when an episode moves."""
+    """Keep the silver episodes and the gold season counts current, taking a count back when an episode moves."""
     counter = SeasonCounter(house)
-    return StreamJob(
-        "episodes_per_season",
-        house.gold,
-        episode_placements(episodes),
-        store_batch=counter.apply,
-        result=counter.counts.read,
-    )
+    return StreamJob("episodes_per_season", house.gold, episodes.drop("summary"), counter.apply, counter.counts.read)
 
 
 def episode_enrichment(episodes: DataFrame, shows: DataFrame, house: Lakehouse) -> StreamJob:
     """Append each new episode version to ``enriched_episodes``, once per row of its show in the silver ``shows``.
 
-    The table itself tells which versions have passed. Only the load days that a batch spans are looked up.
+    The table itself tells which versions have passed. Only the partitions of a batch's own load days are looked at.
     """
-    table = house.silver.table("enriched_episodes", partition_by="batch_id")
+    table = house.silver.table("enriched_episodes", partition_by="load_day").create(_ENRICHED_COLUMNS)
     show_runtime = F.col("runtime").alias("show_runtime")
     details = materialize(shows.select("show_id", "show_name", "language", "genre", show_runtime))
     versions = episodes.select(
@@ -61,32 +58,29 @@ def episode_enrichment(episodes: DataFrame, shows: DataFrame, house: Lakehouse)
         epoch_day("ingest_time").alias("load_day"),
     )
 
-    def stored() -> DataFrame:
-        return table.read_or_empty(_ENRICHED_COLUMNS).drop("batch_id")
-
-    def store_batch(batch: DataFrame, batch_id: int) -> None:
-        first_day, last_day = batch.select(F.min("load_day"), F.max("load_day")).first()
-        passed = stored().where(F.col("load_day").between(first_day, last_day))
-        new = batch.distinct().join(passed, ["episode_id", "ingest_time"], "anti")
-        enriched = skew_join(new, details, ["show_id"], "left", sized_by=batch)
-        table.append_once(enriched.select(*passed.columns), batch_id)
+    def store_batch(arrived: DataFrame, _: BatchId) -> None:
+        arrived = materialize(arrived.distinct())
+        days = [row.load_day for row in arrived.select("load_day").distinct().collect()]
+        new = arrived.join(table.read().where(F.col("load_day").isin(days)), ["episode_id", "ingest_time"], "anti")
+        table.append(skew_join(new, details, ["show_id"], "left", sized_by=arrived).hint("rebalance", "load_day"))
 
-    return StreamJob("episode_enrichment", house.silver, versions, store_batch, lambda: stored().drop("load_day"))
+    return StreamJob("episode_enrichment", house.silver, versions, store_batch, lambda: table.read().drop("load_day"))
 
 
-def stream_silver_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silver_episodes(spark: SparkSession, data_dir: str, house: Lakehouse | None = None) -> DataFrame:
     """Stream the raw episodes into the stored silver episodes, and return those."""
-    return silver_episode_upkeep(replay_table(spark, data_dir, "raw_episodes"), Lakehouse.scratch(spark)).catch_up()
+    house = house or Lakehouse.scratch(spark)
+    return silver_episode_upkeep(replay_table(house, data_dir, "raw_episodes"), house).catch_up()
 
 
-def stream_episodes_per_season(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_episodes_per_season(spark: SparkSession, data_dir: str, house: Lakehouse | None = None) -> DataFrame:
     """Stream the raw episodes into the stored season counts and ranks, and return those."""
-    episodes = replay_table(spark, data_dir, "raw_episodes", ["id", "show_id", "season", "ingest_time"])
-    return season_count_upkeep(episodes, Lakehouse.scratch(spark)).catch_up()
+    house = house or Lakehouse.scratch(spark)
+    return season_count_upkeep(replay_table(house, data_dir, "raw_episodes"), house).catch_up()
 
 
-def stream_episode_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_episode_enrichment(spark: SparkSession, data_dir: str, house: Lakehouse | None = None) -> DataFrame:
     """Attach show name, language and genre to each episode version as it streams in, and return the stored rows."""
-    shows = clean_shows(read_table(spark, data_dir, "raw_shows"))
-    episodes = replay_table(spark, data_dir, "raw_episodes", ["id", "show_id", "runtime", "ingest_time"])
-    return episode_enrichment(episodes, shows, Lakehouse.scratch(spark)).catch_up()
+    house, shows = house or Lakehouse.scratch(spark), clean_shows(read_table(spark, data_dir, "raw_shows"))
+    episodes = replay_table(house, data_dir, "raw_episodes", ["id", "show_id", "runtime", "ingest_time"])
+    return episode_enrichment(episodes, shows, house).catch_up()

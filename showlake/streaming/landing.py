@@ -2,41 +2,48 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showlake.functions.dates import MICROS_PER_HOUR, epoch_hour
+from showlake.incremental.batches import apply_batch
 from showlake.operators.skew import fan_out_join
-from showlake.plans.bronze import parse_entity
-from showlake.session import run_together
+from showlake.plans.bronze import append_to_bronze, bronze_table, create_bronze, unloaded_records
+from showlake.plans.inventory import check_sums
+from showlake.plans.refresh import complete_layers
 from showlake.sources.landing import with_file_keys
-from showlake.sources.schemas import ENTITIES, PER_SHOW_ENTITIES, TABLE_SCHEMAS
+from showlake.sources.schemas import ENTITIES, PER_SHOW_ENTITIES
 from showlake.streaming.runner import StreamJob, replay_table
-from showlake.tables.keyed import DerivedTable, KeyedTable
+from showlake.tables.catalog import BatchId
+from showlake.tables.keyed import DerivedTable
 from showlake.tables.lakehouse import Lakehouse
 
 _FILE_COLUMNS = "show_id bigint, entity string, file_path string, landed_at timestamp"
 _PAIR_COLUMNS = "show_id bigint, episodes_path string, cast_path string, ready_at timestamp"
 
 
-def bronze_ingest(files: DataFrame, house: Lakehouse) -> StreamJob:
-    """Append the records of arriving files to ``bronze_<entity>_live``, each batch as one partition, exactly once."""
-    tables = {entity: house.bronze.table(f"bronze_{entity}_live", partition_by="batch_id") for entity in ENTITIES}
+def lakehouse_upkeep(files: DataFrame, house: Lakehouse) -> StreamJob:
+    """Carry arriving files through all eleven tables, which are first created if need be. Loaded files are skipped."""
+    complete_layers(house)
+
+    def store_batch(arrived: DataFrame, batch: BatchId) -> None:
+        apply_batch(house, unloaded_records(arrived, house), batch)
+
+    return StreamJob("lakehouse", house.bronze, files, store_batch, partial(check_sums, house))
 
-    def store_batch(batch: DataFrame, batch_id: int) -> None:
-        now = datetime.now(timezone.utc)
 
-        def append(entity: str) -> None:
-            tables[entity].append_once(parse_entity(batch, entity, now), batch_id)
+def bronze_ingest(files: DataFrame, house: Lakehouse) -> StreamJob:
+    """Append the records of arriving files to the three bronze tables, each file exactly once."""
+    create_bronze(house)
 
-        run_together(house.spark, *(partial(append, entity) for entity in ENTITIES))
+    def store_batch(arrived: DataFrame, batch: BatchId) -> None:
+        append_to_bronze(unloaded_records(arrived, house), house, batch)
 
     def rows_per_file(entity: str) -> DataFrame:
         show_id = F.col("show_id") if entity in PER_SHOW_ENTITIES else F.lit(None).cast("bigint")
-        stored = tables[entity].read_or_empty(TABLE_SCHEMAS[f"raw_{entity}"])
+        stored = bronze_table(house, entity).read()
         per_file = stored.groupBy("ingest_file_name", F.lit(entity).alias("entity"), show_id.alias("show_id"))
         return per_file.agg(F.count("*").alias("row_count"))
 
@@ -75,8 +82,9 @@ def pair_files(files: DataFrame) -> DataFrame:
 def file_pairing(files: DataFrame, house: Lakehouse) -> StreamJob:
     """Keep ``file_pairs`` current. A file is stored unpaired at once, and that row goes when a partner arrives."""
     pairs = DerivedTable(
-        inputs=KeyedTable(house.bronze, "show_files", "show_id", _FILE_COLUMNS),
-        outputs=KeyedTable(house.bronze, "file_pairs", "show_id", _PAIR_COLUMNS),
+        inputs=house.bronze.table("show_files").create(_FILE_COLUMNS),
+        outputs=house.bronze.table("file_pairs").create(_PAIR_COLUMNS),
+        key="show_id",
         derive=pair_files,
     )
     return StreamJob(
@@ -88,12 +96,19 @@ def file_pairing(files: DataFrame, house: Lakehouse) -> StreamJob:
     )
 
 
-def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_refresh_job(spark: SparkSession, data_dir: str, house: Lakehouse | None = None) -> DataFrame:
+    """Stream the landed files through all eleven tables, and report each table's rows and check sums."""
+    house = house or Lakehouse.scratch(spark)
+    return lakehouse_upkeep(replay_table(house, data_dir, "landing_files"), house).catch_up()
+
+
+def stream_bronze_ingest(spark: SparkSession, data_dir: str, house: Lakehouse | None = None) -> DataFrame:
     """Stream the landed files into the bronze tables, and count the stored rows of each file."""
-    return bronze_ingest(replay_table(spark, data_dir, "landing_files"), Lakehouse.scratch(spark)).catch_up()
+    house = house or Lakehouse.scratch(spark)
+    return bronze_ingest(replay_table(house, data_dir, "landing_files"), house).catch_up()
 
 
-def stream_file_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_file_pairing(spark: SparkSession, data_dir: str, house: Lakehouse | None = None) -> DataFrame:
     """Pair each show's episode and cast files as they land, and report those still waiting for a partner."""
-    files = replay_table(spark, data_dir, "landing_files", ["file_path", "landed_at"])
-    return file_pairing(files, Lakehouse.scratch(spark)).catch_up()
+    house = house or Lakehouse.scratch(spark)
+    return file_pairing(replay_table(house, data_dir, "landing_files", ["file_path", "landed_at"]), house).catch_up()

@@ -8,21 +8,18 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showlake.functions.dates import epoch_day
 from showlake.session import run_together
 from showlake.sources.schemas import ENTITIES, PER_SHOW_ENTITIES
 from showlake.streaming.runner import StreamJob, replay_table
-from showlake.tables.keyed import DerivedTable, KeyedTable
+from showlake.tables.catalog import BatchId
+from showlake.tables.keyed import DerivedTable
 from showlake.tables.lakehouse import Lakehouse
 
 WINDOW_LENGTH = "6 hours"
 
-# Runs of 32 days share a bucket, so a batch rewrites the last month or two rather than all history.
-_DAY_STRIPE_BITS = 5
-
-_WINDOW = ["load_day", "entity", "window_start"]
-_WINDOW_COLUMNS = "load_day bigint, entity string, window_start timestamp"
-_FILE_COLUMNS = f"{_WINDOW_COLUMNS}, ingest_file_name string, batch_id bigint, row_count bigint, keyless_rows bigint"
+_WINDOW = ["entity", "window_start"]
+_WINDOW_COLUMNS = "entity string, window_start timestamp"
+_FILE_COLUMNS = f"{_WINDOW_COLUMNS}, ingest_file_name string, batch string, row_count bigint, keyless_rows bigint"
 _TOTAL_COLUMNS = f"{_WINDOW_COLUMNS}, row_count bigint, file_count bigint, keyless_rows bigint"
 
 
@@ -32,22 +29,22 @@ def feed_monitor(feeds: Mapping[str, DataFrame], house: Lakehouse) -> StreamJob:
     What each batch brought of each file is kept, because a file counts once even if its rows arrive weeks apart.
     """
     totals = DerivedTable(
-        inputs=KeyedTable(house.silver, "ingested_files", "load_day", _FILE_COLUMNS, _DAY_STRIPE_BITS),
-        outputs=KeyedTable(house.gold, "ingest_windows", "load_day", _TOTAL_COLUMNS, _DAY_STRIPE_BITS),
+        inputs=house.silver.table("ingested_files").create(_FILE_COLUMNS),
+        outputs=house.gold.table("ingest_windows").create(_TOTAL_COLUMNS),
+        key="window_start",
         derive=_window_totals,
     )
     return StreamJob(
         "ingest_windows",
         house.gold,
         reduce(DataFrame.unionByName, (_arrivals(entity, feed) for entity, feed in feeds.items())),
-        store_batch=lambda batch, batch_id: totals.add(_file_counts(batch, batch_id)),
-        result=lambda: totals.outputs.read().drop("load_day"),
+        store_batch=lambda arrivals, batch: totals.add(_file_counts(arrivals, batch)),
+        result=totals.outputs.read,
     )
 
 
 def _arrivals(entity: str, feed: DataFrame) -> DataFrame:
     return feed.select(
-        epoch_day("ingest_time").alias("load_day"),
         F.lit(entity).alias("entity"),
         F.window("ingest_time", WINDOW_LENGTH)["start"].alias("window_start"),
         "ingest_file_name",
@@ -55,10 +52,10 @@ def _arrivals(entity: str, feed: DataFrame) -> DataFrame:
     )
 
 
-def _file_counts(arrivals: DataFrame, batch_id: int) -> DataFrame:
+def _file_counts(arrivals: DataFrame, batch: BatchId) -> DataFrame:
     per_file = arrivals.groupBy(*_WINDOW, "ingest_file_name")
     counts = per_file.agg(F.count("*").alias("row_count"), F.count_if("keyless").alias("keyless_rows"))
-    return counts.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    return counts.withColumn("batch", F.lit(f"{batch.source}/{batch.number}"))
 
 
 def _window_totals(file_counts: DataFrame) -> DataFrame:
@@ -69,12 +66,13 @@ def _window_totals(file_counts: DataFrame) -> DataFrame:
     )
 
 
-def stream_ingest_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_windows(spark: SparkSession, data_dir: str, house: Lakehouse | None = None) -> DataFrame:
     """Stream the three raw feeds into stored six-hour totals of rows, files and keyless rows, and return them."""
+    house = house or Lakehouse.scratch(spark)
 
     def replay(entity: str) -> DataFrame:
         key = ["show_id"] if entity in PER_SHOW_ENTITIES else []
-        return replay_table(spark, data_dir, f"raw_{entity}", [*key, "ingest_file_name", "ingest_time"])
+        return replay_table(house, data_dir, f"raw_{entity}", [*key, "ingest_file_name", "ingest_time"])
 
     feeds = run_together(spark, *(partial(replay, entity) for entity in ENTITIES))
-    return feed_monitor(dict(zip(ENTITIES, feeds)), Lakehouse.scratch(spark)).catch_up()
+    return feed_monitor(dict(zip(ENTITIES, feeds)), house).catch_up()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -9,11 +10,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from showlake.scratch import new_folder, scratch_scope
-from showlake.session import handed_to, has_lasting_catalog
+from showlake.filesystem import exists, file_count, publishing
+from showlake.scratch import scratch_scope
+from showlake.session import handed_to
 from showlake.sources.delivered import read_table, table_path
 from showlake.sources.schemas import TABLE_SCHEMAS
-from showlake.tables.catalog import Schema
+from showlake.tables.catalog import BatchId, Schema
+from showlake.tables.lakehouse import Lakehouse
 
 REPLAY_BATCHES = 3
 
@@ -24,19 +27,22 @@ def stream_folder(spark: SparkSession, folder: str, table: str, files_per_batch:
 
 
 def replay_table(
-    spark: SparkSession, data_dir: str, table: str, columns: Sequence[str] = ("*",), batches: int = REPLAY_BATCHES
+    house: Lakehouse, data_dir: str, table: str, columns: Sequence[str] = ("*",), batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """Stream columns of a delivered table in about ``batches`` batches, to backfill a streaming job.
 
-    A file source never splits a file between batches, so a table of too few files is copied into more first.
+    A file source reads only folders and never splits a file between batches. So a table of too few files is copied
+    into more, once, and kept with the lakehouse, where a resumed stream finds the same files again.
     """
-    rows = read_table(spark, data_dir, table).select(*columns)
-    folder, files = table_path(data_dir, table), len(rows.inputFiles())
-    if files < max(batches, 2):
-        folder = new_folder(spark, "replay")
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
-        files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return stream_folder(spark, folder, table, math.ceil(files / batches)).select(*columns)
+    spark, folder = house.spark, table_path(data_dir, table)
+    if file_count(spark, folder) < max(batches, 2):
+        name = hashlib.sha256(repr((folder, *columns)).encode()).hexdigest()[:16]
+        rows, replays = read_table(spark, data_dir, table).select(*columns), f"{house.bronze.folder()}/replays"
+        folder = f"{replays}/{name}"
+        if not exists(spark, folder):
+            with publishing(spark, replays, [name]) as staging:
+                rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(f"{staging}/{name}")
+    return stream_folder(spark, folder, table, max(1, file_count(spark, folder) // batches)).select(*columns)
 
 
 @dataclass(frozen=True)
@@ -49,12 +55,13 @@ class StreamJob:
     name: str
     schema: Schema
     stream: DataFrame
-    store_batch: Callable[[DataFrame, int], None]
+    store_batch: Callable[[DataFrame, BatchId], object]
     result: Callable[[], DataFrame]
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint. Run at an interval such as ``"5 minutes"``, or else until caught up."""
-        writer = self.stream.writeStream.foreachBatch(self._handle).option("checkpointLocation", self._checkpoint())
+        checkpoint = f"{self.schema.folder()}/_checkpoints/{self.name}"
+        writer = self.stream.writeStream.foreachBatch(self._handle).option("checkpointLocation", checkpoint)
         return writer.trigger(**({"processingTime": every} if every else {"availableNow": True})).start()
 
     def catch_up(self) -> DataFrame:
@@ -62,12 +69,10 @@ class StreamJob:
         self.start().awaitTermination()
         return self.result()
 
-    def _checkpoint(self) -> str:
-        """A folder beside the tables whose progress it records. It must not outlive the catalog's memory of them."""
-        spark, folder = self.schema.spark, f"{self.schema.create()}/_checkpoints/{self.name}"
-        return folder if has_lasting_catalog(spark) else f"{folder}-{spark.sparkContext.applicationId}"
-
-    def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        # A batch belongs to a clone of the session, but only the main one has the current view of the tables.
+    def _handle(self, batch: DataFrame, number: int) -> None:
+        spark = self.schema.spark
+        # The query's id lasts as long as its checkpoint, and so as long as its batch numbers keep rising.
+        source = f"{self.name}-{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
+        # A batch belongs to a clone of the session in which adaptive execution may be off.
         with scratch_scope():
-            self.store_batch(handed_to(self.schema.spark, batch), batch_id)
+            self.store_batch(handed_to(spark, batch), BatchId(source, number))

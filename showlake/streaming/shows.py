@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from showlake.operators.versions import value_changes
 from showlake.streaming.runner import StreamJob, replay_table
-from showlake.tables.keyed import DerivedTable, KeyedTable
+from showlake.tables.keyed import DerivedTable
 from showlake.tables.lakehouse import Lakehouse
 
 _VERSION_COLUMNS = "show_id bigint, ingest_time timestamp, status string"
@@ -27,8 +27,9 @@ def status_changes(versions: DataFrame) -> DataFrame:
 def status_change_upkeep(shows: DataFrame, house: Lakehouse) -> StreamJob:
     """Keep ``show_status_changes`` current. A late version can fall anywhere in a show's past, so all are kept."""
     changes = DerivedTable(
-        inputs=KeyedTable(house.silver, "show_status_versions", "show_id", _VERSION_COLUMNS),
-        outputs=KeyedTable(house.silver, "show_status_changes", "show_id", _CHANGE_COLUMNS),
+        inputs=house.silver.table("show_status_versions").create(_VERSION_COLUMNS),
+        outputs=house.silver.table("show_status_changes").create(_CHANGE_COLUMNS),
+        key="show_id",
         derive=status_changes,
     )
     return StreamJob(
@@ -40,7 +41,8 @@ def status_change_upkeep(shows: DataFrame, house: Lakehouse) -> StreamJob:
     )
 
 
-def stream_show_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_show_status_changes(spark: SparkSession, data_dir: str, house: Lakehouse | None = None) -> DataFrame:
     """Stream the raw shows into the stored table of status changes, and return it."""
-    shows = replay_table(spark, data_dir, "raw_shows", ["id", "status", "ingest_time"])
-    return status_change_upkeep(shows, Lakehouse.scratch(spark)).catch_up()
+    house = house or Lakehouse.scratch(spark)
+    shows = replay_table(house, data_dir, "raw_shows", ["id", "status", "ingest_time"])
+    return status_change_upkeep(shows, house).catch_up()

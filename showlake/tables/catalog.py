@@ -1,60 +1,94 @@
-"""Schemas and external Parquet tables in the session's catalog.
+"""Schemas and their Parquet tables.
 
-Spark's own overwrite deletes the old files before it writes the new ones: a failed job loses the table, and a
-table can't be rewritten from itself. Here new rows always go to a new folder, and the catalog is pointed at
-that folder once it is complete.
+Spark's own overwrite deletes the old files before it writes the new ones: a failed job loses the table, and a table
+can't be rewritten from itself. Here every write makes a new copy of the table, which shares all unchanged files with
+the one before. An append or a replacement by key writes only its own rows, as one more part of the table.
 """
 
 from __future__ import annotations
 
-import json
-from collections import defaultdict
-from collections.abc import Collection, Mapping
-from dataclasses import dataclass
-from datetime import datetime, timezone
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import dataclass, replace
+from itertools import dropwhile, islice
 from typing import Literal
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from showlake.filesystem import OwnFolder, child_names, qualified
+from showlake.filesystem import child_names, folder_bytes, qualified
 from showlake.operators.schema_rules import column_types, enforce_schema, widen_to
+from showlake.session import whole_setting
+from showlake.tables import sql_names
+from showlake.tables.copies import (
+    KEY_NAMES,
+    KEYS_FOLDER,
+    WRITE,
+    Copy,
+    Part,
+    free_all_but,
+    identifier,
+    new_write_folder,
+    stored_copies,
+)
+
+# A table in this many parts has its newest ones rolled together before it gets another.
+MAX_PARTS_SETTING = "spark.showlake.maxParts"
+DEFAULT_MAX_PARTS = 12
 
 # What a write does when its columns differ from the stored ones: refuse, keep both, or keep its own.
 SchemaMode = Literal["strict", "merge", "replace"]
 
 
-def _identifier(name: str) -> str:
-    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
+class MissingTable(LookupError):
+    """A job needs tables that have never been written."""
 
 
-def _text_literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+@dataclass(frozen=True)
+class BatchId:
+    """Names a batch, so that a table can tell whether it has it. The batches of one source have rising numbers."""
+
+    source: str
+    number: int = 0
 
 
 @dataclass(frozen=True)
 class Schema:
-    """A namespace of tables. Without a ``location`` it lives in the session's warehouse folder."""
+    """A namespace of tables. Without a ``location`` it lies where the catalog has it, or would put it."""
 
     spark: SparkSession
     name: str
     location: str | None = None
 
-    def create(self) -> str:
-        """Create the schema if it is missing, and return its folder."""
-        if not self.spark.catalog.databaseExists(_identifier(self.name)):
-            place = f"LOCATION {_text_literal(qualified(self.spark, self.location))}" if self.location else ""
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_identifier(self.name)} {place}")
-        return unquote(self.spark.catalog.getDatabase(_identifier(self.name)).locationUri)
+    def folder(self) -> str:
+        """Where the schema's tables are stored."""
+        if not self.location and self.spark.catalog.databaseExists(identifier(self.name)):
+            return unquote(self.spark.catalog.getDatabase(identifier(self.name)).locationUri)
+        in_warehouse = f"{self.spark.conf.get('spark.sql.warehouse.dir')}/{self.name.lower()}.db"
+        return qualified(self.spark, self.location or in_warehouse)
+
+    def create(self) -> None:
+        """Add the schema to the catalog if it is missing."""
+        if not self.spark.catalog.databaseExists(identifier(self.name)):
+            place = sql_names.text_literal(self.folder())
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {identifier(self.name)} LOCATION {place}")
 
     def table(self, name: str, partition_by: str | None = None) -> Table:
         """A handle on one of the schema's tables, which needn't exist yet."""
         return Table(self, name, partition_by)
 
+    def tables(self) -> list[Table]:
+        """The tables that are stored in the schema's folder."""
+        found = ((name, self.table(name).current()) for name in child_names(self.spark, self.folder()))
+        return [self.table(name, copy.partition_by) for name, copy in found if copy]
+
 
 class Table:
-    """A table with one writer at a time, optionally partitioned by a whole-number column that is never null."""
+    """A table with one writer at a time, optionally partitioned by a whole-number column that is never null.
+
+    Every write happens whole or not at all, and may read the table itself.
+    """
 
     def __init__(self, schema: Schema, name: str, partition_by: str | None = None) -> None:
         self.spark = schema.spark
@@ -62,166 +96,176 @@ class Table:
         self.name = name
         self.full_name = f"{schema.name}.{name}"
         self.partition_by = partition_by
-        self._current = _identifier(self.full_name)
-        self._incoming = _identifier(f"{self.full_name}__incoming")
-        self._outgoing = _identifier(f"{self.full_name}__outgoing")
-        self._own_folders: list[OwnFolder] = []
+        self.home = f"{schema.folder()}/{name}"
+
+    def copies(self) -> list[Copy]:
+        """The copies on storage, newest first."""
+        return list(stored_copies(self.spark, self.home))
+
+    def current(self) -> Copy | None:
+        """The newest copy, if a write has ever been completed."""
+        return next(stored_copies(self.spark, self.home), None)
 
     def exists(self) -> bool:
         """Whether a write has ever been completed."""
-        return self._readable_name() is not None
+        return self.current() is not None
 
     def read(self) -> DataFrame:
-        """The table's rows. Raises if it doesn't exist."""
-        return self.spark.table(self._readable_name() or self._current)
-
-    def read_or_empty(self, columns: str | StructType) -> DataFrame:
-        """The table's rows, or no rows in the given columns if nothing was written yet."""
-        # The limit lets the optimizer see that the frame is empty, and drop the joins and unions on it.
-        return self.read() if self.exists() else self.spark.createDataFrame([], columns).limit(0)
+        """The table's rows as they are now. Raises ``MissingTable`` if it doesn't exist."""
+        return self._existing().read()
 
     def partitions(self) -> set[int]:
-        """The partition values that the catalog lists."""
-        name = self._readable_name()
-        listed = self.spark.sql(f"SHOW PARTITIONS {name}").collect() if name and self.partition_by else []
-        return {int(row.partition.split("=")[1]) for row in listed}
+        """The partition values for which files are stored."""
+        return {value for part in self._existing().parts for value in part.partitions or ()}
 
-    def overwrite(self, rows: DataFrame, schema_mode: SchemaMode = "replace") -> Table:
-        """Replace all rows and partitions. ``rows`` may read this table; a failure leaves it as it was."""
-        rows = self._admit(rows, schema_mode)
-        folder = self._write(rows)
-        self._publish(rows.schema, folder, self._written_partitions(folder))
-        return self
+    def has(self, batch: BatchId) -> bool:
+        """Whether this batch, or a later one of its source, has been appended since the last overwrite."""
+        copy = self.current()
+        return copy is not None and batch.number <= copy.batches.get(batch.source, batch.number - 1)
 
-    def append(self, rows: DataFrame, schema_mode: Literal["strict", "merge"] = "strict") -> Table:
-        """Add rows. Merging in new fields changes only the catalog: older files read them as null."""
+    def create(self, columns: str | StructType) -> Table:
+        """Store the table without rows, unless it exists."""
+        return self if self.exists() else self.overwrite(self.spark.createDataFrame([], columns).limit(0))
+
+    def overwrite(self, rows: DataFrame, schema_mode: SchemaMode = "replace") -> Table:
+        """Replace all rows and partitions."""
+        stored = self.current()
+        rows = self._admit(rows, stored, schema_mode)
+        return self._publish(rows, [self._write(rows, stored)], {})
+
+    def rewrite(self, rows: DataFrame) -> Table:
+        """Store the table's own rows in other files. Unlike an overwrite, this remembers the appended batches."""
+        stored = self._existing()
+        rows = self._admit(rows, stored, "strict")
+        return self._publish(rows, [self._write(rows, stored)], stored.batches)
+
+    def append(
+        self, rows: DataFrame, schema_mode: Literal["strict", "merge"] = "strict", batch: BatchId | None = None
+    ) -> Table:
+        """Add rows, unless the table ``has`` their ``batch``. Older files read merged-in fields as null."""
         if schema_mode == "replace":
             raise ValueError("An append keeps the stored rows, so it can't replace their schema")
-        if not self.exists():
-            return self.overwrite(rows, schema_mode)
-        rows = self._admit(rows, schema_mode)
-        if column_types(rows.schema) != column_types(self.read().schema):
-            self._publish(rows.schema, self._location(), self._partition_folders())
-        rows.select(*map(_identifier, self.read().columns)).write.insertInto(self._current)
-        return self
-
-    def append_once(self, rows: DataFrame, partition: int) -> Table:
-        """Add rows as one new partition, all or nothing. If it is there already, even empty, do nothing."""
-        if partition in self.partitions():
+        if batch and self.has(batch):
             return self
-        labelled = self._admit(rows.selectExpr("*", f"{partition:d}L AS {_identifier(self.partition_by)}"), "strict")
-        folder = f"{self._new_folder()}/{self.partition_by}={partition:d}"
-        rows.write.parquet(folder)
-        if self.exists():
-            self._add_partitions(self._current, {partition: folder})
-        else:
-            self._publish(labelled.schema, self._home(), {partition: folder})
-        return self
+        stored = self.current()
+        rows = self._admit(rows, stored, schema_mode)
+        stored = stored and self._with_room(stored)
+        parts, batches = (stored.parts, dict(stored.batches)) if stored else ([], {})
+        if batch:
+            batches[batch.source] = batch.number
+        return self._publish(rows, [*parts, self._write(rows, stored)], batches)
+
+    def replace(self, keys: DataFrame, rows: DataFrame) -> Table:
+        """Remove the rows that equal a row of ``keys`` in its columns, null matching null, and add ``rows``.
+
+        Only the keys and the new rows are written. Readers skip the old rows until those are compacted away.
+        """
+        rows, names = self._admit(rows, self._existing(), "strict"), ",".join(keys.columns)
+        stored = self._with_room(self._existing())
+        typed = (F.col(name).cast(stored.schema[name].dataType) for name in keys.columns)
+        part = self._write(rows, stored, keys.select(*typed, F.lit(names).alias(KEY_NAMES)), [names])
+        return self._publish(rows, [*stored.parts, part], stored.batches)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[int]) -> Table:
-        """Make ``rows`` the whole content of ``partitions``, all at once, dropping those left empty.
+    def delete(self, keys: DataFrame) -> Table:
+        """``replace`` the rows of some keys by none."""
+        return self.replace(keys, self.read().limit(0))
 
-        The files of the other partitions stay where they are.
-        """
-        rows = self._admit(rows, "strict")
-        folder = self._write(rows)
-        written, replaced = self._written_partitions(folder), set(partitions)
-        if strays := written.keys() - replaced:
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[int]) -> Table:
+        """Make ``rows`` the whole content of ``partitions``, dropping those left empty. Other files stay."""
+        stored, replaced = self._existing(), set(partitions)
+        rows = self._admit(rows, stored, "strict")
+        written = self._write(rows, stored)
+        if strays := set(written.partitions) - replaced:
             raise ValueError(f"Rows for {self.full_name} fall outside the partitions to replace: {sorted(strays)}")
-        spared = {value: place for value, place in self._partition_folders().items() if value not in replaced}
-        self._publish(rows.schema, folder, spared | written)
-        return self
 
-    def files(self) -> dict[int | None, list[str]]:
-        """The paths of the table's files by partition value, which is ``None`` if it is unpartitioned."""
-        files = defaultdict(list)
-        for path in self.read().inputFiles() if self.exists() else []:
-            files[int(path.split("/")[-2].split("=")[1]) if self.partition_by else None].append(unquote(path))
-        return dict(files)
-
-    def stale_folders(self) -> list[str]:
-        """Folders of earlier or failed writes that the table no longer reads, for a retention job to expire."""
-        home = self._home()
-        in_use = {part for path in [*self.read().inputFiles(), self._location()] for part in path.split("/")[-3:]}
-        return [f"{home}/{name}" for name in child_names(self.spark, home) if name not in in_use]
-
-    def remove_own_stale_folders(self) -> None:
-        """Remove the stale folders that this very object wrote, so a long-running writer doesn't pile them up."""
-        if len(self._own_folders) > 1 and self.exists():
-            stale = set(self.stale_folders())
-            for folder in [folder for folder in self._own_folders if folder.path in stale]:
-                folder.remove()
-                self._own_folders.remove(folder)
-
-    def _readable_name(self) -> str | None:
-        """The catalog entry with the table's rows: the outgoing one during, or after a stop in, a switch."""
-        return next((name for name in (self._current, self._outgoing) if self.spark.catalog.tableExists(name)), None)
-
-    def _admit(self, rows: DataFrame, schema_mode: SchemaMode) -> DataFrame:
-        """Undo an unfinished switch, then check ``rows`` against the stored schema before anything is written."""
+        def spared(part: Part) -> Part:
+            had = set(part.partitions)
+            return replace(part, partitions=sorted(had - replaced), dropped=[*part.dropped, *had & replaced])
+
+        # An emptied part is needed only for its keys, and those only while an earlier part has rows.
+        earlier = dropwhile(lambda part: not part.partitions, map(spared, stored.parts))
+        parts = [part for part in earlier if part.partitions or part.key_names]
+        return self._publish(rows, [*parts, written], stored.batches)
+
+    def expire(self, keep: int = 1) -> list[str]:
+        """Free the storage that the newest ``keep`` copies don't need, sparing any write in progress.
+
+        Only what this run wrote is deleted. The unneeded folders of earlier runs are returned, for the storage's own
+        retention to remove.
+        """
+        if keep < 1:
+            raise ValueError("The current copy must be kept")
+        kept = list(islice(stored_copies(self.spark, self.home), keep))
+        return free_all_but(kept) if kept else []
+
+    def register(self) -> None:
+        """Let Spark SQL find the table under its full name. Every write does this."""
+        self.schema.create()
+        sql_names.register(self._existing(), self.schema.name, self.name)
+
+    def _existing(self) -> Copy:
+        if (copy := self.current()) is None:
+            raise MissingTable(f"There is no table {self.full_name} in {self.home}")
+        return copy
+
+    def _admit(self, rows: DataFrame, stored: Copy | None, schema_mode: SchemaMode) -> DataFrame:
+        """Check ``rows`` against the stored schema before anything is written."""
         if schema_mode not in ("strict", "merge", "replace"):
             raise ValueError(f"Unknown schema mode {schema_mode!r}")
-        name = self._readable_name()
-        if name is None:
+        sql_names.replaceable_entry(self.spark, identifier(self.schema.name, self.name))
+        if stored is None or schema_mode == "replace":
             return rows
-        if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{self.full_name} is not an external table; replacing it would delete its files")
-        if name == self._outgoing:
-            self._alter(name, f"RENAME TO {self._current}")
-        if schema_mode == "strict":
-            stored = column_types(self.read().schema)
-            return enforce_schema(rows, stored, self.full_name).select(*map(_identifier, stored))
-        return widen_to(rows, self.read(), self.full_name) if schema_mode == "merge" else rows
-
-    def _home(self) -> str:
-        return f"{self.schema.create()}/{self.name}"
-
-    def _new_folder(self) -> str:
-        self._own_folders.append(OwnFolder(self.spark, self._home(), f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}"))
-        return self._own_folders[-1].path
-
-    def _write(self, rows: DataFrame) -> str:
-        folder = self._new_folder()
-        rows.write.parquet(folder, partitionBy=self.partition_by)
-        return folder
-
-    def _partition_folders(self) -> dict[int, str]:
-        return {value: paths[0].rpartition("/")[0] for value, paths in self.files().items() if value is not None}
-
-    def _written_partitions(self, folder: str) -> dict[int, str]:
-        names = child_names(self.spark, folder) if self.partition_by else []
-        return {int(name.split("=")[1]): f"{folder}/{name}" for name in names if "=" in name}
-
-    def _publish(self, schema: StructType, folder: str, partitions: Mapping[int, str]) -> None:
-        """Describe finished files under a spare name, then switch names. No step moves or deletes a file."""
-        partitioning = f"PARTITIONED BY ({_identifier(self.partition_by)})" if self.partition_by else ""
-        self._unregister(self._incoming)
-        self._unregister(self._outgoing)
-        self.spark.sql(
-            f"CREATE TABLE {self._incoming} ({schema.toNullable().toDDL()}) "
-            f"USING parquet {partitioning} LOCATION {_text_literal(folder)}"
-        )
-        self._add_partitions(self._incoming, partitions)
-        if self.exists():
-            self._alter(self._current, f"RENAME TO {self._outgoing}")
-        self._alter(self._incoming, f"RENAME TO {self._current}")
-        self._unregister(self._outgoing)
-
-    def _add_partitions(self, name: str, partitions: Mapping[int, str]) -> None:
-        if partitions:
-            places = (f"{self._spec(value)} LOCATION {_text_literal(folder)}" for value, folder in partitions.items())
-            self._alter(name, f"ADD {' '.join(places)}")
-
-    def _location(self) -> str:
-        description = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._readable_name()} AS JSON").first()
-        return json.loads(description[0])["location"]
-
-    def _spec(self, partition: int) -> str:
-        return f"PARTITION ({_identifier(self.partition_by)} = {partition:d})"
-
-    def _alter(self, name: str, change: str) -> None:
-        self.spark.sql(f"ALTER TABLE {name} {change}")
-
-    def _unregister(self, name: str) -> None:
-        if self.spark.catalog.tableExists(name):
-            self.spark.sql(f"DROP TABLE {name}")
+        if schema_mode == "merge":
+            return widen_to(rows, self.spark.createDataFrame([], stored.schema), self.full_name)
+        declared = column_types(stored.schema)
+        return enforce_schema(rows, declared, self.full_name).select(*map(identifier, declared))
+
+    def _write(
+        self, rows: DataFrame, after: Copy | None, keys: DataFrame | None = None, key_names: Sequence[str] = ()
+    ) -> Part:
+        folder = new_write_folder(self.spark, self.home, after)
+        rows.write.parquet(folder.path, partitionBy=self.partition_by)
+        if key_names:
+            keys.write.parquet(f"{folder.path}/{KEYS_FOLDER}")
+        values = None
+        if self.partition_by:
+            values = [int(name.split("=")[1]) for name in child_names(self.spark, folder.path) if "=" in name]
+        return Part(folder.name, folder_bytes(self.spark, folder.path), values, key_names=key_names)
+
+    def _publish(self, rows: DataFrame, parts: list[Part], batches: dict[str, int]) -> Table:
+        fields = sorted(rows.schema.toNullable(), key=lambda field: field.name == self.partition_by)
+        parts[0] = replace(parts[0], key_names=())
+        Copy(self.spark, self.home, StructType(fields), self.partition_by, parts, batches).publish()
+        self.register()
+        return self
+
+    def _with_room(self, stored: Copy) -> Copy:
+        """The current copy, with its newest parts rolled into one if it has too many.
+
+        A part is rewritten only along with newer ones of about its size, so a large one seldom is.
+        """
+        if stored.partition_by != self.partition_by:
+            raise ValueError(f"{self.full_name} is partitioned by {stored.partition_by}, not {self.partition_by}")
+        most = max(2, whole_setting(self.spark, MAX_PARTS_SETTING, DEFAULT_MAX_PARTS))
+        if len(stored.parts) < most:
+            return stored
+        self.expire(keep=most)
+        first, sizes = len(stored.parts) - 2, [part.size for part in stored.parts]
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        newest = replace(stored, parts=stored.parts[first:])
+        by_partition = [self.partition_by] if self.partition_by else []
+        rows = newest.read().hint("rebalance", *by_partition)
+        if order := [*by_partition, *newest.key_schema.names[:-1]]:
+            rows = rows.sortWithinPartitions(*order)
+        if first and newest.key_names:
+            part = self._write(rows, stored, newest.stored_keys().drop(WRITE).distinct(), newest.key_names)
+        else:
+            part = self._write(rows, stored)
+        return self._publish(rows, [*stored.parts[:first], part], stored.batches)._existing()
+
+
+def require(tables: Iterable[Table]) -> None:
+    """Raise ``MissingTable``, naming each of the tables that doesn't exist."""
+    if missing := [table.full_name for table in tables if not table.exists()]:
+        raise MissingTable(f"These tables have never been written: {', '.join(missing)}")

@@ -1,154 +1,87 @@
-"""Tables that are merged into by key, without rewriting the rows of distant keys."""
+"""Merges into stored tables by key. They read the key columns of a table, and write only what changes."""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showlake.operators.dedupe import latest_per_key
-from showlake.operators.skew import Salting, fits_broadcast
+from showlake.operators.skew import null_safe_join, skew_join
 from showlake.scratch import materialize
-from showlake.session import run_together, whole_setting
-from showlake.tables.catalog import Schema
+from showlake.tables.catalog import Table
 
-# The layout of a table that doesn't exist yet. An existing table keeps the layout it was created with.
-BUCKETS_SETTING = "spark.showlake.buckets"
-STRIPE_BITS_SETTING = "spark.showlake.stripeBits"
-DEFAULT_BUCKETS = 256
-DEFAULT_STRIPE_BITS = 16
+# The column that orders the versions of a record.
+VERSION = "_version"
 
-# Bucket numbers, or None for all buckets.
-Buckets = list[int] | None
 
+def rows_of_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that equal one of the distinct ``keys`` in its columns. Null matches null."""
+    return skew_join(rows, keys, keys.columns, "semi", null_safe=True)
 
-class KeyedTable:
-    """A table partitioned into buckets of the bigint column ``key``; ``columns`` declares its schema as DDL.
 
-    Runs of consecutive ids (stripes) are hashed to buckets together. The source hands out ids in order, so a
-    batch of recent records touches few buckets, whereas hashing single ids would make it touch them all.
-    """
-
-    def __init__(self, schema: Schema, name: str, key: str, columns: str, stripe_bits: int | None = None) -> None:
-        self.key = key
-        self._columns = columns
-        buckets, stripe_bits = self._layout(schema, name, stripe_bits)
-        self.table = schema.table(name, partition_by=f"bucket_{buckets}_{stripe_bits}")
-        self._bucket = F.pmod(F.xxhash64(F.shiftright(key, stripe_bits)), F.lit(buckets))
-
-    def read(self, buckets: Buckets = None) -> DataFrame:
-        """The rows of all or some buckets; none if nothing was written yet."""
-        rows = self.table.read_or_empty(f"{self._columns}, {self.table.partition_by} bigint")
-        # Only with some filter on the partitions does the optimizer look up their real size.
-        bucket = F.col(self.table.partition_by)
-        return rows.where(bucket >= 0 if buckets is None else bucket.isin(buckets)).drop(self.table.partition_by)
-
-    def overwrite(self, rows: DataFrame, buckets: Buckets = None) -> None:
-        """Make ``rows`` the whole content of all or some buckets."""
-        bucketed = rows.withColumn(self.table.partition_by, self._bucket)
-        # Rebalancing makes a small bucket one file and a large one several.
-        self._store(bucketed.hint("rebalance", self.table.partition_by), buckets)
-
-    def buckets_of(self, rows: DataFrame) -> Buckets:
-        """The buckets in which the keys of ``rows`` belong; all while the table is too small to be worth sparing."""
-        if fits_broadcast(self.read()):
-            return None
-        return [row[0] for row in rows.select(self._bucket).distinct().collect()]
-
-    def edit(self, keys: DataFrame) -> Edit:
-        """Begin to replace the rows that equal a row of ``keys`` in its columns, which must include ``key``."""
-        return Edit(self, _few_repeats(keys), self.buckets_of(keys))
-
-    def _store(self, bucketed: DataFrame, buckets: Buckets) -> None:
-        self.table.remove_own_stale_folders()
-        if buckets is None:
-            self.table.overwrite(bucketed, "strict")
-        elif buckets:
-            self.table.replace_partitions(bucketed, buckets)
-
-    @staticmethod
-    def _layout(schema: Schema, name: str, stripe_bits: int | None) -> tuple[int, int]:
-        stored = schema.table(name)
-        if not stored.exists():
-            if stripe_bits is None:
-                stripe_bits = whole_setting(schema.spark, STRIPE_BITS_SETTING, DEFAULT_STRIPE_BITS)
-            return whole_setting(schema.spark, BUCKETS_SETTING, DEFAULT_BUCKETS), stripe_bits
-        layout = re.fullmatch(r"bucket_(\d+)_(\d+)", stored.read().columns[-1])
-        if layout is None:
-            raise ValueError(f"{stored.full_name} exists but is not partitioned into key buckets")
-        return int(layout[1]), int(layout[2])
-
-
-class LatestVersions(KeyedTable):
-    """A keyed table with one row per non-null key: the version with the latest ``ingest_time``."""
-
-    def lookup(self, versions: DataFrame) -> DataFrame:
-        """The stored rows of the keys in ``versions``."""
-        return self.read(self.buckets_of(versions)).join(_few_repeats(versions.select(self.key)), self.key, "semi")
-
-    def upsert(self, versions: DataFrame) -> None:
-        """Merge versions in. The latest wins whole, so repeats and late rows change nothing.
-
-        The stored rows of the touched buckets are shuffled once: the same ranges bring the two versions of a key
-        together and become the new files, sorted by key.
-        """
-        buckets, place = self.buckets_of(versions), [self.table.partition_by, self.key]
-        both = self.read(buckets).unionByName(latest_per_key(versions, [self.key], ["ingest_time"]))
-        ranges = both.withColumn(self.table.partition_by, self._bucket).repartitionByRange(*place)
-        self._store(latest_per_key(ranges, place, ["ingest_time"]), buckets)
-
-
-def _few_repeats(keys: DataFrame) -> DataFrame:
-    """Repeated keys don't change a semi or anti join, so they are worth a shuffle only where they could be many."""
-    return keys if fits_broadcast(keys) else keys.distinct()
+def rows_of_other_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that ``rows_of_keys`` leaves out."""
+    return skew_join(rows, keys, keys.columns, "anti", null_safe=True)
 
 
 @dataclass(frozen=True)
-class Edit:
-    """A pending replacement of the rows of some keys. Null matches null."""
+class Upsert:
+    """A pending merge into a table with one row per key, in which the latest ``VERSION`` wins whole.
+
+    ``changes`` are the versions that win, each with the stored row that it replaces, if any, as ``previous``. Tables
+    that are derived from this one should be written before the ``commit``: after it, a repeated run finds no changes.
+    """
 
-    target: KeyedTable
-    keys: DataFrame
-    buckets: Buckets
+    table: Table
+    keys: Sequence[str]
+    changes: DataFrame
 
-    def stored(self) -> DataFrame:
-        """The rows that the keys have now. They must be read before or by the commit, not after it."""
-        return self._matching("semi")
+    @classmethod
+    def plan(cls, table: Table, versions: DataFrame, keys: Sequence[str], recall: Sequence[str] = ()) -> Upsert:
+        """Compare ``versions`` with the table. ``previous`` holds the columns to ``recall``; no other is read."""
+        stored, latest = table.read(), materialize(latest_per_key(versions, keys, [VERSION]))
+        known = null_safe_join(stored, latest.select(*keys), keys, "semi")
+        previous = known.select(*keys, F.struct(VERSION, *recall).alias("previous"))
+        wins = F.isnull("previous") | (F.col(VERSION) > F.col("previous")[VERSION])
+        return cls(table, keys, materialize(null_safe_join(latest, previous, keys, "left").where(wins)))
 
-    def commit(self, rows: DataFrame) -> None:
-        """Make ``rows`` the only rows of the keys, rewriting just their buckets."""
-        self.target.overwrite(self._matching("anti").unionByName(rows), self.buckets)
+    def merged(self) -> DataFrame:
+        """The table's rows as they will be after the commit."""
+        kept = null_safe_join(self.table.read(), self.changes.select(*self.keys), self.keys, "anti")
+        return kept.unionByName(self.changes.drop("previous"))
 
-    def _matching(self, how: str) -> DataFrame:
-        return self._salting.join(self.target.read(self.buckets), self.keys, how, null_safe=True)
+    def touched(self, column: str) -> DataFrame:
+        """The values that a recalled column has, or had, in the changed rows. They may repeat."""
+        replaced = self.changes.where(F.isnotnull("previous")).select(f"previous.{column}")
+        return self.changes.select(column).union(replaced)
 
-    @cached_property
-    def _salting(self) -> Salting:
-        return Salting.for_lookup(self.target.read(self.buckets), self.keys, self.keys.columns)
+    def commit(self) -> None:
+        """Store the changes."""
+        if not self.changes.isEmpty():
+            self.table.replace(self.changes.select(*self.keys), self.changes.drop("previous"))
 
 
 @dataclass(frozen=True)
 class DerivedTable:
     """A table whose rows follow, key by key, from the set of all input rows that ever arrived for that key.
 
-    Both tables have the same key. The order of arrival doesn't matter, and adding rows again changes nothing.
+    The order of arrival doesn't matter, and adding rows again changes nothing.
     """
 
-    inputs: KeyedTable
-    outputs: KeyedTable
+    inputs: Table
+    outputs: Table
+    key: str
     derive: Callable[[DataFrame], DataFrame]
 
     def add(self, rows: DataFrame) -> None:
-        """Store more input rows and derive their keys anew, which corrects or withdraws what was stored for them."""
-        keys = rows.select(self.inputs.key)
-        known = self.inputs.edit(keys)
-        current = materialize(known.stored().unionByName(rows).distinct())
-        run_together(
-            rows.sparkSession,
-            lambda: known.commit(current),
-            lambda: self.outputs.edit(keys).commit(self.derive(current)),
-        )
+        """Store the rows that are new and derive their keys anew, which corrects or withdraws what was stored."""
+        rows = materialize(rows.distinct())
+        known = materialize(rows_of_keys(self.inputs.read(), rows.select(self.key).distinct()))
+        new = materialize(null_safe_join(rows, known, rows.columns, "anti"))
+        if not new.isEmpty():
+            keys = new.select(self.key).distinct()
+            self.outputs.replace(keys, self.derive(rows_of_keys(known, keys).unionByName(new)))
+            self.inputs.append(new)

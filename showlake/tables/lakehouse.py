@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from showlake.scratch import at_scope_end, new_folder
-from showlake.tables.catalog import Schema
+from showlake.tables.catalog import MissingTable, Schema, Table
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -27,15 +27,37 @@ class Lakehouse:
         return self.bronze.spark
 
     @classmethod
-    def named(cls, spark: SparkSession, prefix: str, root: str | None = None) -> Lakehouse:
-        """The schemas ``<prefix>_bronze``, ``<prefix>_silver`` and ``<prefix>_gold``, stored under ``root``."""
+    def named(cls, spark: SparkSession, prefix: str | None, root: str | None = None) -> Lakehouse:
+        """The schemas ``<prefix>_bronze``, ``<prefix>_silver`` and ``<prefix>_gold``, stored under ``root``.
+
+        The names matter only to Spark SQL, and to find a lakehouse that lies in the warehouse rather than under a
+        root. Without a prefix, an unused one is chosen.
+        """
+        prefix = prefix or f"lake_{uuid.uuid4().hex}"
         return cls(*(Schema(spark, f"{prefix}_{layer}", root and f"{root}/{layer}") for layer in LAYERS))
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str | None, prefix: str | None = None) -> Lakehouse:
+        """The lakehouse that an earlier application stored, with all its tables entered in the catalog.
+
+        No data is read or written. Raises ``MissingTable`` if nothing is stored there.
+        """
+        house = cls.named(spark, prefix, root)
+        tables = house.tables()
+        if not tables:
+            raise MissingTable(f"No table is stored in {house.bronze.folder()} or the schemas beside it")
+        for table in tables:
+            table.register()
+        return house
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lakehouse:
         """New, empty schemas in the shared working folder, for a job that is given no target."""
-        prefix = f"scratch_{uuid.uuid4().hex}"
-        house = cls.named(spark, prefix, new_folder(spark, "tables"))
+        house = cls.named(spark, None, new_folder(spark, "tables"))
         for layer in LAYERS:
-            at_scope_end(partial(spark.sql, f"DROP SCHEMA IF EXISTS {prefix}_{layer} CASCADE"))
+            at_scope_end(partial(spark.sql, f"DROP SCHEMA IF EXISTS {getattr(house, layer).name} CASCADE"))
         return house
+
+    def tables(self) -> list[Table]:
+        """All tables that are stored in the three schemas."""
+        return [table for layer in LAYERS for table in getattr(self, layer).tables()]

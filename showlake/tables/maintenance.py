@@ -6,12 +6,11 @@ import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from showlake.filesystem import folder_bytes
 from showlake.operators.layout import ZCurve, cluster_by
-from showlake.tables.catalog import Table
+from showlake.tables.catalog import Table, require
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
@@ -23,19 +22,19 @@ PARTITIONS_PER_JOB = 64
 
 
 def with_file_path(table: Table) -> DataFrame:
-    """The table's rows, each with the ``file_path`` that holds it."""
+    """The rows of a table without pending replacements, each with the ``file_path`` that holds it."""
     return table.read().select("*", "_metadata.file_path")
 
 
 def compact(table: Table, keys: Sequence[str], target_file_bytes: int = TARGET_FILE_BYTES) -> Table:
     """Rewrite a table into files of about the target size that each hold one range of ``keys``.
 
-    The partitioning stays, and no partition gains files. The old files are read until the new ones are
-    complete, so a stop at any point loses nothing.
+    The partitioning stays, no partition gains files, and replaced rows are gone for good. The old files are read
+    until the new ones are complete, so a stop at any point loses nothing.
     """
     quotas = _file_quotas(table, target_file_bytes)
     if table.partition_by is None:
-        return table.overwrite(cluster_by(table.read(), keys, files=quotas.get(None)), "strict")
+        return table.rewrite(cluster_by(table.read(), keys, files=quotas.get(None)))
 
     partition = F.col(table.partition_by)
     if small := [value for value, files in quotas.items() if files == 1]:
@@ -50,6 +49,13 @@ def compact(table: Table, keys: Sequence[str], target_file_bytes: int = TARGET_F
     return table
 
 
+def drop_empty_partitions(table: Table) -> None:
+    """Let go of the partitions in which every row has been replaced or deleted."""
+    filled = {row[0] for row in table.read().select(table.partition_by).distinct().collect()}
+    if empty := table.partitions() - filled:
+        table.replace_partitions(table.read().limit(0), empty)
+
+
 def z_order(table: Table, columns: Sequence[str], target_file_bytes: int = TARGET_FILE_BYTES) -> ZCurve:
     """Rewrite an unpartitioned table in Z-order over whole-number columns, and return the curve that it follows.
 
@@ -57,23 +63,24 @@ def z_order(table: Table, columns: Sequence[str], target_file_bytes: int = TARGE
     """
     if table.partition_by is not None:
         raise ValueError(f"{table.full_name} is partitioned; compact it instead")
-    table_bytes = sum(_size(table, paths) for paths in table.files().values())
+    table_bytes = sum(size for _, _, size, _ in _stored_sizes(table))
     files = max(2 ** len(columns), math.ceil(table_bytes / target_file_bytes))
     curve = ZCurve.exact(table.read(), columns)
-    table.overwrite(curve.arrange(table.read(), files), "strict")
+    table.rewrite(curve.arrange(table.read(), files))
     return curve
 
 
 def _file_quotas(table: Table, target_file_bytes: int) -> dict[int | None, int]:
     """Per partition value (``None`` if unpartitioned), the files it needs, but no more than it has."""
-    files = table.files()
-
-    def quota(paths: list[str], rows: int) -> int:
-        return min(len(paths), math.ceil(max(_size(table, paths) / target_file_bytes, rows / MAX_FILE_ROWS)))
-
-    row_counts = table.read().groupBy(table.partition_by or F.lit(None)).count().collect()
-    return {value: quota(files[value], rows) for value, rows in row_counts}
-
-
-def _size(table: Table, partition_files: list[str]) -> int:
-    return folder_bytes(table.spark, partition_files[0].rpartition("/")[0])
+    return {
+        value: min(files, math.ceil(max(size / target_file_bytes, rows / MAX_FILE_ROWS)))
+        for value, files, size, rows in _stored_sizes(table)
+    }
+
+
+def _stored_sizes(table: Table) -> list[Row]:
+    """Each partition value with its files, bytes and rows. No column is read."""
+    require([table])
+    partition = (F.col(table.partition_by) if table.partition_by else F.lit(None)).alias("value")
+    files = table.current().stored_rows().groupBy(partition, "_metadata.file_path", "_metadata.file_size").count()
+    return files.groupBy("value").agg(F.count("*"), F.sum("file_size"), F.sum("count")).collect()

@@ -7,13 +7,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Settings under which tiny tables take the routes meant for huge ones: no broadcasts, salted keys, many buckets.
+# Settings under which tiny tables take the routes meant for huge ones: no broadcasts, salted keys, early roll-ups.
 LARGE_DATA_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.showlake.sliceRows": "5",
-    "spark.showlake.buckets": "4",
-    "spark.showlake.stripeBits": "2",
+    "spark.showlake.maxParts": "3",
 }
 
 

@@ -1,27 +1,54 @@
-"""Incremental jobs can be repeated, survive a stop, and leave alone what a batch doesn't touch."""
+"""Incremental jobs update the tables of the stages, can be repeated, survive a stop, and write what a batch changes."""
+
+import json
+from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
-from showlake.incremental import fact_years, merges
+from showlake.cli import main
+from showlake.incremental import batches, fact_years, merges, purge
 from showlake.incremental.seasons import SeasonCounter
-from showlake.plans.cleaning import clean_cast, clean_shows, flatten_episodes
-from showlake.plans.fact import FACT_COLUMNS, ShowBundles, fact_table
-from showlake.sources.delivered import read_table, read_tables, split_at
+from showlake.plans.bronze import bronze_table
+from showlake.plans.fact import FACT_COLUMNS, fact_table
+from showlake.plans.gold import GENRES, SEASONS, run_gold
+from showlake.plans.refresh import build_from_records, run_refresh, run_silver_from_bronze
+from showlake.plans.reports import stored_report
+from showlake.plans.silver import run_silver, silver_table, store_entity
+from showlake.session import run_together
+from showlake.sources.delivered import read_records, read_table, read_tables, split_at
+from showlake.sources.landing import read_landing_folder, stream_landing_folder
 from showlake.specifications import specification
-from showlake.tables.keyed import Edit, LatestVersions
-from tests.support.catalogues import credit, day, episode, landed, show, write_catalogue
+from showlake.streaming.landing import lakehouse_upkeep
+from showlake.tables.catalog import BatchId, MissingTable, Table
+from showlake.tables.keyed import VERSION, Upsert
+from showlake.tables.lakehouse import Lakehouse
+from tests.support.catalogues import arrow_table, credit, day, episode, landed, show, write_catalogue
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.failures import Stop, stop_at
+from tests.support.lakes import contents, stored_bytes
 
 
 def test_repeated_and_outdated_batches_change_no_episode(spark, awkward_data, house, as_if_large):
     merges.episodes_upsert(spark, awkward_data, house)
-    table = merges.episodes_by_id(house)
-    earlier, batch = split_at(flatten_episodes(read_table(spark, awkward_data, "raw_episodes")), day(151))
-    for versions in (batch, earlier):
-        assert_same_rows(merges.preview_upsert(table, versions).select("action").distinct(), [("unchanged",)])
-        table.upsert(versions)
-    assert_matches_sql(table.read().drop("ingest_time"), awkward_data, specification("silver_episodes"))
+    earlier, batch = split_at(read_table(spark, awkward_data, "raw_episodes"), day(151))
+    for episodes in (batch, earlier):
+        assert_same_rows(merges.upsert_episodes(house, episodes).select("action").distinct(), [("unchanged",)])
+    stored = silver_table(house, "episodes").read().drop(VERSION)
+    assert_matches_sql(stored, awkward_data, specification("silver_episodes"))
+
+
+def test_a_batch_of_scattered_ids_writes_a_small_part_of_the_table(spark, medium_data, house):
+    episodes = read_table(spark, medium_data, "raw_episodes")
+    table = store_entity(episodes, house, "episodes")
+    size, rows = stored_bytes(table), table.read().count()
+    corrections = {"runtime": F.lit(-7).cast("bigint"), "ingest_time": F.col("ingest_time") + F.expr("INTERVAL 1 YEAR")}
+    batch = episodes.where(F.pmod(F.hash("id"), F.lit(100)) == 0).withColumns(corrections)
+
+    merges.upsert_episodes(house, batch)
+    assert stored_bytes(table) - size < 0.05 * size
+    assert table.read().count() == rows
+    assert_same_rows(table.read().where("runtime = -7").select("episode_id"), batch.select("id").distinct())
 
 
 def test_only_the_latest_readable_file_replaces_a_show(spark, house, tmp_path):
@@ -37,48 +64,146 @@ def test_only_the_latest_readable_file_replaces_a_show(spark, house, tmp_path):
     expected = [(1, 11, 2), (2, 20, None), (None, 40, None)]
 
     merges.episodes_replace_from_landing(spark, data, house)
-    table = merges.episodes_by_show(house)
+    table = silver_table(house, "episodes")
     assert_same_rows(table.read().select("show_id", "episode_id", "season"), expected)
-    merges.replace_shows(table, read_table(spark, data, "landing_files"))
+    merges.replace_shows(house, read_table(spark, data, "landing_files"))
     assert_same_rows(table.read().select("show_id", "episode_id", "season"), expected)
 
 
-def test_a_fact_refresh_replaces_only_the_years_it_touches_and_can_be_repeated(spark, house, tmp_path):
+def test_a_fact_refresh_after_the_silver_stage_replaces_only_the_years_it_touches(spark, house, tmp_path):
     others = {"raw_shows": [show(1, genres=["Drama", "Comedy"])], "raw_cast": [credit(1, 5, name="Bo")]}
     earlier = [episode(key, 1, airdate=f"{2000 + key}-01-01") for key in (1, 2, 3)]
-    batch = [episode(2, 1, 180, airdate="2003-05-05"), episode(4, 1, 180, airdate="TBA")]
-    fact_years.fact_partition_refresh(spark, write_catalogue(tmp_path / "old", raw_episodes=earlier, **others), house)
-    (untouched,) = (path for path in fact_table(house).read().inputFiles() if "=2001" in path)
-
-    data = write_catalogue(tmp_path / "new", raw_episodes=earlier + batch, **others)
+    later = [episode(2, 1, 180, airdate="2003-05-05"), episode(4, 1, 180, airdate="TBA")]
+    data = write_catalogue(tmp_path, raw_episodes=earlier + later, **others)
     shows, episodes, cast = read_tables(spark, data, "raw_shows", "raw_episodes", "raw_cast")
-    _, versions = split_at(flatten_episodes(episodes), day(180))
-    bundles = ShowBundles.of(clean_shows(shows), clean_cast(cast))
-    with stop_at(LatestVersions, "upsert"), pytest.raises(Stop):
-        fact_years.refresh_fact(house, versions, bundles)
-    assert_same_rows(fact_years.refresh_fact(house, versions, bundles), [(2002, 0, 2), (2003, 2, 0), (9999, 2, 0)])
-    assert fact_years.refresh_fact(house, versions, bundles).isEmpty()
+    old, batch = split_at(episodes, day(180))
+    with pytest.raises(MissingTable, match="silver_episodes"):
+        fact_years.refresh_fact(house, batch)
+
+    run_silver(shows, old, cast, house)
+    (untouched,) = (path for path in fact_table(house).read().inputFiles() if "=2001" in path)
+    with stop_at(Upsert, "commit"), pytest.raises(Stop):
+        fact_years.refresh_fact(house, batch)
+    assert_same_rows(fact_years.refresh_fact(house, batch), [(2002, 0, 2), (2003, 2, 0), (9999, 2, 0)])
+    assert fact_years.refresh_fact(house, batch).isEmpty()
 
     assert_matches_sql(fact_table(house).read().select(*FACT_COLUMNS), data, specification("fact_show_data"))
     assert fact_table(house).partitions() == {2001, 2003, 9999}
     assert untouched in fact_table(house).read().inputFiles()
 
 
-@pytest.mark.parametrize("failing_write", [(Edit, "commit"), (LatestVersions, "upsert")])
+@pytest.mark.parametrize("failing_write", [(Table, "replace"), (Upsert, "commit")])
 def test_a_load_that_stopped_halfway_counts_once_when_applied_again(spark, house, failing_write):
     def load(*rows):
-        placements = [(key, show_id, season, day(on)) for key, show_id, season, on in rows]
-        return spark.createDataFrame(placements, "episode_id long, show_id long, season long, ingest_time timestamp")
+        episodes = [episode(key, show_id, on, season=season) for key, show_id, season, on in rows]
+        return spark.createDataFrame(arrow_table("raw_episodes", episodes))
 
-    counter, moves = SeasonCounter(house), load((1, None, None, 5), (2, 7, 9, 0), (3, 7, 2, 5))
-    counter.apply(load((1, 7, 1, 1), (2, 7, 2, 1)), load_id=10)
+    counter, numbered = SeasonCounter(house), partial(BatchId, "loads")
+    first, moves = load((1, 7, 1, 1), (2, 7, 2, 1)), load((1, None, None, 5), (2, 7, 9, 0), (3, 7, 2, 5))
+    counter.apply(first, numbered(10))
     with stop_at(*failing_write), pytest.raises(Stop):
-        counter.apply(moves, load_id=20)
-    counter.apply(moves, load_id=20)
-    counter.apply(load((4, 7, 1, 1)), load_id=10)
+        counter.apply(moves, numbered(20))
+    counter.apply(moves, numbered(20))
+    counter.apply(first, numbered(10))
+    with pytest.raises(ValueError, match="a later load"):
+        counter.apply(load((4, 7, 1, 1)), numbered(15))
 
-    assert_same_rows(counter.counts.read(), [(None, None, 1, 1), (7, 2, 2, 1)])
-    logged = counter.changes().where("load_id = 20").drop("load_id")
+    assert_same_rows(SEASONS.table(house).read(), [(None, None, 1, 1), (7, 2, 2, 1)])
+    logged = counter.log.read().where("load_id = 20").drop("load_id")
     assert_same_rows(logged, [(7, 1, 1, 0), (7, 2, 1, 2), (None, None, 0, 1)])
-    with pytest.raises(ValueError, match="after load 20"):
-        counter.apply(moves, load_id=15)
+
+
+def test_a_batch_that_stops_at_each_step_and_is_applied_again_ends_like_a_reload(spark, awkward_data, house):
+    records, reloaded = read_records(spark, awkward_data), Lakehouse.scratch(spark)
+    old, new = ({entity: split_at(rows, day(151))[side] for entity, rows in records.items()} for side in (0, 1))
+    run_together(spark, partial(build_from_records, old, house), partial(build_from_records, records, reloaded))
+    apply = partial(batches.apply_batch, house, new, BatchId("June"))
+
+    for step in ((batches, "correct_people"), (Upsert, "commit"), (Table, "append", 3)):
+        with stop_at(*step), pytest.raises(Stop):
+            apply()
+    apply()
+    apply()
+    assert_same_rows(contents(house), contents(reloaded))
+    assert all("airdate_year=" in path for path in fact_table(house).current().stored_rows().inputFiles())
+
+
+def test_a_batch_rewrites_only_the_fact_rows_of_its_shows(spark, tmp_path):
+    stored = {"raw_shows": [show(1), show(2)], "raw_episodes": [episode(key, key, name="old") for key in (1, 2)]}
+    house = Lakehouse.named(spark, None, str(tmp_path / "lake"))
+    build_from_records(read_records(spark, write_catalogue(tmp_path / "old", **stored)), house)
+    batch = write_catalogue(tmp_path / "new", raw_episodes=[episode(2, 2, 1, name="new")])
+
+    main(["apply", "--root", str(tmp_path / "lake"), "--data", batch, "--batch", "Tuesday"], spark)
+    written = fact_table(house).current().stored_rows().select("show_id", "episode_name")
+    assert_same_rows(written, [(1, "old"), (2, "old"), (2, "new")])
+    main(["compact", "--root", str(tmp_path / "lake")], spark)
+    written = fact_table(house).current().stored_rows().select("show_id", "episode_name")
+    assert_same_rows(written, [(1, "old"), (2, "new")])
+
+
+def test_a_missing_table_fails_a_batch_or_a_purge_before_anything_is_written(spark, awkward_data, house):
+    records = read_records(spark, awkward_data)
+    table = bronze_table(house, "cast").overwrite(records["cast"])
+    for job in (partial(batches.apply_batch, records=records, batch=BatchId("first")), purge.purge_unlisted):
+        with pytest.raises(MissingTable, match=f"bronze_shows.*{GENRES.name}"):
+            job(house)
+    assert [stored.name for stored in house.tables()] == [table.name] and len(table.copies()) == 1
+
+
+def test_a_purge_that_stops_is_completed_by_the_next_and_then_changes_nothing(spark, house, tmp_path):
+    kept = {
+        "raw_shows": [show(1, genres=["Drama"])],
+        "raw_episodes": [episode(1, 1, airdate="2001-01-01", runtime=30), episode(2, None, airdate="2001-01-01")],
+        "raw_cast": [credit(1, 5, name="Bo"), credit(None, 6, name="Ana")],
+    }
+    leftovers = {
+        "raw_episodes": [episode(1, 9, 5, airdate="1999-01-01"), episode(3, 9, airdate="1999-01-01")],
+        "raw_cast": [credit(9, 5, name="Bo"), credit(8, 7, name="Cy"), credit(9, 7, name="Cy")],
+    }
+    everything = {name: rows + leftovers.get(name, []) for name, rows in kept.items()}
+    clean = Lakehouse.scratch(spark)
+    run_together(
+        spark,
+        partial(build_from_records, read_records(spark, write_catalogue(tmp_path / "all", **everything)), house),
+        partial(build_from_records, read_records(spark, write_catalogue(tmp_path / "kept", **kept)), clean),
+    )
+
+    for step in ((purge, "drop_empty_partitions"), (Table, "delete", 3)):
+        with stop_at(*step), pytest.raises(Stop):
+            purge.purge_unlisted(house)
+    purge.purge_unlisted(house)
+    assert purge.purge_unlisted(house).isEmpty()
+    assert_same_rows(contents(house), contents(clean))
+    assert fact_table(house).partitions() == {2001}
+
+
+def test_a_refresh_a_stream_an_upsert_and_gold_on_one_lakehouse_report_like_a_reload(spark, house, tmp_path):
+    def land(files):
+        for path, records in files.items():
+            (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+            (tmp_path / path).write_text(json.dumps(records))
+
+    def aired(key, season, runtime):
+        return {"id": key, "season": season, "runtime": runtime, "airdate": f"{2000 + season}-01-01"}
+
+    land({"raw/shows/shows_0.json": [{"id": 1, "name": "Tide"}], "raw/cast/show_1_cast.json": [{"person": {"id": 5}}]})
+    land({"raw/episodes/show_1_episodes.json": [aired(1, 1, 30), aired(2, 1, 50)]})
+    run_refresh(read_landing_folder(spark, str(tmp_path)), house)
+
+    land({"raw/shows/shows_1.json": [{"id": 2, "name": "Ember", "genres": ["Drama"]}]})
+    land({"raw/episodes/show_2_episodes.json": [aired(2, 2, 45), aired(3, 1, 20)]})
+    lakehouse_upkeep(stream_landing_folder(spark, str(tmp_path), files_per_batch=9), house).catch_up()
+    reloaded = Lakehouse.scratch(spark)
+    run_refresh(read_landing_folder(spark, str(tmp_path)), reloaded)
+    assert_same_rows(contents(house), contents(reloaded))
+
+    much_later = 365 * 100
+    rows = [episode(3, 2, much_later, season=2, runtime=90), episode(1, 2, season=7), episode(4, 1, season=1)]
+    corrections = spark.createDataFrame(arrow_table("raw_episodes", rows))
+    merges.upsert_episodes(house, corrections)
+    bronze_table(reloaded, "episodes").append(corrections, "merge")
+    run_silver_from_bronze(reloaded)
+    run_together(spark, partial(run_gold, house), partial(run_gold, reloaded))
+    assert_same_rows(stored_report(house, "show_totals"), [(1, "Tide", 2, 30.0), (2, "Ember", 2, 67.5)])
+    assert_same_rows(stored_report(house, "season_windows"), stored_report(reloaded, "season_windows"))

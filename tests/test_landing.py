@@ -1,17 +1,16 @@
 """Reading and writing landed JSON. All file bodies here, the corrupted ones included, are made up for the tests."""
 
 import json
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from showlake.filesystem import current_edition, new_edition
+from showlake.filesystem import publishing
 from showlake.plans import exports
 from showlake.plans.bronze import bronze_episodes, bronze_shows, bronze_table, parse_entity
 from showlake.plans.cleaning import listed_shows
 from showlake.plans.refresh import run_refresh
-from showlake.quality.files import landing_contract_check, landing_quarantine, landing_schema_inference
+from showlake.quality.files import classify_files, landing_contract_check, landing_quarantine, landing_schema_inference
 from showlake.sources.delivered import read_table, read_tables
 from showlake.sources.landing import read_landing_folder
 from showlake.sources.schemas import PER_SHOW_ENTITIES, RECORD_SCHEMAS
@@ -19,6 +18,7 @@ from showlake.specifications import specification
 from tests.support.catalogues import episode, landed, show, write_catalogue
 from tests.support.compare import assert_same_rows, sql_rows
 from tests.support.failures import Stop
+from tests.support.lakes import local
 from tests.support.plans import plan_of
 
 EPISODE_FILE = "raw/episodes/show_4_episodes.json"
@@ -70,6 +70,8 @@ def test_the_last_of_a_repeated_field_is_checked_and_inferred(spark, tmp_path):
 
 def test_unloadable_files_are_kept_whole_in_the_quarantine(spark, house, tmp_path):
     verdicts = {" \n": "blank", "[{},]": "malformed", "[{}] []": "malformed", "[{}, null]": "not_records", "[]": "ok"}
+    verdicts |= dict.fromkeys(['[], "a": 1', "[], []", "[{'id': 1}]", '[{"id": NaN}]', "[{}]]"], "malformed")
+    verdicts |= dict.fromkeys(["null", '""', '{"id": 1}', "[[{}]]"], "not_records")
     files = {f"raw/cast/show_{number}_cast.json": body for number, body in enumerate(verdicts)}
     landing_quarantine(spark, landing(tmp_path, {**files, "raw/logs/run.txt": "done"}), house)
     stored = house.bronze.table("landing_quarantine").read().select("file_path", "body", "verdict")
@@ -79,7 +81,68 @@ def test_unloadable_files_are_kept_whole_in_the_quarantine(spark, house, tmp_pat
 def test_the_entity_filter_reaches_the_scan_and_a_body_is_parsed_once(spark, tiny_data):
     plan = plan_of(parse_entity(read_table(spark, tiny_data, "landing_files"), "cast"))
     assert "StringStartsWith(file_path,raw/cast/)" in plan
-    assert plan.count("parseJson") == 1 and "Exchange" not in plan
+    assert sum("from_json" in step for step in plan.splitlines()) == 1 and "Exchange" not in plan
+
+
+def test_valid_files_of_extreme_size_and_depth_give_their_rows(spark, tmp_path):
+    deep = "[" * 30_000 + '"]"' + "]" * 30_000
+    extremes = {
+        1: f'"summary": "{"x" * 21_000_000}"',
+        2: f'"extra": {deep}, "summary": "after"',
+        3: '"summary": ' + '{"a":' * 1_100 + "1" + "}" * 1_100,
+        4: f'"runtime": {"9" * 2_000}',
+        5: '"extra": ' + deep.replace('"]"', "1 2"),
+    }
+    bodies = {key: '[{"id": 1, ' + text + '}, {"id": 2}]' for key, text in extremes.items()}
+    data = landing(tmp_path, {f"raw/episodes/show_{key}_episodes.json": body for key, body in bodies.items()})
+    per_file = bronze_episodes(spark, data).groupBy("show_id")
+    rows = per_file.agg(F.sum("id"), F.max(F.length("summary")), F.max("runtime"))
+    assert_same_rows(rows, [(1, 3, 21_000_000, None), (2, 3, 5, None), (3, 3, None, None), (4, 3, None, None)])
+    refused = landing_quarantine(spark, data).where("verdict != 'ok'")
+    assert_same_rows(refused.select("show_id", "verdict"), [(5, "malformed")])
+
+
+def test_long_numbers_are_typed_as_they_are_written(spark, tmp_path):
+    key = "x:" + "1" * 30
+    body = f'[{{"id": {"7" * 40}, "season": 100000000000000000001.0, "{key}": -1e400}}]'
+    data = landing(tmp_path, {EPISODE_FILE: body})
+    problems = landing_contract_check(spark, data).where("problem = 'type_mismatch'")
+    assert_same_rows(problems.select("field_name"), [("season",)])
+    inferred = landing_schema_inference(spark, data).select("field_path", "inferred_type")
+    assert_same_rows(inferred, [("id", "bigint"), ("season", "double"), (key, "double")])
+
+
+def test_an_object_that_has_a_path_in_two_ways_counts_once(spark, tmp_path):
+    data = landing(tmp_path, {EPISODE_FILE: [{"c.d": 1, "c": {"d": 2.5}}, {"c": {"d": None}}]})
+    inferred = landing_schema_inference(spark, data).drop("entity")
+    assert_same_rows(inferred, [("c", "struct", 2, 0), ("c.d", "double", 2, 1)])
+
+
+def test_a_folder_gives_its_empty_and_underscored_files_too(spark, tmp_path):
+    bodies = {"show_1_cast.json": "", "_show_2_cast.json": "[{}]", "late/show_3_cast.json": "[]", ".upload": "["}
+    (tmp_path / "raw/cast/late").mkdir(parents=True)
+    for name, body in bodies.items():
+        (tmp_path / "raw/cast" / name).write_text(body)
+    verdicts = classify_files(read_landing_folder(spark, str(tmp_path))).select("show_id", "verdict", "record_count")
+    assert_same_rows(verdicts, [(1, "blank", None), (2, "ok", 1), (3, "ok", 0)])
+
+
+def test_loading_one_entity_from_a_folder_opens_no_file_of_another(spark, tmp_path):
+    paths = {entity: tmp_path / f"raw/{entity}/show_1_{entity}.json" for entity in PER_SHOW_ENTITIES}
+    for path in paths.values():
+        path.parent.mkdir(parents=True)
+        path.write_text("[{}]")
+    files = read_landing_folder(spark, str(tmp_path))
+    paths["episodes"].unlink()
+    assert parse_entity(files, "cast").count() == 1
+
+
+def test_large_files_of_a_folder_keep_their_own_bodies(spark, tmp_path):
+    (tmp_path / "raw/cast").mkdir(parents=True)
+    for key in range(40):
+        (tmp_path / f"raw/cast/show_{key}_cast.json").write_text(json.dumps([{"person": {"id": key}}]) + " " * 400_000)
+    loaded = parse_entity(read_landing_folder(spark, str(tmp_path)), "cast")
+    assert_same_rows(loaded.select("show_id", "person.id"), [(key, key) for key in range(40)])
 
 
 def test_landed_files_read_back_as_the_rows_written(spark, awkward_data, tmp_path):
@@ -95,7 +158,7 @@ def test_landed_files_read_back_as_the_rows_written(spark, awkward_data, tmp_pat
 def test_a_landed_folder_feeds_the_bronze_stage(spark, tiny_data, tmp_path):
     root = str(tmp_path / "landing zone")
     exports.land_show_files(spark, tiny_data, root)
-    loaded = parse_entity(read_landing_folder(spark, current_edition(spark, root)), "cast")
+    loaded = parse_entity(read_landing_folder(spark, root), "cast")
     shows, cast = read_tables(spark, tiny_data, "raw_shows", "raw_cast")
     expected = cast.join(listed_shows(shows), "show_id", "semi").drop("ingest_time")
     named = expected.withColumn("ingest_file_name", F.format_string("raw/cast/show_%d_cast.json", "show_id"))
@@ -112,27 +175,39 @@ def test_a_large_show_takes_several_files_even_if_its_rows_are_copies(spark, tmp
     assert sum(sizes.values()) == 200 and max(sizes.values()) < 40
 
 
-@pytest.mark.parametrize("export", [exports.land_show_files, exports.show_documents_export])
-def test_a_rerun_replaces_an_export_and_spares_other_files(spark, tmp_path, export):
+@pytest.mark.parametrize(
+    ("export", "folder"), [(exports.land_show_files, "raw/episodes"), (exports.show_documents_export, "documents")]
+)
+def test_a_rerun_replaces_an_export_and_spares_other_files(spark, tmp_path, export, folder):
     root = tmp_path / "export"
     root.mkdir()
     (root / "notes.txt").write_text("kept")
     for key in (1, 2):
-        result = export(spark, write_catalogue(tmp_path / f"delivery_{key}", raw_shows=[show(key)]), str(root))
-        assert {row.show_id for row in result.collect()} == {key}
+        data = write_catalogue(tmp_path / f"delivery_{key}", raw_shows=[show(key)], raw_episodes=[episode(key, key)])
+        assert {row.show_id for row in export(spark, data, str(root)).collect()} == {key}
+    whole_root = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.json").json(str(root))
+    for plain_read in (spark.read.json(str(root / folder)), whole_root):
+        assert_same_rows(plain_read.select("id"), [(2,)])
     assert (root / "notes.txt").read_text() == "kept"
 
 
 def test_a_failed_export_never_becomes_current(spark, tmp_path):
-    root = str(tmp_path / "export")
-    with pytest.raises(FileNotFoundError):
-        current_edition(spark, root)
-    with new_edition(spark, root) as complete:
-        Path(complete).mkdir(parents=True)
-    with pytest.raises(Stop), new_edition(spark, root) as unfinished:
-        Path(unfinished).mkdir()
-        raise Stop
-    assert current_edition(spark, root) == complete
+    def export(name):
+        with publishing(spark, str(tmp_path), ["out"]) as staging:
+            (local(staging) / "out" / name).mkdir(parents=True)
+            if name == "failed":
+                raise Stop
+
+    export("complete")
+    with pytest.raises(Stop):
+        export("failed")
+    assert [path.name for path in tmp_path.rglob("[a-z]*") if path.is_dir()] == ["out", "complete"]
+
+
+def test_an_export_never_takes_over_a_folder_of_somebody_else(spark, tmp_path):
+    (tmp_path / "documents").mkdir()
+    with pytest.raises(FileExistsError):
+        exports.show_documents_export(spark, write_catalogue(tmp_path / "delivery"), str(tmp_path))
 
 
 @pytest.mark.parametrize("catalogue", ["tiny_data", "awkward_data"])

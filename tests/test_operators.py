@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from showlake.operators import skew
 from showlake.operators.components import connected_components
 from showlake.operators.dedupe import latest_per_key, most_frequent
 from showlake.operators.layout import ZCurve, cluster_by
@@ -76,6 +77,12 @@ def test_ranks_equal_those_of_a_plain_window(skewed, within, dense):
         assert_same_rows(with_rank(skewed, column, "rank", dense=dense, within=within), skewed.select("*", plain))
 
 
+def test_ranked_rows_are_not_shuffled_when_their_values_are_few(spark, skewed):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        plan = plan_of(with_rank(materialize(spark.range(100_000).withColumn("size", F.col("id") % 5)), "size", "rank"))
+    assert "BroadcastHashJoin" in plan and "partitioning" not in plan and "SinglePartition" not in plan
+
+
 def test_extreme_numbers_keep_their_own_ranks(spark):
     numbers = [2**63 - 1, 2**63 - 2, 1, 0, -1, 1 - 2**63, -(2**63), None]
     ranked = with_rank(spark.createDataFrame(zip(numbers), "number bigint"), "number", "rank")
@@ -144,6 +151,15 @@ def test_a_hot_key_is_spread_over_the_tasks(skewed, lookup, many_tasks):
     assert largest_task_share(cluster_by(skewed, ["key"])) < 0.2
 
 
+def test_all_hot_keys_are_split_even_if_they_are_too_many_to_broadcast(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_HOT_KEYS", 3)
+    rows = spark.range(4_000).withColumn("key", F.col("id") % 40)
+    slices = skew.Salting.measure(rows, ["key"], slice_rows=25).scatter(rows)
+    assert "Broadcast" not in plan_of(slices)
+    per_key = slices.groupBy("key").agg(F.count_distinct(skew.SALT), F.count("*"))
+    assert_same_rows(per_key, [(key, 4, 100) for key in range(40)])
+
+
 def test_a_small_lookup_is_broadcast_and_nothing_is_shuffled(spark, skewed, lookup):
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
         plan = plan_of(skew_join(skewed, lookup, ["key"], "left"))
@@ -151,7 +167,7 @@ def test_a_small_lookup_is_broadcast_and_nothing_is_shuffled(spark, skewed, look
 
 
 def test_bundles_stay_small_and_lose_nothing(skewed):
-    bundles = bundle(skewed, "key", "items", size=20)
+    bundles = bundle(skewed, ["key"], "items", size=20)
     assert bundles.select(F.max(F.size("items"))).first()[0] < 40
     assert_same_rows(bundles.select("key", F.inline("items")).select(*skewed.columns), skewed)
 

@@ -1,5 +1,10 @@
 """What the stages leave in storage: layout, reruns, restarts, and the command line on top of them."""
 
+import os
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,24 +13,21 @@ from showlake.jobs import JOBS
 from showlake.operators.schema_rules import SchemaViolation
 from showlake.plans import fact, gold, refresh, reports, silver
 from showlake.plans.evolution import cast_schema_evolution
+from showlake.plans.inventory import layer_tables
 from showlake.plans.layouts import seasons_zorder_layout
 from showlake.quality.values import episode_quality_gate
 from showlake.sources.delivered import read_table
 from showlake.specifications import expand, specification
 from showlake.tables.lakehouse import Lakehouse
+from showlake.tables.maintenance import with_file_path
 from tests.support.catalogues import credit, episode, write_catalogue
-from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.failures import Stop, stop_at
+from tests.support.lakes import contents
 from tests.support.plans import assert_clustered, nulls_first, plan_of
 from tests.support.settings import overridden
 
 
-def contents(house):
-    """The rows of all eleven tables, without their audit times."""
-    tables = (table for _, table in refresh.layer_tables(house))
-    return [(table.name, row) for table in tables for row in rows_of(table.read().drop("ingest_time", "_created_at"))]
-
-
 @pytest.fixture(scope="module")
 def refreshed(spark, awkward_data, tmp_path_factory):
     root = str(tmp_path_factory.mktemp("lake"))
@@ -45,7 +47,7 @@ def test_a_restart_skips_the_finished_stage_and_ends_like_an_unbroken_run(spark,
     with stop_at(silver, "store_fact"), pytest.raises(Stop):
         refresh.run_refresh(files, house, "nightly")
     assert refresh.finished_stages(house, "nightly") == {"bronze"}
-    assert [table.exists() for _, table in refresh.layer_tables(house)] == [True] * 6 + [False] * 5
+    assert [table.exists() for _, table in layer_tables(house)] == [True] * 6 + [False] * 5
 
     with stop_at(refresh, "run_bronze"):
         refresh.run_refresh(files, house, "nightly")
@@ -53,6 +55,42 @@ def test_a_restart_skips_the_finished_stage_and_ends_like_an_unbroken_run(spark,
     assert_same_rows(contents(house), contents(refreshed))
 
 
+def test_a_second_application_finishes_a_refresh_and_a_third_reports(spark, awkward_data, refreshed, tmp_path):
+    def in_new_application(*command):
+        submit = "--master local[2] --conf spark.sql.shuffle.partitions=2 --driver-java-options -XX:TieredStopAtLevel=1"
+        environment = {"PYTHONPATH": str(Path(__file__).parents[1]), "PYSPARK_SUBMIT_ARGS": f"{submit} pyspark-shell"}
+        arguments = [sys.executable, "-m", "showlake", *command, "--root", root]
+        subprocess.run(arguments, cwd=tmp_path, env=os.environ | environment, check=True, timeout=600)
+
+    root = str(tmp_path / "lake")
+    with stop_at(silver, "store_fact"), pytest.raises(Stop):
+        main(["refresh", "--data", awkward_data, "--root", root, "--run-id", "nightly"], spark)
+    in_new_application("refresh", "--data", awkward_data, "--run-id", "nightly")
+    in_new_application("report", "show_totals", "--output", "totals")
+
+    assert [len(table.copies()) for _, table in layer_tables(Lakehouse.open(spark, root, "again"))][:4] == [1, 1, 1, 2]
+    assert_same_rows(spark.read.parquet(str(tmp_path / "totals")), reports.stored_report(refreshed, "show_totals"))
+    assert_same_rows(spark.table("again_gold.top_cast_members"), spark.table("refreshed_gold.top_cast_members"))
+    assert_same_rows(*(spark.sql(f"SHOW PARTITIONS {name}_silver.fact_show_data") for name in ("again", "refreshed")))
+
+
+def test_the_stages_run_one_by_one_and_none_without_the_one_before(spark, awkward_data, refreshed, tmp_path):
+    place = ["--root", str(tmp_path / "lake")]
+    with pytest.raises(SystemExit, match="No table is stored"):
+        main(["silver", *place], spark)
+    main(["bronze", "--data", awkward_data, *place], spark)
+    with pytest.raises(SystemExit, match="silver_shows"):
+        main(["gold", *place], spark)
+    with pytest.raises(SystemExit, match="holds none of"):
+        main(["refresh", "--landing", str(tmp_path), *place], spark)
+    for stage in ("silver", "gold"):
+        main([stage, *place], spark)
+
+    assert_same_rows(contents(Lakehouse.open(spark, place[1])), contents(refreshed))
+    main(["copies", *place, "--output", str(tmp_path / "copies")], spark)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "copies")).select("copy_no", "current"), [(1, True)] * 11)
+
+
 def test_stored_reports_equal_plain_sql_on_the_gold_tables(spark, refreshed, tmp_path):
     main(["report", "show_totals", "--lakehouse", "refreshed", "--output", str(tmp_path / "totals")], spark)
     plain = spark.sql(
@@ -87,7 +125,7 @@ def test_the_command_line_lists_jobs_and_runs_one_into_its_target(spark, tiny_da
     assert_matches_sql(spark.table("single_silver.silver_cast"), tiny_data, specification("silver_cast"))
     with pytest.raises(SystemExit, match="no such target"):
         main(["run", "season_windows", "--data", tiny_data, "--lakehouse", "single"], spark)
-    with pytest.raises(SystemExit, match="no schema single_gold"):
+    with pytest.raises(SystemExit, match="no table single_gold"):
         main(["check", "--lakehouse", "single"], spark)
 
 
@@ -104,6 +142,23 @@ def test_the_fact_is_clustered_when_its_bundles_are_broadcast(spark, tiny_data,
     assert_clustered(fact.fact_table(house), "show_id")
 
 
+def test_repeated_credits_make_no_more_copies_of_an_airing(spark, as_if_large):
+    shows = spark.sql("SELECT 1L AS show_id, 'Tide' AS show_name, 'Kiremi' AS language, 'Drama' AS genre")
+    values = "1L AS show_id", "id AS season", "'' AS episode_name", "'' AS airdate", "id AS runtime"
+    airings = fact.distinct_airings(spark.range(2_000).selectExpr(*values))
+    cast = spark.range(50_000).selectExpr("1L AS show_id", "string(id % 7) AS person_name", "'Host' AS character_name")
+    matched = fact.ShowBundles.of(shows, cast).match(airings)
+    carried, casts = matched.select(F.sum(F.size("airings")), F.count("credits")).first()
+    assert carried == 2_000 and casts <= 2_000 / fact.AIRINGS_PER_BUNDLE
+
+
+def test_the_facts_files_stay_clustered_and_below_their_row_limit(spark, tiny_data, house, as_if_large, monkeypatch):
+    monkeypatch.setitem(fact.UNPACKING_SETTINGS, "spark.sql.files.maxRecordsPerFile", "200")
+    fact.fact_show_data(spark, tiny_data, house)
+    assert with_file_path(fact.fact_table(house)).groupBy("file_path").count().agg(F.max("count")).first()[0] == 200
+    assert_clustered(fact.fact_table(house), "show_id")
+
+
 def test_one_episode_with_a_huge_cast_is_written_by_several_tasks(spark, house, as_if_large, tmp_path):
     cast = [credit(1, person, name=f"Person {person}") for person in range(5_000)]
     rows = fact.fact_show_data(spark, write_catalogue(tmp_path, raw_episodes=[episode(1, 1)], raw_cast=cast), house)

@@ -7,13 +7,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from showlake.plans.cleaning import clean_shows
+from showlake.plans.refresh import run_silver_from_bronze
+from showlake.plans.reports import stored_report
+from showlake.plans.silver import silver_table
 from showlake.sources.delivered import read_table
-from showlake.sources.landing import read_landing_folder
+from showlake.sources.landing import stream_landing_folder
 from showlake.sources.schemas import ENTITIES, TABLE_SCHEMAS
 from showlake.specifications import specification
 from showlake.streaming import cast, episodes, landing, monitoring, shows
-from showlake.streaming.runner import stream_folder
-from tests.support.catalogues import arrow_table, awkward_catalogue, day, show
+from showlake.streaming.runner import StreamJob, stream_folder
+from showlake.tables.catalog import BatchId
+from tests.support.catalogues import arrow_table, awkward_catalogue, day, episode, show
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.failures import Stop
 
@@ -40,6 +44,7 @@ def feeds(spark, tmp_path):
 
 
 STREAM_JOBS = {
+    "stream_refresh_job": lambda feeds, _, house: landing.lakehouse_upkeep(feeds["landing_files"], house),
     "stream_bronze_ingest": lambda feeds, _, house: landing.bronze_ingest(feeds["landing_files"], house),
     "stream_file_pairing": lambda feeds, _, house: landing.file_pairing(feeds["landing_files"], house),
     "stream_silver_episodes": lambda feeds, _, house: episodes.silver_episode_upkeep(feeds["raw_episodes"], house),
@@ -68,7 +73,7 @@ def test_a_restart_repeats_the_unconfirmed_batch_without_losing_or_doubling(spar
 
         def store_and_stop_once(batch, batch_id):
             job.store_batch(batch, batch_id)
-            handled.append(batch_id)
+            handled.append(batch_id.number)
             if handled == [0, 1]:
                 raise Stop("staged stop")
 
@@ -93,8 +98,24 @@ def test_a_late_version_withdraws_a_stored_status_change(house, feeds):
 
 def test_json_files_are_loaded_once_as_they_appear_in_a_folder(spark, house, tmp_path):
     (tmp_path / "raw/cast").mkdir(parents=True)
-    job = landing.bronze_ingest(read_landing_folder(spark, str(tmp_path), stream_files_per_batch=10), house)
+    job = landing.bronze_ingest(stream_landing_folder(spark, str(tmp_path), files_per_batch=10), house)
     for key, body in ((1, "[{}]"), (2, "[{},\n{}]")):
         (tmp_path / f"raw/cast/show_{key}_cast.json").write_text(body)
         job.catch_up()
     assert_same_rows(job.result(), [(f"raw/cast/show_{key}_cast.json", "cast", key, key) for key in (1, 2)])
+    run_silver_from_bronze(house)
+    assert silver_table(house, "cast").read().count() == 3
+
+
+def test_streamed_season_counts_feed_the_stored_report(house, feeds):
+    feeds.deliver("raw_episodes", [episode(1, 7, season=1), episode(2, 7, season=1)])
+    episodes.season_count_upkeep(feeds["raw_episodes"], house).catch_up()
+    assert_same_rows(stored_report(house, "season_windows"), [(7, 1, 2, 1, 2, 2.0)])
+
+
+def test_batches_are_named_after_the_checkpoint_that_numbers_them(house, feeds):
+    feeds.deliver("raw_shows", [show(1)])
+    named = []
+    query = StreamJob("probe", house.bronze, feeds["raw_shows"], lambda _, batch: named.append(batch), list).start()
+    query.awaitTermination()
+    assert named == [BatchId(f"probe-{query.id}", 0)]

@@ -1,19 +1,22 @@
 """Stored tables: schema rules on write, safety against failures, merges by key and compaction."""
 
-from pathlib import Path
+import random
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from showlake.filesystem import OwnFolder
 from showlake.operators.schema_rules import SchemaViolation, enforce_schema
 from showlake.scratch import materialize, scratch_scope, shared_root
 from showlake.session import with_settings
-from showlake.tables.catalog import Schema, Table
-from showlake.tables.keyed import KeyedTable
+from showlake.tables import sql_names
+from showlake.tables.catalog import BatchId, Schema, Table
+from showlake.tables.copies import Copy
 from showlake.tables.maintenance import compact, with_file_path, z_order
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.failures import Stop, stop_at
+from tests.support.lakes import local
 from tests.support.plans import assert_clustered, plan_of
 from tests.support.settings import overridden
 
@@ -32,8 +35,8 @@ def years(spark, first, end):
     return spark.range(first, end, numPartitions=1).withColumn("year", (2000 + F.col("id") % 3).cast("int"))
 
 
-def local(uri):
-    return Path(uri.removeprefix("file:"))
+def folders(table):
+    return sorted(path.name for path in local(table.home).iterdir())
 
 
 def test_one_error_names_every_schema_problem(spark):
@@ -51,7 +54,7 @@ def test_a_strict_write_refuses_a_changed_schema_and_touches_nothing(table, writ
         with pytest.raises(SchemaViolation) as refusal:
             write(table, rows, "strict")
         assert [problem.column for problem in refusal.value.problems] == [column]
-    assert (table.read().schema, table.read().inputFiles(), table.stale_folders()) == (stored.schema, files, [])
+    assert (table.read().schema, table.read().inputFiles(), len(folders(table))) == (stored.schema, files, 1)
 
 
 def test_a_strict_append_matches_columns_by_name(spark, table):
@@ -88,14 +91,27 @@ def test_a_write_that_fails_leaves_the_old_rows(spark, by_year):
     assert_same_rows(by_year.read(), years(spark, 0, 6))
 
 
-@pytest.mark.parametrize("step", [1, 2, 3])
-def test_a_stop_at_any_step_of_the_switch_leaves_the_old_rows(spark, by_year, step):
-    with stop_at(Table, "_alter", call=step), pytest.raises(Stop):
+def test_a_write_that_stops_before_it_is_published_is_never_seen(spark, by_year):
+    with stop_at(Copy, "publish"), pytest.raises(Stop):
         by_year.overwrite(years(spark, 10, 12))
     assert_same_rows(by_year.read(), years(spark, 0, 6))
     assert_same_rows(by_year.append(years(spark, 6, 8)).read(), years(spark, 0, 8))
 
 
+def test_a_stop_while_the_catalog_is_updated_loses_nothing(spark, by_year):
+    with stop_at(sql_names, "_create"), pytest.raises(Stop):
+        by_year.overwrite(years(spark, 10, 12))
+    assert_same_rows(by_year.read(), years(spark, 10, 12))
+    by_year.append(years(spark, 12, 14))
+    assert_same_rows(spark.table(by_year.full_name), years(spark, 10, 14))
+
+
+def test_rows_that_were_read_stay_the_same_when_the_table_is_written(spark, by_year):
+    earlier = by_year.read()
+    by_year.overwrite(years(spark, 10, 12))
+    assert_same_rows(earlier, years(spark, 0, 6))
+
+
 def test_an_overwrite_drops_old_partitions_and_a_read_prunes_them(spark, by_year):
     assert "PartitionFilters: [isnotnull(year" in plan_of(by_year.read().where("year = 2001"))
     assert by_year.overwrite(years(spark, 1, 2)).partitions() == {2001}
@@ -107,7 +123,7 @@ def test_replacing_partitions_adds_switches_drops_and_spares(spark, by_year):
     rows = spark.sql("SELECT * FROM VALUES (30L, 2000), (40L, 2005) AS rows(id, year)")
     with pytest.raises(ValueError, match="2005"):
         by_year.replace_partitions(rows, [2000])
-    with stop_at(Table, "_alter", call=3), pytest.raises(Stop):
+    with stop_at(Copy, "publish"), pytest.raises(Stop):
         by_year.replace_partitions(rows, [2000, 2001, 2005])
     assert_same_rows(by_year.read(), years(spark, 0, 6))
 
@@ -116,19 +132,48 @@ def test_replacing_partitions_adds_switches_drops_and_spares(spark, by_year):
     assert by_year.partitions() == {2000, 2002, 2005} and set(spared) < set(by_year.read().inputFiles())
 
 
-def test_a_batch_is_appended_only_once(spark, house):
-    log = house.silver.table("log", partition_by="batch_id")
-    for batch_id, size in [(0, 1), (0, 5), (1, 0), (1, 5), (2, 2)]:
-        log.append_once(spark.range(size, numPartitions=1), batch_id)
+def test_a_batch_is_appended_only_once_even_across_a_compaction(spark, house):
+    log = house.silver.table("log")
+    for number, size in [(0, 1), (0, 5), (1, 0), (1, 5), (2, 2)]:
+        log.append(spark.range(size, numPartitions=1).withColumn("batch", F.lit(number)), batch=BatchId("feed", number))
+    compact(log, ["id"]).append(log.read(), batch=BatchId("feed", 2))
     assert_same_rows(log.read(), [(0, 0), (0, 2), (1, 2)])
+    assert not log.has(BatchId("other feed", 0)) and not log.overwrite(log.read()).has(BatchId("feed", 0))
+
 
+def test_small_batches_are_rolled_together_without_rewriting_the_bulk(spark, house):
+    log = house.silver.table("log").overwrite(spark.range(100_000, numPartitions=1))
+    bulk = set(log.read().inputFiles())
+    with overridden(spark, {"spark.showlake.maxParts": "4"}):
+        for number in range(12):
+            log.append(spark.range(-number - 1, -number, numPartitions=1), batch=BatchId("feed", number))
+    assert bulk < set(log.read().inputFiles()) and len(log.read().inputFiles()) <= 4 and len(folders(log)) < 10
+    assert_same_rows(log.read().where("id < 3"), spark.range(-12, 3))
 
-def test_a_writer_removes_only_the_stale_folders_that_it_made(spark, house, table):
-    later = house.silver.table(table.name)
-    later.overwrite(spark.range(1))
-    (first,) = later.stale_folders()
-    later.overwrite(spark.range(2)).remove_own_stale_folders()
-    assert later.stale_folders() == [first] and later.read().count() == 2
+
+def test_expiry_frees_only_what_the_kept_copies_do_not_read(spark, by_year):
+    (local(by_year.home) / "notes.txt").write_text("kept")
+    (replaced,) = (local(path) for path in by_year.read().inputFiles() if "year=2000" in path)
+    for first in (30, 60):
+        by_year.replace_partitions(years(spark, first, first + 1), [2000])
+    with stop_at(Copy, "publish"), pytest.raises(Stop):
+        by_year.overwrite(years(spark, 0, 1))
+    rows, before = [rows_of(copy.read()) for copy in by_year.copies()], folders(by_year)
+
+    assert by_year.expire(keep=2) == [] and folders(by_year) == before and not replaced.exists()
+    assert [rows_of(copy.read()) for copy in by_year.copies()] == rows[:2]
+    by_year.expire(keep=1)
+    assert folders(by_year) == [before[0], *before[2:]] and rows_of(by_year.read()) == rows[0]
+    with pytest.raises(ValueError, match="must be kept"):
+        by_year.expire(keep=0)
+
+
+def test_expiry_only_names_the_folders_of_an_earlier_run(spark, table, monkeypatch):
+    (first,) = folders(table)
+    monkeypatch.setattr(OwnFolder, "_by_name", {})
+    table.overwrite(spark.range(1)).overwrite(spark.range(2))
+    assert table.expire() == [f"{table.home}/{first}"]
+    assert folders(table) == [first, table.current().folder] and table.read().count() == 2
 
 
 def test_a_managed_table_is_never_replaced(spark, house):
@@ -141,8 +186,9 @@ def test_a_managed_table_is_never_replaced(spark, house):
 def test_folders_may_have_spaces_and_quotes(spark, tmp_path):
     stored = Schema(spark, "odd_place", str(tmp_path / "it's a lake")).table("by_year", partition_by="year")
     stored.overwrite(years(spark, 0, 3)).append(years(spark, 3, 4).withColumn("extra", F.lit(1)), "merge")
-    stored.replace_partitions(stored.read().where("year = 2001"), [2001]).remove_own_stale_folders()
+    stored.replace_partitions(stored.read().where("year = 2001"), [2001]).delete(spark.range(9, 10)).expire()
     assert_same_rows(stored.read().drop("extra"), years(spark, 0, 4))
+    assert_same_rows(spark.table(stored.full_name), stored.read())
 
 
 def test_working_data_lies_in_the_shared_folder_and_goes_with_its_scope(spark):
@@ -160,19 +206,39 @@ def test_private_settings_build_on_the_sessions_and_leave_it_alone(spark):
     assert_same_rows(rows.select(F.current_timezone()), [("Asia/Tokyo",)] * 3)
 
 
-def test_an_edit_rewrites_only_the_buckets_of_its_keys(spark, house, as_if_large):
-    keyed = KeyedTable(house.silver, "keyed", "id", "id bigint, text string")
-    keyed.overwrite(spark.range(40).select(F.nullifzero("id").alias("id"), F.lit("old").alias("text")))
-    before = set(keyed.table.read().inputFiles())
-
-    with overridden(spark, {"spark.showlake.buckets": "99"}):
-        keyed = KeyedTable(house.silver, "keyed", "id", "id bigint, text string")
-    edit = keyed.edit(spark.sql("SELECT explode(array(5L, 6L, NULL)) AS id"))
-    assert_same_rows(edit.stored(), [(5, "old"), (6, "old"), (None, "old")])
-    edit.commit(spark.sql("SELECT 5L AS id, 'new' AS text"))
-
+def test_a_replacement_by_key_rewrites_no_stored_file(spark, house):
+    keyed = house.silver.table("keyed").overwrite(spark.range(40).selectExpr("nullifzero(id) AS id", "'old' AS text"))
+    before = set(keyed.read().inputFiles())
+    keyed.replace(spark.sql("SELECT explode(array(5, 6, NULL)) AS id"), spark.sql("SELECT 5L AS id, 'new' AS text"))
     assert_same_rows(keyed.read(), [(key, "new" if key == 5 else "old") for key in range(1, 40) if key != 6])
-    assert len(before - set(keyed.table.read().inputFiles())) == len(edit.buckets) < len(before)
+    assert before < set(keyed.read().inputFiles())
+
+
+@pytest.mark.parametrize("bulk", [10, 20_000])
+def test_any_sequence_of_writes_reads_like_a_list_in_python_and_in_sql(spark, house, as_if_large, bulk):
+    chance, columns = random.Random(bulk), "id bigint, group bigint, year int"
+    expected = [(key, None, 2000) for key in range(bulk)]
+    table = house.silver.table("mixed", partition_by="year").overwrite(spark.createDataFrame(expected, columns))
+
+    def local_rows(rows, schema):
+        return spark.createDataFrame(rows, schema).coalesce(1)
+
+    for action in chance.sample(["append", "id", "group", "year"] * 3, 12):
+        year = chance.choice([2000, 2001]) if action != "year" else 2001
+        rows = [(chance.randrange(8), chance.choice([1, 2, 3]), year) for _ in range(chance.randrange(4))]
+        if action == "append":
+            table.append(local_rows(rows, columns))
+        elif action == "year":
+            table.replace_partitions(local_rows(rows, columns), [year])
+            expected = [row for row in expected if row[2] != year]
+        else:
+            keys = chance.sample(range(5), 2)
+            table.replace(local_rows(zip(keys), f"{action} bigint"), local_rows(rows, columns))
+            expected = [row for row in expected if row[action == "group"] not in keys]
+        expected += rows
+        assert_same_rows(table.read(), expected)
+    assert_same_rows(spark.table(table.full_name), expected)
+    assert_same_rows(compact(table, ["id"]).current().stored_rows().select(*table.read().columns), expected)
 
 
 def fragmented(spark, house, partition_by):
@@ -194,7 +260,7 @@ def test_compaction_keeps_the_rows_and_leaves_fewer_disjoint_files(spark, house,
 def test_a_stop_during_compaction_loses_no_rows(spark, house):
     table = fragmented(spark, house, "part")
     rows = rows_of(table.read())
-    with stop_at(Table, "_alter", call=2), pytest.raises(Stop):
+    with stop_at(Copy, "publish", call=2), pytest.raises(Stop):
         compact(table, ["key"], target_file_bytes=7_000)
     assert_same_rows(table.read(), rows)
 
