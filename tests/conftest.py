@@ -7,9 +7,12 @@ import pytest
 from showlake.scratch import scratch_scope
 from showlake.session import build_session
 from showlake.tables.lakehouse import Lakehouse
+from tests.support import workers
 from tests.support.catalogues import awkward_catalogue, write_catalogue
 from tests.support.settings import LARGE_DATA_SETTINGS, overridden
 
+pytest_runtestloop = workers.pytest_runtestloop
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,6 +23,9 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # The tests are thousands of tiny jobs, on which the JVM's optimizing compiler only costs time.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Each checksum file and task folder would cost a call of chmod.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version": "2",
         "spark.log.level": "ERROR",
     }
     session = build_session("local[*]", settings)
@@ -44,19 +50,25 @@ def as_if_large(spark):
         yield
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def tiny_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def medium_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
