@@ -89,11 +89,11 @@ class Salting:
         return null_safe_join(rows, self.hot, self.keys, "left").withColumn(SALT, salt).drop(_SLICES)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the optimizer's size estimate is within the session's broadcast threshold. Runs no job."""
+def fits_broadcast(rows: DataFrame, growth: int = 1) -> bool:
+    """Whether ``growth`` times the optimizer's size estimate is within the session's broadcast threshold. Runs no job."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(estimate)) <= threshold
+    return int(str(estimate)) * growth <= threshold
 
 
 def skew_join(

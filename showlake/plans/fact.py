@@ -47,6 +47,9 @@ GENRES_PER_BUNDLE = 50
 CREDITS_PER_BUNDLE = 500
 _PART = "cast_part"
 
+# Nested arrays take about this many times more room in memory than in Parquet.
+_UNCOMPRESSED = 8
+
 UNPACKING_SETTINGS = {
     "spark.sql.files.maxRecordsPerFile": str(MAX_FILE_ROWS),
     # Spark forgets the order of rows across an explode, and sorts a partitioned write unless files may stay open.
@@ -98,7 +101,7 @@ class ShowBundles:
 
     def pack(self, airings: DataFrame) -> DataFrame:
         """Give each airing every bundle of its show, or nulls, and each task one sorted range of ``FILE_ORDER``."""
-        if self.cast_parts.hot is None and fits_broadcast(self.rows):
+        if self.cast_parts.hot is None and fits_broadcast(self.rows, _UNCOMPRESSED):
             # Small bundles needn't pass through the shuffle. Spark drops a sort below a join, so it is repeated.
             packed = cluster_by(airings, FILE_ORDER).join(F.broadcast(self.rows), "show_id", "left")
             return packed.sortWithinPartitions(*FILE_ORDER)
