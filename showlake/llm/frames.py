@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,11 +20,6 @@ def spare_names(rows: DataFrame, *wishes: str) -> list[str]:
     return [prefix + wish for wish in wishes]
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once per row, however often and in whatever loop ``body`` uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def whole_text(column: str = "text") -> Column:
     """A text column in which null is the empty text and bytes that are not UTF-8 are U+FFFD."""
     return F.make_valid_utf8(F.coalesce(F.col(column), F.lit("")))
@@ -79,5 +74,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: int) -> DataFrame
     """
     known = labels.select("doc_id", F.col("label").cast("int")).where(F.col("label").isin(0, 1))
     present = known.groupBy("doc_id").agg(F.max("label").alias("label")).join(docs.select("doc_id"), "doc_id", "semi")
-    chosen = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(bounded_sample(present, bound)), "doc_id")
-    return chosen.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    chosen = docs.select("doc_id", "text").join(F.broadcast(bounded_sample(present, bound)), "doc_id")
+    return chosen.groupBy("doc_id", "label").agg(F.min(whole_text()).alias("text"))

@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from showlake.llm.frames import let, spare_names
+from showlake.functions.binding import let
+from showlake.llm.frames import spare_names
 from showlake.operators.skew import skew_join
 from showlake.scratch import materialize
 
@@ -60,7 +61,8 @@ def _windows(lines: Column, min_lines: int, min_chars: int) -> Column:
     """Each window's ``fingerprint`` (its least line), the ``hash`` of all its lines, and their ``numbers``."""
 
     def counts(chars: Column) -> Column:
-        return (F.size(chars) == min_lines) | (F.aggregate(chars, F.lit(0), lambda total, more: total + more) >= min_chars)
+        total = F.aggregate(chars, F.lit(0), lambda so_far, more: so_far + more)
+        return (F.size(chars) == min_lines) | (total >= min_chars)
 
     def is_window(chars: Column) -> Column:
         without_last, without_first = (F.slice(chars, start, F.size(chars) - 1) for start in (1, 2))

@@ -7,7 +7,8 @@
 3. Each bucket's most typical text, its pivot, is verified against the other members. That resolves a group of near
    copies in linear time, however large it is.
 4. Where a bucket still holds several classes, members of different classes are verified against each other. So no
-   link between classes is lost, and no pair is ever written out.
+   link between classes is lost, and no pair is ever written out. This is the only step whose work can grow faster
+   than the corpus, if very many texts are alike but not quite alike enough.
 
 Verification is exact. It runs on tiles of bounded size, so that a huge bucket spreads over many tasks.
 """
@@ -33,6 +34,8 @@ from showlake.scratch import materialize
 # Lets a similarity that is exactly the threshold pass in spite of floating-point error.
 _TOLERANCE = 1e-9
 
+_LINK_COLUMNS = "challenger bigint, private double, node bigint"
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -96,7 +99,7 @@ def _sketches(docs: DataFrame, copies: DataFrame, similarity: Similarity) -> Dat
     sampler = WeightedSampler(similarity.bands, similarity.band_rows)
 
     def buckets(shingles: pa.Array, weights: pa.Array) -> pa.Array:
-        hashes = [sampler.band_hashes(own.values.to_numpy(), heavy.values.to_numpy()) for own, heavy in zip(shingles, weights)]
+        hashes = [sampler.band_hashes(*(cell.values.to_numpy() for cell in row)) for row in zip(shingles, weights)]
         return as_lists(np.full(len(hashes), similarity.bands), np.concatenate(hashes))
 
     described = {
@@ -112,9 +115,9 @@ def _sketches(docs: DataFrame, copies: DataFrame, similarity: Similarity) -> Dat
 def _links(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """Verified links that join the same nodes as all verified pairs with a common bucket would."""
     members = sketches.select("node", "size", "private", F.explode("buckets").alias("bucket"))
-    pivots = members.groupBy("bucket").agg(F.min(F.struct("private", "node", "size")).alias("pivot"), F.count("*").alias("n"))
-    followers = skew_join(members.drop("private"), materialize(pivots.where(F.col("n") > 1).drop("n")), ["bucket"])
-    followers = materialize(followers.where(F.col("node") != F.col("pivot.node")))
+    pivot = F.min(F.struct("private", "node", "size")).alias("pivot")
+    pivots = materialize(members.groupBy("bucket").agg(pivot, F.count("*").alias("n")).where("n > 1").drop("n"))
+    followers = materialize(skew_join(members.drop("private"), pivots, ["bucket"]).where("node != pivot.node"))
 
     to_pivots = materialize(_verify(_pivot_contests(followers), sketches, similarity))
     others = _verify(_open_contests(followers, _leaders(to_pivots)), sketches, similarity)
@@ -133,50 +136,51 @@ def _pivot_contests(followers: DataFrame) -> DataFrame:
 
 def _leaders(links: DataFrame) -> DataFrame:
     """For each linked ``node`` a ``label``: the most typical pivot that it is known to be joined to."""
-    direct = materialize(links.groupBy("node").agg(F.min(F.struct("private", "challenger"))["challenger"].alias("label")))
+    most_typical = F.min(F.struct("private", "challenger"))["challenger"]
+    direct = materialize(links.groupBy("node").agg(most_typical.alias("label")))
     above = skew_join(direct, direct.toDF("label", "next"), ["label"], "left")
     return above.select("node", F.coalesce("next", "label").alias("label"))
 
 
 def _open_contests(followers: DataFrame, leaders: DataFrame) -> DataFrame:
     """In each bucket with several labels, all members outside the commonest label challenge all members."""
-    labelled = materialize(followers.drop("pivot").join(leaders, "node", "left").withColumn("label", F.coalesce("label", "node")))
-    per_label = labelled.groupBy("bucket", "label").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("cast"))
-    main = F.max_by("label", "n").alias("main")
-    mixed = per_label.groupBy("bucket").agg(main, F.count("*").alias("labels"), F.bit_xor("cast").alias("cast"))
+    labelled = followers.select(F.col("bucket").alias("contest"), "node", "size").join(leaders, "node", "left")
+    labelled = materialize(labelled.withColumn("label", F.coalesce("label", "node")))
+    roster = F.bit_xor(F.xxhash64("node")).alias("roster")
+    per_label = labelled.groupBy("contest", "label").agg(F.count("*").alias("n"), roster).groupBy("contest")
+    buckets = per_label.agg(F.max_by("label", "n"), F.count("*"), F.bit_xor("roster"))
+    mixed = buckets.toDF("contest", "commonest", "labels", "roster").where("labels > 1")
     # Several bands often gather the very same members.
-    contests = materialize(mixed.where(F.col("labels") > 1).dropDuplicates(["cast"]).select("bucket", "main"))
-    sides = F.when(F.col("label") == F.col("main"), F.lit([False])).otherwise(F.lit([False, True]))
-    entries = skew_join(labelled, contests, ["bucket"])
-    return entries.select(F.col("bucket").alias("contest"), "node", "size", F.explode(sides).alias("challenges"), "label")
+    contests = materialize(mixed.dropDuplicates(["roster"]).select("contest", "commonest"))
+    sides = F.when(F.col("label") == F.col("commonest"), F.lit([False])).otherwise(F.lit([False, True]))
+    return skew_join(labelled, contests, ["contest"]).withColumn("challenges", F.explode(sides)).drop("commonest")
 
 
 def _verify(entries: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare the challengers of each contest with its other entries. Both sides are sliced, and all slices meet."""
     entries, challenges = materialize(entries), F.col("challenges")
 
-    def slices(side: Column) -> Column:
-        return F.ceil(F.sum(F.when(side, F.col("size"))) / similarity.slice_shingles)
-
-    shapes = materialize(entries.groupBy("contest").agg(slices(challenges).alias("rows"), slices(~challenges).alias("columns")))
+    def slices(side: Column, name: str) -> Column:
+        return F.ceil(F.sum(F.when(side, F.col("size"))) / similarity.slice_shingles).alias(name)
 
     def meeting(own_side: Column, count: str) -> Column:
         own = F.array(F.pmod(F.xxhash64("node"), count))
         return F.explode(F.when(own_side, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
 
+    shapes = materialize(entries.groupBy("contest").agg(slices(challenges, "rows"), slices(~challenges, "columns")))
     tiled = skew_join(entries, shapes, ["contest"]).join(sketches.drop("digest", "size"), "node")
     tiled = tiled.withColumn("row", meeting(challenges, "rows")).withColumn("column", meeting(~challenges, "columns"))
 
     def verify(tile: pa.Table) -> pa.Table:
         return _verify_tile(tile, similarity.threshold - _TOLERANCE)
 
-    return tiled.groupBy("contest", "row", "column").applyInArrow(verify, "challenger bigint, private double, node bigint")
+    return tiled.groupBy("contest", "row", "column").applyInArrow(verify, _LINK_COLUMNS)
 
 
 def _verify_tile(tile: pa.Table, threshold: float) -> pa.Table:
     """One link from each challenger to each other label that holds a similar text with a bucket in common."""
     (sizes, shingles), (_, weights) = from_lists(tile["shingles"]), from_lists(tile["weights"])
-    totals, challenges, labels = tile["total"].to_numpy(), tile["challenges"].to_numpy(), tile["label"].to_numpy().copy()
+    totals, challenges, labels = (tile[name].to_numpy().copy() for name in ("total", "challenges", "label"))
     buckets, starts = from_lists(tile["buckets"])[1].reshape(len(tile), -1), starts_of(sizes)
     shared = np.add.reduceat(weights, starts)
     distinct, cells = np.unique(shingles, return_inverse=True)

@@ -16,7 +16,7 @@ from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from showlake.llm.arrays import BestSoFar, from_lists
@@ -53,9 +53,9 @@ def nearest_neighbours(
     """
     if relaxation < 1:
         raise ValueError("The relaxation must be at least 1")
-    shards, blocks = (max(1, math.ceil(rows.count() / size)) for rows, size in ((vectors, shard_rows), (queries, block_rows)))
+    shards, blocks = math.ceil(vectors.count() / shard_rows) or 1, math.ceil(queries.count() / block_rows) or 1
 
-    def tiled(rows: DataFrame, shard: Column, block: Column):
+    def tiled(rows: DataFrame, shard: Column, block: Column) -> GroupedData:
         placed = _usable(rows).select("*", shard.alias("shard"), block.alias("block"))
         return placed.groupBy("dimensions", "shard", "block")
 
@@ -149,8 +149,10 @@ class VantageTree:
             visit(self._root, np.arange(len(queries)), np.ones(len(queries), dtype=bool), roaming)
         return best
 
-    def _scan(self, leaf: np.ndarray, queries: np.ndarray, asking: np.ndarray, ceilings: np.ndarray, best: BestSoFar):
-        """A matrix product may sum equal vectors differently, so it only picks the pairs that are then summed in order."""
+    def _scan(
+        self, leaf: np.ndarray, queries: np.ndarray, asking: np.ndarray, ceilings: np.ndarray, best: BestSoFar
+    ) -> None:
+        """A matrix product may sum equal vectors differently, so it only picks the pairs to sum in order."""
         self.comparisons += len(leaf) * len(asking)
         rough, bar, places = queries[asking] @ self.vectors[leaf].T, best.bar(asking), best.scores.shape[1]
         unfilled = np.isinf(bar)
@@ -171,15 +173,16 @@ def _search_tile(shard: pa.Table, block: pa.Table, k: int, relaxation: float, le
     places = k + 1 + len(ids) - len(np.unique(ids))
     best = VantageTree(vectors, leaf_rows).search(queries, places, relaxation)
     who, place = np.nonzero((best.scores > -np.inf) & (ids[best.candidates] != query_ids[:, None]))
-    pairs = pa.table({"query_id": query_ids[who], "vec_id": ids[best.candidates[who, place]], "s": best.scores[who, place]})
-    return pairs.group_by(["query_id", "vec_id"], use_threads=False).aggregate([("s", "max")]).rename_columns({"s_max": "score"})
+    found = {"query_id": query_ids[who], "vec_id": ids[best.candidates[who, place]], "score": best.scores[who, place]}
+    per_pair = pa.table(found).group_by(["query_id", "vec_id"], use_threads=False)
+    return per_pair.aggregate([("score", "max")]).rename_columns({"score_max": "score"})
 
 
 def _usable(rows: DataFrame) -> DataFrame:
     vector = F.col("embedding")
     finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
     valid = rows.where(F.isnotnull("vec_id") & finite & F.exists(vector, lambda value: value != 0))
-    return valid.select(F.col("vec_id").cast("long").alias("id"), vector.alias("vector"), F.size(vector).alias("dimensions"))
+    return valid.select(F.col("vec_id").cast("long"), vector, F.size(vector)).toDF("id", "vector", "dimensions")
 
 
 def _one_of(parts: int) -> Column:

@@ -16,7 +16,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from showlake.llm.frames import labelled_sample, let, share, sigmoid, whole_text
+from showlake.functions.binding import let
+from showlake.llm.frames import labelled_sample, share, sigmoid, whole_text
 from showlake.llm.learning import Split, fit_boosted_trees, fit_logistic
 
 
@@ -68,7 +69,7 @@ class RuleEnsemble:
 
 
 def text_statistics(text: Column) -> Column:
-    """A struct of measures of a whole text that need no word list, and so suit any language. All are 0 if it is empty."""
+    """A struct of measures of a whole text that need no word list. All are 0 if it is empty."""
 
     def measures(parts: Column) -> Column:
         text, words, lines = parts["text"], parts["words"], parts["lines"]
@@ -96,7 +97,13 @@ def text_statistics(text: Column) -> Column:
 
 
 def fit_quality_rules(
-    docs: DataFrame, labels: DataFrame, *, sample_rows: int = 20_000, trees: int = 30, depth: int = 3, lasso: float = 1e-3
+    docs: DataFrame,
+    labels: DataFrame,
+    *,
+    sample_rows: int = 20_000,
+    trees: int = 30,
+    depth: int = 3,
+    lasso: float = 1e-3,
 ) -> RuleEnsemble:
     """Learn rules from at most ``sample_rows`` documents that ``labels`` (``doc_id``, ``label``) marks 1 for good or 0.
 

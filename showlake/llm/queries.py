@@ -51,7 +51,8 @@ def is_held_out() -> Column:
 
 def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
     """``doc_id`` and one kind of ``label``, for the documents that are not held out."""
-    return read_corpus_table(spark, data_dir, "labels").where(~is_held_out()).select("doc_id", F.col(column).alias("label"))
+    labels = read_corpus_table(spark, data_dir, "labels")
+    return labels.where(~is_held_out()).select("doc_id", F.col(column).alias("label"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +78,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document a shard and a slot, and show where it would go if there were one shard more."""
-    return assign_shards(read_corpus_table(spark, data_dir, "documents").withColumns(_fingerprints()), SHARD_TREE).select(
+    docs = read_corpus_table(spark, data_dir, "documents").withColumns(_fingerprints())
+    return assign_shards(docs, SHARD_TREE).select(
         "doc_id",
         "size",
         "text_crc32",

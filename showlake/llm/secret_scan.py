@@ -18,8 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from showlake.functions.binding import let
 from showlake.llm.arrays import expand, starts_of
-from showlake.llm.frames import bounded_sample, let, sample_by_id, whole_text
+from showlake.llm.frames import bounded_sample, sample_by_id, whole_text
 from showlake.llm.words import per_text
 from showlake.scratch import materialize
 from showlake.session import shuffle_width
@@ -92,7 +93,7 @@ def fit_randomness_model(samples: DataFrame) -> RandomnessModel:
 
 
 def samples_from_corpus(docs: DataFrame, *, sample_docs: int = 2_000, sample_rows: int = 40_000) -> DataFrame:
-    """Labelled samples for a corpus that has none, at most ``sample_rows`` of each label from ``sample_docs`` documents.
+    """Labelled samples for a corpus without any: up to ``sample_rows`` of each label, from ``sample_docs`` documents.
 
     Ordinary ones are three consecutive words outside any known pattern, joined as programmers join them. Random ones
     are drawn from ``KEY_ALPHABETS``, with those words as the seed.

@@ -51,7 +51,8 @@ class ShardTree:
         """The tree with one more shard, in a region of its own so that documents move into that shard only."""
         regions = {shard.region for shard in self.shards}
         region = next(name for name in map("region-{}".format, count()) if name not in regions)
-        return ShardTree((*self.shards, Shard(max(shard.number for shard in self.shards) + 1, region, "rack-0", weight)))
+        number = max(shard.number for shard in self.shards) + 1
+        return ShardTree((*self.shards, Shard(number, region, "rack-0", weight)))
 
     def reweighted(self, number: int, weight: float) -> ShardTree:
         """The tree with another weight for one shard."""
@@ -88,7 +89,7 @@ def assign_shards(docs: DataFrame, tree: ShardTree, order: Sequence[Column] = ()
 
 
 def stored_order(docs: DataFrame) -> list[Column]:
-    """The order in which a sorted table was written, for ``assign_shards``. Empty unless ``docs`` are read from Parquet."""
+    """The order in which a table was written, for ``assign_shards``. Empty unless ``docs`` are read from Parquet."""
     try:
         source = docs.metadataColumn("_metadata")
         order = [F.struct(F.length(source["file_path"]), source["file_path"]), source["row_index"]]
@@ -99,9 +100,10 @@ def stored_order(docs: DataFrame) -> list[Column]:
 
 
 def write_shards(sharded: DataFrame, folder: str, rows_per_file: int = 100_000) -> None:
-    """Write the result of ``assign_shards`` to a new ``folder``, as ``shard=<n>/`` with consecutive slots in each file."""
-    in_files = sharded.repartition("shard", F.floor(F.col("slot") / rows_per_file)).sortWithinPartitions("shard", "slot")
-    in_files.write.option("maxRecordsPerFile", rows_per_file).partitionBy("shard").parquet(folder)
+    """Write the result of ``assign_shards`` to a new ``folder``, as ``shard=<n>/`` with a run of slots per file."""
+    in_files = sharded.repartition("shard", F.floor(F.col("slot") / rows_per_file))
+    writer = in_files.sortWithinPartitions("shard", "slot").write
+    writer.option("maxRecordsPerFile", rows_per_file).partitionBy("shard").parquet(folder)
 
 
 def _descend(key: Column, shards: list[Shard], path: tuple) -> Column:
@@ -111,9 +113,7 @@ def _descend(key: Column, shards: list[Shard], path: tuple) -> Column:
     for shard in shards:
         children.setdefault((*path, getattr(shard, LEVELS[len(path)])), []).append(shard)
     # The logarithm of a uniform draw, over the weight, is greatest with a chance in proportion to that weight.
-    draws = [
-        F.struct((F.log(uniform(repr(child), key)) / sum(s.weight for s in below)).alias("draw"), F.lit(n).alias("child"))
-        for n, (child, below) in enumerate(children.items(), start=1)
-    ]
+    straws = (F.log(uniform(repr(child), key)) / sum(s.weight for s in below) for child, below in children.items())
+    draws = [F.struct(straw.alias("draw"), F.lit(place).alias("child")) for place, straw in enumerate(straws, start=1)]
     outcomes = (_descend(key, below, child).cast("string") for child, below in children.items())
     return F.elt(F.array_max(F.array(*draws))["child"], *outcomes).cast("int")

@@ -1,9 +1,9 @@
 """Exact TF-IDF weights of the word shingles of a whole corpus.
 
-Nearly all shingles occur in one text only, so the work is arranged to move each just once, as eight bytes. Distinct
-texts are hashed into blocks. Each block sends its distinct shingles, counted and packed in arrays, to hash buckets; a
-bucket adds up the counts and answers only about the shingles that several texts share. A shingle in a third of all
-documents is thus one entry per block, like any other.
+Nearly all shingles occur in one text only, so the work is arranged to move each just once, as a hash and without its
+document. Distinct texts are hashed into blocks. Each block counts its distinct shingles and sends them to hash buckets,
+one array per bucket. A bucket adds up the counts and answers only about the shingles that several texts share. A
+shingle in a third of all documents is thus one entry per block, like any other.
 """
 
 from __future__ import annotations

@@ -1,6 +1,7 @@
 -- Every run of three lines, or of fewer with 200 characters, is compared with every other. Nothing is hashed.
 WITH lines AS (
-    SELECT doc_id, unnest(string_split(text, chr(10))) AS line, unnest(range(len(string_split(text, chr(10))))) AS number
+    SELECT doc_id, unnest(string_split(text, chr(10))) AS line,
+        unnest(range(len(string_split(text, chr(10))))) AS number
     FROM documents
 ), filled AS (
     SELECT *, trim(line, ' ' || chr(9) || chr(13)) AS content FROM lines WHERE content <> ''
@@ -21,4 +22,5 @@ WITH lines AS (
     FROM lines LEFT JOIN removed USING (doc_id, number)
     GROUP BY doc_id
 )
-SELECT doc_id, rebuilt.text, coalesce(n_removed_lines, 0) AS n_removed_lines FROM documents LEFT JOIN rebuilt USING (doc_id)
+SELECT doc_id, rebuilt.text, coalesce(n_removed_lines, 0) AS n_removed_lines
+FROM documents LEFT JOIN rebuilt USING (doc_id)

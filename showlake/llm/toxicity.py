@@ -55,9 +55,9 @@ class ToxicityModel:
         """The score and the evidence for each text of a block."""
         nearest = self.index.search(unit_vectors(count_terms(texts, self.vocabulary), self.idf), self.neighbours)
         found = nearest.scores > 0
-        examples, ballots = nearest.candidates[found], np.zeros(found.shape)
-        ballots[found] = self.ballots[examples]
-        evidence = as_structs(doc_id=self.doc_ids[examples], similarity=nearest.scores[found], label=self.labels[examples])
+        voters, ballots = nearest.candidates[found], np.zeros(found.shape)
+        ballots[found] = self.ballots[voters]
+        evidence = as_structs(doc_id=self.doc_ids[voters], similarity=nearest.scores[found], label=self.labels[voters])
         scores = probability(self.intercept + self.slope * _vote(nearest.scores, ballots))
         return as_structs(score=scores, evidence=as_lists(found.sum(axis=1), evidence))
 
@@ -86,8 +86,8 @@ def fit_toxicity_model(
     counted = per_text(lambda texts: count_terms(texts, vocabulary), "struct<terms:array<bigint>,counts:array<bigint>>")
     idf = _inverse_document_frequencies(docs.select(counted["terms"].alias("terms")), len(vocabulary) + 1)
 
-    examples = sample.select(F.col("doc_id").cast("long"), "label", F.xxhash64("text").alias("hash"), counted.alias("bag"))
-    examples = examples.toArrow().sort_by("hash")
+    examples = sample.select(F.col("doc_id").cast("long"), "label", F.xxhash64("text"), counted)
+    examples = examples.toDF("doc_id", "label", "hash", "bag").toArrow().sort_by("hash")
     vectors = unit_vectors(examples["bag"].combine_chunks(), idf)
     kinds, leading_terms = _kinds(vectors)
     order = np.lexsort((kinds, leading_terms))
@@ -102,7 +102,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the probability that the whole ``text`` is toxic, and the examples that voted as ``evidence``.
 
     The evidence lists ``doc_id``, ``similarity`` and ``label``, nearest first. Each row is scored by its text alone, so
-    repeated rows score alike. Null and empty texts have no evidence, and score like texts that no example votes against.
+    repeated rows score alike. Null and empty texts have no evidence, and get the score of a vote of 0.
     """
     (verdict,) = spare_names(docs, "verdict")
     judged = docs.withColumn(verdict, per_text(model.judge, _VERDICT_TYPE))
@@ -152,7 +152,7 @@ def _distinct_terms(texts: pa.Array) -> pa.Array:
 def _one_per_family(sample: DataFrame) -> DataFrame:
     """Without this, one toxic text with many near copies would make all its ordinary words look telling."""
     sample = materialize(sample.withColumn("families", per_text(_family_names, "array<bigint>")))
-    memberships = sample.select("doc_id", "label", F.xxhash64("text").alias("hash"), F.explode("families").alias("family"))
+    memberships = sample.withColumn("hash", F.xxhash64("text")).withColumn("family", F.explode("families"))
     heads = memberships.groupBy("family", "label").agg(F.min(F.struct("hash", "doc_id"))["doc_id"].alias("doc_id"))
     always_heads = heads.groupBy("doc_id").count().where(F.col("count") == _FAMILIES)
     return sample.drop("families").join(F.broadcast(materialize(always_heads)), "doc_id", "semi")
@@ -164,7 +164,8 @@ def _family_names(texts: pa.Array) -> pa.Array:
     firsts = np.flatnonzero(changes(shingles.rows))
     least = np.tile(seeds, (len(texts), 1))
     for column, seed in enumerate(seeds):
-        least[shingles.rows[firsts], column] = np.minimum.reduceat(scramble(shingles.hashes.view(np.uint64) ^ seed), firsts)
+        shuffled = scramble(shingles.hashes.view(np.uint64) ^ seed)
+        least[shingles.rows[firsts], column] = np.minimum.reduceat(shuffled, firsts)
     return as_lists(np.full(len(texts), _FAMILIES), least.reshape(-1, 2).sum(axis=1, dtype=np.uint64).view(np.int64))
 
 
@@ -199,7 +200,8 @@ def _inverse_document_frequencies(bags: DataFrame, terms: int) -> np.ndarray:
 def _kinds(vectors: SparseRows) -> tuple[np.ndarray, np.ndarray]:
     """For each vector a number that equal vectors share, and its heaviest term."""
     digests, leading = np.zeros(len(vectors), dtype=np.uint64), np.zeros(len(vectors), dtype=np.int64)
-    np.add.at(digests, vectors.rows, scramble(scramble(vectors.weights.view(np.uint64)) + vectors.terms.view(np.uint64)))
+    entries = scramble(vectors.weights.view(np.uint64)) + vectors.terms.view(np.uint64)
+    np.add.at(digests, vectors.rows, scramble(entries))
     heaviest_first, filled = np.lexsort((-vectors.weights, vectors.rows)), vectors.sizes > 0
     leading[filled] = vectors.terms[heaviest_first[starts_of(vectors.sizes)[filled]]]
     return np.unique(digests, return_inverse=True)[1], leading

@@ -18,8 +18,8 @@ CORPUS_TABLES = ("documents", "labels", "benchmark", "pages", "embeddings")
 
 # Names that operators use for their results or on the way, and some that need quoting.
 CLASHING_COLUMNS = (
-    "_place", "__rank", "_found", "_key", "_document", "a.b", "b`c", "block", "count", "digest", "label", "row", "Score",
-    "size", "shard", "matches", "secrets", "position", "host", "verdict", "removed_lines", "rank",
+    "_place", "__rank", "_found", "_key", "_document", "a.b", "b`c", "block", "count", "digest", "label", "row",
+    "Score", "size", "shard", "matches", "secrets", "position", "host", "verdict", "removed_lines", "rank",
 )
 
 ODD_TEXTS = (None, "", " \n\t ", "?!", "word", "Ünï 😀 ſtraße x\x00y", "la " * 40_000, "x" * 200_000)

@@ -43,7 +43,7 @@ def test_matches_and_covered_words_equal_a_search_of_all_pairs(spark, sizes):
     chance = random.Random(3)
 
     def text(length):
-        return "".join(chance.choice(["a", "A", "b", "É", "é"]) + chance.choice([" ", ", ", "\n", "_"]) for _ in range(length))
+        return "".join(chance.choice("aAbÉé") + chance.choice([" ", ", ", "\n", "_"]) for _ in range(length))
 
     texts, items = [text(chance.randrange(40)) for _ in range(60)], [text(length) for length in (0, 2, 3, 4, 9, 20, 30)]
     benchmark = table(spark, [*enumerate(items), (6, items[6]), (7, None)], ITEM_COLUMNS)

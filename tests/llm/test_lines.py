@@ -46,7 +46,8 @@ def test_odd_rows_stay_as_they_are(spark):
     docs = odd_documents(spark)
     cleaned = remove_repeated_lines(docs, min_lines=1)
     assert_only_replaces(cleaned, docs, ["removed_lines"])
-    assert_same_rows(cleaned.select("doc_id", "text", "removed_lines"), docs.select("doc_id", "text", F.array().cast("array<int>")))
+    unchanged = [(row.doc_id, row.text, []) for row in docs.collect()]
+    assert_same_rows(cleaned.select("doc_id", "text", "removed_lines"), unchanged)
 
 
 def test_the_sample_corpus_loses_the_lines_that_plain_sql_finds(spark, small_data):

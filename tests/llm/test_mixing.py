@@ -23,7 +23,8 @@ SCHEDULE_COLUMNS = "source string, weights array<double>"
 def sized_documents(spark, counts):
     chance = random.Random(1)
     sources = [source for source, count in counts.items() for _ in range(count)]
-    return table(spark, ((key, "w\t" * chance.randint(1, 9), source) for key, source in enumerate(sources)), DOC_COLUMNS)
+    rows = ((key, "w\t" * chance.randint(1, 9), source) for key, source in enumerate(sources))
+    return table(spark, rows, DOC_COLUMNS)
 
 
 def shared_by_weight(sizes, weights):
@@ -63,7 +64,8 @@ def test_the_excess_of_small_sources_is_reshared_in_several_steps(spark):
     docs = sized_documents(spark, {"tiny": 3, "small": 90, "fair": 150, None: 200, "huge": 800})
     schedules = table(spark, [(source, [weight]) for source, weight in weights.items()], SCHEDULE_COLUMNS)
     plan = plan_curriculum(docs, schedules)
-    assert_meets_targets(rows_of(plan.selectExpr("source", "size", "source_size", "target", "size * size(positions)")), weights)
+    figures = plan.selectExpr("source", "size", "source_size", "target", "size * size(positions)")
+    assert_meets_targets(rows_of(figures), weights)
 
     expected = rows_of(plan)
     with overridden(spark, {**LARGE_DATA_SETTINGS, "spark.sql.shuffle.partitions": "13"}):

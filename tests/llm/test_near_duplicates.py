@@ -32,7 +32,7 @@ def classes_of_all_pairs(texts, threshold=0.8):
 
     classes = {text: {text} for text in bags}
     for a, b in combinations(bags, 2):
-        if not bags[a].keys().isdisjoint(bags[b]) and weight(bags[a] & bags[b]) >= threshold * weight(bags[a] | bags[b]):
+        if bags[a].keys() & bags[b].keys() and weight(bags[a] & bags[b]) >= threshold * weight(bags[a] | bags[b]):
             classes |= dict.fromkeys(joined := classes[a] | classes[b], joined)
     return [(key, min(other for other in texts if texts[other] in classes[text])) for key, text in texts.items()]
 
@@ -60,7 +60,8 @@ def test_classes_equal_those_of_all_pairs_when_all_work_is_cut_small(spark, as_i
         chain.append(edited(chance, chain[-1], 2))
     texts = [*chain, *(edited(chance, popular, chance.randrange(4)) for _ in range(60)), *[prose(chance, 30)] * 70]
     texts += [f"{boilerplate} {prose(chance, chance.randrange(1, 20))}" for _ in range(30)]
-    texts += ["la " * 100, "la " * 110, "la " * 300, "One two.", "one, TWO", "two one", *(prose(chance, 50) for _ in range(40))]
+    texts += ["la " * 100, "la " * 110, "la " * 300, "One two.", "one, TWO", "two one"]
+    texts += [prose(chance, 50) for _ in range(40)]
     chance.shuffle(texts)
 
     expected = classes_of_all_pairs(dict(enumerate(texts)))

@@ -16,15 +16,16 @@ COLUMNS = "vec_id bigint, embedding array<double>"
 def clustered(seed, rows, dimensions):
     """Vectors of very different lengths around thirty centres."""
     chance = np.random.default_rng(seed)
-    points = chance.normal(size=(30, dimensions))[chance.integers(30, size=rows)] + chance.normal(0, 0.3, (rows, dimensions))
-    return points * chance.uniform(0.5, 2, (rows, 1))
+    centres = chance.normal(size=(30, dimensions))[chance.integers(30, size=rows)]
+    return (centres + chance.normal(0, 0.3, (rows, dimensions))) * chance.uniform(0.5, 2, (rows, 1))
 
 
 def test_without_relaxation_the_search_is_exact_down_to_ties_and_bits(spark):
     points = clustered(1, 900, 6)
     points[::3] = points[0]
     vectors = table(spark, enumerate(points.tolist()), COLUMNS)
-    found = nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), 10, shard_rows=250, block_rows=20, leaf_rows=16)
+    queries = vectors.where("vec_id % 20 = 0")
+    found = nearest_neighbours(vectors, queries, 10, shard_rows=250, block_rows=20, leaf_rows=16)
     expected = []
     for query in range(0, 900, 20):
         scores = np.cumsum(points * points[query], axis=1)[:, -1]

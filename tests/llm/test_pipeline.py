@@ -20,8 +20,12 @@ RESULT_COLUMNS = {
     queries.benchmark_contamination: (
         "doc_id:bigint,n_words:bigint,n_hit:bigint,n_items:bigint,items_sha256:string,contaminated:boolean"
     ),
-    queries.shard_assignments: "doc_id:bigint,size:bigint,text_crc32:bigint,law:string,shard:int,slot:bigint,grown_shard:int",
-    queries.secret_findings: "doc_id:bigint,n_assign:bigint,n_access:bigint,n_hex:bigint,base_sha256:string,spans:string",
+    queries.shard_assignments: (
+        "doc_id:bigint,size:bigint,text_crc32:bigint,law:string,shard:int,slot:bigint,grown_shard:int"
+    ),
+    queries.secret_findings: (
+        "doc_id:bigint,n_assign:bigint,n_access:bigint,n_hex:bigint,base_sha256:string,spans:string"
+    ),
     queries.toxicity_scores: "doc_id:bigint,held_out:boolean,score:double,predicted:int,nearest_examples:string",
     queries.source_mix: "doc_id:bigint,size:bigint,source_size:bigint,target:double,taken:bigint,first_position:double",
     queries.url_verdicts: "page_id:bigint,host:string,path:string,rule:string,verdict:string,score:double",
@@ -49,7 +53,8 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tiny
     texts[7], texts[8] = f"{texts[7]} {item.upper()}", " ".join([*item.split()[5:15], texts[8]])
     texts[9] += " " + " ".join(item.split()[:9])
     texts += [*ODD_TEXTS, texts[1], f"{texts[2]} indeed", texts[7]]
-    rows = [{"doc_id": key, "text": text, "source": ["a", "a", "a", "b", None][key % 5]} for key, text in enumerate(texts)]
+    sources = ["a", "a", "a", "b", None]
+    rows = [{"doc_id": key, "text": text, "source": sources[key % 5]} for key, text in enumerate(texts)]
     labels = [{"doc_id": key, "toxic": int(key in toxic)} for key in range(200)]
     data = write_corpus(tmp_path, tiny_data, documents=rows, labels=labels, benchmark=[{"item_id": 1, "text": item}])
 
@@ -69,15 +74,17 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tiny
     assert first_shard == [key for key in in_order if key in first_shard]
 
 
-@pytest.fixture(scope="module")
-def on_empty_tables(spark, tiny_data, tmp_path_factory):
-    """All results, started side by side because small jobs leave most cores idle."""
-    data = write_corpus(tmp_path_factory.mktemp("empty"), tiny_data)
-    with ThreadPoolExecutor(6) as pool:
-        yield {query: pool.submit(query, spark, data) for query in RESULT_COLUMNS}
+@pytest.mark.parametrize("rows", [0, 3], ids=["empty tables", "nothing but nulls"])
+def test_tables_without_content_give_their_rows_in_the_usual_columns(spark, tiny_data, tmp_path, rows):
+    keys = dict(zip(CORPUS_TABLES, ("doc_id", "doc_id", "item_id", "page_id", "vec_id")))
+    data = write_corpus(tmp_path, tiny_data, **{name: [{key: n} for n in range(rows)] for name, key in keys.items()})
 
+    def outcome(query):
+        result = query(spark, data)
+        return result.schema.simpleString(), len(result.collect())
 
-@pytest.mark.parametrize("query", RESULT_COLUMNS, ids=lambda query: query.__name__)
-def test_empty_tables_give_no_rows_in_the_usual_columns(on_empty_tables, query):
-    result = on_empty_tables[query].result()
-    assert (result.schema.simpleString(), result.collect()) == (f"struct<{RESULT_COLUMNS[query]}>", [])
+    with ThreadPoolExecutor(6) as pool:
+        outcomes = dict(zip(RESULT_COLUMNS, pool.map(outcome, RESULT_COLUMNS)))
+    for query, columns in RESULT_COLUMNS.items():
+        needs_content = query in (queries.embedding_neighbours, corpus_pipeline.run)
+        assert outcomes[query] == (f"struct<{columns}>", 0 if needs_content else rows)

@@ -38,8 +38,8 @@ def model(spark):
 
 def test_known_forms_are_found_at_their_code_points(spark, model):
     chance = random.Random(2)
-    pieces = ["ToKen", "api_key", "apikey", "paſsword", "toKen", '"', "'", " ", " = ", ":", "😀é", "\n", "abc", "hunter2.x"]
-    pieces += ["AKIA", "TEST0000", "0123456789ab", "secret=token=", "G"]
+    pieces = ["ToKen", "api_key", "apikey", "paſsword", "toKen", '"', "'", " ", " = ", ":", "😀é", "\n", "abc"]
+    pieces += ["hunter2.x", "AKIA", "TEST0000", "0123456789ab", "secret=token=", "G"]
     texts = ["".join(chance.choices(pieces, k=40)) for _ in range(400)]
     rows = find_secrets(documents(spark, texts), model).collect()
     assert {span.kind for row in rows for span in row.secrets} >= {"assign", "access", "hex"}
@@ -51,7 +51,7 @@ def test_unannounced_keys_are_found_and_long_identifiers_left_alone(spark, model
     chance = random.Random(3)
     keys = ["".join(chance.choices(alphabet, k=length)) for alphabet in KEY_ALPHABETS for length in [22, 32, 40] * 10]
     phrases = [prose(chance, 7) for _ in range(60)]
-    names = [style(phrase).replace(" ", glue) for phrase in phrases for style in (str.title, str.upper) for glue in "_-"]
+    names = [style(text).replace(" ", glue) for text in phrases for style in (str.title, str.upper) for glue in "_-"]
     names += [phrase.title().replace(" ", "") for phrase in phrases] + ["1234567890123456", "_" * 60]
     rows = find_secrets(documents(spark, (f"é ({token})" for token in keys + names)), model).collect()
     flagged = {row.text[span.start : span.end] for row in rows for span in row.secrets}

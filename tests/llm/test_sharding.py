@@ -36,12 +36,13 @@ def assert_gapless(rows):
 
 
 def test_shards_fill_in_proportion_to_their_weights(spark):
-    tree = ShardTree((Shard(7, "east", "a", 1), Shard(3, "east", "b", 2), Shard(5, "west", "a", 5), Shard(9, "west", "a", 0)))
+    shards = [(7, "east", "a", 1), (3, "east", "b", 2), (5, "west", "a", 5), (9, "west", "a", 0)]
+    tree = ShardTree(tuple(Shard(*shard) for shard in shards))
     shares = {shard: count / KEYS for (shard, _), count in moves(spark, tree, tree).items()}
     assert shares == pytest.approx({7: 1 / 8, 3: 2 / 8, 5: 5 / 8}, abs=0.005)
 
 
-@pytest.mark.parametrize("tree", [TREE, TREE.grown(), ShardTree.regular(1, 1, 1)], ids=lambda tree: str(len(tree.shards)))
+@pytest.mark.parametrize("tree", [TREE, TREE.grown(), ShardTree.regular(1, 1, 1)], ids=["24", "25", "1"])
 def test_one_more_shard_takes_its_fair_share_and_nothing_else_moves(spark, tree):
     moved = {pair: count for pair, count in moves(spark, tree, tree.grown()).items() if pair[0] != pair[1]}
     assert {target for _, target in moved} == {len(tree.shards)}
@@ -73,10 +74,12 @@ def test_slots_are_gapless_and_no_task_numbers_a_whole_shard(spark, as_if_large)
 
 def test_slots_keep_the_order_of_a_stored_table_and_files_keep_the_slots(spark, tmp_path):
     assert stored_order(numbered(spark, 1)) == []
-    docs = materialize(numbered(spark, 600).repartitionByRange(5, F.desc("doc_id")).sortWithinPartitions(F.desc("doc_id")))
+    backwards = F.desc("doc_id")
+    docs = materialize(numbered(spark, 600).repartitionByRange(5, backwards).sortWithinPartitions(backwards))
     write_shards(assign_shards(docs, ShardTree.regular(1, 2, 1), stored_order(docs)), str(tmp_path / "out"), 100)
 
-    rows = spark.read.parquet(str(tmp_path / "out")).select("*", "_metadata.row_index").orderBy("shard", "slot").collect()
+    written = spark.read.parquet(str(tmp_path / "out"))
+    rows = written.select("*", "_metadata.row_index").orderBy("shard", "slot").collect()
     assert len(rows) == 600 and all(row.row_index == row.slot % 100 for row in rows)
     assert rows == sorted(rows, key=lambda row: (row.shard, -row.doc_id))
 

@@ -92,7 +92,8 @@ def test_scores_are_calibrated_where_labels_are_uncertain(spark):
     chance = random.Random(2)
     kinds = [(" zorp", 0.4), (" yurk", 0.95), *[("", 0.03)] * 6] * 400
     docs = documents(spark, (prose(chance, 20) + insult for insult, _ in kinds))
-    labels = spark.createDataFrame(list(enumerate(int(chance.random() < rate) for _, rate in kinds)), ["doc_id", "label"])
+    marks = [(key, int(chance.random() < rate)) for key, (_, rate) in enumerate(kinds)]
+    labels = spark.createDataFrame(marks, ["doc_id", "label"])
     means = score_toxicity(docs, fit_toxicity_model(docs, labels)).groupBy(F.col("doc_id") % 8).agg(F.avg("score"))
     assert dict(means.collect()) == pytest.approx({key: rate for key, (_, rate) in enumerate(kinds[:8])}, abs=0.06)
 

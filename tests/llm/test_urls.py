@@ -26,7 +26,8 @@ def labelled_urls(spark, seed):
         query = "&".join(f"{word}=1" for word in prose(chance, parameters).split())
         return f"https://{host}.{suffix}/{prose(chance, depth).replace(' ', '/')}?{query}", int(flaw is not None)
 
-    return table(spark, map(example, chance.choices([None, None, None, "host", "suffix", "trap"], k=900)), "url string, label int")
+    flaws = chance.choices([None, None, None, "host", "suffix", "trap"], k=900)
+    return table(spark, map(example, flaws), "url string, label int")
 
 
 @pytest.fixture(scope="module")
@@ -56,13 +57,14 @@ def test_urls_are_split_and_the_longest_rule_decides(spark):
     pages = with_clashing_columns(table(spark, zip([*expected, *expected]), "url string"))
     judged = judge_urls(pages, fit_url_model(label_by_host_words(pages).limit(0)), URL_RULES)
     assert_only_replaces(judged, pages, ["host", "path", "rule", "score", "verdict"])
-    assert_same_rows(judged.select("url", "host", "path", "rule", "verdict"), [(url, *rest) for url, rest in expected.items()] * 2)
+    rows = [(url, *rest) for url, rest in expected.items()]
+    assert_same_rows(judged.select("url", "host", "path", "rule", "verdict"), rows * 2)
 
 
 def test_entropy_equals_its_definition(spark):
-    texts = ["", "aaaa", "abcd", "a😀😀.\n%_\\"]
-    expected = [(text, -sum(n / len(text) * math.log2(n / len(text)) for n in Counter(text).values()) + 0.0) for text in texts]
-    assert_same_rows(table(spark, zip(texts), "text string").select("text", character_entropy(F.col("text"))), expected)
+    texts = table(spark, zip(["", "aaaa", "abcd", "a😀😀.\n%_\\"]), "text string")
+    for text, bits in texts.select("text", character_entropy(F.col("text"))).collect():
+        assert bits == pytest.approx(-sum(n / len(text) * math.log2(n / len(text)) for n in Counter(text).values()))
 
 
 def test_a_host_that_the_word_list_misses_is_blocked_for_its_look(spark, medium_data):
