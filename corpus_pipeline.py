@@ -6,15 +6,18 @@ All but the last return the columns that they were given.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from showlake.llm.decontamination import remove_contaminated
 from showlake.llm.mixing import curriculum, rotating_schedules
 from showlake.llm.near_duplicates import remove_near_duplicates
 from showlake.llm.queries import SHARD_TREE, SOURCE_SCHEDULES, TOXICITY_THRESHOLD, read_corpus_table, training_labels
-from showlake.llm.sharding import assign_shards, stored_order
+from showlake.llm.sharding import assign_shards, stored_order, write_shards
 from showlake.llm.toxicity import fit_toxicity_model, remove_toxic
-from showlake.scratch import materialize
+from showlake.scratch import materialize, scratch_scope
+from showlake.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +60,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder that holds documents, labels and benchmark, each as <name>.parquet")
+    parser.add_argument("output", help="new folder for the shards")
+    arguments = parser.parse_args()
+    with scratch_scope():
+        write_shards(run(build_session(), arguments.corpus), arguments.output)
