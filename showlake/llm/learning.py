@@ -1,7 +1,4 @@
-"""Fitting of small models to bounded samples: gradient-boosted trees and lasso logistic regression.
-
-The models are applied as column expressions, so that scoring a table needs neither Python nor a shuffle.
-"""
+"""Fitting of small models to bounded samples: boosted trees, lasso logistic regression and isotonic calibration."""
 
 from __future__ import annotations
 
@@ -121,6 +118,21 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, lasso: float) -> tupl
     return float(intercept), weights
 
 
+def fit_isotonic(values: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Points of a rising curve from a value to its rate of label 1, by pooling adjacent violators.
+
+    Each point is the mean value and the mean label of one pool. Without examples the curve is 0 throughout.
+    """
+    _, kinds = np.unique(values, return_inverse=True)
+    pools: list[np.ndarray] = []
+    for pool in np.column_stack([np.bincount(kinds, summed) for summed in (None, values, labels)]):
+        while pools and pools[-1][2] * pool[0] >= pool[2] * pools[-1][0]:
+            pool = pool + pools.pop()
+        pools.append(pool)
+    sizes, value_sums, label_sums = np.array(pools or [[1, 0, 0]]).T
+    return value_sums / sizes, label_sums / sizes
+
+
 def _lasso_move(hessian: np.ndarray, pull: np.ndarray, start: np.ndarray, lasso: float) -> np.ndarray:
     """Always move the weight that gains most, so that of several features that say the same only one is used."""
     weights, diagonal = start.copy(), np.maximum(hessian.diagonal(), 1e-12)

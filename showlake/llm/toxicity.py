@@ -9,6 +9,7 @@ The examples are a bounded sample whose index goes to every task. Document frequ
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from showlake.llm.arrays import as_lists, as_structs, changes, from_lists, scramble, starts_of
 from showlake.llm.block_max import BlockMaxIndex, SparseRows
 from showlake.llm.frames import labelled_sample, spare_names
-from showlake.llm.learning import fit_logistic, probability
+from showlake.llm.learning import fit_isotonic
 from showlake.llm.shingles import count_shingles
 from showlake.llm.words import per_text, split_words
 from showlake.scratch import materialize
@@ -35,7 +36,7 @@ _VERDICT_TYPE = "struct<score:double,evidence:array<struct<doc_id:bigint,similar
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Indexed examples, and the logistic curve that turns their vote into a probability.
+    """Indexed examples, and the ``calibration`` curve that turns their vote into a probability.
 
     Term ``n`` is ``vocabulary[n - 1]``. Examples with equal vectors all cast their mean label as their ``ballots``, so
     that it doesn't matter which of them a search finds.
@@ -48,8 +49,7 @@ class ToxicityModel:
     labels: np.ndarray
     ballots: np.ndarray
     neighbours: int
-    intercept: float = 0.0
-    slope: float = 0.0
+    calibration: tuple[Sequence[float], Sequence[float]] = ((0.0, 1.0), (0.0, 1.0))
 
     def judge(self, texts: pa.Array) -> pa.Array:
         """The score and the evidence for each text of a block."""
@@ -58,7 +58,7 @@ class ToxicityModel:
         voters, ballots = nearest.candidates[found], np.zeros(found.shape)
         ballots[found] = self.ballots[voters]
         evidence = as_structs(doc_id=self.doc_ids[voters], similarity=nearest.scores[found], label=self.labels[voters])
-        scores = probability(self.intercept + self.slope * _vote(nearest.scores, ballots))
+        scores = np.interp(_vote(nearest.scores, ballots), *self.calibration)
         return as_structs(score=scores, evidence=as_lists(found.sum(axis=1), evidence))
 
 
@@ -79,7 +79,7 @@ def fit_toxicity_model(
     example without itself.
 
     Null labels are passed over, and exact or near copies with one label count once. If only one label occurs, every
-    text gets the same score, which without toxic examples is below 0.5.
+    text gets it as its score; without any label that is 0.
     """
     sample = _one_per_family(labelled_sample(docs, labels, sample_rows))
     vocabulary = _telling_terms(sample, max_terms, min_odds, min_evidence)
@@ -214,9 +214,7 @@ def _vote(similarities: np.ndarray, ballots: np.ndarray) -> np.ndarray:
 
 
 def _calibrated(model: ToxicityModel, vectors: SparseRows, kinds: np.ndarray) -> ToxicityModel:
-    """Platt scaling on the votes that the examples get from the others."""
-    if not model.labels.any():
-        return replace(model, intercept=-np.log(len(vectors) + 2))
+    """Isotonic regression of the examples' labels on the votes that they get from the others."""
     nearest = model.index.search(vectors, model.neighbours + 1)
     own = np.arange(len(vectors))[:, None]
     others = (nearest.candidates != own) & (nearest.scores > 0)
@@ -225,8 +223,4 @@ def _calibrated(model: ToxicityModel, vectors: SparseRows, kinds: np.ndarray) ->
     equals = np.bincount(kinds)[kinds]
     without_own = (model.ballots * equals - model.labels) / np.maximum(equals - 1, 1)
     ballots = np.where(kinds[nearest.candidates] == kinds[own], without_own[own], model.ballots[nearest.candidates])
-
-    toxic = model.labels.sum()
-    targets = np.where(model.labels == 1, (toxic + 1) / (toxic + 2), 1 / (len(vectors) - toxic + 2))
-    intercept, (slope,) = fit_logistic(_vote(similarities, ballots)[:, None], targets, lasso=0)
-    return replace(model, intercept=intercept, slope=float(slope))
+    return replace(model, calibration=fit_isotonic(_vote(similarities, ballots), model.labels))

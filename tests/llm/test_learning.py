@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from showlake.llm.frames import bounded_sample, labelled_sample
-from showlake.llm.learning import fit_boosted_trees, fit_logistic, probability
+from showlake.llm.learning import fit_boosted_trees, fit_isotonic, fit_logistic, probability
 from tests.llm.corpora import table
 from tests.support.compare import assert_same_rows
 
@@ -32,6 +32,11 @@ def test_lasso_weights_are_optimal_and_leave_out_noise():
     assert np.abs(slopes[2:]).max() <= lasso
 
 
+def test_values_whose_rates_are_out_of_order_are_pooled():
+    values, rates = fit_isotonic(np.array([4.0, 0, 0, 1, 2, 3, 5]), np.array([1, 0, 0, 1, 0, 0, 1]))
+    assert (values.tolist(), rates.tolist()) == ([0, 2, 4.5], [0, 1 / 3, 1])
+
+
 def test_a_sample_is_bounded_and_does_not_depend_on_the_partitioning(spark):
     first, second = (bounded_sample(spark.range(5_000, numPartitions=parts), 50).collect() for parts in (1, 7))
     assert first == second and len(first) == 50 and max(first).id > 4_000
