@@ -1,12 +1,21 @@
 """Column expressions on the values that usually break them."""
 
 import json
+import random
 from datetime import date, datetime, timezone
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from showlake.functions.dates import air_year, strict_date, utc_month
-from showlake.functions.json_values import accept_repeated_fields, json_type, parse_document
+from showlake.functions.json_values import (
+    accept_repeated_fields,
+    is_well_formed,
+    json_type,
+    parse_array,
+    typed_value,
+    with_short_numbers,
+)
 from showlake.functions.numbers import interleave_bits, rounded_mean
 from showlake.functions.text import name_key, or_unknown, surrogate_key
 from tests.support.settings import overridden
@@ -71,6 +80,9 @@ def test_documents_are_well_formed_exactly_if_a_strict_parser_accepts_them(spark
         *("", " ", "[", "[{}", "[{},]", "[] []", "[],[]", "[]]", '[],"x"]', "[] x", "{'a': 1}", "{a: 1}"),
         *("[NaN]", "[01]", "[+1]", "[.5]", '["a\nb"]', '["\\x"]', "/* note */ []", "﻿[]", "<html></html>"),
     ]
+    chance, pieces = random.Random(1), ["[", "]", "[", "]", "{", "}", ",", ":", '"a"', '"end":', "1", " ", "{}", '"']
+    scraps = ["".join(chance.choices(pieces, k=chance.randint(1, 7))) for _ in range(5_000)]
+    texts += [*scraps, *(f"[{scrap}]" for scrap in scraps), *(f'[{{"a":{scrap}}}]' for scrap in scraps)]
 
     def is_json(text):
         try:
@@ -80,14 +92,18 @@ def test_documents_are_well_formed_exactly_if_a_strict_parser_accepts_them(spark
         return True
 
     accept_repeated_fields(spark)
-    well_formed = parse_document(F.col("text")).isNotNull()
-    assert_maps(spark, "text string", well_formed, {text: is_json(text) for text in texts})
+    assert_maps(spark, "text string", is_well_formed(F.col("text")), {text: is_json(text) for text in texts})
+    values = {text: json.loads(text) if is_json(text) else None for text in texts}
+    sizes = {text: len(value) if isinstance(value, list) else None for text, value in values.items()}
+    assert_maps(spark, "text string", F.array_size(parse_array(F.col("text"))), sizes)
 
 
 def test_json_types_follow_how_a_value_is_written(spark):
     cases = {
-        **dict.fromkeys(["1", "-0", str(2**63), str(10**30)], "bigint"),
-        **dict.fromkeys(["1.0", "10.0", "0.5", "1e2", "1E-2"], "double"),
+        **dict.fromkeys(["1", "-0", str(2**63), str(10**30), str(-(10**50))], "bigint"),
+        **dict.fromkeys(["1.0", "10.0", "0.5", "1e2", "1E-2", f"{10**20}.0", f"0.{10**20}"], "double"),
         **{'"1"': "string", "true": "boolean", "[1]": "array", "{}": "struct", "null": "null", None: None},
     }
-    assert_maps(spark, "text string", json_type(F.parse_json("text")), cases)
+    assert_maps(spark, "text string", json_type(F.parse_json(with_short_numbers(F.col("text")))), cases)
+    texts = {text: "1" if kind == "string" else None for text, kind in cases.items()}
+    assert_maps(spark, "text string", typed_value(F.parse_json("text"), StringType()), texts)
