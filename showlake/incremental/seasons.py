@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showlake.incremental.merges import plan_episode_upsert
-from showlake.plans.gold import SEASONS, rank_seasons, season_totals
+from showlake.plans.gold import SEASONS, rank_seasons
 from showlake.plans.silver import open_entity
 from showlake.scratch import materialize, scratch_scope
 from showlake.sources.delivered import monthly_loads, read_table
@@ -19,13 +19,16 @@ _LOG_COLUMNS = "show_id bigint, season bigint, count_before bigint, count_after
 
 
 class SeasonCounter:
-    """Keeps a lakehouse's silver episodes and gold season counts in step. It creates those of them that are missing."""
+    """Keeps a lakehouse's silver episodes and gold season counts in step.
+
+    It creates those of them that are missing, and counts anew if another job has changed the episodes in the meantime.
+    """
 
     def __init__(self, house: Lakehouse) -> None:
-        self._house = house
-        episodes, self.counts = open_entity(house, "episodes"), SEASONS.table(house)
-        if not self.counts.exists():
-            SEASONS.store(rank_seasons(season_totals(episodes.read())), house)
+        self._house, self.counts = house, SEASONS.table(house)
+        seasons = _ranked_counts(open_entity(house, "episodes").read())
+        if not self.counts.exists() or not _count_changes(self.counts.read(), seasons).isEmpty():
+            SEASONS.store(seasons, house)
         self.log = house.gold.table("season_count_changes").create(_LOG_COLUMNS)
 
     def apply(self, episodes: DataFrame, load: BatchId) -> None:
@@ -41,7 +44,7 @@ class SeasonCounter:
             raise ValueError(f"Load {load.number} brings new rows, but a later load has been applied")
         show_ids = materialize(upsert.touched("show_id").distinct())
         placements = rows_of_keys(upsert.merged().select("episode_id", *_SEASON), show_ids)
-        seasons = materialize(rank_seasons(placements.groupBy(*_SEASON).agg(F.count("*").alias("episode_count"))))
+        seasons = materialize(_ranked_counts(placements))
 
         changes = _count_changes(rows_of_keys(self.counts.read(), show_ids), seasons)
         self.log.append(changes.withColumn("load_id", F.lit(load.number).cast("bigint")), batch=load)
@@ -49,6 +52,10 @@ class SeasonCounter:
         upsert.commit()
 
 
+def _ranked_counts(episodes: DataFrame) -> DataFrame:
+    return rank_seasons(episodes.groupBy(*_SEASON).agg(F.count("*").alias("episode_count")))
+
+
 def _count_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     sides = {"count_before": before, "count_after": after}
     old, new = (rows.select(*_SEASON, F.col("episode_count").alias(name)) for name, rows in sides.items())

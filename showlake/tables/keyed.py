@@ -29,24 +29,28 @@ def rows_of_other_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Upsert:
-    """A pending merge into a table with one row per key, in which the latest ``VERSION`` wins whole.
+    """A pending merge into a table by key, in which the latest ``VERSION`` wins whole.
 
-    ``changes`` are the versions that win, each with the stored row that it replaces, if any, as ``previous``. Tables
-    that are derived from this one should be written before the ``commit``: after it, a repeated run finds no changes.
+    ``compared`` has the latest offered version of each key, with the key's stored rows, latest first, as ``previous``.
+    Tables that are derived from this one should be written before the ``commit``, after which the old values are gone.
     """
 
     table: Table
     keys: Sequence[str]
-    changes: DataFrame
+    compared: DataFrame
 
     @classmethod
     def plan(cls, table: Table, versions: DataFrame, keys: Sequence[str], recall: Sequence[str] = ()) -> Upsert:
         """Compare ``versions`` with the table. ``previous`` holds the columns to ``recall``; no other is read."""
         stored, latest = table.read(), materialize(latest_per_key(versions, keys, [VERSION]))
-        known = null_safe_join(stored, latest.select(*keys), keys, "semi")
-        previous = known.select(*keys, F.struct(VERSION, *recall).alias("previous"))
-        wins = F.isnull("previous") | (F.col(VERSION) > F.col("previous")[VERSION])
-        return cls(table, keys, materialize(null_safe_join(latest, previous, keys, "left").where(wins)))
+        known = null_safe_join(stored, latest.select(*keys), keys, "semi").groupBy(*keys)
+        previous = known.agg(F.sort_array(F.collect_list(F.struct(VERSION, *recall)), asc=False).alias("previous"))
+        return cls(table, keys, materialize(null_safe_join(latest, previous, keys, "left")))
+
+    @property
+    def changes(self) -> DataFrame:
+        """The ``compared`` versions that win."""
+        return self.compared.where(F.isnull("previous") | (F.col(VERSION) > F.col("previous")[0][VERSION]))
 
     def merged(self) -> DataFrame:
         """The table's rows as they will be after the commit."""
@@ -54,9 +58,8 @@ class Upsert:
         return kept.unionByName(self.changes.drop("previous"))
 
     def touched(self, column: str) -> DataFrame:
-        """The values that a recalled column has, or had, in the changed rows. They may repeat."""
-        replaced = self.changes.where(F.isnotnull("previous")).select(f"previous.{column}")
-        return self.changes.select(column).union(replaced)
+        """The values of a recalled column in the offered versions and in their stored rows. They may repeat."""
+        return self.compared.select(column).union(self.compared.select(F.explode(f"previous.{column}")))
 
     def commit(self) -> None:
         """Store the changes."""

@@ -70,6 +70,17 @@ def test_only_the_latest_readable_file_replaces_a_show(spark, house, tmp_path):
     assert_same_rows(table.read().select("show_id", "episode_id", "season"), expected)
 
 
+def test_an_upsert_leaves_one_row_of_an_episode_that_a_file_gave_to_a_second_show(spark, house, tmp_path):
+    files = [landed("raw/episodes/show_2_episodes.json", [{"id": 10}], on=1)]
+    data = write_catalogue(tmp_path, raw_episodes=[episode(10, 1)], landing_files=files)
+    merges.episodes_replace_from_landing(spark, data, house)
+    assert_same_rows(SeasonCounter(house).counts.read().select("show_id"), [(1,), (2,)])
+
+    merges.upsert_episodes(house, spark.createDataFrame(arrow_table("raw_episodes", [episode(10, 3, on=2)])))
+    assert_same_rows(silver_table(house, "episodes").read().select("show_id", "episode_id"), [(3, 10)])
+    assert_same_rows(SeasonCounter(house).counts.read().select("show_id"), [(3,)])
+
+
 def test_a_fact_refresh_after_the_silver_stage_replaces_only_the_years_it_touches(spark, house, tmp_path):
     others = {"raw_shows": [show(1, genres=["Drama", "Comedy"])], "raw_cast": [credit(1, 5, name="Bo")]}
     earlier = [episode(key, 1, airdate=f"{2000 + key}-01-01") for key in (1, 2, 3)]
