@@ -4,11 +4,11 @@
    any other text has can't reach the threshold, and is settled here.
 2. The others are sketched by consistent weighted sampling and put in one bucket per band. Sketches cover only shared
    shingles, which raises the chance that a similar pair meets.
-3. Each bucket's most typical text, its pivot, is verified against the other members. That resolves a group of near
-   copies in linear time, however large it is.
-4. Where a bucket still holds several classes, members of different classes are verified against each other. So no
-   link between classes is lost, and no pair is ever written out. This is the only step whose work can grow faster
-   than the corpus, if very many texts are alike but not quite alike enough.
+3. Each bucket's most typical text, its pivot, is verified against the other members, its followers. That resolves a
+   group of near copies in linear time, however large it is.
+4. Where a pivot's followers still fall into several classes, those of different classes that share a bucket are
+   verified against each other. So no link between classes is lost, and no pair is ever written out. This is the only
+   step whose work can grow faster than the corpus, if very many texts are alike but not quite alike enough.
 
 Verification is exact. It runs on tiles of bounded size, so that a huge bucket spreads over many tasks.
 """
@@ -117,7 +117,9 @@ def _links(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     members = sketches.select("node", "size", "private", F.explode("buckets").alias("bucket"))
     pivot = F.min(F.struct("private", "node", "size")).alias("pivot")
     pivots = materialize(members.groupBy("bucket").agg(pivot, F.count("*").alias("n")).where("n > 1").drop("n"))
-    followers = materialize(skew_join(members.drop("private"), pivots, ["bucket"]).where("node != pivot.node"))
+    in_buckets = skew_join(members.drop("private"), pivots, ["bucket"]).where("node != pivot.node")
+    # Near copies meet in most bands, under the same pivot. One contest per pivot verifies them only once.
+    followers = materialize(in_buckets.select("pivot", "node", "size").distinct())
 
     to_pivots = materialize(_verify(_pivot_contests(followers), sketches, similarity))
     others = _verify(_open_contests(followers, _leaders(to_pivots)), sketches, similarity)
@@ -125,7 +127,7 @@ def _links(sketches: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _pivot_contests(followers: DataFrame) -> DataFrame:
-    """Each pivot challenges the members of all buckets that it leads."""
+    """Each pivot challenges all its followers."""
 
     def entry(of: str, challenges: bool) -> Column:
         return F.struct(f"{of}node", f"{of}size", F.lit(challenges).alias("challenges"))
@@ -143,15 +145,12 @@ def _leaders(links: DataFrame) -> DataFrame:
 
 
 def _open_contests(followers: DataFrame, leaders: DataFrame) -> DataFrame:
-    """In each bucket with several labels, all members outside the commonest label challenge all members."""
-    labelled = followers.select(F.col("bucket").alias("contest"), "node", "size").join(leaders, "node", "left")
+    """Where a pivot's followers have several labels, all outside the commonest label challenge all the others."""
+    labelled = followers.select(F.col("pivot.node").alias("contest"), "node", "size").join(leaders, "node", "left")
     labelled = materialize(labelled.withColumn("label", F.coalesce("label", "node")))
-    roster = F.bit_xor(F.xxhash64("node")).alias("roster")
-    per_label = labelled.groupBy("contest", "label").agg(F.count("*").alias("n"), roster).groupBy("contest")
-    buckets = per_label.agg(F.max_by("label", "n"), F.count("*"), F.bit_xor("roster"))
-    mixed = buckets.toDF("contest", "commonest", "labels", "roster").where("labels > 1")
-    # Several bands often gather the very same members.
-    contests = materialize(mixed.dropDuplicates(["roster"]).select("contest", "commonest"))
+    per_label = labelled.groupBy("contest", "label").count().groupBy("contest")
+    contests = per_label.agg(F.max_by("label", "count").alias("commonest"), F.count("*").alias("labels"))
+    contests = materialize(contests.where("labels > 1").drop("labels"))
     sides = F.when(F.col("label") == F.col("commonest"), F.lit([False])).otherwise(F.lit([False, True]))
     return skew_join(labelled, contests, ["contest"]).withColumn("challenges", F.explode(sides)).drop("commonest")
 
