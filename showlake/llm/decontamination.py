@@ -40,7 +40,8 @@ def find_benchmark_matches(
 
     The benchmark is sent to the tasks in parts of about ``benchmark_bytes``, with one pass over the documents for
     each. Null and empty texts, of documents or of items, have no words and match nothing. Each document row is
-    searched by itself, whatever its id, and a repeated item counts once.
+    searched by itself and whole, whatever its id and length, and a repeated item counts once. An empty benchmark
+    matches nothing, an empty table stays empty, and columns named like the results are replaced.
     """
     (found,) = spare_names(docs, "found")
     id_type = benchmark.schema["item_id"].dataType.simpleString()

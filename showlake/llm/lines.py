@@ -31,7 +31,8 @@ def remove_repeated_lines(docs: DataFrame, *, min_lines: int = MIN_LINES, min_ch
     lists the numbers of the deleted lines, from 0.
 
     Null and empty texts stay as they are, and a text may become empty. Rows equal in id and text are one document and
-    get the same result. Different texts under one id are ordered by their hash, and a null id comes first.
+    get the same result. Different texts under one id are ordered by their hash, and a null id comes first. Very long
+    texts are read whole, an empty table stays empty, and a column named ``removed_lines`` is replaced.
     """
     document, removed = spare_names(docs, "document", "removed")
     keyed = docs.withColumn(document, F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text")))

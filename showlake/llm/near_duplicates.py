@@ -58,7 +58,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
     Equal texts are always linked, and null is the empty text. Texts without words are linked to their copies only. A
     text of fewer words than a shingle is one shingle. Repeated rows are each listed, and a class has a null id only if
-    all its documents have.
+    all its documents have. Very long texts count whole, other columns are ignored, and an empty table gives no rows.
     """
     members = _class_members(docs, similarity)
     names = materialize(members.groupBy("class").agg(F.min("doc_id").alias("class_id")))

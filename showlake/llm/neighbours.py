@@ -49,7 +49,7 @@ def nearest_neighbours(
 
     A query never finds its own id or a vector of another length, and gets fewer rows if there are fewer candidates.
     Rows with a null id, and vectors that are null, empty, zero or hold a null or non-finite number, take no part.
-    An id that repeats is listed once, with its best score.
+    An id that repeats is listed once, with its best score. Other columns are ignored, and empty tables give no rows.
     """
     if relaxation < 1:
         raise ValueError("The relaxation must be at least 1")

@@ -129,7 +129,8 @@ def fit_quality_rules(
 def score_quality(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
     """Add ``score``, the probability that the whole ``text`` is of good quality.
 
-    Each row is scored by its text alone, so repeated rows score alike. Null scores as the empty text.
+    Each row is scored by its text alone, so repeated rows score alike. Null scores as the empty text, and a very long
+    text is measured whole. An empty table stays empty, and a column named ``score`` is replaced.
     """
     return docs.withColumn("score", let(let(whole_text(), text_statistics), model.score))
 

@@ -115,7 +115,8 @@ def find_secrets(docs: DataFrame, model: RandomnessModel, *, min_chars: int = 16
     kind ``random`` is a run of ``min_chars`` token characters whose log-likelihood ratio reaches ``min_ratio``, unless
     one such match covers it. Findings are ordered by start and then as in ``KINDS``.
 
-    Each row is scanned by itself, whatever its id, and a null or empty text gives the empty list.
+    Each row is scanned by itself and whole, whatever its id and length, and a null or empty text gives the empty list.
+    An empty table stays empty, and a column named ``secrets`` is replaced.
     """
 
     def scan(texts: pa.Array) -> pa.Array:

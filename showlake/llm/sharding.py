@@ -71,7 +71,8 @@ def assign_shards(docs: DataFrame, tree: ShardTree, order: Sequence[Column] = ()
     by the sizes of the blocks before it, so that no task sees a whole shard.
 
     Rows that repeat an id, null included, share a shard and get different slots, in the order of their texts' hashes.
-    The text may be null.
+    Texts may be null, empty or of any length. An empty table stays empty, and columns named ``shard`` or ``slot`` are
+    replaced.
     """
     place, rank, before = spare_names(docs, "place", "rank", "before")
     draw = uniform("slot", "doc_id")

@@ -103,6 +103,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     The evidence lists ``doc_id``, ``similarity`` and ``label``, nearest first. Each row is scored by its text alone, so
     repeated rows score alike. Null and empty texts have no evidence, and get the score of a vote of 0.
+    Equally near examples are taken in the index's order. Very long texts count whole, an empty table stays empty, and
+    columns named like the results are replaced.
     """
     (verdict,) = spare_names(docs, "verdict")
     judged = docs.withColumn(verdict, per_text(model.judge, _VERDICT_TYPE))
