@@ -90,7 +90,7 @@ class Salting:
 
 
 def fits_broadcast(rows: DataFrame, growth: int = 1) -> bool:
-    """Whether ``growth`` times the optimizer's size estimate is within the session's broadcast threshold. Runs no job."""
+    """Whether ``growth`` times the optimizer's size estimate is within the broadcast threshold. Runs no job."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(estimate)) * growth <= threshold
