@@ -56,9 +56,9 @@ def bounded_sample(rows: DataFrame, bound: int) -> DataFrame:
 
     Rows are thinned where they lie, so that the final choice sees about twice the bound at any size.
     """
-    rows = rows.distinct()
     draw = uniform("sample", *rows.columns)
-    return rows.where(draw * rows.count() < 2 * bound + 100).orderBy(draw, *rows.columns).limit(bound)
+    (distinct,) = rows.select(F.approx_count_distinct(draw)).first()
+    return rows.where(draw * distinct < 2 * bound + 100).distinct().orderBy(draw, *rows.columns).limit(bound)
 
 
 def sample_by_id(rows: DataFrame, key: str, bound: int) -> DataFrame:
