@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+from collections import Counter
 from contextlib import redirect_stdout
 from itertools import pairwise
 
@@ -20,9 +21,9 @@ def plan_of(frame: DataFrame) -> str:
 
 
 def largest_task_share(frame: DataFrame) -> float:
-    """The share of a result's rows that its busiest task produces."""
-    sizes = [row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
+    """The share of a result's rows that its busiest task produces. All columns are read, so no step is pruned."""
+    sizes = Counter(row[-1] for row in frame.select("*", F.spark_partition_id()).collect())
+    return max(sizes.values()) / sizes.total()
 
 
 def nulls_first(value) -> tuple:
