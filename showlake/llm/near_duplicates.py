@@ -5,10 +5,11 @@
 2. The others are sketched by consistent weighted sampling and put in one bucket per band. Sketches cover only shared
    shingles, which raises the chance that a similar pair meets.
 3. Each bucket's most typical text, its pivot, is verified against the other members, its followers. That resolves a
-   group of near copies in linear time, however large it is.
+   group of near copies in linear time, however large it is. A member with too much text of its own to match even the
+   pivot matches nobody in the bucket and leaves it, so pages that merely share a template are never compared.
 4. Where a pivot's followers still fall into several classes, those of different classes that share a bucket are
    verified against each other. So no link between classes is lost, and no pair is ever written out. This is the only
-   step whose work can grow faster than the corpus, if very many texts are alike but not quite alike enough.
+   step whose work can grow faster than the corpus, if very many texts combine the same passages in different ways.
 
 Verification is exact. It runs on tiles of bounded size, so that a huge bucket spreads over many tasks.
 """
@@ -117,15 +118,26 @@ def _links(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     members = sketches.select("node", "size", "private", F.explode("buckets").alias("bucket"))
     pivot = F.min(F.struct("private", "node", "size")).alias("pivot")
     pivots = materialize(members.groupBy("bucket").agg(pivot, F.count("*").alias("n")).where("n > 1").drop("n"))
-    in_buckets = skew_join(members.drop("private"), pivots, ["bucket"]).where("node != pivot.node")
+    in_buckets = skew_join(members, pivots, ["bucket"]).where("node != pivot.node")
+    # No member has less private weight than the pivot, so this bound holds for all pairs of the bucket.
+    hopeful = _may_reach(F.col("private"), F.col("pivot.private"), similarity.threshold - _TOLERANCE)
     # Near copies meet in most bands, under the same pivot. One contest per pivot verifies them only once.
-    followers = materialize(in_buckets.select("pivot", "node", "size").distinct())
+    followers = materialize(in_buckets.where(hopeful).select("pivot", "node", "size").distinct())
 
     to_pivots = materialize(_verify(_pivot_contests(followers), sketches, similarity))
     others = _verify(_open_contests(followers, _leaders(to_pivots)), sketches, similarity)
     return to_pivots.unionByName(others).select("challenger", "node")
 
 
+def _may_reach(private: Column, other_private: Column, threshold: float) -> Column:
+    """Whether two texts with these shares of private weight can be as similar as ``threshold``.
+
+    If the shares that are not private are a and b, an overlap of 1 takes total weights of at least 1/a and 1/b. So the
+    similarity is at most 1 / (1/a + 1/b - 1).
+    """
+    return (1 - private) * (1 - other_private) >= threshold * (1 - private * other_private)
+
+
 def _pivot_contests(followers: DataFrame) -> DataFrame:
     """Each pivot challenges all its followers."""
 

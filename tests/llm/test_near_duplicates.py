@@ -78,6 +78,29 @@ def test_a_link_is_found_that_does_not_pass_through_its_buckets_pivot(spark):
     assert {frozenset(link) for link in links.collect()} == {frozenset({0, 4}), frozenset({1, 2})}
 
 
+def test_pages_that_only_share_a_template_are_never_compared(spark, monkeypatch):
+    chance, verify, entries = random.Random(2), near_duplicates._verify, []
+    template, article = prose(chance, 400), prose(chance, 200)
+    texts = [article, edited(chance, article, 1), *(f"{template} {prose(chance, 13)}" for _ in range(120))]
+
+    def counting(contests, *rest):
+        entries.append(contests.count())
+        return verify(contests, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_verify", counting)
+    assert_same_rows(near_duplicate_classes(documents(spark, texts)), classes_of_all_pairs(dict(enumerate(texts))))
+    assert sum(entries) == 2
+
+
+def test_pages_of_one_template_on_both_sides_of_the_threshold_keep_their_links(spark):
+    chance = random.Random(3)
+    template = prose(chance, 300)
+    texts = [f"{template} {prose(chance, words)}" for words in range(4, 18) for _ in range(4)]
+    expected = classes_of_all_pairs(dict(enumerate(texts)))
+    assert 10 < len({class_id for _, class_id in expected}) < 45
+    assert_same_rows(near_duplicate_classes(documents(spark, texts)), expected)
+
+
 def test_of_odd_rows_one_of_each_class_stays_unchanged(spark):
     docs = odd_documents(spark)
     expected = docs.where("doc_id != 1").distinct()
