@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from showlake.operators.sequences import with_running_totals
+from showlake.operators.skew import Salting
+from showlake.scratch import materialize
 from showlake.session import shuffle_width
 
 _BLOCKS_PER_TASK = 8
@@ -45,6 +48,22 @@ def block_of(spark: SparkSession, draw: Column) -> Column:
     return F.floor(draw * _BLOCKS_PER_TASK * shuffle_width(spark))
 
 
+def with_repeat_salt(docs: DataFrame, name: str) -> DataFrame:
+    """Add ``name``, which gives each row of a hot ``doc_id`` a draw of its own, even if the rows are exact copies.
+
+    It is null for all other rows, which leaves their draws as they are. Copies are numbered without gaps, so they get
+    the same salts however they were partitioned.
+    """
+    ordinary, hot = Salting.measure(docs, ["doc_id"]).separate(docs)
+    ordinary = ordinary.withColumn(name, F.lit(None).cast("long"))
+    if hot is None:
+        return ordinary
+    origin = F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("serial")
+    stored = materialize(hot.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("content"), *origin))
+    numbered = with_running_totals(stored, ["content"], "serial", F.col("part"), {"copy": F.lit(1)})
+    return ordinary.union(numbered.select("row.*", F.xxhash64("content", "copy")))
+
+
 def sum_before(amount: Column | str, within: Sequence[str], order: Sequence[Column | str]) -> Column:
     """The total of ``amount`` over the earlier rows of a window, which the caller must know to be small."""
     earlier = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from showlake.llm.frames import block_of, spare_names, sum_before, uniform
+from showlake.llm.frames import block_of, spare_names, sum_before, uniform, with_repeat_salt
 
 LEVELS = ("region", "rack", "number")
 
@@ -71,12 +71,14 @@ def assign_shards(docs: DataFrame, tree: ShardTree, order: Sequence[Column] = ()
     by the sizes of the blocks before it, so that no task sees a whole shard.
 
     Rows that repeat an id, null included, share a shard and get different slots, in the order of their texts' hashes.
-    Texts may be null, empty or of any length. An empty table stays empty, and columns named ``shard`` or ``slot`` are
-    replaced.
+    By default the rows of a hot id are scattered over all blocks of their shard. Texts may be null, empty or of any
+    length. An empty table stays empty, and columns named ``shard`` or ``slot`` are replaced.
     """
-    place, rank, before = spare_names(docs, "place", "rank", "before")
-    draw = uniform("slot", "doc_id")
-    block, *within_block = order or [block_of(docs.sparkSession, draw), draw]
+    salt, place, rank, before = spare_names(docs, "salt", "place", "rank", "before")
+    if not order:
+        docs, draw = with_repeat_salt(docs, salt), uniform("slot", "doc_id", salt)
+        order = [block_of(docs.sparkSession, draw), draw]
+    block, *within_block = order
     placed = docs.withColumns(
         {
             place: F.struct(tree.shard_of(F.col("doc_id")).alias("shard"), block.alias("block")),
@@ -86,7 +88,7 @@ def assign_shards(docs: DataFrame, tree: ShardTree, order: Sequence[Column] = ()
     offsets = placed.groupBy(place).count()
     offsets = offsets.select(place, sum_before("count", [f"{place}.shard"], [f"{place}.block"]).alias(before))
     numbers = {"shard": F.col(place)["shard"], "slot": F.col(before) + sum_before(F.lit(1), [place], [rank])}
-    return placed.join(offsets, place, "left").withColumns(numbers).drop(place, rank, before)
+    return placed.join(offsets, place, "left").withColumns(numbers).drop(salt, place, rank, before)
 
 
 def stored_order(docs: DataFrame) -> list[Column]:

@@ -74,6 +74,17 @@ def test_the_excess_of_small_sources_is_reshared_in_several_steps(spark):
         assert largest_task_share(spread) < 0.2
 
 
+def test_a_row_repeated_very_often_is_spread_over_tasks_and_over_training(spark, as_if_large):
+    docs = sized_documents(spark, {"web": 1_000}).union(table(spark, [(7, "once more", "web")] * 1_000, DOC_COLUMNS))
+    schedules = table(spark, [("web", [1.0])], SCHEDULE_COLUMNS)
+    plan = plan_curriculum(docs, schedules)
+    moments = [moment for row in plan.collect() if row.text == "once more" for moment in row.positions]
+    assert len(set(moments)) == 1_000
+    assert np.quantile(moments, [0.1, 0.5, 0.9]) == pytest.approx([0.1, 0.5, 0.9], abs=0.07)
+    assert largest_task_share(plan) < 0.3
+    assert sorted(rows_of(plan_curriculum(docs.repartition(5), schedules))) == sorted(rows_of(plan))
+
+
 def test_the_sorted_mix_follows_the_integral_of_each_schedule(spark):
     weights = {"early": [3.0, 1.0, 0.0, 0.0], "late": [0.0, 2.0, 3.0, 3.0], "steady": [1.0]}
     docs = sized_documents(spark, {"early": 1_000, "late": 1_000, "steady": 1_000, "unwanted": 50})

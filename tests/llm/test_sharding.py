@@ -10,7 +10,7 @@ from showlake.llm.queries import shard_assignments
 from showlake.llm.sharding import Shard, ShardTree, assign_shards, stored_order, write_shards
 from showlake.scratch import materialize
 from showlake.sources.delivered import table_path
-from tests.llm.corpora import assert_only_replaces, odd_documents
+from tests.llm.corpora import assert_only_replaces, odd_documents, table, with_clashing_columns
 from tests.support.compare import assert_same_rows
 from tests.support.plans import largest_task_share
 
@@ -72,6 +72,18 @@ def test_slots_are_gapless_and_no_task_numbers_a_whole_shard(spark, as_if_large)
     assert_same_rows(assign_shards(docs.repartition(3), single), sharded)
 
 
+@pytest.mark.parametrize("hot_id", [7, None])
+def test_the_rows_of_a_hot_id_are_numbered_by_many_tasks(spark, as_if_large, hot_id):
+    rows = [*((key, str(key)) for key in range(500)), *((hot_id, str(key)) for key in range(500))]
+    docs = with_clashing_columns(table(spark, rows + [(hot_id, "again")] * 1_000, "doc_id bigint, text string"))
+    sharded = assign_shards(docs, TREE)
+    assert_only_replaces(sharded, docs, ["shard", "slot"])
+    assert_gapless(sharded.collect())
+    assert largest_task_share(sharded) < 0.3
+    assert_same_rows(sharded.select("doc_id", "text"), docs.select("doc_id", "text"))
+    assert_same_rows(assign_shards(docs.repartition(5), TREE), sharded)
+
+
 def test_slots_keep_the_order_of_a_stored_table_and_files_keep_the_slots(spark, tmp_path):
     assert stored_order(numbered(spark, 1)) == []
     backwards = F.desc("doc_id")
