@@ -62,7 +62,8 @@ def shared_shingle_weights(docs: DataFrame, width: int, min_share: float, texts:
     """The distinct texts that have at least ``min_share`` of their weight in shingles that another text has too.
 
     Each comes with its ``digest``, those ``shingles`` and their ``weights``, and the ``total`` weight of all its
-    shingles. A weight is the shingle's count times 1 + log(``texts`` / distinct texts with the shingle).
+    shingles. A weight is the shingle's count times its ``_relative_idf``, where the IDF is
+    1 + log(``texts`` / distinct texts with the shingle).
     """
     own = docs.select(F.struct(text_digest().alias("digest"), whole_text().alias("text")).alias("member"))
     block = F.pmod(F.xxhash64("member.digest"), F.lit(blocks)).alias("block")
@@ -104,13 +105,30 @@ def _answer(bucket: pa.Table) -> pa.Table:
     return _tallies(bucket["block"].to_numpy(), bucket["bucket"].to_numpy(), sizes, shingles[shared], totals[shared])
 
 
+def _relative_idf(rows: np.ndarray, frequencies: np.ndarray, texts: int, body_share: float) -> np.ndarray:
+    """Each shingle's IDF as a share of the mean IDF of its text's body, and at most 1.
+
+    The body is the commonest ``body_share`` of a text's shingles. Near copies lower the IDF of all that they share, so
+    by plain IDF their edits would weigh more the more copies there are. Here an edit weighs like the body in a group of
+    any size, and what is more common than the body, such as boilerplate, still weighs less.
+    """
+    body_sizes = np.maximum(np.ceil(body_share * np.bincount(rows)), 1)
+    shared = np.flatnonzero(frequencies > 1)
+    shared = shared[np.lexsort((-frequencies[shared], rows[shared]))]
+    ranks = np.arange(len(shared)) - starts_of(np.bincount(rows[shared]))[rows[shared]]
+    body = shared[ranks < body_sizes[rows[shared]]]
+    highest, discounts = 1 + np.log(texts), np.log(frequencies)
+    body_idf = highest - np.bincount(rows[body], discounts[body], len(body_sizes)) / body_sizes
+    return np.minimum((highest - discounts) / body_idf[rows], 1)
+
+
 def _weigh_block(members: pa.StructArray, answers: pa.Table, width: int, min_share: float, texts: int) -> pa.Table:
     counted = count_shingles(members.field("text"), width)
     frequencies = np.ones(len(counted.hashes))
     if len(answers):
         (_, known), (_, totals) = from_lists(answers["shingles"]), from_lists(answers["texts"])
         frequencies = np.append(totals, 1)[pd.Index(known).get_indexer(counted.hashes)]
-    weights, shared = counted.counts * (1 + np.log(texts / frequencies)), frequencies > 1
+    weights, shared = counted.counts * _relative_idf(counted.rows, frequencies, texts, min_share), frequencies > 1
     total, in_common = (np.bincount(counted.rows, part, len(members)) for part in (weights, weights * shared))
     hopeful = (total > 0) & (in_common >= min_share * total)
     kept = shared & hopeful[counted.rows]

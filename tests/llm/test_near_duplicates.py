@@ -27,12 +27,18 @@ def classes_of_all_pairs(texts, threshold=0.8):
     holding = Counter(shingle for bag in bags.values() for shingle in bag)
     idf = {shingle: 1 + math.log(len(bags) / count) for shingle, count in holding.items()}
 
-    def weight(bag):
-        return sum(count * idf[shingle] for shingle, count in bag.items())
+    def weighted(bag):
+        body = sorted(map(idf.get, bag))[: math.ceil(round(threshold * len(bag), 6))]
+        body_idf = sum(body) / max(len(body), 1)
+        return Counter({shingle: count * min(idf[shingle] / body_idf, 1) for shingle, count in bag.items()})
 
+    def similarity(a, b):
+        return round((a & b).total() / (a | b).total(), 9)
+
+    bags = {text: weighted(bag) for text, bag in bags.items()}
     classes = {text: {text} for text in bags}
     for a, b in combinations(bags, 2):
-        if bags[a].keys() & bags[b].keys() and weight(bags[a] & bags[b]) >= threshold * weight(bags[a] | bags[b]):
+        if bags[a].keys() & bags[b].keys() and similarity(bags[a], bags[b]) >= threshold:
             classes |= dict.fromkeys(joined := classes[a] | classes[b], joined)
     return [(key, min(other for other in texts if texts[other] in classes[text])) for key, text in texts.items()]
 
@@ -70,6 +76,22 @@ def test_classes_equal_those_of_all_pairs_when_all_work_is_cut_small(spark, as_i
     assert_same_rows(found, expected)
 
 
+def test_near_copies_are_found_in_a_large_group_as_in_a_small_one(spark):
+    chance = random.Random(4)
+    rare, popular = prose(chance, 200), prose(chance, 200)
+    texts = [rare, edited(chance, rare, 4), popular, *(edited(chance, popular, 4) for _ in range(300))]
+    texts += [prose(chance, 20) for _ in range(700)]
+    expected = [0] * 2 + [2] * 301 + list(range(303, len(texts)))
+    assert_same_rows(near_duplicate_classes(documents(spark, texts)), list(enumerate(expected)))
+
+
+def test_a_common_footer_weighs_less_than_the_text_above_it(spark):
+    chance = random.Random(5)
+    article, footer = prose(chance, 100), prose(chance, 40)
+    texts = [article, f"{article} {footer}", *(f"{prose(chance, 100)} {footer}" for _ in range(100))]
+    assert_same_rows(near_duplicate_classes(documents(spark, texts)).where("doc_id != class_id"), [(1, 0)])
+
+
 def test_a_link_is_found_that_does_not_pass_through_its_buckets_pivot(spark):
     sets = {0: [1, 2, 3, 4], 1: [1, 5, 6, 7], 2: [1, 5, 6, 7], 3: [1, 8, 9, 10], 4: [1, 2, 3, 4]}
     rows = [(node, str(node), 4.0, shingles, [1.0] * 4, [77], node / 100, 4) for node, shingles in sets.items()]
@@ -89,6 +111,12 @@ def test_pages_that_only_share_a_template_are_never_compared(spark, monkeypatch)
 
     monkeypatch.setattr(near_duplicates, "_verify", counting)
     assert_same_rows(near_duplicate_classes(documents(spark, texts)), classes_of_all_pairs(dict(enumerate(texts))))
+    # With only 13 words of their own the pages are near copies, verified against pivots but not against each other.
+    assert entries == [253, 0]
+
+    entries.clear()
+    texts[2:] = (f"{template} {prose(chance, 60)}" for _ in range(120))
+    assert_same_rows(near_duplicate_classes(documents(spark, texts)), classes_of_all_pairs(dict(enumerate(texts))))
     assert sum(entries) == 2
 
 
@@ -97,6 +125,11 @@ def test_pages_of_one_template_on_both_sides_of_the_threshold_keep_their_links(s
     template = prose(chance, 300)
     texts = [f"{template} {prose(chance, words)}" for words in range(4, 18) for _ in range(4)]
     expected = classes_of_all_pairs(dict(enumerate(texts)))
+    assert len({class_id for _, class_id in expected}) == 1
+    assert_same_rows(near_duplicate_classes(documents(spark, texts)), expected)
+
+    texts = [f"{template} {prose(chance, words)}" for words in range(28, 70, 3) for _ in range(4)]
+    expected = classes_of_all_pairs(dict(enumerate(texts)))
     assert 10 < len({class_id for _, class_id in expected}) < 45
     assert_same_rows(near_duplicate_classes(documents(spark, texts)), expected)
 
