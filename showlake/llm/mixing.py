@@ -90,10 +90,31 @@ def curriculum(
     packed = docs.select(F.struct("*").alias("row"), "doc_id", "text", "source")
     planned = plan_curriculum(packed, schedules, budget=budget, max_epochs=max_epochs)
     (due,) = spare_names(docs, "due")
-    mixed = planned.select("row.*", F.explode("positions").alias(due)).orderBy(due, "source", "doc_id")
+    mixed = _in_training_order(planned, ["row.*"], due)
     return (mixed.withColumn(position, F.col(due)) if position else mixed).drop(due)
 
 
+def training_steps(planned: DataFrame) -> DataFrame:
+    """The mix of a result of ``plan_curriculum``, with the order of ``curriculum`` as a column.
+
+    Each row comes once for each ``position`` at which it is due. ``step`` is its place in the range-sorted mix, gapless
+    from 0. Columns named like these two are replaced.
+    """
+    packed = planned.select(F.struct("*").alias("row"), "source", "doc_id", "positions")
+    mixed = _in_training_order(packed, ["row", "source", "doc_id"], "due")
+    origin = F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("serial")
+    stored = materialize(mixed.select("row", "due", *origin))
+    due, reached = spare_names(planned, "due", "reached")
+    numbered = with_running_totals(stored, [], "serial", F.col("part"), {reached: F.lit(1)})
+    rows = numbered.select("row.*", F.col("due").alias(due), reached)
+    return rows.withColumns({"position": F.col(due), "step": F.col(reached) - 1}).drop("positions", due, reached)
+
+
+def _in_training_order(planned: DataFrame, columns: Sequence[str], due: str) -> DataFrame:
+    """``columns``, which hold the source and the id, once for each moment when a row is ``due``, range-sorted by it."""
+    return planned.select(*columns, F.explode("positions").alias(due)).orderBy(due, "source", "doc_id")
+
+
 def _checked(weights: Column) -> Column:
     """A schedule of at least two weights: none means 0 throughout, and one is constant."""
     weights = weights.cast("array<double>")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from showlake.llm.decontamination import covered_words, find_benchmark_matches
 from showlake.llm.lines import remove_repeated_lines
-from showlake.llm.mixing import plan_curriculum, rotating_schedules
+from showlake.llm.mixing import plan_curriculum, rotating_schedules, training_steps
 from showlake.llm.near_duplicates import near_duplicate_classes
 from showlake.llm.neighbours import choose_relaxation, nearest_neighbours
 from showlake.llm.quality import fit_quality_rules, score_quality
@@ -19,6 +19,7 @@ from showlake.llm.secret_scan import PATTERNS, find_secrets, fit_randomness_mode
 from showlake.llm.sharding import ShardTree, assign_shards
 from showlake.llm.toxicity import fit_toxicity_model, score_toxicity
 from showlake.llm.urls import ALLOW, BLOCK, UrlRule, fit_url_model, judge_urls, label_by_host_words
+from showlake.scratch import materialize
 from showlake.sources.delivered import table_path
 
 QUALITY_THRESHOLD = 0.3
@@ -117,16 +118,18 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many words of every document the curriculum takes, and when it first does."""
+    """Mix the documents, and show how many words of each the sorted mix holds and where it first does."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return plan_curriculum(docs, rotating_schedules(docs, SOURCE_SCHEDULES)).select(
-        "doc_id",
-        "size",
-        "source_size",
-        "target",
-        (F.col("size") * F.size("positions")).alias("taken"),
-        F.get("positions", 0).alias("first_position"),
+    figures = ["doc_id", "size", "source_size", "target"]
+    planned = plan_curriculum(docs, rotating_schedules(docs, SOURCE_SCHEDULES))
+    # Ids may repeat, so the stored rows are told apart by a number of their own.
+    planned = materialize(planned.select(*figures, "source", "positions", F.monotonically_increasing_id().alias("key")))
+    mix = training_steps(planned.drop("source_size", "target"))
+    uses = mix.groupBy("key").agg(
+        F.sum("size").alias("taken"), F.min("position").alias("first_position"), F.min("step").alias("first_step")
     )
+    taken = F.zeroifnull("taken").alias("taken")
+    return planned.join(uses, "key", "left").select(*figures, taken, "first_position", "first_step")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

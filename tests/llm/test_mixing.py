@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from showlake.llm.mixing import curriculum, plan_curriculum, rotating_schedules
-from showlake.llm.queries import source_mix
+from showlake.llm.queries import SOURCE_SCHEDULES, source_mix
 from showlake.sources.delivered import table_path
 from tests.llm.corpora import assert_only_replaces, odd_documents, table
 from tests.support.compare import assert_same_rows, rows_of
@@ -102,6 +102,21 @@ def test_the_sorted_mix_follows_the_integral_of_each_schedule(spark):
             assert given / words == pytest.approx(demand, abs=0.002)
 
 
+def test_the_report_is_taken_from_the_sorted_mix(spark, tmp_path, as_if_large):
+    docs = sized_documents(spark, {"books": 200, "news": 60, None: 20})
+    docs = docs.union(docs.where("doc_id % 50 = 0"))
+    docs.write.parquet(table_path(str(tmp_path), "documents"))
+    mix = curriculum(docs, rotating_schedules(docs, SOURCE_SCHEDULES)).collect()
+    report = source_mix(spark, str(tmp_path)).collect()
+
+    assert len(report) == 286 and {row.taken // row.size for row in report} == {0, 1, 2, 3}
+    assert all((row.first_step is None) == (row.taken == 0) for row in report)
+    for row in (row for row in report if row.taken):
+        assert (mix[row.first_step].doc_id, mix[row.first_step].position) == (row.doc_id, row.first_position)
+    repeated = (row.doc_id for row in report for _ in range(row.taken // row.size))
+    assert sorted(repeated) == sorted(row.doc_id for row in mix)
+
+
 def test_odd_rows_are_planned_and_only_those_with_words_are_mixed(spark):
     docs = odd_documents(spark)
     schedules = rotating_schedules(docs, [[1, 2]])
