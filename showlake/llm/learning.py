@@ -9,9 +9,9 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LEARNING_RATE = 0.3
-_LEAF_PENALTY = 1.0
-_LEAST_GAIN = 0.5
+LEARNING_RATE = 0.3
+LEAF_PENALTY = 1.0
+LEAST_GAIN = 0.5
 _NEWTON_STEPS = 40
 _COORDINATE_STEPS = 400
 
@@ -35,13 +35,20 @@ class BoostedTrees:
 
     def log_odds(self, features: Sequence[Column]) -> Column:
         """The ensemble as a sum of nested CASE expressions."""
+        return sum((leaf_of(tree, features) for tree in self.trees), F.lit(self.bias))
 
-        def compiled(node: Split | float) -> Column:
-            if not isinstance(node, Split):
-                return F.lit(node)
-            return F.when(features[node.feature] <= node.threshold, compiled(node.low)).otherwise(compiled(node.high))
 
-        return sum(map(compiled, self.trees), F.lit(self.bias))
+def leaf_of(node: Split | float, features: Sequence[Column]) -> Column:
+    """The leaf that a row reaches in one tree."""
+    if not isinstance(node, Split):
+        return F.lit(node)
+    low, high = leaf_of(node.low, features), leaf_of(node.high, features)
+    return F.when(features[node.feature] <= node.threshold, low).otherwise(high)
+
+
+def draw_features(chance: np.random.Generator, features: int, share: float) -> np.ndarray:
+    """The rising numbers of a random ``share`` of the features, and of at least one."""
+    return np.sort(chance.permutation(features)[: max(1, int(share * features))])
 
 
 def probability(log_odds: np.ndarray) -> np.ndarray:
@@ -66,12 +73,12 @@ def fit_boosted_trees(
     def grow(usable: np.ndarray, rows: np.ndarray, levels: int) -> Split | float:
         """``rows`` lists the node's rows once per usable feature, in the order of that feature."""
         pull, weight = residuals[rows].cumsum(axis=1), curvatures[rows].cumsum(axis=1)
-        all_pull, all_weight = pull[0, -1], weight[0, -1] + _LEAF_PENALTY
-        merit = pull**2 / (weight + _LEAF_PENALTY) + (all_pull - pull) ** 2 / (all_weight - weight)
+        all_pull, all_weight = pull[0, -1], weight[0, -1] + LEAF_PENALTY
+        merit = pull**2 / (weight + LEAF_PENALTY) + (all_pull - pull) ** 2 / (all_weight - weight)
         values = features[rows, usable[:, None]]
         gains = np.where(values[:, :-1] < values[:, 1:], merit[:, :-1] - all_pull**2 / all_weight, 0)
-        if levels == 0 or gains.max(initial=0) < _LEAST_GAIN:
-            leaf = float(_LEARNING_RATE * all_pull / all_weight)
+        if levels == 0 or gains.max(initial=0) < LEAST_GAIN:
+            leaf = float(LEARNING_RATE * all_pull / all_weight)
             log_odds[rows[0]] += leaf
             return leaf
         best, cut = np.unravel_index(gains.argmax(), gains.shape)
@@ -82,7 +89,7 @@ def fit_boosted_trees(
     for _ in range(trees if len(labels) else 0):
         predicted = probability(log_odds)
         residuals, curvatures = labels - predicted, predicted * (1 - predicted)
-        drawn = np.sort(chance.permutation(features.shape[1])[: max(1, int(feature_share * features.shape[1]))])
+        drawn = draw_features(chance, features.shape[1], feature_share)
         grown.append(grow(drawn, sorted_rows[drawn], depth))
     return BoostedTrees(bias, tuple(grown))
 

@@ -9,14 +9,15 @@ import string
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showlake.functions.binding import let
-from showlake.llm.frames import bounded_sample, share, sigmoid, spare_names, whole_text
-from showlake.llm.learning import BoostedTrees, fit_boosted_trees
+from showlake.llm.boosting import boost_trees
+from showlake.llm.frames import share, sigmoid, spare_names, whole_text
+from showlake.llm.learning import BoostedTrees
 from showlake.scratch import materialize
+from showlake.session import shuffle_width
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -29,6 +30,9 @@ UNWANTED_HOST_WORDS = (
 _URL_PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 _SUFFIX_MIN_URLS = 20
 
+# Examples are far more work than their bytes suggest, so they are dealt to tasks by their number.
+_EXAMPLES_PER_TASK = 12_000
+
 
 @dataclass(frozen=True)
 class UrlRule:
@@ -117,24 +121,26 @@ def character_entropy(text: Column) -> Column:
     return let(text, of)
 
 
-def fit_url_model(examples: DataFrame, *, sample_rows: int = 20_000, trees: int = 40, depth: int = 3) -> UrlModel:
-    """Learn from at most ``sample_rows`` distinct ``examples`` (``url``, ``label``: 1 to block, 0 to allow).
+def fit_url_model(examples: DataFrame, *, trees: int = 40, depth: int = 3) -> UrlModel:
+    """Learn from all distinct ``examples`` (``url``, ``label``: 1 to block, 0 to allow).
 
     Examples with a null URL or label are passed over. Without any, every URL scores 0.5 and is allowed.
     """
     known = examples.select("url", F.col("label").cast("int")).where(F.col("label").isin(0, 1) & F.isnotnull("url"))
-    sample = with_url_parts(materialize(bounded_sample(known, sample_rows)))
-    tallies = sorted(sample.groupBy(_suffix()).agg(F.count("*"), F.sum("label")).collect())
-    size = max(1, sum(urls for _, urls, _ in tallies))
-    common = [tally for tally in tallies if tally[1] >= _SUFFIX_MIN_URLS]
+    known = with_url_parts(materialize(known.distinct()))
+    tally = F.count("*").alias("urls"), F.count_if(F.col("label") == 1)
+    size, all_blocked = known.select(*tally).first()
+    per_suffix = known.groupBy(_suffix().alias("suffix")).agg(*tally).where(F.col("urls") >= _SUFFIX_MIN_URLS)
+    # Spark searches a map from its start, so the commonest suffixes go first.
+    common = sorted(per_suffix.collect(), key=lambda row: (-row.urls, row.suffix))
     suffixes = SuffixStatistics(
         frequency={suffix: urls / size for suffix, urls, _ in common},
         block_rate={suffix: blocked / urls for suffix, urls, blocked in common},
-        overall_block_rate=sum(blocked for _, _, blocked in tallies) / size,
+        overall_block_rate=all_blocked / max(size, 1),
     )
-    measured = sample.select("label", F.inline(F.array(url_features(suffixes))))
-    table = np.array(sorted(measured.collect()), dtype=float).reshape(-1, len(measured.columns))
-    return UrlModel(suffixes, fit_boosted_trees(table[:, 1:], table[:, 0], trees, depth, feature_share=0.7))
+    tasks = min(size // _EXAMPLES_PER_TASK + 1, shuffle_width(known.sparkSession))
+    measured = known.repartition(tasks, "url").select("label", F.inline(F.array(url_features(suffixes))))
+    return UrlModel(suffixes, boost_trees(measured, trees, depth, feature_share=0.7))
 
 
 def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = (), threshold: float = 0.5) -> DataFrame:

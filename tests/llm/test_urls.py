@@ -41,6 +41,19 @@ def test_the_trees_judge_unseen_urls_in_the_jvm_without_a_shuffle(spark, model):
     assert not any(word in plan_of(judged) for word in ("Exchange", "Python", "Arrow", "RDD"))
 
 
+def test_counts_and_trees_come_from_every_example(spark):
+    is_rare = F.col("id") < 25
+    url = F.format_string("http://host.%s/%05d", F.when(is_rare, "invalid").otherwise("test"), "id")
+    examples = spark.range(50_000).select(url.alias("url"), is_rare.cast("int").alias("label"))
+    model = fit_url_model(examples, trees=1, depth=1)
+    assert model.suffixes.frequency == {"invalid": 25 / 50_000, "test": 49_975 / 50_000}
+    assert model.suffixes.block_rate == {"invalid": 1, "test": 0}
+
+    prior, (tree,) = 26 / 50_002, model.trees.trees
+    leaves = [0.3 * n * (label - prior) / (n * prior * (1 - prior) + 1) for label, n in [(0, 49_975), (1, 25)]]
+    assert sorted([tree.low, tree.high]) == pytest.approx(leaves, rel=1e-3)
+
+
 def test_urls_are_split_and_the_longest_rule_decides(spark):
     expected = {
         "HTTP://WWW.Example.NET/en/A?x=/#y": ("www.example.net", "/en/A", "example.net/en/", "allow"),
