@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from showlake.operators.layout import Z_KEY, ZCurve
 from showlake.plans.bronze import bronze_table
 from showlake.plans.cleaning import clean_episodes
-from showlake.plans.fact import fact_table
+from showlake.plans.fact import AIRING_COLUMNS, fact_table
 from showlake.plans.gold import GOLD_TABLES, SEASONS, rank_seasons, season_totals
 from showlake.plans.silver import silver_table
 from showlake.sources.delivered import read_table
@@ -27,7 +27,7 @@ def compact_entities(house: Lakehouse, target_file_bytes: int = TARGET_FILE_BYTE
 
 def compact_fact(house: Lakehouse, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
     """Compact the stored fact and cluster it by show, so that a lookup of one show reads few files."""
-    compact(fact_table(house), ["show_id"], target_file_bytes)
+    compact(fact_table(house), ["show_id"], target_file_bytes, spread_by=AIRING_COLUMNS)
 
 
 def compact_gold(house: Lakehouse, target_file_bytes: int = TARGET_FILE_BYTES) -> None:

@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from showlake.filesystem import OwnFolder
+from showlake.operators import packed_sort
 from showlake.operators.schema_rules import SchemaViolation, enforce_schema
 from showlake.scratch import materialize, scratch_scope, shared_root
 from showlake.session import with_settings
@@ -257,6 +258,25 @@ def test_compaction_keeps_the_rows_and_leaves_fewer_disjoint_files(spark, house,
     assert 2 < len(table.read().inputFiles()) < files
 
 
+def test_compaction_shuffles_and_sorts_packets_of_short_ranges_instead_of_rows(spark, house, monkeypatch):
+    table = fragmented(spark, house, "part")
+    extras = {"nested": F.struct(F.array("key").alias("keys")), "at": F.timestamp_micros("id"), "text": F.lit("é😀")}
+    table.overwrite(table.read().withColumns(extras)).append(table.read().where("id < 100")).delete(spark.range(5))
+    rows, plans, replace_partitions = rows_of(table.read()), [], Table.replace_partitions
+
+    def recording(self, clustered, values):
+        plans.append(plan_of(clustered))
+        return replace_partitions(self, clustered, values)
+
+    monkeypatch.setattr(packed_sort, "RANGE_ROWS", 40)
+    monkeypatch.setattr(Table, "replace_partitions", recording)
+    compact(table, ["key"], target_file_bytes=20_000)
+    assert_same_rows(table.read(), rows)
+    assert_clustered(table, "key")
+    moves = [step for plan in plans for step in plan.split("\n\n") if ") Exchange" in step or ") Sort\n" in step]
+    assert moves and all("packet" in step and "text" not in step for step in moves)
+
+
 def test_a_stop_during_compaction_loses_no_rows(spark, house):
     table = fragmented(spark, house, "part")
     rows = rows_of(table.read())
