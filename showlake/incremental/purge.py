@@ -10,7 +10,7 @@ from showlake.incremental.derived import correct_people, correct_shows
 from showlake.plans.bronze import bronze_table
 from showlake.plans.cleaning import EPISODE_KEYS, flatten_episodes, latest_versions, listed_shows
 from showlake.plans.fact import fact_table
-from showlake.plans.inventory import compare_layers, layer_tables, read_layers
+from showlake.plans.inventory import compare_layers, current_copies, layer_tables
 from showlake.plans.refresh import build_from_records
 from showlake.plans.silver import silver_table
 from showlake.scratch import materialize
@@ -70,6 +70,6 @@ def purge_unlisted_shows(spark: SparkSession, data_dir: str, house: Lakehouse |
     """Build all tables from the raw rows, purge the shows that aren't listed, and report what changed in each."""
     house = house or Lakehouse.scratch(spark)
     build_from_records(read_records(spark, data_dir), house)
-    before = read_layers(house)
+    before = current_copies(house)
     changes = compare_layers(before, house, purge_unlisted(house))
     return changes.select("table_name", "rows_before", "rows_after", "rows_removed", "rows_added")

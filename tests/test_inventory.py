@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from showlake.plans.inventory import surplus_rows
+from showlake.tables.keyed import unshared_rows
 from tests.support.compare import assert_same_rows
 from tests.support.plans import largest_task_share, plan_of
 
@@ -14,3 +15,20 @@ def test_a_comparison_deals_its_rows_to_small_tasks_before_it_groups_any(spark):
     assert "Aggregate" not in steps[steps.index("Exchange") :]
     assert largest_task_share(surplus) < 0.07
     assert_same_rows(surplus.where("_surplus != 0"), [(0, None, -1), (7, None, 1)])
+
+
+def test_only_replaced_and_added_rows_are_left_to_compare(spark, house):
+    rows = spark.range(1_000).withColumn("group", F.nullifzero(F.floor(F.col("id") / 2)))
+    table = house.silver.table("items").overwrite(rows.union(rows.where("id = 1"))).delete(spark.range(5, 6))
+    earlier = table.current()
+    assert all(side.isEmpty() for side in unshared_rows(earlier, table.current()))
+
+    table.append(rows.where("id in (4, 8)"))
+    table.delete(rows.where("id in (0, 4)").select("group"))
+    table.replace(spark.range(1, 3), rows.where("id = 2"))
+    replaced, added = unshared_rows(earlier, table.current())
+    assert_same_rows(replaced, [(0, None), (1, None), (1, None), (2, 1), (4, 2)])
+    assert_same_rows(added, [(2, 1), (8, 4)])
+
+    table.overwrite(rows.where("id < 10"))
+    assert [side.count() for side in unshared_rows(earlier, table.current())] == [1_000, 10]
