@@ -29,22 +29,28 @@ _NAMES_PER_BATCH = 10_000
 def write_text_files(files: DataFrame, folder: str) -> None:
     """Write each row's ``body`` to its ``file_path`` below a new folder.
 
-    A file gets its name only when it is complete, so a retried or speculative task does no harm.
+    A file gets its name only when it is complete, so a retried or speculative task does no harm. Until then it lies in
+    a hidden folder of its task, because tasks that create files in the same folder wait for each other.
     """
     connect = _connector(files.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = connect()
-        unfinished = f"{root}/.{uuid.uuid4().hex}"
-        for batch in batches:
-            paths = [f"{root}/{path}" for path in batch["file_path"].to_pylist()]
-            for parent in {path.rpartition("/")[0] for path in paths}:
-                filesystem.create_dir(parent)
-            for path, body in zip(paths, batch["body"]):
-                with filesystem.open_output_stream(unfinished, compression=None) as stream:
-                    stream.write(body.as_buffer())
-                filesystem.move(unfinished, path)
-            yield batch.select(["file_path"])
+        own_folder = f"{root}/.{uuid.uuid4().hex}"
+        unfinished = f"{own_folder}/.unfinished"
+        filesystem.create_dir(own_folder)
+        try:
+            for batch in batches:
+                paths = [f"{root}/{path}" for path in batch["file_path"].to_pylist()]
+                for parent in {path.rpartition("/")[0] for path in paths}:
+                    filesystem.create_dir(parent)
+                for path, body in zip(paths, batch["body"]):
+                    with filesystem.open_output_stream(unfinished, compression=None) as stream:
+                        stream.write(body.as_buffer())
+                    filesystem.move(unfinished, path)
+                yield batch.select(["file_path"])
+        finally:
+            filesystem.delete_dir(own_folder)
 
     written = _spread(files.select("file_path", "body")).mapInArrow(write, "file_path string")
     written.write.format("noop").mode("append").save()

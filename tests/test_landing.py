@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from showlake.filesystem import publishing
@@ -14,12 +15,14 @@ from showlake.quality.files import classify_files, landing_contract_check, landi
 from showlake.sources.delivered import read_table, read_tables
 from showlake.sources.landing import read_landing_folder
 from showlake.sources.schemas import PER_SHOW_ENTITIES, RECORD_SCHEMAS
+from showlake.sources.text_files import write_text_files
 from showlake.specifications import specification
 from tests.support.catalogues import episode, landed, show, write_catalogue
 from tests.support.compare import assert_same_rows, sql_rows
 from tests.support.failures import Stop
 from tests.support.lakes import local
 from tests.support.plans import plan_of
+from tests.support.settings import overridden
 
 EPISODE_FILE = "raw/episodes/show_4_episodes.json"
 
@@ -145,6 +148,14 @@ def test_large_files_of_a_folder_keep_their_own_bodies(spark, tmp_path):
     assert_same_rows(loaded.select("show_id", "person.id"), [(key, key) for key in range(40)])
 
 
+def test_a_task_leaves_nothing_unfinished_in_the_shared_folder_even_if_it_fails(spark, tmp_path):
+    (tmp_path / "cast/taken.json").mkdir(parents=True)
+    write_text_files(spark.sql("SELECT 'cast/free.json' AS file_path, '[]' AS body"), str(tmp_path))
+    with overridden(spark, {"spark.sql.shuffle.partitions": "1"}), pytest.raises(PySparkException):
+        write_text_files(spark.sql("SELECT 'cast/taken.json' AS file_path, '[]' AS body"), str(tmp_path))
+    assert sorted(path.name for path in tmp_path.rglob("*")) == ["cast", "free.json", "taken.json"]
+
+
 def test_landed_files_read_back_as_the_rows_written(spark, awkward_data, tmp_path):
     root = str(tmp_path / "landing zone")
     exports.land_show_files(spark, awkward_data, root)
